@@ -32,7 +32,7 @@ def exact_product(left: Column, right: Column) -> Column:
 
 
 def exact_quotient(numerator: Column, denominator: Column) -> Column:
-    """A sort key that orders fractions of counts below 10^12 exactly, as doubles do not."""
+    """A sort key for fractions of counts below 10^12 that are too close for a double to tell."""
     return numerator.cast("decimal(24,12)") / denominator.cast("decimal(12,0)")
 
 

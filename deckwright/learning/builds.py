@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.learning.suggestions import GradedSuggestions, fill_and_grade
-from deckwright.operators.joins import skew_join
+from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.ranking import best_missing, number_rows
 from deckwright.operators.two_means import two_means
-from deckwright.plans.decks import holdings, led_lines
+from deckwright.plans.decks import distinct_lines, holdings, led_lines
 from deckwright.session import materialize
 
 # With fewer decks than this, a commander is not split into builds.
@@ -19,7 +19,7 @@ PRIOR_DECKS = 10
 
 def commander_builds(deck_cards: DataFrame, min_decks: int = MIN_DECKS_TO_SPLIT) -> DataFrame:
     """Each deck's build, 0 or 1, and its squared distance from that build's average deck."""
-    return _split(materialize(led_lines(deck_cards).distinct()), min_decks)
+    return _split(materialize(distinct_lines(led_lines(deck_cards))), min_decks)
 
 
 def complete_decks(deck_cards: DataFrame, min_cards: int, limit: int) -> GradedSuggestions:
@@ -34,7 +34,7 @@ def complete_decks(deck_cards: DataFrame, min_cards: int, limit: int) -> GradedS
     hidden = held.where("is_hidden").join(builds, "deck_id", "left")
     hidden = materialize(hidden.fillna(0, ["build"]))
     decks = hidden.select("deck_id", "commander_name", "build")
-    lines = skew_join(visible, decks.drop("commander_name"), "deck_id")
+    lines = skew_join(visible, lookup_table(decks.drop("commander_name")), "deck_id")
     order = [F.desc("score"), "card_name"]
     learned = best_missing(decks, _build_rates(decks, lines), lines, "card_name", order, limit)
     pair = ("deck_id", "card_name")
@@ -62,7 +62,7 @@ def _hide_one_card(deck_cards: DataFrame, min_cards: int) -> DataFrame:
     )
     is_hidden = F.col("place") - 1 == F.pmod("deck_id", "count")
     return materialize(
-        skew_join(numbered, sizes.join(leaders, "deck_id"), "deck_id").select(
+        skew_join(numbered, lookup_table(sizes.join(leaders, "deck_id")), "deck_id").select(
             "commander_name", "deck_id", "card_name", is_hidden.alias("is_hidden")
         )
     )

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwright.operators.joins import skew_join
+from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.ranking import best_missing, top_k
 from deckwright.session import materialize
 
@@ -37,7 +37,7 @@ def fill_and_grade(
     popularity = visible.groupBy(item).agg((-1 / F.count("*")).alias("score"))
     order = [F.desc("score"), item]
     tested = hidden.select(user)
-    held = skew_join(visible, tested, user, "left_semi")
+    held = skew_join(visible, lookup_table(tested), user, "left_semi")
     popular = best_missing(tested, popularity, held, item, order, limit)
     offers = (
         learned.select(user, item, "score")

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.functions.numbers import WORD_BITS, bit_at
-from deckwright.operators.joins import skew_join
+from deckwright.operators.joins import lookup_table, skew_join
+from deckwright.operators.partitioning import spread
 from deckwright.operators.ranking import number_rows
 from deckwright.operators.reshape import stack
 from deckwright.session import materialize, task_count
@@ -50,7 +51,7 @@ def _single_items(memberships: DataFrame, min_sets: int) -> DataFrame:
     sets = skew_join(numbered, sizes.where(F.col("sets") >= min_sets), "group")
     place = F.col("place")
     return materialize(
-        skew_join(memberships, sets, ["group", "set_id"])
+        skew_join(spread(memberships, "set_id", "item"), lookup_table(sets), ["group", "set_id"])
         .groupBy("group", "sets", F.floor(place / WORD_BITS).alias("block"), "item")
         .agg(F.bit_or(bit_at(place)).alias("bits"))
         .withColumn("prefix", F.slice(F.array("item"), 1, 0))

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckwright.session import task_count
+from deckwright.session import materialize, task_count
+
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def skew_join(
@@ -27,6 +29,17 @@ def skew_join(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def lookup_table(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize the right side of a join, and mark it for broadcast if it measures small.
+
+    Adaptive execution learns a computed side's size only once it is shuffling the other side
+    too. Measuring first saves that shuffle; a side above `max_bytes` is joined the usual way.
+    """
+    stored = materialize(rows)
+    size = stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_salt: int = 256
 ) -> DataFrame:

@@ -43,12 +43,13 @@ def near_copies(
     originals = sets.groupBy("group", "content", "size").agg(F.min("set_id").alias("set_id"))
 
     is_packed = F.col("size") <= max_packed_items
-    may_match_unpacked = F.col("size") >= threshold * max_packed_items
+    overlaps = _packed_overlaps(items, originals.where(is_packed), threshold)
+    if sets.where(~is_packed).count():
+        large = originals.where(F.col("size") >= threshold * max_packed_items)
+        overlaps = overlaps.unionByName(_row_overlaps(items, large, max_packed_items))
     shared = F.col("shared")
     similar = (
-        _packed_overlaps(items, originals.where(is_packed), threshold)
-        .unionByName(_row_overlaps(items, originals.where(may_match_unpacked), max_packed_items))
-        .withColumn("similarity", shared / (F.col("size") + F.col("other_size") - shared))
+        overlaps.withColumn("similarity", shared / (F.col("size") + F.col("other_size") - shared))
         .where(F.col("similarity") >= threshold)
         .select("group", "content", "other_content", "shared", "similarity")
     )
@@ -71,8 +72,10 @@ def _packed_overlaps(items: DataFrame, originals: DataFrame, threshold: float) -
             "set_id", F.xxhash64("group", "key").alias("bucket")
         )
     )
+    shared_buckets = banded.groupBy("bucket").count().where(F.col("count") > 1)
+    meeting = materialize(skew_join(banded, shared_buckets, "bucket", "left_semi"))
     candidates = (
-        salted_join(banded, banded.withColumnRenamed("set_id", "other_set_id"), ["bucket"])
+        salted_join(meeting, meeting.withColumnRenamed("set_id", "other_set_id"), ["bucket"])
         .where(F.col("set_id") < F.col("other_set_id"))
         .select("set_id", "other_set_id")
         .distinct()

@@ -1,0 +1,24 @@
+"""Giving every core work when a table is small on disk but large once unpacked."""
+
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+
+from deckwright.sources.locations import Location
+
+# Below this size a shuffle costs more than it saves; above it, Spark splits the files itself.
+_WORTHWHILE_BYTES = range(1 << 20, 32 << 20)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Repartition by `keys` if `rows` come from too few files to occupy the cores.
+
+    For use ahead of an aggregation that removes few rows. Large tables are left as they are, and
+    so keep combining rows before their shuffle.
+    """
+    spark = rows.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    if len(files) >= cores:
+        return rows
+    size = sum(Location(spark, unquote(file)).size() for file in files)
+    return rows.repartition(cores, *keys) if size in _WORTHWHILE_BYTES else rows

@@ -1,13 +1,11 @@
 """Ranking within groups, without ever sorting a whole group in one task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deckwright.functions.numbers import WORD_BITS, bit_at
-from deckwright.operators.joins import skew_join
+from deckwright.operators.joins import salted_join, skew_join
 from deckwright.session import materialize
 
 Order = Sequence[Column | str]
@@ -15,6 +13,12 @@ Order = Sequence[Column | str]
 # Spark trims each group before the shuffle only for limits up to this one.
 _LARGEST_PARTIAL_LIMIT = 1000
 
+# The largest group that one task may sort.
+ROWS_PER_TASK = 50_000
+
+# How far down a list `best_missing` looks first, beyond the entries asked for.
+HEAD_OF_LIST = 128
+
 
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Order, k: int, place: str = "place"
@@ -36,9 +40,22 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Order, place: str = "place"
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    place: str = "place",
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Number all rows of each group from 1 (bigint); without `keys`, the table is one group."""
+    """Number all rows of each group from 1 (bigint); without `keys`, the table is one group.
+
+    A plain window does this once it is known that no group is large, else `running_total`.
+    """
+    if keys:
+        rows = materialize(rows)
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        if (sizes.select(F.max("_rows")).first()[0] or 0) <= rows_per_task:
+            number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+            return rows.withColumn(place, number.cast("long"))
     return running_total(rows, keys, order, F.lit(1), place)
 
 
@@ -75,7 +92,13 @@ def running_total(
 
 
 def best_missing(
-    seekers: DataFrame, lists: DataFrame, held: DataFrame, item: str, order: Order, k: int
+    seekers: DataFrame,
+    lists: DataFrame,
+    held: DataFrame,
+    item: str,
+    order: Order,
+    k: int,
+    head_of_list: int = HEAD_OF_LIST,
 ) -> DataFrame:
     """For each seeker, the first `k` entries of its list that it does not hold, with `place`.
 
@@ -83,49 +106,31 @@ def best_missing(
     the columns they have in common, sorted by `order`. Each row of `held` is a seeker with an
     `item` that it holds; such rows may repeat.
 
-    Seekers are never paired with whole lists: the work grows with what they hold, plus `k`.
-    """
-    list_keys = [name for name in seekers.columns if name in lists.columns]
-    ranked = materialize(number_rows(lists, list_keys, order, "_rank"))
-    taken = skew_join(held, ranked.select(*list_keys, item, "_rank"), [*list_keys, item])
-    free = _first_free_ranks(seekers, taken, k)
-    return skew_join(free, ranked, [*list_keys, "_rank"]).drop("_rank")
-
-
-def _first_free_ranks(seekers: DataFrame, taken: DataFrame, k: int) -> DataFrame:
-    """Each seeker's `k` lowest values of `_rank` that are not in `taken`.
-
-    Taken ranks are packed into pages of 64 bits. The lowest free ones can only lie at the very
-    start, on a page with a taken rank, or just after such a page.
+    Nearly every seeker finds its answer in the head of its list, by striking out the ranks that it
+    holds. Only those that hold almost the entire head are compared with their whole list.
     """
     keys = seekers.columns
-    index = F.col("_rank") - 1
-    used = taken.groupBy(*keys, F.floor(index / WORD_BITS).alias("_page")).agg(
-        F.bit_or(bit_at(index)).alias("_bits")
-    )
-    start = seekers.withColumns({"_page": F.lit(0), "_bits": F.lit(0)})
-    pages = (
-        used.unionByName(start)
-        .withColumn("_ahead", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(k / WORD_BITS)))))
-        .groupBy(*keys, (F.col("_page") + F.col("_ahead")).alias("_page"))
-        .agg(F.bit_or(F.when(F.col("_ahead") == 0, F.col("_bits")).otherwise(0)).alias("_bits"))
-        .withColumn("_free", WORD_BITS - F.bit_count("_bits"))
-    )
-    # At most `k` pages of a seeker get this far, and usually the first one has room enough.
-    in_order = Window.partitionBy(*keys).orderBy("_page")
-    needed = (
-        top_k(pages.where(F.col("_free") > 0), keys, ["_page"], k, "_nth")
-        .withColumn("_found", F.sum("_free").over(in_order) - F.col("_free"))
-        .where(F.col("_found") < k)
-    )
-    slots = F.sequence(F.lit(0), F.lit(WORD_BITS - 1))
-    free_slots = F.slice(F.filter(slots, lambda slot: F.getbit("_bits", slot) == 0), 1, k)
-    return (
-        needed.select("*", F.posexplode(free_slots).alias("_position", "_slot"))
-        .select(
-            *keys,
-            (F.col("_found") + F.col("_position") + 1).cast("int").alias("place"),
-            (F.col("_page") * WORD_BITS + F.col("_slot") + 1).alias("_rank"),
-        )
-        .where(F.col("place") <= k)
-    )
+    list_keys = [name for name in keys if name in lists.columns]
+    if not list_keys:
+        inputs = (seekers, lists, held)
+        seekers, lists, held = (rows.withColumn("_list", F.lit(0)) for rows in inputs)
+        found = best_missing(seekers, materialize(lists), held, item, order, k, head_of_list)
+        return found.drop("_list")
+
+    depth = head_of_list + k
+    head = materialize(top_k(lists, list_keys, order, depth, "_rank"))
+    hits = skew_join(held, head.select(*list_keys, item, "_rank"), [*list_keys, item])
+    taken = hits.select(*keys, "_rank").unionByName(seekers, allowMissingColumns=True)
+    free = F.array_except(F.sequence(F.lit(1), F.lit(depth)), F.collect_set("_rank"))
+    choices = materialize(taken.groupBy(*keys).agg(F.slice(free, 1, k).alias("_free")))
+
+    is_served = F.size("_free") == k
+    chosen = choices.where(is_served).select(*keys, F.posexplode("_free").alias("place", "_rank"))
+    found = skew_join(chosen, head, [*list_keys, "_rank"]).drop("_rank")
+    found = found.withColumn("place", F.col("place") + 1)
+    unserved = choices.where(~is_served).select(*keys)
+    if unserved.count() == 0:
+        return found
+    holding = skew_join(held, unserved, keys, "left_semi").select(*keys, item).distinct()
+    lacking = salted_join(unserved, lists, list_keys).join(holding, [*keys, item], "left_anti")
+    return found.unionByName(top_k(lacking, keys, order, k))

@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deckwright.operators.joins import skew_join
+from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.ranking import top_k
 from deckwright.operators.reshape import stack
 from deckwright.session import materialize
 
 # One task sees at most this many sets of a group, and none with more items than this.
-SETS_PER_TASK = 1000
-MAX_ITEMS_IN_TASK = 1000
+SETS_PER_TASK = 4096
+MAX_ITEMS_IN_TASK = 256
 
 # A group is settled once no more than this share of its sets would change sides.
 TOLERANCE = 0.01
@@ -42,7 +42,7 @@ def two_means(
     items = memberships.withColumn("item", F.xxhash64("item"))
     sets = materialize(items.groupBy(*_SET).agg(F.count("*").alias("size")))
     crowds = sets.groupBy("group").agg(F.count("*").alias("crowd"))
-    sets = skew_join(sets, crowds.where(F.col("crowd") >= min_sets), "group")
+    sets = materialize(skew_join(sets, crowds.where(F.col("crowd") >= min_sets), "group"))
 
     started = _start(items, sets, sets_per_task)
     state = materialize(sets.join(started, _SET, "left").fillna(False, ["settled"]))
@@ -91,7 +91,7 @@ def _start(items: DataFrame, sets: DataFrame, sets_per_task: int) -> DataFrame:
     chosen = top_k(small, ["group"], [F.xxhash64("set_id"), "set_id"], sets_per_task)
     schema = StructType([sets.schema[name] for name in _SET])
     schema.add("cluster", "integer").add("distance", "double").add("settled", "boolean")
-    rows = skew_join(items, chosen.select(*_SET, "crowd"), _SET)
+    rows = skew_join(items, lookup_table(chosen.select(*_SET, "crowd")), _SET)
     return rows.groupBy("group", "crowd").applyInPandas(cluster_group, schema)
 
 
@@ -99,7 +99,7 @@ def _lloyd_pass(items: DataFrame, labels: DataFrame) -> DataFrame:
     """Settle each group, or else move its sets to the nearer of the two means."""
     cluster, measured = F.col("cluster"), _measured(items, labels)
 
-    # While the second cluster is empty, the set farthest from the first one founds it.
+    # While one cluster is empty, the set farthest from the other one founds it.
     is_misfit = (F.least("members_0", "members_1") == 0) & (F.col("distance") > _EPSILON)
     founder = F.max(F.when(is_misfit, F.struct("distance", "set_id")))["set_id"]
     is_calm = F.count_if(cluster != F.col("nearer")) <= TOLERANCE * F.count("*")

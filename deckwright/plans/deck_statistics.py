@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from deckwright.functions.cards import is_land, type_list
 from deckwright.functions.dates import utc_day
 from deckwright.functions.numbers import exact_product, or_zero, ratio
-from deckwright.operators.joins import skew_join
+from deckwright.operators.joins import lookup_table, skew_join
+from deckwright.operators.partitioning import spread
 from deckwright.operators.ranking import keep_first, running_total, top_k
 from deckwright.plans.cards import cards_by_name, distinct_cards, with_card_facts
-from deckwright.plans.decks import card_lines, count_decks, deck_headers, led_lines
+from deckwright.plans.decks import card_lines, count_decks, count_holders, deck_headers, led_lines
 from deckwright.plans.marts import named
 from deckwright.plans.staging import HIGH_SYNERGY, NEW_CARD, TIE_BREAKERS, TOP_CARDS
 from deckwright.session import materialize
@@ -70,7 +71,7 @@ def popularity(deck_cards: DataFrame, cards: DataFrame) -> DataFrame:
 
     Ranks are worked out on the distinct deck counts, so cards are never sorted as a whole.
     """
-    held = count_decks(card_lines(deck_cards), "num_decks", "card_name").toDF("name", "num_decks")
+    held = count_holders(card_lines(deck_cards), "num_decks").toDF("name", "num_decks")
     counted = materialize(
         skew_join(distinct_cards(cards, "name", "edhrec_rank"), held, "name", "left")
     )
@@ -95,8 +96,9 @@ def inclusion_gaps(recommendations: DataFrame, deck_cards: DataFrame) -> DataFra
     rate = ratio(F.col("num_decks"), F.col("potential_decks"))
     rated = named(recommendations).where(rate.isNotNull())
     published = keep_first(rated, pair, TIE_BREAKERS).select(*pair, rate.alias("published_rate"))
+    holders = count_holders(led_lines(deck_cards), "observed_holding", "commander_name")
     compared = skew_join(
-        published.join(count_decks(deck_cards, "observed_holding", *pair), pair, "left"),
+        published.join(holders, pair, "left"),
         count_decks(deck_cards, "observed_decks", "commander_name"),
         "commander_name",
     )
@@ -157,7 +159,8 @@ def mana_curves(deck_cards: DataFrame, cards: DataFrame) -> DataFrame:
     lines = led_lines(deck_cards, "quantity")
     # A line whose quantity was lost still stands for one copy.
     per_card = (
-        lines.groupBy("commander_name", "deck_id", "card_name")
+        spread(lines, "deck_id", "card_name")
+        .groupBy("commander_name", "deck_id", "card_name")
         .agg(F.greatest(F.max("quantity"), F.lit(1)).alias("copies"))
         .groupBy("commander_name", "card_name")
         .agg(F.sum("copies").alias("copies"))
@@ -175,13 +178,26 @@ def mana_curves(deck_cards: DataFrame, cards: DataFrame) -> DataFrame:
 def _deck_counts(deck_cards: DataFrame) -> DataFrame:
     """Distinct decks with a commander and a card, with the commander, with the card, and in all.
 
-    A deck's lines may name several commanders, so the last two are not sums of the first two.
+    The lines are shuffled only once, for the first count. A card's decks are the sum over its
+    commanders, less the double counting of the odd deck whose lines name several commanders.
     """
     lines = led_lines(deck_cards)
-    counts = count_decks(lines, "num_decks", "commander_name", "card_name")
-    for name, key in (("potential_decks", "commander_name"), ("card_decks", "card_name")):
-        counts = skew_join(counts, count_decks(lines, name, key), key, "left")
-    return counts.withColumn("all_decks", lines.select(F.count_distinct("deck_id")).scalar())
+    decks = materialize(lines.select("commander_name", "deck_id").distinct())
+    counts = count_holders(lines, "num_decks", "commander_name")
+
+    leaders = decks.groupBy("deck_id").agg((F.count("*") > 1).alias("several"))
+    all_decks, any_mixed = leaders.select(F.count("*"), F.bool_or("several")).first()
+    per_card = counts.select("card_name", "num_decks")
+    if any_mixed:
+        mixed = skew_join(lines, lookup_table(leaders.where("several")), "deck_id", "left_semi")
+        surplus = mixed.groupBy("card_name", "deck_id").agg(1 - F.count_distinct("commander_name"))
+        per_card = per_card.union(surplus.drop("deck_id"))
+
+    card_decks = per_card.groupBy("card_name").agg(F.sum("num_decks").alias("card_decks"))
+    potential_decks = decks.groupBy("commander_name").agg(F.count("*").alias("potential_decks"))
+    counts = skew_join(counts, card_decks, "card_name", "left")
+    counts = skew_join(counts, potential_decks, "commander_name", "left")
+    return counts.withColumn("all_decks", F.lit(all_decks))
 
 
 def _inclusion() -> Column:

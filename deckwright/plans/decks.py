@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckwright.operators.partitioning import spread
+
 
 def deck_headers(decks: DataFrame, *facts: str) -> DataFrame:
     """One row per deck with `facts`; repeated headers are exact copies."""
@@ -16,7 +18,7 @@ def card_lines(deck_cards: DataFrame) -> DataFrame:
 
 def holdings(deck_cards: DataFrame) -> DataFrame:
     """The cards that each deck holds, once each and whatever the quantity."""
-    return card_lines(deck_cards).distinct()
+    return distinct_lines(card_lines(deck_cards))
 
 
 def led_lines(deck_cards: DataFrame, *extra: str) -> DataFrame:
@@ -25,6 +27,17 @@ def led_lines(deck_cards: DataFrame, *extra: str) -> DataFrame:
     return deck_cards.where(complete).select("commander_name", "deck_id", "card_name", *extra)
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """`lines` without repeats."""
+    return spread(lines, "deck_id", "card_name").distinct()
+
+
 def count_decks(lines: DataFrame, name: str, *keys: str) -> DataFrame:
     """Per `keys`, the number of distinct decks among `lines`, as the column `name`."""
     return lines.groupBy(*keys).agg(F.count_distinct("deck_id").alias(name))
+
+
+def count_holders(lines: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Per `keys` and card, the number of distinct decks that hold it, as the column `name`."""
+    held = distinct_lines(lines.select(*keys, "card_name", "deck_id"))
+    return held.groupBy(*keys, "card_name").agg(F.count("*").alias(name))

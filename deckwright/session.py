@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from deckwright.errors import ConfigurationError
@@ -14,11 +15,11 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Results never depend on these settings; they only make jobs faster or easier on memory.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Deck lines compress some thirty times, so file sizes are a poor guide to what fits in a
-    # broadcast. Most of that choice is left to adaptive execution, which sees real sizes.
-    "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Iterative jobs run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams accept rows however late they come, so their state has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,13 +35,10 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a session; `settings` and the cluster's configuration win over `SQL_DEFAULTS`."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for key, value in SQL_DEFAULTS.items():
-        if not configured.contains(key) and key not in (settings or {}):
-            spark.conf.set(key, value)
-    return spark
+    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
+    configured = SparkContext.getOrCreate(conf.setMaster(master) if master else conf).getConf()
+    defaults = {key: value for key, value in SQL_DEFAULTS.items() if not configured.contains(key)}
+    return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -15,14 +15,6 @@ Folders = str | os.PathLike | Sequence[str | os.PathLike]
 # Bounds a streaming batch, and so the work that a stop can lose.
 FILES_PER_BATCH = 10_000
 
-# Tables that unpack to many times their file size, with the columns that spread them evenly.
-_SPREAD_KEYS = {
-    "card_documents": ("line_id",),
-    "lookup_responses": ("response_id",),
-    "deck_cards": ("deck_id", "card_name"),
-}
-_SPREAD_BYTES = range(1 << 20, 128 << 20)
-
 
 class Database:
     """Read-only access to the tables in a folder, or in the first of several that has them.
@@ -41,7 +33,7 @@ class Database:
         found = self._find(name)
         if isinstance(found, Table):
             return found.read().select(*schema.names)
-        return self._spread(name, found, self.spark.read.schema(schema).parquet(found.uri))
+        return self.spark.read.schema(schema).parquet(found.uri)
 
     def read_all(self, *names: str) -> list[DataFrame]:
         """Several source tables, in the order asked for."""
@@ -84,12 +76,3 @@ class Database:
             searched = ", ".join(folder.uri for folder in self.folders)
             raise MissingTableError(f"There is no table {name} in {searched}")
         return found
-
-    def _spread(self, name: str, files: Location, rows: DataFrame) -> DataFrame:
-        """Hand all cores a share of a dense table that is too small for Spark to split."""
-        if name not in _SPREAD_KEYS:
-            return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        size = files.bytes_if_fewer_than(cores)
-        worthwhile = size is not None and size in _SPREAD_BYTES
-        return rows.repartition(cores, *_SPREAD_KEYS[name]) if worthwhile else rows

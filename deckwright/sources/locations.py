@@ -31,13 +31,10 @@ class Location:
         file_system, path = self._open()
         return file_system.isFile(path)
 
-    def bytes_if_fewer_than(self, files: int) -> int | None:
-        """The total size, if this is a file or a flat folder of fewer than `files` files."""
+    def size(self) -> int:
+        """The length of this file in bytes."""
         file_system, path = self._open()
-        listing = file_system.listStatus(path)
-        if len(listing) >= files or any(entry.isDirectory() for entry in listing):
-            return None
-        return sum(entry.getLen() for entry in listing)
+        return file_system.getFileStatus(path).getLen()
 
     def last_match(self, pattern: str) -> "Location | None":
         """The child that sorts last among those matching the glob `pattern`."""
