@@ -31,9 +31,10 @@ def exact_product(left: Column, right: Column) -> Column:
     return left.cast("decimal(19,0)") * right.cast("decimal(19,0)")
 
 
-def exact_quotient(numerator: Column, denominator: Column) -> Column:
-    """A sort key for fractions of counts below 10^12 that are too close for a double to tell."""
-    return numerator.cast("decimal(24,12)") / denominator.cast("decimal(12,0)")
+def fraction_order(numerator: Column, denominator: Column) -> list[Column]:
+    """Two sort keys that order fractions of counts below 2^38 exactly, as one double would not."""
+    scaled = numerator * (1 << 23)
+    return [F.call_function("div", scaled, denominator), scaled % denominator / denominator]
 
 
 def bit_at(index: Column) -> Column:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwright.learning.suggestions import GradedSuggestions, fill_and_grade
+from deckwright.learning.suggestions import GradedSuggestions, best_first, fill_and_grade
+from deckwright.operators.baskets import best_missing, take_out, unpack
 from deckwright.operators.joins import lookup_table, skew_join
-from deckwright.operators.ranking import best_missing, number_rows
 from deckwright.operators.two_means import two_means
-from deckwright.plans.decks import distinct_lines, holdings, led_lines
+from deckwright.plans.decks import deck_baskets, led_baskets
 from deckwright.session import materialize
 
 # With fewer decks than this, a commander is not split into builds.
@@ -19,7 +19,7 @@ PRIOR_DECKS = 10
 
 def commander_builds(deck_cards: DataFrame, min_decks: int = MIN_DECKS_TO_SPLIT) -> DataFrame:
     """Each deck's build, 0 or 1, and its squared distance from that build's average deck."""
-    return _split(materialize(distinct_lines(led_lines(deck_cards))), min_decks)
+    return _split(materialize(led_baskets(deck_cards)), min_decks)
 
 
 def complete_decks(deck_cards: DataFrame, min_cards: int, limit: int) -> GradedSuggestions:
@@ -28,59 +28,68 @@ def complete_decks(deck_cards: DataFrame, min_cards: int, limit: int) -> GradedS
     Cards go together by way of builds: a deck's visible cards decide its build, and a card scores
     the share of that build's decks that hold it.
     """
-    held = _hide_one_card(deck_cards, min_cards)
-    visible = held.where(~F.col("is_hidden")).drop("is_hidden")
-    builds = _split(visible, MIN_DECKS_TO_SPLIT).select("deck_id", "build")
-    hidden = held.where("is_hidden").join(builds, "deck_id", "left")
-    hidden = materialize(hidden.fillna(0, ["build"]))
-    decks = hidden.select("deck_id", "commander_name", "build")
-    lines = skew_join(visible, lookup_table(decks.drop("commander_name")), "deck_id")
-    order = [F.desc("score"), "card_name"]
-    learned = best_missing(decks, _build_rates(decks, lines), lines, "card_name", order, limit)
-    pair = ("deck_id", "card_name")
-    return fill_and_grade(learned, visible.select(*pair), hidden.select(*pair), limit)
-
-
-def _split(held: DataFrame, min_decks: int) -> DataFrame:
-    clusters = two_means(held.toDF("group", "set_id", "item"), min_decks)
+    decks = _hide_one_card(deck_cards, min_cards)
+    builds = _split(decks.drop("hidden"), MIN_DECKS_TO_SPLIT).select("deck_id", "build")
+    decks = skew_join(decks, lookup_table(builds), "deck_id", "left")
+    decks = materialize(decks.fillna(0, ["build"]))
+
+    holding = materialize(_holding_by_build(decks.drop("hidden")))
+    rates = _build_rates(decks, holding)
+    learned = best_missing(decks, rates, "card_name", best_first("card_name"), limit)
+    holders = holding.groupBy("card_name").agg(F.sum("all_holding").alias("holders"))
+    users = decks.drop("commander_name", "build")
+    return fill_and_grade(learned, users, holders, "deck_id", "card_name", limit)
+
+
+def _split(baskets: DataFrame, min_decks: int) -> DataFrame:
+    sets = baskets.withColumnsRenamed({"commander_name": "group", "deck_id": "set_id"})
+    clusters = two_means(sets, min_decks)
     return clusters.toDF("commander_name", "deck_id", "build", "build_size", "distance")
 
 
 def _hide_one_card(deck_cards: DataFrame, min_cards: int) -> DataFrame:
-    """The cards of all decks that are large enough, with commander and `is_hidden`.
+    """The baskets of all decks that are large enough, with commander, less their `hidden` card.
 
     In name order, the hidden card is the one at the deck's id modulo its size. Decks without a
     commander are pooled under an empty name.
     """
-    numbered = number_rows(holdings(deck_cards), ["deck_id"], ["card_name"])
-    sizes = numbered.groupBy("deck_id").count().where(F.col("count") >= min_cards)
     leaders = (
         deck_cards.select("deck_id", "commander_name")
         .distinct()
         .groupBy("deck_id")
         .agg(F.coalesce(F.min("commander_name"), F.lit("")).alias("commander_name"))
     )
-    is_hidden = F.col("place") - 1 == F.pmod("deck_id", "count")
-    return materialize(
-        skew_join(numbered, lookup_table(sizes.join(leaders, "deck_id")), "deck_id").select(
-            "commander_name", "deck_id", "card_name", is_hidden.alias("is_hidden")
-        )
+    large_enough = deck_baskets(deck_cards).where(F.col("size") >= min_cards)
+    decks = materialize(skew_join(large_enough, leaders, "deck_id"))
+    return take_out(decks, F.pmod("deck_id", "size"), "hidden")
+
+
+def _holding_by_build(decks: DataFrame) -> DataFrame:
+    """Per commander and card, the decks that hold it: in all, and among those of build 1."""
+    return (
+        unpack(decks.hint("rebalance", "commander_name"), "card_name")
+        .groupBy("commander_name", "card_name")
+        .agg(F.count("*").alias("all_holding"), F.sum("build").alias("second_holding"))
     )
 
 
-def _build_rates(decks: DataFrame, lines: DataFrame) -> DataFrame:
+def _build_rates(decks: DataFrame, holding: DataFrame) -> DataFrame:
     """Per build, a smoothed inclusion rate for every card that its commander's decks hold."""
-    by_build = F.array(*(F.count_if(F.col("build") == build) for build in (0, 1)))
-    counts = skew_join(
-        lines.groupBy("commander_name", "card_name").agg(by_build.alias("holding")),
-        decks.groupBy("commander_name").agg(by_build.alias("decks")),
-        "commander_name",
+    sizes = (
+        decks.select("deck_id", "commander_name", "build")
+        .distinct()
+        .groupBy("commander_name")
+        .agg(F.count("*").alias("all_decks"), F.sum("build").alias("second_decks"))
+    )
+    own_holding, own_decks = (
+        F.when(F.col("build") == 1, F.col(second)).otherwise(F.col(both) - F.col(second))
+        for both, second in (("all_holding", "second_holding"), ("all_decks", "second_decks"))
     )
-    holding, sizes, build = F.col("holding"), F.col("decks"), F.col("build")
-    overall = (holding[0] + holding[1]) / (sizes[0] + sizes[1])
-    rate = (holding[build] + PRIOR_DECKS * overall) / (sizes[build] + PRIOR_DECKS)
+    overall = F.col("all_holding") / F.col("all_decks")
+    rate = (own_holding + PRIOR_DECKS * overall) / (own_decks + PRIOR_DECKS)
     return (
-        counts.withColumn("build", F.explode(F.lit([0, 1])))
-        .where(sizes[build] > 0)
+        skew_join(holding, lookup_table(sizes), "commander_name")
+        .withColumn("build", F.explode(F.lit([0, 1])))
+        .where(own_decks > 0)
         .select("commander_name", "build", "card_name", rate.alias("score"))
     )

@@ -7,7 +7,8 @@ The model is item-based nearest neighbors with conditional probabilities (Deshpa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwright.learning.suggestions import GradedSuggestions, fill_and_grade
+from deckwright.learning.suggestions import GradedSuggestions, best_first, fill_and_grade
+from deckwright.operators.baskets import pack
 from deckwright.operators.joins import skew_join
 from deckwright.operators.ranking import number_rows, top_k
 from deckwright.session import materialize
@@ -16,8 +17,9 @@ from deckwright.session import materialize
 # histories fit into one spell; a very long one adds many spells and not a square of pairs.
 COMMANDERS_PER_SPELL = 32
 
-# The size of the model: how many companions of each commander carry a weight.
-NEIGHBORS = 30
+# A companion counts as usual from this share of a commander's company on. Commanders that get no
+# vote stay candidates, and rank by popularity.
+MIN_CONFIDENCE = 0.02
 
 # Damps the votes of commanders that have been seen with few others.
 SHRINKAGE = 20
@@ -27,15 +29,19 @@ def suggest_commanders(decks: DataFrame, min_commanders: int, limit: int) -> Gra
     """Suggest new commanders to each owner of enough others, with their latest hidden as a test."""
     history = _hide_latest(decks, min_commanders)
     pair = ["owner_id", "commander_name"]
-    hidden, visible = history.where("is_hidden").select(*pair), history.where(~F.col("is_hidden"))
+    hidden = history.where("is_hidden").select(*pair).toDF("owner_id", "hidden")
+    visible = history.where(~F.col("is_hidden"))
+    tested = visible.where("is_tested").select(*pair)
     votes = (
-        skew_join(visible.where("is_tested"), _companions(visible), "commander_name")
+        skew_join(tested, _companions(visible), "commander_name")
         .groupBy("owner_id", F.col("companion").alias("commander_name"))
         .agg(F.sum("weight").cast("double").alias("score"))
-        .join(visible, pair, "left_anti")
+        .join(tested, pair, "left_anti")
     )
-    learned = top_k(votes, ["owner_id"], [F.desc("score"), "commander_name"], limit)
-    return fill_and_grade(learned, visible.select(*pair), hidden, limit)
+    best = top_k(votes, ["owner_id"], best_first("commander_name"), limit)
+    owners = materialize(skew_join(pack(tested, "commander_name"), hidden, "owner_id"))
+    holders = visible.groupBy("commander_name").agg(F.count("*").alias("holders"))
+    return fill_and_grade(best.join(hidden, "owner_id"), owners, holders, *pair, limit)
 
 
 def _hide_latest(decks: DataFrame, min_commanders: int) -> DataFrame:
@@ -63,9 +69,9 @@ def _companions(visible: DataFrame) -> DataFrame:
         .count()
     )
     totals = meetings.groupBy("commander_name").agg(F.sum("count").alias("total"))
-    weight = (F.col("count") / (F.col("total") + SHRINKAGE)).cast("decimal(18,17)")
+    weight = (F.col("count") / (F.col("total") + SHRINKAGE)).cast("decimal(8,7)")
     return (
-        top_k(meetings, ["commander_name"], [F.desc("count"), "companion"], NEIGHBORS)
-        .join(totals, "commander_name")
+        skew_join(meetings, totals, "commander_name")
+        .where(F.col("count") >= MIN_CONFIDENCE * F.col("total"))
         .select("commander_name", "companion", weight.alias("weight"))
     )

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deckwright.operators.baskets import best_missing
 from deckwright.operators.joins import lookup_table, skew_join
-from deckwright.operators.ranking import best_missing, top_k
+from deckwright.operators.ranking import top_k
 from deckwright.session import materialize
 
 
@@ -24,32 +25,35 @@ class GradedSuggestions:
         return f"hit rate {rate:.3f} over {self.users} cases; most popular items {baseline:.3f}"
 
 
+def best_first(item: str) -> list[Column]:
+    """The order of suggestions: by falling `score`, then by the column `item`."""
+    return [F.desc("score"), F.asc(item)]
+
+
 def fill_and_grade(
-    learned: DataFrame, visible: DataFrame, hidden: DataFrame, limit: int
+    learned: DataFrame, users: DataFrame, holders: DataFrame, user: str, item: str, limit: int
 ) -> GradedSuggestions:
-    """Give each user of `hidden` its `limit` best items, as `place`, item, `score` and `is_hit`.
+    """Give each user its `limit` best items, as `user`, `place`, `item`, `score` and `is_hit`.
 
-    `visible` and `hidden` have a user and an item column. `learned` has those two and a positive
-    `score`, for at most `limit` items per user. All other items that a user lacks rank below
-    these, by popularity and with a negative score. The same order makes the baseline.
+    `users` is the basket table of their visible items, with the `hidden` one. `learned` has
+    `user`, `hidden`, `place`, `item` and a positive `score`, for at most `limit` items per user.
+    All other items that a user lacks rank below these, with a negative score, by their number of
+    `holders`. That order alone makes the baseline.
     """
-    user, item = hidden.columns
-    popularity = visible.groupBy(item).agg((-1 / F.count("*")).alias("score"))
-    order = [F.desc("score"), item]
-    tested = hidden.select(user)
-    held = skew_join(visible, lookup_table(tested), user, "left_semi")
-    popular = best_missing(tested, popularity, held, item, order, limit)
+    columns, order = (user, "hidden", "place", item, "score"), best_first(item)
+    learned = materialize(learned.select(*columns))
+    popularity = holders.select(item, (-1 / F.col("holders")).alias("score"))
+    popular = materialize(best_missing(users, popularity, item, order, limit))
+
+    served = lookup_table(learned.where(F.col("place") == limit).select(user))
     offers = (
-        learned.select(user, item, "score")
-        .unionByName(popular.drop("place"))
-        .groupBy(user, item)
-        .agg(F.max("score").alias("score"), (F.min("score") < 0).alias("in_baseline"))
+        skew_join(learned.unionByName(popular), served, user, "left_anti")
+        .groupBy(user, "hidden", item)
+        .agg(F.max("score").alias("score"))
     )
-    ranked = skew_join(top_k(offers, [user], order, 2 * limit), hidden.toDF(user, "hidden"), user)
-    graded = materialize(ranked.withColumn("is_hit", F.col(item) == F.col("hidden")))
-    is_shown, is_hit = F.col("place") <= limit, F.col("is_hit")
-    hits, baseline_hits = graded.select(
-        F.count_if(is_hit & is_shown), F.count_if(is_hit & F.col("in_baseline"))
-    ).first()
-    rows = graded.where(is_shown).select(user, "place", item, "score", "is_hit")
-    return GradedSuggestions(rows, hidden.count(), hits, baseline_hits)
+    fillers = materialize(top_k(offers, [user], order, limit).where(F.col("score") < 0))
+
+    is_hit = F.col(item) == F.col("hidden")
+    rows = learned.unionByName(fillers).withColumn("is_hit", is_hit).drop("hidden")
+    cases = users.select(user).distinct().count()
+    return GradedSuggestions(rows, cases, rows.where("is_hit").count(), popular.where(is_hit).count())

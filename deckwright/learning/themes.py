@@ -10,9 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwright.operators.joins import skew_join
+from deckwright.operators.baskets import pack, unpack
+from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.ranking import keep_first
-from deckwright.plans.decks import deck_headers, holdings
+from deckwright.plans.decks import card_lines, deck_headers
 from deckwright.session import materialize
 
 # Every feature counts as seen this often under every theme, on top of the real sightings.
@@ -56,13 +57,14 @@ def predict_themes(decks: DataFrame, deck_cards: DataFrame, cutoff: datetime) ->
 
 def _features(headers: DataFrame, deck_cards: DataFrame) -> DataFrame:
     """One row per deck and card or commander, as a hashed `feature` with the deck's `label`."""
-    cards = skew_join(holdings(deck_cards), headers.select("deck_id", "label"), "deck_id")
     leaders = headers.dropna(subset="commander_name")
     card_rows, leader_rows = (
-        rows.select("deck_id", "label", F.xxhash64(F.lit(name), name).alias("feature"))
-        for rows, name in ((cards, "card_name"), (leaders, "commander_name"))
+        rows.select("deck_id", F.xxhash64(F.lit(name), name).alias("feature"))
+        for rows, name in ((card_lines(deck_cards), "card_name"), (leaders, "commander_name"))
     )
-    return materialize(card_rows.union(leader_rows))
+    baskets = pack(card_rows.union(leader_rows), "feature")
+    labeled = materialize(skew_join(baskets, headers.select("deck_id", "label"), "deck_id"))
+    return unpack(labeled, "feature").drop("size")
 
 
 def _likeliest(training: DataFrame, priors: DataFrame, unlabeled: DataFrame) -> DataFrame:
@@ -80,9 +82,10 @@ def _likeliest(training: DataFrame, priors: DataFrame, unlabeled: DataFrame) ->
         .join(priors, "label")
     )
     bonuses = sightings.withColumn("bonus", F.log1p(F.col("count") / SMOOTHING)).drop("count")
-    known = skew_join(unlabeled.drop("label"), sightings.select("feature").distinct(), "feature")
+    seen = lookup_table(sightings.select("feature").distinct())
+    known = skew_join(unlabeled, seen, "feature", "left_semi")
     evidence = (
-        skew_join(known, bonuses, "feature")
+        skew_join(unlabeled.drop("label"), lookup_table(bonuses), "feature")
         .groupBy("deck_id", "label")
         .agg(F.sum("bonus").alias("bonus"))
         .join(known.groupBy("deck_id").agg(F.count("*").alias("features")), "deck_id")

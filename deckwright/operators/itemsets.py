@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.functions.numbers import WORD_BITS, bit_at
-from deckwright.operators.joins import lookup_table, skew_join
-from deckwright.operators.partitioning import spread
+from deckwright.operators.baskets import pack, unpack
+from deckwright.operators.joins import skew_join
 from deckwright.operators.ranking import number_rows
 from deckwright.operators.reshape import stack
 from deckwright.session import materialize, task_count
@@ -24,47 +24,61 @@ def frequent_itemsets(
 ) -> DataFrame:
     """The itemsets of up to `max_size` items that a share `min_support` of a group's sets hold.
 
-    `memberships` has `group`, `set_id` and `item`, and may repeat rows. Groups of fewer than
+    `memberships` has `set_id`, `group` and `item`, and may repeat rows. Groups of fewer than
     `min_sets` sets are left out. The result has `group`, the sorted array `items`, the number of
     sets `holding` them, and the group's number of `sets`.
     """
     candidates = _single_items(memberships, min_sets)
     levels = []
     for size in range(1, max_size + 1):
-        frequent = (
-            candidates.groupBy(*_ITEMSET, "sets")
+        words = materialize(_still_possible(candidates, min_support))
+        # Most groups fit one block, whose word is their whole count; the others need adding up.
+        is_only_block = F.col("sets") <= WORD_BITS
+        decided, partial = words.where(is_only_block), words.where(~is_only_block)
+        added = materialize(
+            partial.groupBy(*_ITEMSET, "sets")
             .agg(F.sum(F.bit_count("bits")).alias("holding"))
             .where(F.col("holding") / F.col("sets") >= min_support)
         )
+        levels += [decided.withColumn("holding", F.bit_count("bits")), added]
         if size < max_size:
-            alive = materialize(skew_join(candidates, frequent.drop("sets"), _ITEMSET))
-            frequent = alive.select(*frequent.columns).distinct()
-            candidates = _extended(alive)
-        levels.append(frequent)
+            candidates = _extended(decided.union(skew_join(partial, added, _ITEMSET, "left_semi")))
     items = F.array_append("prefix", F.col("item")).alias("items")
     return stack(levels).select("group", items, "holding", "sets")
 
 
 def _single_items(memberships: DataFrame, min_sets: int) -> DataFrame:
     numbered = number_rows(memberships.select("group", "set_id").distinct(), ["group"], ["set_id"])
-    sizes = numbered.groupBy("group").agg(F.max("place").alias("sets"))
+    sizes = numbered.groupBy("group").agg(F.count("*").alias("sets"))
     sets = skew_join(numbered, sizes.where(F.col("sets") >= min_sets), "group")
-    place = F.col("place")
-    return materialize(
-        skew_join(spread(memberships, "set_id", "item"), lookup_table(sets), ["group", "set_id"])
-        .groupBy("group", "sets", F.floor(place / WORD_BITS).alias("block"), "item")
-        .agg(F.bit_or(bit_at(place)).alias("bits"))
+    index = F.col("place") - 1
+    blocks = (
+        skew_join(pack(memberships, "item"), sets, ["set_id", "group"])
+        .withColumn("block", F.floor(index / WORD_BITS))
+        .hint("rebalance", "group", "block")
+    )
+    return (
+        unpack(blocks, "item")
+        .groupBy("group", "sets", "block", "item")
+        .agg(F.bit_or(bit_at(index)).alias("bits"))
         .withColumn("prefix", F.slice(F.array("item"), 1, 0))
     )
 
 
-def _extended(alive: DataFrame) -> DataFrame:
-    """The candidates that are one item longer than the itemsets in `alive`."""
+def _still_possible(candidates: DataFrame, min_support: float) -> DataFrame:
+    """Drop the words that by themselves miss more sets than a frequent itemset may."""
+    sets = F.col("sets")
+    in_block = F.least(F.lit(WORD_BITS), sets - F.col("block") * WORD_BITS)
+    return candidates.where((sets - in_block + F.bit_count("bits")) / sets >= min_support)
+
+
+def _extended(frequent: DataFrame) -> DataFrame:
+    """The candidates that are one item longer than the itemsets in `frequent`."""
     siblings = ["group", "block", "prefix"]
-    later = alive.select(*siblings, F.col("item").alias("next"), F.col("bits").alias("next_bits"))
+    first = frequent.repartition(task_count(frequent.sparkSession), *siblings)
+    second = first.select(*siblings, F.col("item").alias("next"), F.col("bits").alias("next_bits"))
     return (
-        alive.repartition(task_count(alive.sparkSession), *siblings)
-        .join(later, siblings)
+        first.join(second.hint("merge"), siblings)
         .where(F.col("item") < F.col("next"))
         .select(
             "group",

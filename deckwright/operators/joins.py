@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from deckwright.session import materialize, task_count
 
-MAX_BROADCAST_BYTES = 16 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def skew_join(
@@ -33,11 +34,11 @@ def lookup_table(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataF
     """Materialize the right side of a join, and mark it for broadcast if it measures small.
 
     Adaptive execution learns a computed side's size only once it is shuffling the other side
-    too. Measuring first saves that shuffle; a side above `max_bytes` is joined the usual way.
+    too. Measuring first saves that shuffle; a side above `max_bytes` is joined by shuffle.
     """
     stored = materialize(rows)
-    size = stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
+    size = stored.select(F.sum(_row_bytes(stored.schema))).first()[0] or 0
+    return stored.hint("broadcast" if size <= max_bytes else "merge")
 
 
 def salted_join(
@@ -71,3 +72,10 @@ def flag_matches(
 
 def _opaque(key: str) -> Column:
     return F.greatest(key, key)
+
+
+def _row_bytes(schema: StructType) -> Column:
+    """A row's size in memory: a word for the row and for each field, and any text."""
+    texts = [field.name for field in schema if not isinstance(field.dataType, NumericType)]
+    lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in texts)
+    return sum(lengths, F.lit(8 * (len(schema) + 1)))

@@ -1,20 +1,16 @@
 """Pairs of sets with a high Jaccard similarity, found by MinHash and then measured exactly."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckwright.functions.keys import set_fingerprint
+from deckwright.operators.baskets import MAX_ITEMS, is_whole, pack, unpack
 from deckwright.operators.joins import salted_join, skew_join
 from deckwright.session import materialize
 
-# Larger sets are never packed into an array, but compared row by row.
-MAX_PACKED_ITEMS = 4096
-
 # The chance of missing a pair right at the threshold; it falls quickly above that.
 MISS_RATE = 0.005
 
@@ -27,48 +23,43 @@ def near_copies(
     groups: DataFrame,
     threshold: float,
     min_size: int,
-    max_packed_items: int = MAX_PACKED_ITEMS,
+    max_items: int = MAX_ITEMS,
 ) -> DataFrame:
     """The pairs within a group whose similarity reaches `threshold`.
 
-    `memberships` has distinct rows of `set_id` and `item`; `groups` gives each `set_id` its
-    `group`. The result has `set_id` below `other_id`, `group`, `shared` and `similarity`. Equal
-    sets are searched for only once, through one original, and are never missed.
+    `memberships` has `set_id` and a non-null `item`, and may repeat rows; `groups` gives each
+    `set_id` its `group`. The result has `set_id` below `other_id`, `group`, `shared` and
+    `similarity`. Equal sets are searched for only once, through one original, and never missed.
     """
-    items = materialize(memberships.select("set_id", F.xxhash64("item").alias("item")))
-    contents = items.groupBy("set_id").agg(
-        F.count("*").alias("size"), set_fingerprint(F.col("item")).alias("content")
+    baskets = pack(memberships.withColumn("item", F.xxhash64("item")), "item", max_items)
+    fingerprint = F.concat_ws("/", *(F.xxhash64(F.lit(seed), "items") for seed in (1, 2)))
+    content = F.when(is_whole(), fingerprint).otherwise(F.col("set_id").cast("string"))
+    sets = materialize(
+        skew_join(baskets.where(F.col("size") >= min_size), groups, "set_id").withColumn(
+            "content", content
+        )
     )
-    sets = materialize(contents.where(F.col("size") >= min_size).join(groups, "set_id"))
-    originals = sets.groupBy("group", "content", "size").agg(F.min("set_id").alias("set_id"))
-
-    is_packed = F.col("size") <= max_packed_items
-    overlaps = _packed_overlaps(items, originals.where(is_packed), threshold)
-    if sets.where(~is_packed).count():
-        large = originals.where(F.col("size") >= threshold * max_packed_items)
-        overlaps = overlaps.unionByName(_row_overlaps(items, large, max_packed_items))
+    overlaps = _banded_overlaps(sets.where(is_whole()), threshold)
+    if sets.where(~is_whole()).count():
+        large = sets.where(F.col("size") >= threshold * max_items)
+        overlaps = overlaps.unionByName(_oversized_overlaps(large, max_items))
     shared = F.col("shared")
-    similar = (
+    similar = materialize(
         overlaps.withColumn("similarity", shared / (F.col("size") + F.col("other_size") - shared))
         .where(F.col("similarity") >= threshold)
         .select("group", "content", "other_content", "shared", "similarity")
     )
-    return _with_copies(similar, sets)
+    return _with_copies(similar, materialize(sets.drop("items").distinct()))
 
 
-def _packed_overlaps(items: DataFrame, originals: DataFrame, threshold: float) -> DataFrame:
+def _banded_overlaps(whole: DataFrame, threshold: float) -> DataFrame:
     """Exact overlaps of the pairs of originals that agree in some MinHash band."""
-    crowds = originals.groupBy("group").agg(F.count("*").alias("crowd"))
-    described = skew_join(originals, crowds, "group")
-    packed = materialize(
-        skew_join(items, originals.select("set_id"), "set_id", "left_semi")
-        .groupBy("set_id")
-        .agg(F.collect_list("item").alias("items"))
-        .join(described, "set_id")
-    )
+    originals = whole.groupBy("group", "content").agg(F.min("set_id").alias("set_id"))
+    crowds = originals.groupBy("group").agg(F.count("set_id").alias("crowd"))
+    searched = whole.join(skew_join(originals, crowds, "group").select("set_id", "crowd"), "set_id")
     keys = _band_keys(F.col("items"), F.col("crowd"), threshold)
     banded = materialize(
-        packed.withColumn("key", F.explode(keys)).select(
+        searched.withColumn("key", F.explode_outer(keys)).select(
             "set_id", F.xxhash64("group", "key").alias("bucket")
         )
     )
@@ -81,18 +72,18 @@ def _packed_overlaps(items: DataFrame, originals: DataFrame, threshold: float) -
         .distinct()
     )
     pairs = skew_join(
-        skew_join(candidates, packed, "set_id"), _as_other(packed), ["group", "other_set_id"]
+        skew_join(candidates, whole, "set_id"), _as_other(whole), ["other_set_id", "group"]
     )
     shared = F.size(F.array_intersect("items", "other_items")).cast("long").alias("shared")
     return pairs.select("group", "content", "size", "other_content", "other_size", shared)
 
 
-def _row_overlaps(items: DataFrame, originals: DataFrame, max_packed_items: int) -> DataFrame:
-    """Exact overlaps of each original that is too large to pack with the smaller `originals`."""
-    rows = skew_join(items, originals, "set_id")
+def _oversized_overlaps(large: DataFrame, max_items: int) -> DataFrame:
+    """Exact overlaps, item by item, of each oversized set with the smaller ones of `large`."""
+    rows = unpack(large, "item")
     others = _as_other(rows).withColumnRenamed("other_item", "item")
     return (
-        skew_join(rows.where(F.col("size") > max_packed_items), others, ["group", "item"])
+        salted_join(rows.where(F.col("size") > max_items), others, ["group", "item"])
         .where(F.struct("size", "content") > F.struct("other_size", "other_content"))
         .groupBy("group", "content", "size", "other_content", "other_size")
         .agg(F.count("*").alias("shared"))
@@ -131,19 +122,19 @@ def _band_keys(items: Column, crowd: Column, threshold: float) -> Column:
     """
     agreement = min(threshold, 0.99)
 
-    @F.pandas_udf("array<long>")
-    def band_keys(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        multipliers: dict[int, np.ndarray] = {}
-
-        def keys(hashes: np.ndarray, sets: int) -> np.ndarray:
-            length = 1 + math.ceil(math.log(sets) / -math.log(BACKGROUND_SIMILARITY))
-            if length not in multipliers:
-                bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(agreement**length)))
-                random = np.random.default_rng(length)
-                multipliers[length] = random.integers(1 << 63, size=(bands, length, 1)) | 1
-            return np.bitwise_xor.reduce((multipliers[length] * hashes).min(axis=2), axis=1)
+    def keys_of(sets: pd.Series, band_length: int) -> pd.Series:
+        bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(agreement**band_length)))
+        hashes, sizes = np.concatenate(sets.tolist()), sets.map(len).to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        keys = np.zeros((bands, len(sets)), np.int64)
+        multipliers = np.random.default_rng(0).integers(1 << 63, size=(bands, band_length)) | 1
+        for (band, _), multiplier in np.ndenumerate(multipliers):
+            keys[band] ^= np.minimum.reduceat(hashes * multiplier, starts)
+        return pd.Series(list(keys.T.copy()), sets.index)
 
-        for hashes, sets in batches:
-            yield pd.Series(map(keys, hashes, sets), dtype=object)
+    @F.pandas_udf("array<long>")
+    def band_keys(sets: pd.Series, band_lengths: pd.Series) -> pd.Series:
+        alike = sets.groupby(band_lengths)
+        return pd.concat(keys_of(part, length) for length, part in alike).sort_index()
 
-    return band_keys(items, crowd)
+    return band_keys(items, 1 + F.ceil(F.log(1 / BACKGROUND_SIMILARITY, crowd)))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.functions.keys import set_fingerprint
+from deckwright.operators.baskets import best_missing, pack
 from deckwright.operators.joins import flag_matches, skew_join
-from deckwright.operators.ranking import best_missing
+from deckwright.operators.reshape import stack
 from deckwright.session import materialize
 
 MAX_SETS_OF_RARE_ITEM = 64
@@ -21,7 +22,7 @@ MAX_SETS_OF_RARE_ITEM = 64
 
 @dataclass(frozen=True)
 class SetIndex:
-    """Rows of `set_id`, `item`, `is_common`, and the set's `size` and `profile` (null if none)."""
+    """Rows of `set_id`, `item`, `is_common`, `set_size` and the set's `profile` (null if none)."""
 
     postings: DataFrame
 
@@ -31,22 +32,22 @@ class SetIndex:
         common = memberships.groupBy("item").count().where(F.col("count") > rare_up_to)
         flagged = materialize(flag_matches(memberships, common, "item", "is_common"))
         sets = flagged.groupBy("set_id").agg(
-            F.count("*").alias("size"),
+            F.count("*").alias("set_size"),
             set_fingerprint(F.when(F.col("is_common"), F.col("item"))).alias("profile"),
         )
         return cls(materialize(skew_join(flagged, sets, "set_id")))
 
     @property
     def sets(self) -> DataFrame:
-        """One row per set: `set_id`, `size` and `profile`."""
-        return self.postings.select("set_id", "size", "profile").distinct()
+        """One row per set: `set_id`, `set_size` and `profile`."""
+        return self.postings.select("set_id", "set_size", "profile").distinct()
 
     def as_probes(self) -> DataFrame:
         """The indexed sets themselves, as rows of `probe_id` and `item`."""
         return self.postings.select(F.col("set_id").alias("probe_id"), "item")
 
     def best_candidates(self, probes: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
-        """Rows of `probe_id`, `set_id`, `size` and `shared` that include each probe's best `k`.
+        """Rows of `probe_id`, `set_id`, `set_size` and `shared` that include each probe's best `k`.
 
         That holds for any ranking that prefers more shared items and, given equally many, the
         smaller set and then the smaller id: among sets that a probe reaches through a profile
@@ -56,13 +57,14 @@ class SetIndex:
         by_profile = self._common_overlaps(probes)
         reached = by_profile.select("probe_id", "profile")
         profiled = self.sets.where(F.col("profile").isNotNull())
-        barred = skew_join(excluded, profiled.drop("size"), "set_id")
+        barred = skew_join(excluded, profiled.drop("set_size"), "set_id")
         barred = skew_join(barred, reached, reached.columns, "left_semi")
-        smallest = best_missing(reached, profiled, barred, "set_id", ["size", "set_id"], k)
-        matches = self._rare_matches(probes).unionByName(smallest, allowMissingColumns=True)
+        seekers = materialize(pack(stack([reached, barred]), "set_id"))
+        smallest = best_missing(seekers, profiled, "set_id", ["set_size", "set_id"], k)
+        matches = stack([self._rare_matches(probes), smallest])
         candidates = _count_shared(matches, by_profile)
         allowed = candidates.join(excluded, ["probe_id", "set_id"], "left_anti")
-        return allowed.select("probe_id", "set_id", "size", "shared")
+        return allowed.select("probe_id", "set_id", "set_size", "shared")
 
     def links(self, min_shared: int) -> DataFrame:
         """The graph of sets that share at least `min_shared` items, in compressed form.
@@ -84,7 +86,8 @@ class SetIndex:
             by_profile.where(F.col("shared_common") >= min_shared), profiles, "profile"
         ).select("probe_id", "first_member", "members")
         # A set that is large enough has matched itself in one of these two ways.
-        itself = self.sets.where(F.col("size") >= min_shared).select("set_id", "set_id", F.lit(-1))
+        large_enough = self.sets.where(F.col("set_size") >= min_shared)
+        itself = large_enough.select("set_id", "set_id", F.lit(-1))
         return singly.union(wholesale).union(itself).toDF("set_id", "other_id", "links")
 
     def _common_overlaps(self, probes: DataFrame) -> DataFrame:
@@ -100,7 +103,7 @@ class SetIndex:
 
 
 def _count_shared(matches: DataFrame, by_profile: DataFrame) -> DataFrame:
-    pairs = matches.groupBy("probe_id", "set_id", "size", "profile").agg(
+    pairs = matches.groupBy("probe_id", "set_id", "set_size", "profile").agg(
         F.count("item").alias("shared_rare")
     )
     return (

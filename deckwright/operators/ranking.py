@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deckwright.operators.joins import salted_join, skew_join
 from deckwright.session import materialize
 
 Order = Sequence[Column | str]
@@ -16,9 +15,6 @@ _LARGEST_PARTIAL_LIMIT = 1000
 # The largest group that one task may sort.
 ROWS_PER_TASK = 50_000
 
-# How far down a list `best_missing` looks first, beyond the entries asked for.
-HEAD_OF_LIST = 128
-
 
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Order, k: int, place: str = "place"
@@ -27,7 +23,7 @@ def top_k(
 
     Every task sends at most `k` rows of a group into the shuffle, however large the group is.
     """
-    if k > _LARGEST_PARTIAL_LIMIT:
+    if k > _LARGEST_PARTIAL_LIMIT or not keys:
         numbered = number_rows(rows, keys, order, place).where(F.col(place) <= k)
         return numbered.withColumn(place, F.col(place).cast("int"))
     window = Window.partitionBy(*keys).orderBy(*order)
@@ -89,48 +85,3 @@ def running_total(
         .join(F.broadcast(offsets), piece, "left")
         .select(*rows.columns, (F.col(total) + F.zeroifnull("_offset")).alias(total))
     )
-
-
-def best_missing(
-    seekers: DataFrame,
-    lists: DataFrame,
-    held: DataFrame,
-    item: str,
-    order: Order,
-    k: int,
-    head_of_list: int = HEAD_OF_LIST,
-) -> DataFrame:
-    """For each seeker, the first `k` entries of its list that it does not hold, with `place`.
-
-    A seeker is a row of `seekers`. Its list is made of the rows of `lists` that agree with it in
-    the columns they have in common, sorted by `order`. Each row of `held` is a seeker with an
-    `item` that it holds; such rows may repeat.
-
-    Nearly every seeker finds its answer in the head of its list, by striking out the ranks that it
-    holds. Only those that hold almost the entire head are compared with their whole list.
-    """
-    keys = seekers.columns
-    list_keys = [name for name in keys if name in lists.columns]
-    if not list_keys:
-        inputs = (seekers, lists, held)
-        seekers, lists, held = (rows.withColumn("_list", F.lit(0)) for rows in inputs)
-        found = best_missing(seekers, materialize(lists), held, item, order, k, head_of_list)
-        return found.drop("_list")
-
-    depth = head_of_list + k
-    head = materialize(top_k(lists, list_keys, order, depth, "_rank"))
-    hits = skew_join(held, head.select(*list_keys, item, "_rank"), [*list_keys, item])
-    taken = hits.select(*keys, "_rank").unionByName(seekers, allowMissingColumns=True)
-    free = F.array_except(F.sequence(F.lit(1), F.lit(depth)), F.collect_set("_rank"))
-    choices = materialize(taken.groupBy(*keys).agg(F.slice(free, 1, k).alias("_free")))
-
-    is_served = F.size("_free") == k
-    chosen = choices.where(is_served).select(*keys, F.posexplode("_free").alias("place", "_rank"))
-    found = skew_join(chosen, head, [*list_keys, "_rank"]).drop("_rank")
-    found = found.withColumn("place", F.col("place") + 1)
-    unserved = choices.where(~is_served).select(*keys)
-    if unserved.count() == 0:
-        return found
-    holding = skew_join(held, unserved, keys, "left_semi").select(*keys, item).distinct()
-    lacking = salted_join(unserved, lists, list_keys).join(holding, [*keys, item], "left_anti")
-    return found.unionByName(top_k(lacking, keys, order, k))

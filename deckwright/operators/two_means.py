@@ -7,72 +7,71 @@ aggregations, so that no task ever holds a large group.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deckwright.operators.baskets import is_whole, unpack
 from deckwright.operators.joins import lookup_table, skew_join
-from deckwright.operators.ranking import top_k
 from deckwright.operators.reshape import stack
 from deckwright.session import materialize
 
-# One task sees at most this many sets of a group, and none with more items than this.
+# One task starts a group from about this many of its sets.
 SETS_PER_TASK = 4096
-MAX_ITEMS_IN_TASK = 256
 
 # A group is settled once no more than this share of its sets would change sides.
 TOLERANCE = 0.01
 
 _EPSILON = 1e-9
 _POWER_ITERATIONS = 20
-_SET = ["group", "set_id"]
+_SET = ["set_id", "group"]
 _SIDES = (0, 1)
 
 
-def two_means(
-    memberships: DataFrame, min_sets: int, sets_per_task: int = SETS_PER_TASK
-) -> DataFrame:
+def two_means(baskets: DataFrame, min_sets: int, sets_per_task: int = SETS_PER_TASK) -> DataFrame:
     """Cluster every group of at least `min_sets` sets.
 
-    `memberships` has distinct rows of `group`, `set_id` and `item` and is read several times. The
-    result has `group`, `set_id`, `cluster`, `cluster_size` and the squared `distance` to the
-    cluster's mean. Cluster 0 holds the smallest `set_id`; 1 is empty only if all sets are equal.
+    The basket table is keyed by `group` and `set_id` and is read several times. The result has
+    those two, `cluster`, `cluster_size` and the squared `distance` to the cluster's mean.
+    Cluster 0 holds the smallest `set_id`; 1 is empty only if all sets are equal.
     """
-    items = memberships.withColumn("item", F.xxhash64("item"))
-    sets = materialize(items.groupBy(*_SET).agg(F.count("*").alias("size")))
+    sets = baskets.select(*_SET, "size").distinct()
     crowds = sets.groupBy("group").agg(F.count("*").alias("crowd"))
-    sets = materialize(skew_join(sets, crowds.where(F.col("crowd") >= min_sets), "group"))
+    crowds = lookup_table(crowds.where(F.col("crowd") >= min_sets))
 
-    started = _start(items, sets, sets_per_task)
-    state = materialize(sets.join(started, _SET, "left").fillna(False, ["settled"]))
+    started = _start(skew_join(baskets, crowds, "group"), sets_per_task)
+    state = skew_join(sets, crowds, "group", "left_semi").join(started, _SET, "left")
+    state = materialize(state.fillna(False, ["settled"]))
     finished = [state.where("settled")]
-    while not (remaining := state.where(~F.col("settled"))).isEmpty():
-        items = materialize(skew_join(items, remaining.select(*_SET), _SET, "left_semi"))
-        state = _lloyd_pass(items, remaining.select(*_SET, "size", "cluster"))
+    while (remaining := state.where(~F.col("settled"))).count():
+        unsettled = lookup_table(remaining.select("group").distinct())
+        baskets = materialize(skew_join(baskets, unsettled, "group", "left_semi"))
+        state = _lloyd_pass(baskets, remaining.select(*_SET, "size", "cluster"))
         finished.append(state.where("settled"))
     return _oriented(stack([part.select(*_SET, "cluster", "distance") for part in finished]))
 
 
-def _start(items: DataFrame, sets: DataFrame, sets_per_task: int) -> DataFrame:
-    """Cluster up to `sets_per_task` sets per group; `settled` if that was the whole group."""
+def _start(baskets: DataFrame, sets_per_task: int) -> DataFrame:
+    """Cluster about `sets_per_task` sets per group; `settled` if that was its whole `crowd`."""
 
-    def cluster_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["set_id", "item"])
-        ids, row = np.unique(rows["set_id"], return_inverse=True)
-        _, column = np.unique(rows["item"], return_inverse=True)
+    def cluster_group(sets: pa.Table) -> pa.Table:
+        sets = sets.sort_by("set_id")
+        count, items = sets.num_rows, sets["items"].combine_chunks()
+        row = items.value_parent_indices().to_numpy()
+        column = items.flatten().dictionary_encode().indices.to_numpy().astype(np.intp)
 
         def products(weights: np.ndarray) -> np.ndarray:
             """Each set's dot product with the weighted sum of all sets."""
-            return np.bincount(row, np.bincount(column, weights[row])[column])
+            return np.bincount(row, np.bincount(column, weights[row])[column], count)
 
         def distances(members: np.ndarray) -> np.ndarray:
             if not members.any():
-                return np.full(len(ids), np.inf)
+                return np.full(count, np.inf)
             dots = products(members / members.sum())
-            return np.maximum(np.bincount(row) - 2 * dots + dots[members].mean(), 0)
+            return np.maximum(sets["size"].to_numpy() - 2 * dots + dots[members].mean(), 0)
 
-        axis = np.random.default_rng(0).normal(size=len(ids))
+        axis = np.random.default_rng(0).normal(size=count)
         for _ in range(_POWER_ITERATIONS):
             axis = products(axis - axis.mean())
             axis = (axis - axis.mean()) / max(np.ptp(axis), _EPSILON)
@@ -83,21 +82,19 @@ def _start(items: DataFrame, sets: DataFrame, sets_per_task: int) -> DataFrame:
             if not (moving := other < own - _EPSILON).any():
                 break
             side ^= moving
-        group, crowd = key
-        result = {"set_id": ids, "cluster": side.astype("int32"), "distance": own}
-        return pd.DataFrame({"group": group, **result, "settled": len(ids) == crowd})
+        settled = sets["crowd"].to_numpy() == count
+        result = {"cluster": side.astype("int32"), "distance": own, "settled": settled}
+        return pa.table({name: sets[name] for name in _SET} | result)
 
-    small = sets.where(F.col("size") <= MAX_ITEMS_IN_TASK)
-    chosen = top_k(small, ["group"], [F.xxhash64("set_id"), "set_id"], sets_per_task)
-    schema = StructType([sets.schema[name] for name in _SET])
+    schema = StructType([baskets.schema[name] for name in _SET])
     schema.add("cluster", "integer").add("distance", "double").add("settled", "boolean")
-    rows = skew_join(items, lookup_table(chosen.select(*_SET, "crowd")), _SET)
-    return rows.groupBy("group", "crowd").applyInPandas(cluster_group, schema)
+    is_drawn = F.pmod(F.xxhash64("set_id"), "crowd") < sets_per_task
+    return baskets.where(is_whole() & is_drawn).groupBy("group").applyInArrow(cluster_group, schema)
 
 
-def _lloyd_pass(items: DataFrame, labels: DataFrame) -> DataFrame:
+def _lloyd_pass(baskets: DataFrame, labels: DataFrame) -> DataFrame:
     """Settle each group, or else move its sets to the nearer of the two means."""
-    cluster, measured = F.col("cluster"), _measured(items, labels)
+    cluster, measured = F.col("cluster"), _measured(baskets.select(*_SET, "items"), labels)
 
     # While one cluster is empty, the set farthest from the other one founds it.
     is_misfit = (F.least("members_0", "members_1") == 0) & (F.col("distance") > _EPSILON)
@@ -119,19 +116,19 @@ def _lloyd_pass(items: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _measured(items: DataFrame, labels: DataFrame) -> DataFrame:
+def _measured(baskets: DataFrame, labels: DataFrame) -> DataFrame:
     """Add each set's `distance` to its own mean and the `nearer` cluster.
 
     A set whose `cluster` is null has no part in the means yet.
     """
     cluster = F.col("cluster")
-    holders = (
-        skew_join(items, labels, _SET)
+    holders = lookup_table(
+        unpack(skew_join(baskets, labels, _SET), "item")
         .groupBy("group", "item")
         .agg(*(F.count_if(cluster == side).alias(f"holders_{side}") for side in _SIDES))
     )
     dots = materialize(
-        skew_join(items, holders, ["group", "item"])
+        skew_join(unpack(baskets, "item"), holders, ["group", "item"])
         .groupBy(*_SET)
         .agg(*(F.sum(f"holders_{side}").cast("double").alias(f"dot_{side}") for side in _SIDES))
         .join(labels, _SET)
@@ -165,7 +162,8 @@ def _oriented(clustered: DataFrame) -> DataFrame:
         F.array(*(F.count_if(F.col("cluster") == side) for side in _SIDES)).alias("sizes"),
     )
     return skew_join(clustered, groups, "group").select(
-        *_SET,
+        "group",
+        "set_id",
         (F.col("cluster") != F.col("first_cluster")).cast("int").alias("cluster"),
         F.col("sizes")[F.col("cluster")].alias("cluster_size"),
         "distance",

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.functions.numbers import or_zero
-from deckwright.operators.joins import flag_matches, skew_join
-from deckwright.operators.ranking import best_missing
+from deckwright.operators.baskets import best_missing, unpack
+from deckwright.operators.joins import flag_matches, lookup_table, skew_join
+from deckwright.operators.reshape import stack
 from deckwright.plans.cards import commander_cards
-from deckwright.plans.decks import card_lines, deck_headers, holdings
+from deckwright.plans.decks import deck_baskets, deck_headers
 from deckwright.plans.marts import best_scores
+from deckwright.session import materialize
 
 
 def upgrades(
@@ -19,9 +21,11 @@ def upgrades(
         (F.col("synergy_score") > 0) & (F.col("card_name") != F.col("commander_name"))
     )
     headers = deck_headers(decks, "commander_name").dropna()
-    held = skew_join(card_lines(deck_cards), headers, "deck_id")
+    # Every header adds a line without a card, so that a deck without lines gets an empty basket.
+    baskets = deck_baskets(stack([deck_cards, decks.select("deck_id")]))
+    seekers = materialize(skew_join(baskets, headers, "deck_id"))
     order = [F.desc("synergy_score"), "card_name"]
-    return best_missing(headers, helpful, held, "card_name", order, limit).select(
+    return best_missing(seekers, helpful, "card_name", order, limit).select(
         "deck_id", "place", "commander_name", "card_name", "synergy_score"
     )
 
@@ -30,8 +34,8 @@ def fit_scores(decks: DataFrame, deck_cards: DataFrame, recommendations: DataFra
     """How well every deck's cards suit its commander, and the first card to cut."""
     headers = deck_headers(decks, "commander_name")
     scored = skew_join(
-        skew_join(holdings(deck_cards), headers, "deck_id"),
-        best_scores(recommendations, "commander_name"),
+        unpack(skew_join(deck_baskets(deck_cards), headers, "deck_id"), "card_name"),
+        lookup_table(best_scores(recommendations, "commander_name")),
         ["commander_name", "card_name"],
         "left",
     )
@@ -53,7 +57,7 @@ def legality(decks: DataFrame, deck_cards: DataFrame, cards: DataFrame) -> DataF
     headers = deck_headers(decks, "commander_name")
     headers = flag_matches(headers, leaders, "commander_name", "is_led")
     lines = flag_matches(
-        deck_cards.select("deck_id", "card_name").distinct(),
+        deck_baskets(deck_cards).select("deck_id", F.explode_outer("items").alias("card_name")),
         cards.withColumnRenamed("name", "card_name"),
         "card_name",
         "is_listed",

@@ -7,10 +7,17 @@ from deckwright.functions.cards import is_land, type_list
 from deckwright.functions.dates import utc_day
 from deckwright.functions.numbers import exact_product, or_zero, ratio
 from deckwright.operators.joins import lookup_table, skew_join
-from deckwright.operators.partitioning import spread
 from deckwright.operators.ranking import keep_first, running_total, top_k
 from deckwright.plans.cards import cards_by_name, distinct_cards, with_card_facts
-from deckwright.plans.decks import card_lines, count_decks, count_holders, deck_headers, led_lines
+from deckwright.plans.decks import (
+    card_lines,
+    count_decks,
+    count_holders,
+    deck_baskets,
+    deck_headers,
+    led_baskets,
+    led_lines,
+)
 from deckwright.plans.marts import named
 from deckwright.plans.staging import HIGH_SYNERGY, NEW_CARD, TIE_BREAKERS, TOP_CARDS
 from deckwright.session import materialize
@@ -71,7 +78,7 @@ def popularity(deck_cards: DataFrame, cards: DataFrame) -> DataFrame:
 
     Ranks are worked out on the distinct deck counts, so cards are never sorted as a whole.
     """
-    held = count_holders(card_lines(deck_cards), "num_decks").toDF("name", "num_decks")
+    held = count_holders(deck_baskets(deck_cards), "num_decks").toDF("name", "num_decks")
     counted = materialize(
         skew_join(distinct_cards(cards, "name", "edhrec_rank"), held, "name", "left")
     )
@@ -96,7 +103,7 @@ def inclusion_gaps(recommendations: DataFrame, deck_cards: DataFrame) -> DataFra
     rate = ratio(F.col("num_decks"), F.col("potential_decks"))
     rated = named(recommendations).where(rate.isNotNull())
     published = keep_first(rated, pair, TIE_BREAKERS).select(*pair, rate.alias("published_rate"))
-    holders = count_holders(led_lines(deck_cards), "observed_holding", "commander_name")
+    holders = count_holders(led_baskets(deck_cards), "observed_holding", "commander_name")
     compared = skew_join(
         published.join(holders, pair, "left"),
         count_decks(deck_cards, "observed_decks", "commander_name"),
@@ -136,8 +143,9 @@ def adoption(
     )
     observed = materialize(skew_join(released, decks_saved, "released_at"))
     releases = observed.select(F.col("name").alias("card_name"), "released_at").distinct()
+    recent_lines = skew_join(card_lines(deck_cards), lookup_table(releases), "card_name")
     sightings = (
-        skew_join(skew_join(card_lines(deck_cards), releases, "card_name"), saved, "deck_id")
+        skew_join(recent_lines, saved, "deck_id")
         .where(age.between(0, last_day))
         .select("deck_id", F.col("card_name").alias("name"), "released_at", period)
     )
@@ -157,14 +165,14 @@ def mana_curves(deck_cards: DataFrame, cards: DataFrame) -> DataFrame:
         .select("card_name", cost.alias("cost"))
     )
     lines = led_lines(deck_cards, "quantity")
-    # A line whose quantity was lost still stands for one copy.
-    per_card = (
-        spread(lines, "deck_id", "card_name")
-        .groupBy("commander_name", "deck_id", "card_name")
-        .agg(F.greatest(F.max("quantity"), F.lit(1)).alias("copies"))
-        .groupBy("commander_name", "card_name")
-        .agg(F.sum("copies").alias("copies"))
-    )
+    # Every held card counts once, even if its quantity was lost; only few lines add to that.
+    further_copies = (
+        lines.where(F.col("quantity") > 1)
+        .groupBy("commander_name", "card_name", "deck_id")
+        .agg(F.max("quantity") - 1)
+    )
+    first_copies = count_holders(led_baskets(deck_cards), "copies", "commander_name")
+    per_card = first_copies.union(further_copies.drop("deck_id"))
     curves = (
         skew_join(per_card, costs, "card_name")
         .groupBy("commander_name", "cost")
@@ -183,7 +191,7 @@ def _deck_counts(deck_cards: DataFrame) -> DataFrame:
     """
     lines = led_lines(deck_cards)
     decks = materialize(lines.select("commander_name", "deck_id").distinct())
-    counts = count_holders(lines, "num_decks", "commander_name")
+    counts = count_holders(led_baskets(deck_cards), "num_decks", "commander_name")
 
     leaders = decks.groupBy("deck_id").agg((F.count("*") > 1).alias("several"))
     all_decks, any_mixed = leaders.select(F.count("*"), F.bool_or("several")).first()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwright.operators.partitioning import spread
+from deckwright.operators.baskets import pack, unpack
 
 
 def deck_headers(decks: DataFrame, *facts: str) -> DataFrame:
@@ -16,20 +16,20 @@ def card_lines(deck_cards: DataFrame) -> DataFrame:
     return deck_cards.select("deck_id", "card_name").where(F.col("card_name").isNotNull())
 
 
-def holdings(deck_cards: DataFrame) -> DataFrame:
-    """The cards that each deck holds, once each and whatever the quantity."""
-    return distinct_lines(card_lines(deck_cards))
-
-
 def led_lines(deck_cards: DataFrame, *extra: str) -> DataFrame:
     """The lines that name both a commander and a card, repeats included."""
     complete = F.col("commander_name").isNotNull() & F.col("card_name").isNotNull()
-    return deck_cards.where(complete).select("commander_name", "deck_id", "card_name", *extra)
+    return deck_cards.where(complete).select("deck_id", "commander_name", "card_name", *extra)
+
 
+def deck_baskets(deck_cards: DataFrame) -> DataFrame:
+    """The basket table of all decks that have a line: their cards, whatever the quantity."""
+    return pack(deck_cards.select("deck_id", "card_name"), "card_name")
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """`lines` without repeats."""
-    return spread(lines, "deck_id", "card_name").distinct()
+
+def led_baskets(deck_cards: DataFrame) -> DataFrame:
+    """The basket table of each deck's cards under the commander that its lines name."""
+    return pack(led_lines(deck_cards), "card_name")
 
 
 def count_decks(lines: DataFrame, name: str, *keys: str) -> DataFrame:
@@ -37,7 +37,11 @@ def count_decks(lines: DataFrame, name: str, *keys: str) -> DataFrame:
     return lines.groupBy(*keys).agg(F.count_distinct("deck_id").alias(name))
 
 
-def count_holders(lines: DataFrame, name: str, *keys: str) -> DataFrame:
-    """Per `keys` and card, the number of distinct decks that hold it, as the column `name`."""
-    held = distinct_lines(lines.select(*keys, "card_name", "deck_id"))
-    return held.groupBy(*keys, "card_name").agg(F.count("*").alias(name))
+def count_holders(baskets: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Per `keys` and card, the number of decks in `baskets` that hold it, as the column `name`.
+
+    Decks with equal `keys` are brought together while they are still one row each, so that their
+    cards are counted before they are shuffled. A rebalance splits any group that is too large.
+    """
+    gathered = baskets.hint("rebalance", *keys) if keys else baskets
+    return unpack(gathered, "card_name").groupBy(*keys, "card_name").agg(F.count("*").alias(name))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deckwright.functions.numbers import or_zero
 from deckwright.operators.components import connected_components
-from deckwright.operators.joins import skew_join
+from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.overlap import SetIndex
 from deckwright.operators.ranking import top_k
 from deckwright.operators.walk import walk_with_restart
@@ -17,11 +17,11 @@ from deckwright.session import materialize
 def nearest_commanders(recommendations: DataFrame, limit: int) -> DataFrame:
     """For each commander, the others whose key cards are most alike by Jaccard similarity."""
     index = _index_key_cards(recommendations, "commander_oracle_id")
-    own = index.sets.select(F.col("set_id").alias("probe_id"), F.col("size").alias("own_size"))
+    own = index.sets.select("set_id", "set_size").toDF("probe_id", "own_size")
     itself = own.select("probe_id", F.col("probe_id").alias("set_id"))
-    shared = F.col("shared")
+    either = F.col("own_size") + F.col("set_size") - F.col("shared")
     pairs = skew_join(index.best_candidates(index.as_probes(), itself, limit), own, "probe_id")
-    scored = pairs.withColumn("similarity", shared / (F.col("own_size") + F.col("size") - shared))
+    scored = pairs.withColumn("similarity", F.col("shared") / either)
     return (
         top_k(scored, ["probe_id"], [F.desc("similarity"), "set_id"], limit)
         .select("probe_id", "place", "set_id", "shared", "similarity")
@@ -40,13 +40,15 @@ def commanders_within_reach(
         .dropna(subset="probe_id")
     )
     lines = card_lines(deck_cards).toDF("deck_id", "item")
-    key_lines = skew_join(lines, index.postings.select("item").distinct(), "item", "left_semi")
-    owned = skew_join(key_lines, headers, "deck_id").select("probe_id", "item").distinct()
+    wanted = lookup_table(index.postings.select("item").distinct())
+    owners = lookup_table(headers.select("deck_id", "probe_id"))
+    key_lines = skew_join(lines, wanted, "item", "left_semi")
+    owned = skew_join(key_lines, owners, "deck_id").select("probe_id", "item").distinct()
     built = headers.select("probe_id", "set_id").distinct()
     candidates = index.best_candidates(materialize(owned), built, limit)
     return (
-        top_k(candidates, ["probe_id"], [F.desc("shared"), "size", "set_id"], limit)
-        .select("probe_id", "place", "set_id", "shared", "size")
+        top_k(candidates, ["probe_id"], [F.desc("shared"), "set_size", "set_id"], limit)
+        .select("probe_id", "place", "set_id", "shared", "set_size")
         .toDF("owner_id", "place", "commander_name", "owned_cards", "key_cards")
     )
 

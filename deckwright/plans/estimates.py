@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwright.operators.joins import skew_join
+from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.ranking import top_k
 from deckwright.operators.sketches import estimate_distinct, heavy_hitters
-from deckwright.plans.decks import card_lines, count_decks, deck_headers, led_lines
+from deckwright.plans.decks import card_lines, count_holders, deck_headers, led_baskets, led_lines
+from deckwright.session import materialize
 
 # Percentiles are off by at most one in this many ranks.
 _RANK_ACCURACY = 1000
@@ -16,7 +17,7 @@ _RANK_ACCURACY = 1000
 
 def card_reach(decks: DataFrame, deck_cards: DataFrame) -> DataFrame:
     """Roughly how many owners and commanders play each card. Repeats need no removing first."""
-    headers = deck_headers(decks, "owner_id", "commander_name")
+    headers = lookup_table(deck_headers(decks, "owner_id", "commander_name"))
     return (
         skew_join(card_lines(deck_cards), headers, "deck_id")
         .groupBy("card_name")
@@ -60,11 +61,11 @@ def sampled_inclusion(deck_cards: DataFrame, sample_size: int, seed: int) -> Dat
     """
     lines = led_lines(deck_cards)
     deck = ["commander_name", "deck_id"]
-    all_decks = lines.select(*deck).distinct()
+    all_decks = materialize(lines.select(*deck).distinct())
     lottery = [F.xxhash64(F.lit(seed), *deck), "deck_id"]
     drawn = top_k(all_decks, ["commander_name"], lottery, sample_size)
-    sample = skew_join(lines, drawn, deck, "left_semi")
-    holding = count_decks(sample, "sample_holding", "commander_name", "card_name")
+    sample = skew_join(lines, lookup_table(drawn.select(*deck)), deck, "left_semi")
+    holding = count_holders(led_baskets(sample), "sample_holding", "commander_name")
     sizes = all_decks.groupBy("commander_name").agg(F.count("*").alias("potential_decks"))
     sample_decks = F.least("potential_decks", F.lit(sample_size))
     return skew_join(holding, sizes, "commander_name", "left").select(

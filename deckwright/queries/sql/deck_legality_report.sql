@@ -1,16 +1,17 @@
--- uses: headers, holdings
+-- uses: headers
 SELECT deck_id,
        CASE WHEN headers.deck_id IS NULL THEN 'no_header'
             WHEN NOT EXISTS (FROM oracle_cards WHERE name = commander_name AND card_details.commander)
                 THEN 'bad_commander'
-            WHEN held IS NULL THEN 'empty'
+            WHEN coalesce(held, 0) = 0 THEN 'empty'
             WHEN unlisted > 0 THEN 'unlisted_cards'
             ELSE 'ok' END AS status,
        coalesce(held, 0) AS cards, coalesce(unlisted, 0) AS unlisted_cards, first_unlisted
 FROM headers
 FULL JOIN (
-    SELECT deck_id, count(*) AS held, count(*) FILTER (name IS NULL) AS unlisted,
+    SELECT deck_id, count(DISTINCT card_name) AS held,
+           count(DISTINCT card_name) FILTER (name IS NULL) AS unlisted,
            min(card_name) FILTER (name IS NULL) AS first_unlisted
-    FROM holdings LEFT JOIN (SELECT DISTINCT name FROM oracle_cards) ON name = card_name
+    FROM deck_cards LEFT JOIN oracle_cards ON name = card_name
     GROUP BY deck_id
 ) USING (deck_id)

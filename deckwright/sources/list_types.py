@@ -24,6 +24,23 @@ class ListType(NamedTuple):
         return NESTING_SEPARATOR.join((PARENT_TABLE, self.field, self.header))
 
 
+# The lists that the provider publishes, for sources that have no `list_types` table of their own.
+STANDARD_LISTS = (
+    ListType(1, "high_synergy_cards", "high_synergy_cards", "high_synergy"),
+    ListType(2, "top_cards", "top_cards", "top_cards"),
+    ListType(3, "top_creatures", "creatures", "creature"),
+    ListType(4, "top_instants", "instants", "instant"),
+    ListType(5, "top_sorceries", "sorceries", "sorcery"),
+    ListType(6, "top_enchantments", "enchantments", "enchantment"),
+    ListType(7, "top_artifacts", "utility_artifacts", "utility_artifact"),
+    ListType(8, "top_mana_artifacts", "mana_artifacts", "mana_artifact"),
+    ListType(9, "top_planeswalkers", "planeswalkers", "planeswalker"),
+    ListType(10, "top_utility_lands", "utility_lands", "utility_land"),
+    ListType(11, "top_lands", "lands", "land"),
+    ListType(12, "new_cards", "new_cards", "new_card"),
+)
+
+
 def load_list_types(list_types: DataFrame) -> list[ListType]:
     """The rows of the `list_types` table in priority order; there may only be a few."""
     rows = list_types.select(*ListType._fields).take(MAX_LIST_TYPES + 1)

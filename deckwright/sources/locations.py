@@ -31,11 +31,6 @@ class Location:
         file_system, path = self._open()
         return file_system.isFile(path)
 
-    def size(self) -> int:
-        """The length of this file in bytes."""
-        file_system, path = self._open()
-        return file_system.getFileStatus(path).getLen()
-
     def last_match(self, pattern: str) -> "Location | None":
         """The child that sorts last among those matching the glob `pattern`."""
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.uri)
