@@ -25,5 +25,9 @@ class NoDownloadError(DeckwrightError):
     """No fetched index names a card download."""
 
 
+class FailedChecksError(DeckwrightError):
+    """The source tables break a rule that they are documented to keep."""
+
+
 class IncompleteEnrichmentError(DeckwrightError):
     """Strict enrichment found commanders that lack a lookup."""

@@ -3,14 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckwright.plans.card_changes import change_log, compare_cards, merged_cards
 from deckwright.plans.documents import card_table, parse_documents
 from deckwright.plans.manifests import current_download
-from deckwright.session import cached, new_run_folder
-from deckwright.sources.card_files import read_json_lines, write_json_lines
+from deckwright.session import materialize, new_run_folder
+from deckwright.sources.card_files import read_json_arrays, read_json_lines, write_json_lines
 from deckwright.sources.database import Database
 from deckwright.sources.warehouse import Destinations, Warehouse, replace_in_all
 
@@ -35,30 +35,53 @@ def load_cards(
     The download is landed as JSON files in the shared folder and parsed once for all
     destinations. If no manifest names a download, nothing is written.
     """
-    cloud_first = reversed(destinations.select(destination).values())
-    uri, documents = _current_documents(raw)
+    warehouses = _cloud_first(destinations, destination)
+    uri, documents = current_documents(raw)
     landing = new_run_folder(raw.spark, "download")
     read = write_json_lines(documents, landing)
-    cards = card_table(read_json_lines(raw.spark, landing))
-    kept = replace_in_all(cloud_first, "oracle_cards", cards).count()
-    log.info("Loaded %s: %d documents read, %d rejected, %d kept", uri, read, read - kept, kept)
-    return CardLoadReport(uri, read, read - kept, kept)
+    return _replace_cards(read_json_lines(raw.spark, landing), uri, read, warehouses)
+
+
+def load_card_files(
+    spark: SparkSession, folder: str, destinations: Destinations, destination: str = "both"
+) -> CardLoadReport:
+    """Like `load_cards`, for a download that lies in `folder` as the service's JSON arrays.
+
+    Of a card that occurs twice, the later document in the file with the later name counts.
+    """
+    warehouses = _cloud_first(destinations, destination)
+    documents = materialize(read_json_arrays(spark, folder))
+    return _replace_cards(documents, folder, documents.count(), warehouses)
 
 
 def upsert_cards(raw: Database, warehouse: Warehouse) -> DataFrame:
     """Merge the current download into the warehouse's card table, and return the change log.
 
-    The log is stored first. After a stop between the two writes the old table is still in place,
-    so the next run finds the same changes again.
+    The log is switched first. After a stop in between, the old table is still in place, so the
+    next run finds the same changes again.
     """
-    _, documents = _current_documents(raw)
-    table = warehouse.table("oracle_cards")
-    with cached(compare_cards(table.read(), card_table(parse_documents(documents)))) as comparison:
-        changes = warehouse.table("card_changes").replace(change_log(comparison))
-        table.replace(merged_cards(comparison))
-    return changes
+    _, documents = current_documents(raw)
+    stored, incoming = warehouse.table("oracle_cards").read(), card_table(parse_documents(documents))
+    comparison = materialize(compare_cards(stored, incoming))
+    written = warehouse.replace(
+        card_changes=change_log(comparison), oracle_cards=merged_cards(comparison)
+    )
+    return written["card_changes"]
 
 
-def _current_documents(raw: Database) -> tuple[str, DataFrame]:
+def current_documents(raw: Database) -> tuple[str, DataFrame]:
+    """The address and the documents of the download that the newest usable manifest names."""
     uri = current_download(raw.read("bulk_manifests"))
     return uri, raw.read("card_documents").where(F.col("download_uri") == uri)
+
+
+def _cloud_first(destinations: Destinations, destination: str) -> list[Warehouse]:
+    return list(reversed(destinations.select(destination).values()))
+
+
+def _replace_cards(
+    parsed: DataFrame, uri: str, read: int, warehouses: list[Warehouse]
+) -> CardLoadReport:
+    kept = replace_in_all(warehouses, oracle_cards=card_table(parsed))["oracle_cards"].count()
+    log.info("Loaded %s: %d documents read, %d rejected, %d kept", uri, read, read - kept, kept)
+    return CardLoadReport(uri, read, read - kept, kept)

@@ -9,7 +9,7 @@ from deckwright.errors import IncompleteEnrichmentError
 from deckwright.plans import enrichment
 from deckwright.plans.cards import commander_cards
 from deckwright.plans.lookup_health import owed_lookups
-from deckwright.session import cached
+from deckwright.session import materialize
 from deckwright.sources.database import Database
 from deckwright.sources.list_types import list_fields, required_fields
 from deckwright.sources.warehouse import Destinations, Warehouse, replace_in_all
@@ -45,17 +45,21 @@ def enrich(
     responses = raw.read("lookup_responses")
     load_id = enrichment.load_id_of(responses)
 
-    with cached(enrichment.attach_lookups(commanders, responses)) as attached:
-        incomplete = enrichment.incomplete_commanders(attached)
-        set_aside = incomplete.count()
-        if strict and set_aside:
-            raise IncompleteEnrichmentError(_describe(incomplete, set_aside))
-        replace_in_all(warehouses, "commanders_set_aside", incomplete)
-        # Children go first, so that a reader never meets a new commander without its lists.
-        parents = enrichment.parent_rows(attached, load_id)
-        replace_in_all(warehouses, "commander_lists", enrichment.child_rows(parents))
-        enriched = replace_in_all(warehouses, "commanders", parents).count()
-
+    attached = materialize(enrichment.attach_lookups(commanders, responses))
+    incomplete = enrichment.incomplete_commanders(attached)
+    set_aside = incomplete.count()
+    if strict and set_aside:
+        raise IncompleteEnrichmentError(_describe(incomplete, set_aside))
+
+    parents = enrichment.parent_rows(attached, load_id)
+    # Children go first, so that a reader never meets a new commander without its lists.
+    written = replace_in_all(
+        warehouses,
+        commanders_set_aside=incomplete,
+        commander_lists=enrichment.child_rows(parents),
+        commanders=parents,
+    )
+    enriched = written["commanders"].count()
     log.info("Load %s: %d commanders enriched, %d set aside", load_id, enriched, set_aside)
     return EnrichmentReport(load_id, enriched, set_aside)
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from deckwright.operators.reshape import stack
 from deckwright.plans import marts, staging
-from deckwright.session import cached
+from deckwright.session import materialize
+from deckwright.sources.child_tables import child_table
 from deckwright.sources.database import Database
 from deckwright.sources.list_types import load_list_types
 from deckwright.sources.warehouse import Warehouse
@@ -38,47 +39,31 @@ def run_models(
     """
     cards = card_database.read("oracle_cards")
     commanders, commander_lists = enrichment_database.read_all("commanders", "commander_lists")
-    models = [
-        Model("stg_oracle_cards", "staging", staging.staged_cards(cards)),
-        Model("stg_commanders", "staging", staging.staged_commanders(commanders, cards)),
-    ]
-    for kind in load_list_types(list_types):
-        rows = staging.staged_list(commander_lists, kind)
-        models.append(Model(f"stg_commander_{kind.field}", "staging", rows))
-
-    with cached(staging.recommendations(commanders, commander_lists, list_types)) as entries:
-        card_mart = write_card_mart(entries, cards, warehouse)
-        commander_mart = write_commander_mart(entries, commanders, cards, warehouse)
-    intermediate = entries.drop(*staging.TIE_BREAKERS)
-    models += [
-        Model("int_commander_card_recommendations", "intermediate", intermediate),
-        Model("card_recommendations", "marts", card_mart),
-        Model("commander_recommendations", "marts", commander_mart),
-    ]
+    models = _views(cards, commanders, commander_lists, list_types)
+    entries = materialize(staging.recommendations(commanders, commander_lists, list_types))
+    written = warehouse.replace(
+        card_recommendations=marts.card_mart(entries, cards),
+        commander_recommendations=marts.commander_mart(entries, commanders, cards),
+    )
+    models += [Model(name, "marts", rows) for name, rows in written.items()]
     for model in models:
         model.rows.createOrReplaceTempView(model.name)
     return models
 
 
-def write_card_mart(
-    recommendations: DataFrame, cards: DataFrame, warehouse: Warehouse
-) -> DataFrame:
-    """Replace `card_recommendations`, stored by commander and best card first.
-
-    A question about one commander then reads only that commander's part of the files.
-    """
-    order = ["commander_oracle_id", F.desc_nulls_last("synergy_score"), "card_name"]
-    mart = marts.card_mart(recommendations, cards).orderBy(*order)
-    return warehouse.table("card_recommendations").replace(mart)
-
-
-def write_commander_mart(
-    recommendations: DataFrame, commanders: DataFrame, cards: DataFrame, warehouse: Warehouse
-) -> DataFrame:
-    """Replace `commander_recommendations`, stored most popular first."""
-    order = [F.asc_nulls_last("edhrec_rank"), "oracle_id", "commander_name"]
-    mart = marts.commander_mart(recommendations, commanders, cards).orderBy(*order)
-    return warehouse.table("commander_recommendations").replace(mart)
+def open_for_sql(warehouse: Warehouse, list_types: DataFrame) -> list[str]:
+    """Make a warehouse's tables, child tables and views queryable by name, building nothing."""
+    relations = {name: table.read() for name, table in warehouse.written_tables().items()}
+    if "commander_lists" in relations:
+        names = [kind.child_table for kind in load_list_types(list_types)]
+        relations |= {name: child_table(relations["commander_lists"], name) for name in names}
+    loaded = ("oracle_cards", "commanders", "commander_lists")
+    if all(name in relations for name in loaded):
+        views = _views(*(relations[name] for name in loaded), list_types)
+        relations |= {view.name: view.rows for view in views}
+    for name, rows in relations.items():
+        rows.createOrReplaceTempView(name)
+    return sorted(relations)
 
 
 def model_sizes(models: list[Model]) -> DataFrame:
@@ -94,3 +79,20 @@ def model_sizes(models: list[Model]) -> DataFrame:
             for model in models
         ]
     )
+
+
+def _views(
+    cards: DataFrame, commanders: DataFrame, commander_lists: DataFrame, list_types: DataFrame
+) -> list[Model]:
+    lists = [
+        Model(f"stg_commander_{kind.field}", "staging", staging.staged_list(commander_lists, kind))
+        for kind in load_list_types(list_types)
+    ]
+    entries = staging.recommendations(commanders, commander_lists, list_types)
+    intermediate = entries.drop(*staging.TIE_BREAKERS)
+    return [
+        Model("stg_oracle_cards", "staging", staging.staged_cards(cards)),
+        Model("stg_commanders", "staging", staging.staged_commanders(commanders, cards)),
+        *lists,
+        Model("int_commander_card_recommendations", "intermediate", intermediate),
+    ]

@@ -15,13 +15,12 @@ _KEYS = {"oracle_cards": "oracle_id", "commanders": "oracle_id", "commander_list
 def publish(source: Database, destinations: Destinations, destination: str = "both") -> DataFrame:
     """Replace the three loaded tables in each destination, and report what is read back.
 
-    Each table changes all at once; nothing ties tables or destinations together during the run.
+    The local destination is finished before the cloud is touched. Each table changes all at once.
     """
     warehouses = destinations.select(destination)
     tables = {name: source.read_as_stored(name) for name in _KEYS}
     tables["oracle_cards"] = distinct_cards(tables["oracle_cards"])
-    for name, rows in tables.items():
-        replace_in_all(warehouses.values(), name, rows)
+    replace_in_all(warehouses.values(), **tables)
     return stack(
         [
             _measure(warehouse.table(name).read(), label, name)

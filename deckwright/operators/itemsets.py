@@ -52,8 +52,9 @@ def _single_items(memberships: DataFrame, min_sets: int) -> DataFrame:
     sizes = numbered.groupBy("group").agg(F.count("*").alias("sets"))
     sets = skew_join(numbered, sizes.where(F.col("sets") >= min_sets), "group")
     index = F.col("place") - 1
+    baskets = pack(memberships, "item", ids=memberships.select("set_id"))
     blocks = (
-        skew_join(pack(memberships, "item"), sets, ["set_id", "group"])
+        skew_join(baskets, sets, ["set_id", "group"])
         .withColumn("block", F.floor(index / WORD_BITS))
         .hint("rebalance", "group", "block")
     )

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deckwright.functions.numbers import or_zero
+from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.ranking import keep_first
+from deckwright.operators.reshape import stack
 from deckwright.plans.cards import distinct_cards
-from deckwright.plans.documents import parse_documents
+from deckwright.plans.documents import RULE_KEYS, parse_documents, rejection_reason
+from deckwright.session import materialize
 from deckwright.sources.schemas import CARD_FIELDS
 
 
@@ -40,6 +44,47 @@ def merged_cards(comparison: DataFrame) -> DataFrame:
     return comparison.where(F.col("action") != "delete").select("new.*")
 
 
+def departing_cards(stored: DataFrame, download: DataFrame) -> DataFrame:
+    """The stored cards that loading the documents of `download` would remove, with the `reason`.
+
+    That is what is wrong with the card's last document, or `not_in_download` if it has none.
+    """
+    verdicts = parse_documents(download, *RULE_KEYS).select(
+        "card.oracle_id", "line_id", rejection_reason(F.col("card")).alias("reason")
+    )
+    eligible_first = [F.col("reason").isNotNull(), F.desc("line_id")]
+    deciding = keep_first(verdicts.dropna(subset="oracle_id"), ["oracle_id"], eligible_first)
+    reason = F.when(F.col("line_id").isNull(), "not_in_download").otherwise(F.col("reason"))
+    return (
+        distinct_cards(stored, "name")
+        .join(deciding, "oracle_id", "left")
+        .select("oracle_id", "name", reason.alias("reason"))
+        .dropna(subset="reason")
+    )
+
+
+def with_dependents(
+    cards: DataFrame, recommendations: DataFrame, decks: DataFrame, deck_cards: DataFrame
+) -> DataFrame:
+    """Add how many commanders recommend each card's name, and how many decks hold or follow it."""
+    mentions = {
+        "recommended_by": recommendations.select("card_name", "commander_oracle_id"),
+        "decks_holding": deck_cards.select("card_name", F.col("deck_id").cast("string")),
+        "decks_led": decks.select("commander_name", F.col("deck_id").cast("string")),
+    }
+    roles = stack(
+        [rows.toDF("name", "by").withColumn("role", F.lit(role)) for role, rows in mentions.items()]
+    )
+    cards = materialize(cards)
+    counts = (
+        skew_join(roles, lookup_table(cards.select("name").distinct()), "name", "left_semi")
+        .distinct()
+        .groupBy("name")
+        .agg(*(F.count_if(F.col("role") == role).alias(role) for role in mentions))
+    )
+    return skew_join(cards, counts, "name", "left").select(*cards.columns, *map(or_zero, mentions))
+
+
 def version_history(documents: DataFrame) -> DataFrame:
     """One row for each stretch of downloads in which a card kept its name, text and legality.
 

@@ -73,6 +73,31 @@ def recommendation_lists(deck_cards: DataFrame, cards: DataFrame, length: int) -
     )
 
 
+def theme_lists(decks: DataFrame, deck_cards: DataFrame, min_decks: int, length: int) -> DataFrame:
+    """Per commander and theme, the cards that its decks with that tag favor over its other ones.
+
+    `theme_synergy` is a card's inclusion rate under the theme, less that in all the commander's
+    tagged decks; only positive ones are listed, and only for themes of at least `min_decks` decks.
+    """
+    theme = ["commander_name", "theme"]
+    headers = deck_headers(decks, *theme).dropna()
+    tagged = materialize(skew_join(deck_baskets(card_lines(deck_cards)), headers, "deck_id"))
+    sizes = count_decks(tagged, "theme_decks", *theme)
+    totals = sizes.groupBy("commander_name").agg(F.sum("theme_decks").alias("tagged_decks"))
+    sizes = skew_join(sizes.where(F.col("theme_decks") >= min_decks), totals, "commander_name")
+
+    holders = materialize(count_holders(tagged, "num_decks", *theme))
+    card = ["commander_name", "card_name"]
+    overall = holders.groupBy(*card).agg(F.sum("num_decks").alias("card_decks"))
+    found = exact_product(F.col("num_decks"), F.col("tagged_decks"))
+    expected = exact_product(F.col("card_decks"), F.col("theme_decks"))
+    favored = skew_join(skew_join(holders, sizes, theme), overall, card).where(found > expected)
+    synergy = F.col("num_decks") / F.col("theme_decks") - F.col("card_decks") / F.col("tagged_decks")
+    return top_k(favored, theme, [(found - expected).desc(), "card_name"], length).select(
+        *theme, "place", "card_name", "num_decks", "theme_decks", synergy.alias("theme_synergy")
+    )
+
+
 def popularity(deck_cards: DataFrame, cards: DataFrame) -> DataFrame:
     """Every card's share of decks and its rank by that, next to the published rank.
 

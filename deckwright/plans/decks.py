@@ -29,7 +29,7 @@ def deck_baskets(deck_cards: DataFrame) -> DataFrame:
 
 def led_baskets(deck_cards: DataFrame) -> DataFrame:
     """The basket table of each deck's cards under the commander that its lines name."""
-    return pack(led_lines(deck_cards), "card_name")
+    return pack(led_lines(deck_cards), "card_name", ids=deck_cards.select("deck_id"))
 
 
 def count_decks(lines: DataFrame, name: str, *keys: str) -> DataFrame:

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckwright.operators.baskets import pack
 from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.ranking import top_k
 from deckwright.operators.sketches import estimate_distinct, heavy_hitters
-from deckwright.plans.decks import card_lines, count_holders, deck_headers, led_baskets, led_lines
+from deckwright.plans.decks import card_lines, count_holders, deck_headers, led_lines
 from deckwright.session import materialize
 
 # Percentiles are off by at most one in this many ranks.
@@ -65,7 +66,8 @@ def sampled_inclusion(deck_cards: DataFrame, sample_size: int, seed: int) -> Dat
     lottery = [F.xxhash64(F.lit(seed), *deck), "deck_id"]
     drawn = top_k(all_decks, ["commander_name"], lottery, sample_size)
     sample = skew_join(lines, lookup_table(drawn.select(*deck)), deck, "left_semi")
-    holding = count_holders(led_baskets(sample), "sample_holding", "commander_name")
+    baskets = pack(sample, "card_name", ids=deck_cards.select("deck_id"))
+    holding = count_holders(baskets, "sample_holding", "commander_name")
     sizes = all_decks.groupBy("commander_name").agg(F.count("*").alias("potential_decks"))
     sample_decks = F.least("potential_decks", F.lit(sample_size))
     return skew_join(holding, sizes, "commander_name", "left").select(

@@ -10,8 +10,6 @@ from deckwright.operators.joins import skew_join
 from deckwright.operators.ranking import top_k
 from deckwright.plans.cards import commander_cards
 from deckwright.plans.responses import (
-    HTTP_OK,
-    MAX_ATTEMPTS,
     for_fields,
     latest_run,
     list_entries,
@@ -20,6 +18,7 @@ from deckwright.plans.responses import (
     outcomes,
     recency,
 )
+from deckwright.sources.provider import FIRST_WAIT_SECONDS, HTTP_OK, MAX_ATTEMPTS
 
 
 def missing_lookups(cards: DataFrame, responses: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -107,6 +106,39 @@ def retry_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+def retry_waits(responses: DataFrame, first_wait: float = FIRST_WAIT_SECONDS) -> DataFrame:
+    """Per run and attempt, how long retries waited, and how many broke the retry policy.
+
+    A retry is due `first_wait` seconds after the first try, and twice as long after each further
+    one. Should a call have several responses to one attempt, the earliest gives its time.
+    """
+    one_try = ["run_id", "commander_name", "lookup", "attempt"]
+    # Every response stands for its own attempt and for the one before the next.
+    is_own, instant = F.col("step") == 0, F.unix_micros("requested_at")
+    retries = (
+        outcomes(responses)
+        .withColumn("step", F.explode(F.lit([0, 1])))
+        .withColumn("attempt", F.try_add("attempt", "step"))
+        .where(F.col("attempt") > 1)
+        .groupBy(*one_try)
+        .agg(
+            ((F.min(F.when(is_own, instant)) - F.min(F.when(~is_own, instant))) / 1e6).alias("wait"),
+            F.bool_or(F.when(is_own, F.col("good"))).alias("succeeded"),
+            F.bool_or(~is_own & F.col("good")).alias("needless"),
+        )
+        .where(F.col("succeeded").isNotNull())
+    )
+    due = first_wait * F.pow(F.lit(2), F.col("attempt") - 2)
+    return retries.groupBy("run_id", "attempt").agg(
+        F.count("*").alias("retries"),
+        F.count_if("succeeded").alias("succeeded"),
+        F.count_if("needless").alias("needless"),
+        F.count_if(F.col("wait") < due).alias("too_early"),
+        F.min("wait").alias("shortest_wait"),
+        F.max("wait").alias("longest_wait"),
+    )
+
+
 def list_drift(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The cards that entered, left or stayed in each list between its two latest fetches."""
     one_list = ["commander_name", "lookup"]

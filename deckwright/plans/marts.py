@@ -47,10 +47,11 @@ def card_mart(recommendations: DataFrame, cards: DataFrame) -> DataFrame:
     """The best entry per commander and card, with the card's cost, rules text and rarity.
 
     Entries are reduced before the long texts are attached, and cards before they are looked up,
-    so a shared name cannot multiply rows.
+    so a shared name cannot multiply rows. Rows are sorted by commander and best card first, so
+    that a question about one commander reads only that part of the stored table.
     """
     facts = ("mana_cost", "oracle_text", "rarity")
-    return with_card_facts(best_entries(recommendations), cards, *facts).select(
+    mart = with_card_facts(best_entries(recommendations), cards, *facts).select(
         "commander_oracle_id",
         "commander_name",
         "card_name",
@@ -64,16 +65,17 @@ def card_mart(recommendations: DataFrame, cards: DataFrame) -> DataFrame:
         "num_decks",
         "potential_decks",
     )
+    return mart.orderBy("commander_oracle_id", F.desc_nulls_last("synergy_score"), "card_name")
 
 
 def commander_mart(
     recommendations: DataFrame, commanders: DataFrame, cards: DataFrame
 ) -> DataFrame:
-    """Every commander with its card's facts and a summary of its recommendations."""
+    """Every commander with its card's facts and a summary of its lists, most popular first."""
     leaders = commanders.select("oracle_id", F.col("name").alias("commander_name")).distinct()
     summarized = skew_join(leaders, _summaries(recommendations), "oracle_id", "left")
     facts = distinct_cards(cards, *_COMMANDER_FACTS)
-    return skew_join(summarized, facts, "oracle_id", "left").select(
+    mart = skew_join(summarized, facts, "oracle_id", "left").select(
         "oracle_id",
         "commander_name",
         *_COMMANDER_FACTS,
@@ -81,6 +83,7 @@ def commander_mart(
         or_zero("num_high_synergy_cards"),
         "avg_synergy_score",
     )
+    return mart.orderBy(F.asc_nulls_last("edhrec_rank"), "oracle_id", "commander_name")
 
 
 def _summaries(recommendations: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Checks of the keys, values and links that the source tables are documented to have."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from deckwright.operators.reshape import stack
 from deckwright.plans.cards import distinct_cards
 from deckwright.plans.documents import parse_documents, rejection_reason
 from deckwright.plans.marts import named
+from deckwright.sources.list_types import ListType
 from deckwright.sources.schemas import ENTRY_KEY
 
 # The rarities that a card is documented to have.
@@ -142,7 +143,7 @@ def legality_findings(cards: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def score_conflicts(recommendations: DataFrame) -> DataFrame:
+def score_conflicts(recommendations: DataFrame, lists: Sequence[ListType]) -> DataFrame:
     """Cards whose lists give different numbers under one commander; the mart shows only one."""
     measures = {
         "synergy": "synergy_score",
@@ -154,15 +155,15 @@ def score_conflicts(recommendations: DataFrame) -> DataFrame:
         for name, column in measures.items()
         for label, extreme in (("min", F.min), ("max", F.max))
     ]
-    # The set holds at most one element per list type.
-    types = F.sort_array(F.collect_set(F.struct("priority", "recommendation_type")))
+    tags = [kind.recommendation_type for kind in lists]
+    present = [F.when(F.bool_or(F.col("recommendation_type") == tag), tag) for tag in tags]
     differs = [F.col(f"min_{name}") != F.col(f"max_{name}") for name in measures]
     return (
         named(recommendations)
         .groupBy("commander_oracle_id", "card_name")
         .agg(
             F.count("*").alias("recommendations"),
-            F.array_join(types["recommendation_type"], ",").alias("lists"),
+            F.concat_ws(",", *present).alias("lists"),
             *extremes,
         )
         .where(F.greatest(*differs))

@@ -40,6 +40,16 @@ def ranked_within_creature_types(commanders: DataFrame, cards: DataFrame, limit:
     )
 
 
+def ranked_by_mechanic(commanders: DataFrame, cards: DataFrame, phrase: str) -> DataFrame:
+    """The commanders whose type line or rules contain `phrase` in any case, most popular first."""
+    in_type, in_rules = (
+        F.lower(text).contains(F.lower(F.lit(phrase))) for text in ("type_line", "oracle_text")
+    )
+    found_in = F.concat_ws(",", F.when(in_type, "type_line"), F.when(in_rules, "oracle_text"))
+    fitting = _commander_facts(commanders, cards, "type_line", "oracle_text").where(in_type | in_rules)
+    return number_rows(fitting.withColumn("found_in", found_in), [], _most_popular_first())
+
+
 def card_advice(recommendations: DataFrame, cards: DataFrame) -> DataFrame:
     """All of each commander's cards, best first, with the verdict that their synergy implies."""
     score = F.col("synergy_score")
@@ -124,10 +134,10 @@ def card_breadth(recommendations: DataFrame, commanders: DataFrame) -> DataFrame
     )
 
 
-def _commander_facts(commanders: DataFrame, cards: DataFrame, fact: str) -> DataFrame:
-    facts = distinct_cards(cards, "name", fact, "edhrec_rank")
+def _commander_facts(commanders: DataFrame, cards: DataFrame, *facts: str) -> DataFrame:
+    described = distinct_cards(cards, "name", *facts, "edhrec_rank")
     enriched = commanders.select("oracle_id").distinct()
-    return facts.join(enriched, "oracle_id").withColumnRenamed("name", "commander_name")
+    return described.join(enriched, "oracle_id").withColumnRenamed("name", "commander_name")
 
 
 def _ranked_cards(recommendations: DataFrame, detail: str) -> DataFrame:

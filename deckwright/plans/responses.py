@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 from deckwright.functions.bodies import is_json_object
 from deckwright.functions.keys import normalized_header
 from deckwright.operators.ranking import keep_first
+from deckwright.sources.provider import HTTP_OK
 from deckwright.sources.schemas import LIST_BODY
 
 LOOKUP_PREFIX = "get_"
-HTTP_OK = 200
-HTTP_RATE_LIMITED = 429
-
-# A call is given up after this many tries.
-MAX_ATTEMPTS = 3
 
 
 def lookup_name(field: str) -> str:

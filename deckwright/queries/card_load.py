@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckwright.jobs.cards import load_cards, upsert_cards
+from deckwright.jobs.cards import current_documents, load_cards, upsert_cards
 from deckwright.plans import card_changes, documents, manifests
-from deckwright.queries.inputs import warehouse_holding
+from deckwright.queries.inputs import read_recommendations, warehouse_holding
 from deckwright.sources.database import Database, Folders
 from deckwright.sources.schemas import CARD_FIELDS
 from deckwright.sources.warehouse import Destinations, Warehouse
@@ -31,6 +31,15 @@ def upsert_oracle_cards(
     return upsert_cards(tables, warehouse_holding(tables, "oracle_cards", warehouse))
 
 
+def card_removal_impact(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """The cards that the next load will remove, and the lists and decks that depend on them."""
+    tables = Database(spark, data_dir)
+    cards, decks, lines = tables.read_all("oracle_cards", "decks", "deck_cards")
+    _, download = current_documents(tables)
+    departing = card_changes.departing_cards(cards, download)
+    return card_changes.with_dependents(departing, read_recommendations(tables), decks, lines)
+
+
 def resolve_bulk_manifests(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The card download that each fetched index names, or why it names none."""
     return manifests.manifest_verdicts(Database(spark, data_dir).read("bulk_manifests"))

@@ -85,6 +85,11 @@ def lookup_retry_outcomes(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return lookup_health.retry_outcomes(Database(spark, data_dir).read("lookup_responses"))
 
 
+def lookup_backoff_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Whether retries waited as long as they should, and followed only tries that had failed."""
+    return lookup_health.retry_waits(Database(spark, data_dir).read("lookup_responses"))
+
+
 def synergy_drift(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The cards that entered, left or moved in each list between its two latest fetches."""
     responses, list_types = Database(spark, data_dir).read_all("lookup_responses", "list_types")

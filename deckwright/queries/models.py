@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckwright.jobs.models import model_sizes, run_models, write_card_mart, write_commander_mart
+from deckwright.jobs.models import model_sizes, run_models
 from deckwright.jobs.publish import publish
 from deckwright.jobs.refresh import refresh
-from deckwright.plans import staging
+from deckwright.plans import marts, staging
 from deckwright.queries.inputs import read_recommendations
 from deckwright.sources.database import Database, Folders
 from deckwright.sources.warehouse import Destinations, Warehouse
@@ -38,8 +38,8 @@ def build_card_recommendations(
 ) -> DataFrame:
     """Replace and return the card mart: the best entry per commander and card."""
     tables = Database(spark, data_dir)
-    cards = tables.read("oracle_cards")
-    return write_card_mart(read_recommendations(tables), cards, Warehouse.at(spark, warehouse))
+    mart = marts.card_mart(read_recommendations(tables), tables.read("oracle_cards"))
+    return Warehouse.at(spark, warehouse).table("card_recommendations").replace(mart)
 
 
 def build_commander_recommendations(
@@ -48,8 +48,8 @@ def build_commander_recommendations(
     """Replace and return the commander mart: card facts, popularity and a summary of the lists."""
     tables = Database(spark, data_dir)
     commanders, cards = tables.read_all("commanders", "oracle_cards")
-    target = Warehouse.at(spark, warehouse)
-    return write_commander_mart(read_recommendations(tables), commanders, cards, target)
+    mart = marts.commander_mart(read_recommendations(tables), commanders, cards)
+    return Warehouse.at(spark, warehouse).table("commander_recommendations").replace(mart)
 
 
 def run_transform_models(

@@ -8,6 +8,7 @@ from deckwright.operators.reshape import stack
 from deckwright.plans import inspection, quality
 from deckwright.queries.inputs import read_recommendations
 from deckwright.sources.database import Database, Folders
+from deckwright.sources.list_types import load_list_types
 from deckwright.sources.warehouse import Warehouse
 
 _LOADED_TABLES = ("oracle_cards", "commanders", "commander_lists")
@@ -46,7 +47,9 @@ def legality_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 def conflicting_list_scores(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Cards on whose numbers the lists of one commander disagree."""
-    return quality.score_conflicts(read_recommendations(Database(spark, data_dir)))
+    tables = Database(spark, data_dir)
+    lists = load_list_types(tables.read("list_types"))
+    return quality.score_conflicts(read_recommendations(tables), lists)
 
 
 def table_inventory(spark: SparkSession, data_dir: Folders) -> DataFrame:

@@ -24,6 +24,14 @@ def commanders_by_creature_type(
     return questions.ranked_within_creature_types(commanders, cards, limit)
 
 
+def commanders_by_mechanic(
+    spark: SparkSession, data_dir: Folders, *, phrase: str = "artifact"
+) -> DataFrame:
+    """Which commander should I build next around a mechanic that its type or rules name?"""
+    commanders, cards = Database(spark, data_dir).read_all("commanders", "oracle_cards")
+    return questions.ranked_by_mechanic(commanders, cards, phrase)
+
+
 def cards_for_commander(
     spark: SparkSession, data_dir: Folders, *, commander: str = DEFAULT_COMMANDER
 ) -> DataFrame:

@@ -37,8 +37,10 @@ def read_json_arrays(spark: SparkSession, folder: str) -> DataFrame:
 
     Files in a subfolder `download_uri=<escaped uri>` belong to that download; for others it is
     null. Each file is read by one task, so a large download should come as many files. A damaged
-    file fails the job, since skipping it would silently lose all its cards.
+    file fails the job, since skipping it would silently lose all its cards. `line_id` sorts the
+    documents by file name and then as they stand in their file.
     """
     schema = StructType([*CARD_BODY.fields, *struct(download_uri=STRING).fields])
     elements = spark.read.schema(schema).json(folder, multiLine=True, mode="FAILFAST")
-    return elements.select("download_uri", F.struct(*CARD_BODY.names).alias("card"))
+    line_id = F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias("line_id")
+    return elements.select(line_id, "download_uri", F.struct(*CARD_BODY.names).alias("card"))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from deckwright.errors import MissingTableError
+from deckwright.sources.list_types import STANDARD_LISTS
 from deckwright.sources.locations import Location
 from deckwright.sources.schemas import SOURCE_TABLES
 from deckwright.sources.tables import Table
@@ -30,6 +31,8 @@ class Database:
     def read(self, name: str) -> DataFrame:
         """The declared columns of the source table `name`."""
         schema = SOURCE_TABLES[name]
+        if name == "list_types" and name not in self:
+            return self.spark.createDataFrame(STANDARD_LISTS, schema).hint("broadcast")
         found = self._find(name)
         if isinstance(found, Table):
             return found.read().select(*schema.names)

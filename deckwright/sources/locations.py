@@ -31,6 +31,11 @@ class Location:
         file_system, path = self._open()
         return file_system.isFile(path)
 
+    def children(self) -> list["Location"]:
+        file_system, path = self._open()
+        names = sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        return [self / name for name in names]
+
     def last_match(self, pattern: str) -> "Location | None":
         """The child that sorts last among those matching the glob `pattern`."""
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.uri)

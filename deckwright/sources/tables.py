@@ -53,24 +53,40 @@ class Table:
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make `rows`, which may be derived from this table, its content; return it read back."""
-        return self._write(rows, batch_id, keep_stored=False)
+        return self.commit(self.prepare(rows, batch_id))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add `rows` without rewriting the stored ones; return the table read back."""
-        return self._write(rows, batch_id, keep_stored=True)
+        return self.commit(self.prepare(rows, batch_id, keep_stored=True))
 
-    def _write(self, rows: DataFrame, batch_id: int | None, keep_stored: bool) -> DataFrame:
+    def prepare(
+        self, rows: DataFrame, batch_id: int | None = None, keep_stored: bool = False
+    ) -> Version:
+        """Write the files of the next version, which no reader sees before `commit`."""
         previous = self.current()
         number = previous.number + 1 if previous else 1
         folder = f"{number:010d}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*self.partition_by).parquet((self.location / "data" / folder).uri)
-
         stored = previous.folders if previous and keep_stored else []
-        version = Version(number, [*stored, folder], rows.schema.jsonValue(), batch_id)
-        note = self.location / "versions" / f"{number:010d}.json"
+        return Version(number, [*stored, folder], rows.schema.jsonValue(), batch_id)
+
+    def commit(self, version: Version) -> DataFrame:
+        """Switch to a prepared version, unless another writer has switched the table since."""
+        note = self.location / "versions" / f"{version.number:010d}.json"
         note.create_text(json.dumps(asdict(version)))
         return self._rows_of(version)
 
+    def unused_folders(self) -> list[Location]:
+        """Folders of replaced versions and stopped writes, for whoever cleans up the storage."""
+        version = self.current()
+        if version is None:
+            return []
+        return [
+            folder
+            for folder in (self.location / "data").children()
+            if folder.name not in version.folders and folder.name < f"{version.number + 1:010d}"
+        ]
+
     def _rows_of(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         reader = self.location.spark.read.schema(schema)

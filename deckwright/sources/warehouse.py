@@ -1,8 +1,10 @@
 """Where jobs write: a warehouse of four databases, and the pair of load destinations."""
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from deckwright.errors import ConfigurationError
@@ -43,6 +45,23 @@ class Warehouse:
         """One of `DATABASES`, for reading only."""
         return Database(self.root.spark, (self.root / name).uri)
 
+    def written_tables(self) -> dict[str, Table]:
+        return {name: self.table(name) for name in _DATABASE_OF if self.table(name).exists()}
+
+    def replace(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Replace tables that belong together, and return them read back.
+
+        They are written side by side and only then switched, in the order given, so a failed
+        write leaves all of them as they were.
+        """
+        writes = []
+        with ThreadPoolExecutor(len(tables)) as pool:
+            for name, rows in tables.items():
+                prepare = inheritable_thread_target(self.root.spark)(self.table(name).prepare)
+                writes.append(pool.submit(prepare, rows))
+        versions = [write.result() for write in writes]
+        return {name: self.table(name).commit(version) for name, version in zip(tables, versions)}
+
 
 @dataclass(frozen=True)
 class Destinations:
@@ -69,11 +88,11 @@ class Destinations:
         return next(iter(self.select(destination).values()))
 
 
-def replace_in_all(warehouses: Iterable[Warehouse], name: str, rows: DataFrame) -> DataFrame:
-    """Replace the table `name` in each warehouse in turn, and return the last one's rows.
+def replace_in_all(warehouses: Iterable[Warehouse], **tables: DataFrame) -> dict[str, DataFrame]:
+    """Replace `tables` in each warehouse in turn, and return the last one's rows.
 
-    `rows` are computed once: every further warehouse receives a copy of the table just written.
+    Rows are computed once: every further warehouse receives a copy of the tables just written.
     """
     for warehouse in warehouses:
-        rows = warehouse.table(name).replace(rows)
-    return rows
+        tables = warehouse.replace(**tables)
+    return tables

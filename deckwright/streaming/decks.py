@@ -8,9 +8,8 @@ from deckwright.operators.joins import skew_join
 from deckwright.operators.ranking import top_k
 from deckwright.operators.reshape import stack
 from deckwright.plans.decks import card_lines
-from deckwright.session import cached
 from deckwright.sources.tables import Table
-from deckwright.streaming.live_table import LiveTable, add_part, first_arrivals, has_batch
+from deckwright.streaming.live_table import LiveTable, add_part, cached, first_arrivals, has_batch
 
 
 class DeckInclusion(LiveTable):
@@ -27,19 +26,18 @@ class DeckInclusion(LiveTable):
         )
         super().__init__(first_arrivals(stack([headers, lines])), folder)
         self._headers = Table(self.folder / "headers")
-        self._lines = Table(self.folder / "lines")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Each step reads the table that the step before wrote, so a replay can resume at any one.
         is_header = F.col("commander_name").isNotNull()
         with cached(batch):
-            batch.count()
             if not has_batch(self._headers, batch_id):
-                headers = batch.where(is_header).drop("card_name")
-                add_part(self._headers, headers, batch_id, lambda parts: parts)
-            if not has_batch(self._lines, batch_id):
-                self._lines.replace(self._match(batch.where(~is_header)), batch_id)
-        super().apply(self._lines.read().where(is_header), batch_id)
+                new_headers = batch.where(is_header).drop("card_name")
+                add_part(self._headers, new_headers, batch_id, lambda parts: parts)
+            headers, lines = self._headers.read(), batch.where(~is_header).drop("commander_name")
+            if last_done := self.table.current():
+                lines = lines.unionByName(self._waiting_after(last_done.batch_id).read())
+            self._waiting_after(batch_id).replace(skew_join(lines, headers, "deck_id", "left_anti"))
+            super().apply(skew_join(lines, headers, "deck_id"), batch_id)
 
     def part(self, batch: DataFrame) -> DataFrame:
         return batch.groupBy("commander_name", "card_name").agg(F.count("*").alias("num_decks"))
@@ -57,12 +55,9 @@ class DeckInclusion(LiveTable):
             "inclusion_rate", F.col("num_decks") / F.col("potential_decks")
         )
 
-    def _match(self, new_lines: DataFrame) -> DataFrame:
-        """New and waiting lines with their deck's commander, null for those that must wait on."""
-        if self._lines.exists():
-            waiting = self._lines.read().where(F.col("commander_name").isNull())
-            new_lines = new_lines.unionByName(waiting)
-        return skew_join(new_lines.drop("commander_name"), self._headers.read(), "deck_id", "left")
+    def _waiting_after(self, batch_id: int) -> Table:
+        """Each batch has a table of its own, so that a replay starts from the same waiting lines."""
+        return Table(self.folder / "waiting" / str(batch_id))
 
 
 class TrendingCommanders(LiveTable):

@@ -5,9 +5,10 @@ watermark, because rows count however late they are.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +20,15 @@ from deckwright.sources.tables import Table
 # With this many parts, the next batch folds them into one.
 MAX_PARTS = 16
 
+# Without a watermark state only grows, so it has to live on disk and not in the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class LiveTable(ABC):
     """A table that follows a stream. Starting again on the same `folder` resumes it."""
@@ -44,13 +54,14 @@ class LiveTable(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Follow the stream with a batch every `interval`, or else until it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self._changes.writeStream.outputMode("update")
             .option("checkpointLocation", (self.folder / "checkpoint").uri)
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
-            .start()
         )
+        with _state_on_disk(self.folder.spark):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived so far, and return the result."""
@@ -104,3 +115,27 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     is_new = F.min("_batch_time") == F.max("_batch_time")
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     return stamped.groupBy(*stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch, and with it the stream's state, once for several readers."""
+    batch.persist()
+    try:
+        batch.count()
+        yield batch
+    finally:
+        batch.unpersist()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in `STATE_SETTINGS` where the session has none, for a starting stream to copy."""
+    missing = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, STATE_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

@@ -7,17 +7,10 @@ from pyspark.sql import functions as F
 
 from deckwright.operators.ranking import keep_first
 from deckwright.plans.cards import with_card_facts
-from deckwright.plans.responses import (
-    HTTP_OK,
-    HTTP_RATE_LIMITED,
-    for_fields,
-    list_entries,
-    newest_bodies,
-    outcomes,
-)
-from deckwright.session import cached
+from deckwright.plans.responses import for_fields, list_entries, newest_bodies, outcomes
 from deckwright.sources.list_types import list_fields
-from deckwright.streaming.live_table import LiveTable, first_arrivals
+from deckwright.sources.provider import HTTP_OK, HTTP_RATE_LIMITED
+from deckwright.streaming.live_table import LiveTable, cached, first_arrivals
 
 
 class EnrichmentReadiness(LiveTable):
