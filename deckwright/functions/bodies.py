@@ -25,4 +25,5 @@ def parsed_object(body: Column, schema: StructType) -> Column:
     move below a generator; over a plain `from_json`, each one would parse the body again.
     """
     parsed = F.array(F.from_json(body, with_unparsed(schema), PARSER_OPTIONS))
-    return F.explode_outer(F.filter(parsed, lambda value: value[UNPARSED].isNull()))
+    whole = F.filter(parsed, lambda value: value[UNPARSED].isNull())
+    return F.explode_outer(F.transform(whole, lambda value: value.dropFields(UNPARSED)))

@@ -80,7 +80,7 @@ def _banded_overlaps(whole: DataFrame, threshold: float) -> DataFrame:
 
 def _oversized_overlaps(large: DataFrame, max_items: int) -> DataFrame:
     """Exact overlaps, item by item, of each oversized set with the smaller ones of `large`."""
-    rows = unpack(large, "item")
+    rows = unpack(large.drop("set_id").distinct(), "item")
     others = _as_other(rows).withColumnRenamed("other_item", "item")
     return (
         salted_join(rows.where(F.col("size") > max_items), others, ["group", "item"])

@@ -37,13 +37,11 @@ def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # Without a grouping, a task that has no rows would make a sketch, which Spark cannot store.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("rows").alias("total"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), reported)
-    return (
-        merged.where(F.col("total") > 0)
-        .select(F.inline(top).alias(column, "estimate"), "total")
-        .where(F.col("estimate") >= 0.75 * share * F.col("total"))
-    )
+    estimates = merged.select(F.inline(top).alias(column, "estimate"), "total")
+    return estimates.where(F.col("estimate") >= 0.75 * share * F.col("total"))

@@ -84,7 +84,9 @@ def land(folder: Path | str, table: str, rows: list[dict]) -> None:
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(rows, to_arrow_schema(SOURCE_TABLES[table]))
-    pq.write_table(content, target / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(content, target / "_incomplete")
+    (target / "_incomplete").rename(target / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path | str, **tables: list[dict]) -> str:
