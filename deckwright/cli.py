@@ -65,7 +65,8 @@ def _load_card_files(spark: SparkSession, options: Namespace) -> None:
 def _fetch(spark: SparkSession, options: Namespace) -> None:
     """Ask the provider about every commander, with retries, and land its responses."""
     cards = Warehouse.at(spark, options.warehouse).database("cards")
-    fetch_lookups(cards, options.raw, url_provider(options.url), options.resume, options.connections)
+    provider = url_provider(options.url)
+    fetch_lookups(cards, options.raw, provider, options.resume, options.connections)
 
 
 def _enrich(spark: SparkSession, options: Namespace) -> None:

@@ -16,6 +16,15 @@ def round_scaled(value: Column, places: int = 4) -> Column:
     return F.round(value * scale) / scale
 
 
+def rounded_mean(total: Column, count: Column, places: int = 4) -> Column:
+    """A mean with halves rounded away from zero; null without values.
+
+    The last digits of a sum of doubles depend on the order of its terms. They are dropped first,
+    so that a mean which lies right on a half comes out the same in every run.
+    """
+    return F.round(F.round(ratio(total, count), 13), places)
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient as a double; null unless the denominator is positive."""
     return F.when(denominator > 0, numerator.cast("double") / denominator.cast("double"))

@@ -61,8 +61,8 @@ def upsert_cards(raw: Database, warehouse: Warehouse) -> DataFrame:
     next run finds the same changes again.
     """
     _, documents = current_documents(raw)
-    stored, incoming = warehouse.table("oracle_cards").read(), card_table(parse_documents(documents))
-    comparison = materialize(compare_cards(stored, incoming))
+    stored = warehouse.table("oracle_cards").read()
+    comparison = materialize(compare_cards(stored, card_table(parse_documents(documents))))
     written = warehouse.replace(
         card_changes=change_log(comparison), oracle_cards=merged_cards(comparison)
     )

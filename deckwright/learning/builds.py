@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deckwright.learning.suggestions import GradedSuggestions, best_first, fill_and_grade
 from deckwright.operators.baskets import best_missing, take_out, unpack
-from deckwright.operators.joins import lookup_table, skew_join
+from deckwright.operators.joins import gather, lookup_table, skew_join
 from deckwright.operators.two_means import two_means
 from deckwright.plans.decks import deck_baskets, led_baskets
 from deckwright.session import materialize
@@ -67,7 +67,7 @@ def _hide_one_card(deck_cards: DataFrame, min_cards: int) -> DataFrame:
 def _holding_by_build(decks: DataFrame) -> DataFrame:
     """Per commander and card, the decks that hold it: in all, and among those of build 1."""
     return (
-        unpack(decks.hint("rebalance", "commander_name"), "card_name")
+        unpack(gather(decks, "commander_name"), "card_name")
         .groupBy("commander_name", "card_name")
         .agg(F.count("*").alias("all_holding"), F.sum("build").alias("second_holding"))
     )

@@ -55,5 +55,5 @@ def fill_and_grade(
 
     is_hit = F.col(item) == F.col("hidden")
     rows = learned.unionByName(fillers).withColumn("is_hit", is_hit).drop("hidden")
-    cases = users.select(user).distinct().count()
-    return GradedSuggestions(rows, cases, rows.where("is_hit").count(), popular.where(is_hit).count())
+    hits, baseline_hits = rows.where("is_hit").count(), popular.where(is_hit).count()
+    return GradedSuggestions(rows, users.select(user).distinct().count(), hits, baseline_hits)

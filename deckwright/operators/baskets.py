@@ -82,7 +82,9 @@ def take_out(baskets: DataFrame, position: Column, taken: str) -> DataFrame:
     return marked.withColumns(rest).where(is_whole() | (F.size("items") == 1))
 
 
-def best_missing(seekers: DataFrame, lists: DataFrame, item: str, order: Order, k: int) -> DataFrame:
+def best_missing(
+    seekers: DataFrame, lists: DataFrame, item: str, order: Order, k: int
+) -> DataFrame:
     """For each set of `seekers`, the first `k` entries of its list that it lacks, with `place`.
 
     A set's list is made of the rows of `lists` that agree with it in the columns they have in

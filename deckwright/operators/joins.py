@@ -1,4 +1,4 @@
-"""Equi-joins on keys that may be hot."""
+"""Equi-joins and regrouping on keys that may be hot."""
 
 from collections.abc import Sequence
 
@@ -70,6 +70,17 @@ def flag_matches(
     return skew_join(rows, marks, keys, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def gather(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring rows with equal `keys` into one task, or into several if they are too many for one.
+
+    A grouping that follows then removes nearly all rows before its shuffle. As in `skew_join`,
+    the keys are hidden from the planner, which would otherwise keep a hot one in one piece.
+    """
+    if not keys:
+        return rows
+    return rows.withColumn("_keys", F.xxhash64(*keys)).hint("rebalance", "_keys").drop("_keys")
+
+
 def _opaque(key: str) -> Column:
     return F.greatest(key, key)
 

@@ -92,7 +92,8 @@ def theme_lists(decks: DataFrame, deck_cards: DataFrame, min_decks: int, length:
     found = exact_product(F.col("num_decks"), F.col("tagged_decks"))
     expected = exact_product(F.col("card_decks"), F.col("theme_decks"))
     favored = skew_join(skew_join(holders, sizes, theme), overall, card).where(found > expected)
-    synergy = F.col("num_decks") / F.col("theme_decks") - F.col("card_decks") / F.col("tagged_decks")
+    theme_rate = F.col("num_decks") / F.col("theme_decks")
+    synergy = theme_rate - F.col("card_decks") / F.col("tagged_decks")
     return top_k(favored, theme, [(found - expected).desc(), "card_name"], length).select(
         *theme, "place", "card_name", "num_decks", "theme_decks", synergy.alias("theme_synergy")
     )
@@ -167,15 +168,17 @@ def adoption(
         .agg(F.sum("count").alias("decks_saved"))
     )
     observed = materialize(skew_join(released, decks_saved, "released_at"))
-    releases = observed.select(F.col("name").alias("card_name"), "released_at").distinct()
-    recent_lines = skew_join(card_lines(deck_cards), lookup_table(releases), "card_name")
-    sightings = (
-        skew_join(recent_lines, saved, "deck_id")
+    releases = observed.select("name", "released_at").distinct()
+    lines = card_lines(deck_cards).withColumnRenamed("card_name", "name")
+    lines = skew_join(lines, lookup_table(releases.select("name").distinct()), "name", "left_semi")
+    daily = count_decks(skew_join(lines, saved, "deck_id"), "decks", "name", "day")
+    decks_holding = (
+        skew_join(daily, releases, "name")
         .where(age.between(0, last_day))
-        .select("deck_id", F.col("card_name").alias("name"), "released_at", period)
+        .groupBy("name", "released_at", period)
+        .agg(F.sum("decks").alias("decks_holding"))
     )
-    key = ["name", "released_at", "period"]
-    counted = skew_join(observed, count_decks(sightings, "decks_holding", *key), key, "left")
+    counted = skew_join(observed, decks_holding, ["name", "released_at", "period"], "left")
     return counted.select(
         "oracle_id", "period", "name", "released_at", "decks_saved", or_zero("decks_holding")
     ).withColumn("adoption", F.col("decks_holding") / F.col("decks_saved"))

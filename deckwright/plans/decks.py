@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.operators.baskets import pack, unpack
+from deckwright.operators.joins import gather
 
 
 def deck_headers(decks: DataFrame, *facts: str) -> DataFrame:
@@ -38,10 +39,6 @@ def count_decks(lines: DataFrame, name: str, *keys: str) -> DataFrame:
 
 
 def count_holders(baskets: DataFrame, name: str, *keys: str) -> DataFrame:
-    """Per `keys` and card, the number of decks in `baskets` that hold it, as the column `name`.
-
-    Decks with equal `keys` are brought together while they are still one row each, so that their
-    cards are counted before they are shuffled. A rebalance splits any group that is too large.
-    """
-    gathered = baskets.hint("rebalance", *keys) if keys else baskets
-    return unpack(gathered, "card_name").groupBy(*keys, "card_name").agg(F.count("*").alias(name))
+    """Per `keys` and card, the number of decks in `baskets` that hold it, as the column `name`."""
+    held = unpack(gather(baskets, *keys), "card_name")
+    return held.groupBy(*keys, "card_name").agg(F.count("*").alias(name))

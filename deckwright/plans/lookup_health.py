@@ -56,7 +56,7 @@ def planned_lookups(cards: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def owed_lookups(cards: DataFrame, responses: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The calls that the latest run has not completed, each with an older answer to fall back on."""
+    """The calls that the latest run has not completed, with older answers to fall back on."""
     in_run, good = F.col("in_run"), F.col("good")
     progress = (
         outcomes(for_fields(responses, fields))
@@ -115,6 +115,7 @@ def retry_waits(responses: DataFrame, first_wait: float = FIRST_WAIT_SECONDS) ->
     one_try = ["run_id", "commander_name", "lookup", "attempt"]
     # Every response stands for its own attempt and for the one before the next.
     is_own, instant = F.col("step") == 0, F.unix_micros("requested_at")
+    waited = F.min(F.when(is_own, instant)) - F.min(F.when(~is_own, instant))
     retries = (
         outcomes(responses)
         .withColumn("step", F.explode(F.lit([0, 1])))
@@ -122,7 +123,7 @@ def retry_waits(responses: DataFrame, first_wait: float = FIRST_WAIT_SECONDS) ->
         .where(F.col("attempt") > 1)
         .groupBy(*one_try)
         .agg(
-            ((F.min(F.when(is_own, instant)) - F.min(F.when(~is_own, instant))) / 1e6).alias("wait"),
+            (waited / 1e6).alias("wait"),
             F.bool_or(F.when(is_own, F.col("good"))).alias("succeeded"),
             F.bool_or(~is_own & F.col("good")).alias("needless"),
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwright.functions.numbers import or_zero, ratio, round_scaled
+from deckwright.functions.numbers import or_zero, rounded_mean
 from deckwright.operators.joins import skew_join
 from deckwright.operators.ranking import keep_first
 from deckwright.plans.cards import distinct_cards, with_card_facts
@@ -100,5 +100,5 @@ def _summaries(recommendations: DataFrame) -> DataFrame:
     return per_card.groupBy(F.col("commander_oracle_id").alias("oracle_id")).agg(
         F.count("card_name").alias("num_recommended_cards"),
         F.count(F.when(F.col("is_key_card"), F.col("card_name"))).alias("num_high_synergy_cards"),
-        round_scaled(ratio(F.sum("synergy"), F.sum("scores"))).alias("avg_synergy_score"),
+        rounded_mean(F.sum("synergy"), F.sum("scores")).alias("avg_synergy_score"),
     )

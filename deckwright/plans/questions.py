@@ -46,8 +46,9 @@ def ranked_by_mechanic(commanders: DataFrame, cards: DataFrame, phrase: str) ->
         F.lower(text).contains(F.lower(F.lit(phrase))) for text in ("type_line", "oracle_text")
     )
     found_in = F.concat_ws(",", F.when(in_type, "type_line"), F.when(in_rules, "oracle_text"))
-    fitting = _commander_facts(commanders, cards, "type_line", "oracle_text").where(in_type | in_rules)
-    return number_rows(fitting.withColumn("found_in", found_in), [], _most_popular_first())
+    described = _commander_facts(commanders, cards, "type_line", "oracle_text")
+    fitting = described.where(in_type | in_rules).withColumn("found_in", found_in)
+    return number_rows(fitting, [], _most_popular_first())
 
 
 def card_advice(recommendations: DataFrame, cards: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def newest_bodies(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def sections(bodies: DataFrame, *keep: str) -> DataFrame:
     """One row per top-level key of each list `body`: `section` as written, and its `entries`."""
-    return bodies.select(*keep, F.explode(F.from_json("body", LIST_BODY)).alias("section", "entries"))
+    parsed = F.from_json("body", LIST_BODY)
+    return bodies.select(*keep, F.explode(parsed).alias("section", "entries"))
 
 
 def list_entries(bodies: DataFrame, *keep: str) -> DataFrame:

@@ -7,6 +7,6 @@ LATERAL (
     SELECT count(DISTINCT card_name) AS num_recommended_cards,
            count(DISTINCT card_name) FILTER (recommendation_type = 'high_synergy')
                AS num_high_synergy_cards,
-           round(avg(synergy_score) * 10000) / 10000 AS avg_synergy_score
+           round(round(avg(synergy_score) * 10000, 9)) / 10000 AS avg_synergy_score
     FROM recommendations WHERE commander_oracle_id = leader.oracle_id
 ) summary

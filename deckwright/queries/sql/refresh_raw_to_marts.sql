@@ -6,7 +6,7 @@ LATERAL (
     SELECT count(DISTINCT e.name) AS num_recommended_cards,
            count(DISTINCT e.name) FILTER (recommendation_type = 'high_synergy')
                AS num_high_synergy_cards,
-           round(avg(synergy) * 10000) / 10000 AS avg_synergy_score
+           round(round(avg(synergy) * 10000, 9)) / 10000 AS avg_synergy_score
     FROM newest_good r JOIN entries e USING (response_id) JOIN list_types USING (field, header)
     WHERE r.commander_name = card.name
 ) summary

@@ -56,7 +56,7 @@ class DeckInclusion(LiveTable):
         )
 
     def _waiting_after(self, batch_id: int) -> Table:
-        """Each batch has a table of its own, so that a replay starts from the same waiting lines."""
+        """One table for each batch, so that a replay starts from the same waiting lines."""
         return Table(self.folder / "waiting" / str(batch_id))
 
 

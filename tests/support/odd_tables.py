@@ -5,7 +5,7 @@ from short lists, so that ties, shared names and repeated keys are the rule.
 """
 
 import json
-from datetime import date
+from datetime import date, datetime
 from itertools import product
 from random import Random
 
@@ -19,11 +19,20 @@ from tests.support.rows import at
 LEADERS = [DEFAULT_COMMANDER, "", "O'Hara, \"Ace\"", *(f"Leader {number}" for number in range(9))]
 
 # The last two sort differently by code point than by UTF-16 unit.
-_SPELLINGS = ["Éclair", "Éclair", " éCLAIR  ", "Dawn // Dusk", "Dawn", "Ａ", "\U0001d504"]
+_SPELLINGS = [
+    "Éclair",
+    "E\N{COMBINING ACUTE ACCENT}clair",
+    " éCLAIR  ",
+    "Dawn // Dusk",
+    "Dawn",
+    "\N{FULLWIDTH LATIN CAPITAL LETTER A}",
+    "\N{MATHEMATICAL FRAKTUR CAPITAL A}",
+]
 NAMES = [*LEADERS[:4], *_SPELLINGS, *(f"Card {number}" for number in range(30))]
 
 _DOWNLOADS = [rows.DOWNLOAD, "https://bulk.example/cards 2.json?a=b%20c", "cards-3"]
 _SCORES = [None, -0.25, -0.0, 0.0, 0.125, 0.25, 0.25, 0.5]
+_NOT_A_LEADER = [None, {"commander": None}, {"commander": False}]
 _CARD_VALUES = {
     "mana_cost": [None, "", "{X}", "{2}{W}{U}", "{W/B}", "{G/P}", "W{1}", "{B} // {R}", "{u}"],
     "cmc": [None, -1.0, -0.0, 0.0, 0.5, 2.0, 7.5, 1e300],
@@ -86,7 +95,8 @@ def _perhaps_broken(random: Random, content: dict, chance: float) -> str | None:
 
 def _manifests(random: Random) -> list[dict]:
     wanted = {"name": "Oracle Cards", "download_uri": _DOWNLOADS[1]}
-    unusable = [None, [], [{}], [{**wanted, "name": "oracle cards"}], [{"name": wanted["name"]}, wanted]]
+    lower_case, without_uri = {**wanted, "name": "oracle cards"}, {"name": wanted["name"]}
+    unusable = [None, [], [{}], [lower_case], [without_uri, wanted]]
     contents = [{}, *({"data": items} for items in unusable)] * 2
     second_item = json.dumps({"data": [{"name": None}, wanted]})
     return [
@@ -105,7 +115,7 @@ def _cards(random: Random) -> list[dict]:
     for number, name in enumerate(names):
         values = {column: random.choice(choices) for column, choices in _CARD_VALUES.items()}
         if number >= len(LEADERS) + 2:
-            values["card_details"] = random.choice([None, {"commander": None}, {"commander": False}])
+            values["card_details"] = random.choice(_NOT_A_LEADER)
         cards.append(rows.card(f"id-{number}", name, leads=True, **values))
     return cards
 
@@ -181,7 +191,8 @@ def _responses(random: Random) -> list[dict]:
 
 def _commanders(random: Random) -> list[dict]:
     identities = [(f"id-{number}", name) for number, name in enumerate(LEADERS)]
-    identities += [("id-gone", DEFAULT_COMMANDER), ("id-3", "Renamed"), *random.sample(identities, 3)]
+    identities += [("id-gone", DEFAULT_COMMANDER), ("id-3", "Renamed")]
+    identities += random.sample(identities, 3)
     return [rows.commander(f"row-{number}", *pair) for number, pair in enumerate(identities)]
 
 
@@ -196,6 +207,10 @@ def _lists(random: Random, commanders: list[dict]) -> list[dict]:
     ]
 
 
+def _around_some_midnight(random: Random) -> datetime:
+    return at(random.randrange(0, 8000, 24) - random.randrange(2))
+
+
 def _decks(random: Random) -> list[dict]:
     leaders = [None, "Nobody", *LEADERS, *[LEADERS[0]] * 10, *[LEADERS[1]] * 4]
     return [
@@ -204,7 +219,7 @@ def _decks(random: Random) -> list[dict]:
             random.choice(leaders),
             owner_id=random.choice([None, *[-1] * 8, *range(24)]),
             theme=random.choice([None, None, "", "tides", "embers"]),
-            saved_at=random.choice([None, *[at(random.randrange(0, 8000, 24) - random.randrange(2))] * 9]),
+            saved_at=_around_some_midnight(random) if random.random() < 0.9 else None,
         )
         for deck_id in [*range(-20, 180), 2**62, *range(180, 190)]
     ]

@@ -53,7 +53,8 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def _columns(table: pa.Table) -> list[tuple]:
-    return [(field.name, getattr(field.type, "value_type", field.type).id) for field in table.schema]
+    kinds = (getattr(kind, "value_type", kind).id for kind in table.schema.types)
+    return list(zip(table.column_names, kinds))
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:

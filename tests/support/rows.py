@@ -32,9 +32,10 @@ def card(oracle_id: str, name: str | None, leads: bool | None = False, **columns
 
 def document(line_id: int, keys: dict, **columns) -> dict:
     """The document of a legal paper card, unless `keys` say otherwise."""
-    body = {"legalities": {"commander": "legal"}, "games": ["paper"], **keys}
-    defaults = {"download_uri": DOWNLOAD, "exported_at": at(0), "body": json.dumps(body, default=str)}
-    return {"line_id": line_id, **defaults, **columns}
+    eligible = {"legalities": {"commander": "legal"}, "games": ["paper"]}
+    defaults = {"download_uri": DOWNLOAD, "exported_at": at(0)}
+    body = json.dumps(eligible | keys, default=str)
+    return {"line_id": line_id, "body": body, **defaults, **columns}
 
 
 def response(response_id: int, commander: str, field: str, sections: dict, **columns) -> dict:

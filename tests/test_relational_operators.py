@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deckwright.operators.baskets import best_missing, pack, take_out, unpack
-from deckwright.operators.joins import flag_matches, lookup_table, salted_join, skew_join
+from deckwright.operators.joins import flag_matches, gather, lookup_table, salted_join, skew_join
 from deckwright.operators.ranking import number_rows, running_total, top_k
 from deckwright.operators.reshape import flatten
 from deckwright.session import materialize
@@ -38,11 +38,22 @@ def test_skew_join_equals_a_plain_join(spark, how):
     assert tuples(skew_join(left, right, "key", how)) == tuples(left.join(right, "key", how))
 
 
-def test_skew_join_splits_a_hot_key_between_two_groupings(without_broadcasts):
+@pytest.fixture
+def hot_rows(without_broadcasts):
+    """A third of these rows have the key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = without_broadcasts.range(0, 60_000, numPartitions=6).select(key, F.hash("id"))
-    rows = rows.toDF("key", "x")
-    totals = rows.groupBy("key").count()
+    return rows.toDF("key", "x")
+
+
+def test_gather_splits_a_hot_key_although_a_grouping_follows(hot_rows):
+    placed = gather(hot_rows, "key").withColumn("task", F.spark_partition_id())
+    groups = placed.groupBy("key").agg(F.min("task") < F.max("task"), F.max("x"))
+    assert [key for key, is_split, _ in groups.collect() if is_split and key == 0] == [0]
+
+
+def test_skew_join_splits_a_hot_key_between_two_groupings(hot_rows):
+    totals = hot_rows.groupBy("key").count()
 
     def is_split(joined) -> bool:
         result = joined.groupBy("key").agg(F.sum(F.col("x") * F.col("count")).alias("sum"))
@@ -50,8 +61,8 @@ def test_skew_join_splits_a_hot_key_between_two_groupings(without_broadcasts):
         result.collect()
         return "skew=true" in physical_plan(result)
 
-    assert is_split(skew_join(rows, totals, "key"))
-    assert not is_split(rows.join(totals, "key"))
+    assert is_split(skew_join(hot_rows, totals, "key"))
+    assert not is_split(hot_rows.join(totals, "key"))
 
 
 def test_lookup_table_is_broadcast_only_when_it_measures_small(spark):
