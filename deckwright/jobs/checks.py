@@ -3,7 +3,7 @@
 import logging
 
 from deckwright.errors import FailedChecksError
-from deckwright.plans.quality import source_checks
+from deckwright.plans.checks import source_checks
 from deckwright.sources.database import Database
 
 log = logging.getLogger(__name__)

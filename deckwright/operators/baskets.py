@@ -61,6 +61,12 @@ def is_whole() -> Column:
     return F.size("items") == F.col("size")
 
 
+def content_key(set_id: str) -> Column:
+    """A 128-bit hash that equal sets share; an oversized set has its `set_id` in place of one."""
+    fingerprint = F.concat_ws("/", *(F.xxhash64(F.lit(seed), "items") for seed in (1, 2)))
+    return F.when(is_whole(), fingerprint).otherwise(F.col(set_id).cast("string"))
+
+
 def key_columns(baskets: DataFrame) -> list[str]:
     """The columns that describe a set, as opposed to its content."""
     return [name for name in baskets.columns if name not in _CONTENT]

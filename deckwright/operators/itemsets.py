@@ -3,20 +3,25 @@
 This is Eclat (Zaki, 2000) as joins. A group's sets are numbered and cut into blocks of 64, and an
 itemset is one 64-bit word per block that says which of those sets hold it. Two frequent itemsets
 with a common prefix give a longer one by a bitwise and. Blocks are independent of each other, so
-a large group spreads over as many tasks as it has blocks.
+a large group spreads over as many tasks as it has blocks. A set with very many copies takes up a
+single bit, in a block whose bits each have that `weight`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.functions.numbers import WORD_BITS, bit_at
-from deckwright.operators.baskets import pack, unpack
+from deckwright.operators.baskets import content_key, pack, unpack
 from deckwright.operators.joins import skew_join
 from deckwright.operators.ranking import number_rows
 from deckwright.operators.reshape import stack
 from deckwright.session import materialize, task_count
 
 _ITEMSET = ("group", "prefix", "item")
+_BLOCK = ("group", "weight", "block")
+
+# A word's block, the group's number of sets, and how many of those are in other blocks.
+_CONTEXT = (*_BLOCK, "sets", "elsewhere")
 
 
 def frequent_itemsets(
@@ -28,63 +33,84 @@ def frequent_itemsets(
     `min_sets` sets are left out. The result has `group`, the sorted array `items`, the number of
     sets `holding` them, and the group's number of `sets`.
     """
+
+    def is_enough(holding: Column) -> Column:
+        return holding / F.col("sets") >= min_support
+
+    in_word, elsewhere = F.col("weight") * F.bit_count("bits"), F.col("elsewhere")
     candidates = _single_items(memberships, min_sets)
     levels = []
     for size in range(1, max_size + 1):
-        words = materialize(_still_possible(candidates, min_support))
+        # One word can miss so many sets that the rest of the group cannot make up for them.
+        words = candidates.where(is_enough(in_word + elsewhere))
+        if size == max_size:
+            levels.append(_added_up(words, in_word).where(is_enough(F.col("holding"))))
+            break
         # Most groups fit one block, whose word is their whole count; the others need adding up.
-        is_only_block = F.col("sets") <= WORD_BITS
-        decided, partial = words.where(is_only_block), words.where(~is_only_block)
-        added = materialize(
-            partial.groupBy(*_ITEMSET, "sets")
-            .agg(F.sum(F.bit_count("bits")).alias("holding"))
-            .where(F.col("holding") / F.col("sets") >= min_support)
-        )
-        levels += [decided.withColumn("holding", F.bit_count("bits")), added]
-        if size < max_size:
-            candidates = _extended(decided.union(skew_join(partial, added, _ITEMSET, "left_semi")))
+        words = materialize(words)
+        decided, partial = words.where(elsewhere == 0), words.where(elsewhere > 0)
+        added = materialize(_added_up(partial, in_word).where(is_enough(F.col("holding"))))
+        levels += [decided.withColumn("holding", in_word), added]
+        candidates = _extended(decided.union(skew_join(partial, added, _ITEMSET, "left_semi")))
     items = F.array_append("prefix", F.col("item")).alias("items")
     return stack(levels).select("group", items, "holding", "sets")
 
 
 def _single_items(memberships: DataFrame, min_sets: int) -> DataFrame:
-    numbered = number_rows(memberships.select("group", "set_id").distinct(), ["group"], ["set_id"])
-    sizes = numbered.groupBy("group").agg(F.count("*").alias("sets"))
-    sets = skew_join(numbered, sizes.where(F.col("sets") >= min_sets), "group")
+    baskets = materialize(pack(memberships, "item", ids=memberships.select("set_id")))
+    placed = skew_join(baskets, _bit_places(baskets, min_sets), ["set_id", "group"])
+    return (
+        unpack(placed.hint("rebalance", *_BLOCK), "item")
+        .groupBy(*_CONTEXT, "item")
+        .agg(F.bit_or("bit").alias("bits"))
+        .withColumn("prefix", F.slice(F.array("item"), 1, 0))
+    )
+
+
+def _bit_places(baskets: DataFrame, min_sets: int) -> DataFrame:
+    """The `bit` and its context for each set that takes part in its own right or for its copies."""
+    alike = ["group", "weight"]
+    numbered = number_rows(_weighted_sets(baskets), alike, ["set_id"])
+    peers = numbered.groupBy(*alike).agg(F.count("*").alias("peers"))
+    sizes = numbered.groupBy("group").agg(F.sum("weight").alias("sets"))
+    counts = peers.join(sizes.where(F.col("sets") >= min_sets), "group")
+
     index = F.col("place") - 1
-    baskets = pack(memberships, "item", ids=memberships.select("set_id"))
-    blocks = (
-        skew_join(baskets, sets, ["set_id", "group"])
-        .withColumn("block", F.floor(index / WORD_BITS))
-        .hint("rebalance", "group", "block")
+    block = F.floor(index / WORD_BITS)
+    in_block = F.col("weight") * F.least(F.lit(WORD_BITS), F.col("peers") - block * WORD_BITS)
+    places = {"block": block, "elsewhere": F.col("sets") - in_block, "bit": bit_at(index)}
+    return skew_join(numbered, counts, alike).withColumns(places)
+
+
+def _weighted_sets(baskets: DataFrame) -> DataFrame:
+    """Every set with `weight` 1, except that one stands for all of more than a block of copies."""
+    sets = baskets.select("group", "set_id", content_key("set_id").alias("content")).distinct()
+    copied = (
+        sets.groupBy("group", "content")
+        .agg(F.count("*").alias("weight"), F.min("set_id").alias("original"))
+        .where(F.col("weight") > WORD_BITS)
     )
     return (
-        unpack(blocks, "item")
-        .groupBy("group", "sets", "block", "item")
-        .agg(F.bit_or(bit_at(index)).alias("bits"))
-        .withColumn("prefix", F.slice(F.array("item"), 1, 0))
+        skew_join(sets, copied, ["group", "content"], "left")
+        .where(F.coalesce("original", "set_id") == F.col("set_id"))
+        .select("group", "set_id", F.coalesce("weight", F.lit(1)).alias("weight"))
     )
 
 
-def _still_possible(candidates: DataFrame, min_support: float) -> DataFrame:
-    """Drop the words that by themselves miss more sets than a frequent itemset may."""
-    sets = F.col("sets")
-    in_block = F.least(F.lit(WORD_BITS), sets - F.col("block") * WORD_BITS)
-    return candidates.where((sets - in_block + F.bit_count("bits")) / sets >= min_support)
+def _added_up(words: DataFrame, in_word: Column) -> DataFrame:
+    return words.groupBy(*_ITEMSET, "sets").agg(F.sum(in_word).alias("holding"))
 
 
 def _extended(frequent: DataFrame) -> DataFrame:
     """The candidates that are one item longer than the itemsets in `frequent`."""
-    siblings = ["group", "block", "prefix"]
+    siblings = [*_BLOCK, "prefix"]
     first = frequent.repartition(task_count(frequent.sparkSession), *siblings)
     second = first.select(*siblings, F.col("item").alias("next"), F.col("bits").alias("next_bits"))
     return (
         first.join(second.hint("merge"), siblings)
         .where(F.col("item") < F.col("next"))
         .select(
-            "group",
-            "sets",
-            "block",
+            *_CONTEXT,
             F.array_append("prefix", F.col("item")).alias("prefix"),
             F.col("next").alias("item"),
             F.col("bits").bitwiseAND(F.col("next_bits")).alias("bits"),

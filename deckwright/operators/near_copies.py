@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckwright.operators.baskets import MAX_ITEMS, is_whole, pack, unpack
+from deckwright.operators.baskets import MAX_ITEMS, content_key, is_whole, pack, unpack
 from deckwright.operators.joins import salted_join, skew_join
 from deckwright.session import materialize
 
@@ -32,13 +32,8 @@ def near_copies(
     `similarity`. Equal sets are searched for only once, through one original, and never missed.
     """
     baskets = pack(memberships.withColumn("item", F.xxhash64("item")), "item", max_items)
-    fingerprint = F.concat_ws("/", *(F.xxhash64(F.lit(seed), "items") for seed in (1, 2)))
-    content = F.when(is_whole(), fingerprint).otherwise(F.col("set_id").cast("string"))
-    sets = materialize(
-        skew_join(baskets.where(F.col("size") >= min_size), groups, "set_id").withColumn(
-            "content", content
-        )
-    )
+    keyed = baskets.where(F.col("size") >= min_size).withColumn("content", content_key("set_id"))
+    sets = materialize(skew_join(keyed, groups, "set_id"))
     overlaps = _banded_overlaps(sets.where(is_whole()), threshold)
     if sets.where(~is_whole()).count():
         large = sets.where(F.col("size") >= threshold * max_items)

@@ -55,13 +55,10 @@ class SetIndex:
         and `item`; the pairs of `probe_id` and `set_id` in `excluded` are never candidates.
         """
         by_profile = self._common_overlaps(probes)
-        reached = by_profile.select("probe_id", "profile")
-        profiled = self.sets.where(F.col("profile").isNotNull())
-        barred = skew_join(excluded, profiled.drop("set_size"), "set_id")
-        barred = skew_join(barred, reached, reached.columns, "left_semi")
-        seekers = materialize(pack(stack([reached, barred]), "set_id"))
-        smallest = best_missing(seekers, profiled, "set_id", ["set_size", "set_id"], k)
-        matches = stack([self._rare_matches(probes), smallest])
+        matches = self._rare_matches(probes)
+        if by_profile.count():
+            reached = by_profile.select("probe_id", "profile")
+            matches = stack([matches, self._smallest_members(reached, excluded, k)])
         candidates = _count_shared(matches, by_profile)
         allowed = candidates.join(excluded, ["probe_id", "set_id"], "left_anti")
         return allowed.select("probe_id", "set_id", "set_size", "shared")
@@ -98,6 +95,14 @@ class SetIndex:
             .agg(F.count("*").alias("shared_common"))
         )
 
+    def _smallest_members(self, reached: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+        """For each probe and profile that it reaches, the `k` smallest sets not excluded."""
+        profiled = self.sets.where(F.col("profile").isNotNull())
+        barred = skew_join(excluded, profiled.drop("set_size"), "set_id")
+        barred = skew_join(barred, reached, reached.columns, "left_semi")
+        seekers = materialize(pack(stack([reached, materialize(barred)]), "set_id"))
+        return best_missing(seekers, profiled, "set_id", ["set_size", "set_id"], k)
+
     def _rare_matches(self, probes: DataFrame) -> DataFrame:
         return skew_join(probes, self.postings.where(~F.col("is_common")), "item")
 

@@ -1,14 +1,14 @@
-"""The provider's numbers and lists, recomputed from submitted decks."""
+"""What submitted decks show about popularity, inclusion, new cards and mana curves."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwright.functions.cards import is_land, type_list
+from deckwright.functions.cards import is_land
 from deckwright.functions.dates import utc_day
-from deckwright.functions.numbers import exact_product, or_zero, ratio
+from deckwright.functions.numbers import or_zero, ratio
 from deckwright.operators.joins import lookup_table, skew_join
-from deckwright.operators.ranking import keep_first, running_total, top_k
-from deckwright.plans.cards import cards_by_name, distinct_cards, with_card_facts
+from deckwright.operators.ranking import keep_first, running_total
+from deckwright.plans.cards import cards_by_name, distinct_cards
 from deckwright.plans.decks import (
     card_lines,
     count_decks,
@@ -19,86 +19,13 @@ from deckwright.plans.decks import (
     led_lines,
 )
 from deckwright.plans.marts import named
-from deckwright.plans.staging import HIGH_SYNERGY, NEW_CARD, TIE_BREAKERS, TOP_CARDS
+from deckwright.plans.staging import TIE_BREAKERS
 from deckwright.session import materialize
 
-# A card is new for this many days before the latest release in the card table.
-NEW_FOR_DAYS = 180
-
 # Costs from here up share the last step of a mana curve.
 TOP_OF_CURVE = 7
 
 
-def card_synergy(deck_cards: DataFrame) -> DataFrame:
-    """Per commander and card: how often its decks hold the card, and how that beats all decks."""
-    return _deck_counts(deck_cards).select(
-        "commander_name",
-        "card_name",
-        "num_decks",
-        "potential_decks",
-        _inclusion().alias("inclusion_rate"),
-        _overall_inclusion().alias("overall_rate"),
-        (_inclusion() - _overall_inclusion()).alias("synergy_score"),
-    )
-
-
-def recommendation_lists(deck_cards: DataFrame, cards: DataFrame, length: int) -> DataFrame:
-    """Every commander's 12 lists. Each card is offered to all of its lists in a single pass."""
-    age = F.datediff(cards.select(F.max("released_at")).scalar(), "released_at")
-    classified = cards.withColumns(
-        {
-            "type_list": type_list(F.col("type_line"), F.col("oracle_text")),
-            "new_list": F.when(age <= NEW_FOR_DAYS, NEW_CARD),
-        }
-    )
-    lists = F.array(F.lit(HIGH_SYNERGY), F.lit(TOP_CARDS), "type_list", "new_list")
-    # Synergy times a constant of the commander: whole numbers, so that equal scores really tie.
-    found = exact_product(F.col("num_decks"), F.col("all_decks"))
-    expected = exact_product(F.col("card_decks"), F.col("potential_decks"))
-    kind = F.col("recommendation_type")
-    merit = F.when(kind == HIGH_SYNERGY, found - expected).otherwise(F.col("num_decks"))
-    offers = (
-        with_card_facts(_deck_counts(deck_cards), classified, "type_list", "new_list")
-        .withColumn("recommendation_type", F.explode(lists))
-        .where(kind.isNotNull())
-    )
-    one_list = ["commander_name", "recommendation_type"]
-    return top_k(offers, one_list, [merit.desc(), "card_name"], length).select(
-        *one_list,
-        "place",
-        "card_name",
-        "num_decks",
-        "potential_decks",
-        (_inclusion() - _overall_inclusion()).alias("synergy_score"),
-    )
-
-
-def theme_lists(decks: DataFrame, deck_cards: DataFrame, min_decks: int, length: int) -> DataFrame:
-    """Per commander and theme, the cards that its decks with that tag favor over its other ones.
-
-    `theme_synergy` is a card's inclusion rate under the theme, less that in all the commander's
-    tagged decks; only positive ones are listed, and only for themes of at least `min_decks` decks.
-    """
-    theme = ["commander_name", "theme"]
-    headers = deck_headers(decks, *theme).dropna()
-    tagged = materialize(skew_join(deck_baskets(card_lines(deck_cards)), headers, "deck_id"))
-    sizes = count_decks(tagged, "theme_decks", *theme)
-    totals = sizes.groupBy("commander_name").agg(F.sum("theme_decks").alias("tagged_decks"))
-    sizes = skew_join(sizes.where(F.col("theme_decks") >= min_decks), totals, "commander_name")
-
-    holders = materialize(count_holders(tagged, "num_decks", *theme))
-    card = ["commander_name", "card_name"]
-    overall = holders.groupBy(*card).agg(F.sum("num_decks").alias("card_decks"))
-    found = exact_product(F.col("num_decks"), F.col("tagged_decks"))
-    expected = exact_product(F.col("card_decks"), F.col("theme_decks"))
-    favored = skew_join(skew_join(holders, sizes, theme), overall, card).where(found > expected)
-    theme_rate = F.col("num_decks") / F.col("theme_decks")
-    synergy = theme_rate - F.col("card_decks") / F.col("tagged_decks")
-    return top_k(favored, theme, [(found - expected).desc(), "card_name"], length).select(
-        *theme, "place", "card_name", "num_decks", "theme_decks", synergy.alias("theme_synergy")
-    )
-
-
 def popularity(deck_cards: DataFrame, cards: DataFrame) -> DataFrame:
     """Every card's share of decks and its rank by that, next to the published rank.
 
@@ -209,36 +136,3 @@ def mana_curves(deck_cards: DataFrame, cards: DataFrame) -> DataFrame:
     return curves.join(count_decks(lines, "decks", "commander_name"), "commander_name").withColumn(
         "copies_per_deck", F.col("copies") / F.col("decks")
     )
-
-
-def _deck_counts(deck_cards: DataFrame) -> DataFrame:
-    """Distinct decks with a commander and a card, with the commander, with the card, and in all.
-
-    The lines are shuffled only once, for the first count. A card's decks are the sum over its
-    commanders, less the double counting of the odd deck whose lines name several commanders.
-    """
-    lines = led_lines(deck_cards)
-    decks = materialize(lines.select("commander_name", "deck_id").distinct())
-    counts = count_holders(led_baskets(deck_cards), "num_decks", "commander_name")
-
-    leaders = decks.groupBy("deck_id").agg((F.count("*") > 1).alias("several"))
-    all_decks, any_mixed = leaders.select(F.count("*"), F.bool_or("several")).first()
-    per_card = counts.select("card_name", "num_decks")
-    if any_mixed:
-        mixed = skew_join(lines, lookup_table(leaders.where("several")), "deck_id", "left_semi")
-        surplus = mixed.groupBy("card_name", "deck_id").agg(1 - F.count_distinct("commander_name"))
-        per_card = per_card.union(surplus.drop("deck_id"))
-
-    card_decks = per_card.groupBy("card_name").agg(F.sum("num_decks").alias("card_decks"))
-    potential_decks = decks.groupBy("commander_name").agg(F.count("*").alias("potential_decks"))
-    counts = skew_join(counts, card_decks, "card_name", "left")
-    counts = skew_join(counts, potential_decks, "commander_name", "left")
-    return counts.withColumn("all_decks", F.lit(all_decks))
-
-
-def _inclusion() -> Column:
-    return F.col("num_decks") / F.col("potential_decks")
-
-
-def _overall_inclusion() -> Column:
-    return F.col("card_decks") / F.col("all_decks")

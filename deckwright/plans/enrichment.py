@@ -48,8 +48,8 @@ def parent_rows(attached: DataFrame, load_id: str) -> DataFrame:
 
 def load_id_of(responses: DataFrame) -> str:
     """A name for the load that stays the same until further responses arrive."""
-    run, response = responses.select(F.max("run_id"), F.max("response_id")).first()
-    return f"run-{run or 0}-response-{response or 0}"
+    run, count = responses.select(F.max("run_id"), F.count("*")).first()
+    return f"run-{run or 0}-responses-{count}"
 
 
 def child_rows(attached: DataFrame, fields: Sequence[str] = LIST_FIELDS) -> DataFrame:

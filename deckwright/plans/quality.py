@@ -1,39 +1,19 @@
-"""Checks of the keys, values and links that the source tables are documented to have."""
+"""Where the loaded tables disagree with each other, in ways that the marts would hide."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.functions.cards import folded_name
 from deckwright.functions.numbers import or_zero
-from deckwright.operators.joins import flag_matches, skew_join
+from deckwright.operators.joins import skew_join
 from deckwright.operators.ranking import keep_first
 from deckwright.operators.reshape import stack
 from deckwright.plans.cards import distinct_cards
 from deckwright.plans.documents import parse_documents, rejection_reason
 from deckwright.plans.marts import named
 from deckwright.sources.list_types import ListType
-from deckwright.sources.schemas import ENTRY_KEY
-
-# The rarities that a card is documented to have.
-RARITIES = ("common", "uncommon", "rare", "mythic")
-
-
-def source_checks(
-    cards: DataFrame, commanders: DataFrame, commander_lists: DataFrame, list_types: DataFrame
-) -> DataFrame:
-    """One row per check: how many rows it `checked`, how many `failed`, and whether it `passed`.
-
-    Each table is first reduced to counts per key, so that links are checked once per key.
-    """
-    return stack(
-        [
-            _card_checks(cards),
-            _commander_checks(commanders, cards),
-            _list_checks(commander_lists, commanders, list_types),
-        ]
-    )
 
 
 def key_conflicts(cards: DataFrame, commanders: DataFrame) -> DataFrame:
@@ -57,35 +37,6 @@ def key_conflicts(cards: DataFrame, commanders: DataFrame) -> DataFrame:
     )
 
 
-def list_faults(
-    commanders: DataFrame, commander_lists: DataFrame, list_types: DataFrame
-) -> DataFrame:
-    """One row per list entry and fault that it has; sound entries give none."""
-    card_in_list = ["parent_id", "field", "header", "name"]
-    repeats = (
-        commander_lists.groupBy(*card_in_list)
-        .agg(F.min("list_idx").alias("first_idx"), F.max("list_idx").alias("last_idx"))
-        .where(F.col("first_idx") < F.col("last_idx"))
-    )
-    entries = skew_join(
-        _with_links(commander_lists, commanders, list_types), repeats, card_in_list, "left"
-    )
-    has_rate = F.col("num_decks").isNotNull() & (F.col("potential_decks") > 0)
-    faults = {
-        "orphan": ~F.col("has_parent"),
-        "unknown_list": ~F.col("is_known_list"),
-        "no_name": F.col("name").isNull(),
-        "no_rate": ~has_rate.eqNullSafe(True),
-        "rate_out_of_range": _rate_out_of_range(),
-        "no_synergy": F.col("synergy").isNull(),
-        "repeated_card": F.col("list_idx") > F.col("first_idx"),
-    }
-    fault = F.explode(F.array(*(F.when(applies, name) for name, applies in faults.items())))
-    return entries.select(
-        *ENTRY_KEY, fault.alias("fault"), "name", "num_decks", "potential_decks"
-    ).where(F.col("fault").isNotNull())
-
-
 def unmatched_names(recommendations: DataFrame, cards: DataFrame) -> DataFrame:
     """Recommended names that no card has, each with the card that it probably misspells."""
     known = distinct_cards(cards, "name").withColumnRenamed("name", "card_name")
@@ -170,72 +121,6 @@ def score_conflicts(recommendations: DataFrame, lists: Sequence[ListType]) -> Da
     )
 
 
-def _card_checks(cards: DataFrame) -> DataFrame:
-    per_id = cards.groupBy("oracle_id").agg(
-        F.count("*").alias("rows"), F.count_if(~F.col("rarity").isin(*RARITIES)).alias("odd_rarity")
-    )
-    offenders = {**_key_offenders("card"), "card_rarity_accepted": F.col("odd_rarity")}
-    return _check_results("oracle_cards", per_id, offenders)
-
-
-def _commander_checks(commanders: DataFrame, cards: DataFrame) -> DataFrame:
-    per_id = commanders.groupBy("oracle_id").agg(F.count("*").alias("rows"))
-    offenders = {
-        **_key_offenders("commander"),
-        "commander_has_card": F.when(~F.col("has_card"), F.col("rows")),
-    }
-    linked = flag_matches(per_id, cards, "oracle_id", "has_card")
-    return _check_results("commanders", linked, offenders)
-
-
-def _list_checks(
-    commander_lists: DataFrame, commanders: DataFrame, list_types: DataFrame
-) -> DataFrame:
-    per_list = commander_lists.groupBy("parent_id", "field", "header").agg(
-        F.count("*").alias("rows"), F.count_if(_rate_out_of_range()).alias("out_of_range")
-    )
-    offenders = {
-        "list_has_parent": F.when(~F.col("has_parent"), F.col("rows")),
-        "list_type_accepted": F.when(~F.col("is_known_list"), F.col("rows")),
-        "inclusion_rate_in_range": F.col("out_of_range"),
-    }
-    linked = _with_links(per_list, commanders, list_types)
-    return _check_results("commander_lists", linked, offenders)
-
-
-def _key_offenders(subject: str) -> dict[str, Column]:
-    has_id, rows = F.col("oracle_id").isNotNull(), F.col("rows")
-    return {
-        f"{subject}_id_not_null": F.when(~has_id, rows),
-        f"{subject}_id_unique": F.when(has_id, rows - 1),
-    }
-
-
-def _check_results(table: str, groups: DataFrame, offenders: Mapping[str, Column]) -> DataFrame:
-    """Add up `rows` and each check's offending rows over `groups`, one result row per check."""
-    counts = {"checked": F.col("rows"), **offenders}
-    totals = groups.agg(*(F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()))
-    return totals.unpivot("checked", list(offenders), "check_name", "failed").select(
-        "check_name",
-        F.lit(table).alias("table_name"),
-        "checked",
-        "failed",
-        (F.col("failed") == 0).alias("passed"),
-    )
-
-
-def _with_links(entries: DataFrame, commanders: DataFrame, list_types: DataFrame) -> DataFrame:
-    parents = commanders.select(F.col("row_id").alias("parent_id"), F.lit(True).alias("has_parent"))
-    known = list_types.select("field", "header", F.lit(True).alias("is_known_list"))
-    linked = entries.join(known, ["field", "header"], "left").join(parents, "parent_id", "left")
-    return linked.fillna(False, ["has_parent", "is_known_list"])
-
-
-def _rate_out_of_range() -> Column:
-    potential = F.col("potential_decks")
-    return (potential > 0) & ~F.col("num_decks").between(0, potential)
-
-
 def _repeated_ids(table: DataFrame, kind: str) -> DataFrame:
     repeated = table.groupBy("oracle_id").count().where(F.col("count") > 1)
     return repeated.select(

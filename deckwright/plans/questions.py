@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from deckwright.errors import ConfigurationError
 from deckwright.functions.cards import COLORS, creature_types, mana_colors
 from deckwright.functions.numbers import ratio
-from deckwright.operators.joins import skew_join
+from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.ranking import number_rows, top_k
 from deckwright.plans.cards import distinct_cards, with_card_facts
 from deckwright.plans.marts import best_entries, best_scores, named
@@ -52,7 +52,7 @@ def ranked_by_mechanic(commanders: DataFrame, cards: DataFrame, phrase: str) ->
 
 
 def card_advice(recommendations: DataFrame, cards: DataFrame) -> DataFrame:
-    """All of each commander's cards, best first, with the verdict that their synergy implies."""
+    """All cards of a few commanders, best first, with the verdict that their synergy implies."""
     score = F.col("synergy_score")
     verdict = F.when(score > 0, "add").when(score < 0, "avoid").when(score == 0, "neutral")
     ranked = _ranked_cards(recommendations, "recommendation_type").select(
@@ -63,7 +63,9 @@ def card_advice(recommendations: DataFrame, cards: DataFrame) -> DataFrame:
         verdict.alias("verdict"),
         "recommendation_type",
     )
-    return with_card_facts(ranked, cards, "mana_cost", "oracle_text")
+    names = lookup_table(ranked.select(F.col("card_name").alias("name")))
+    mentioned = skew_join(cards, names, "name", "left_semi")
+    return with_card_facts(ranked, mentioned, "mana_cost", "oracle_text")
 
 
 def best_additions(recommendations: DataFrame, limit: int) -> DataFrame:

@@ -17,7 +17,11 @@ def load_oracle_cards(
     warehouse: str | None = None,
     cloud: str | None = None,
 ) -> DataFrame:
-    """Replace the table of commander-legal paper cards in both destinations, and return it."""
+    """Replace the table of commander-legal paper cards in both destinations, and return it.
+
+    One row per card. The newest usable manifest names the download, and without one nothing is
+    written. Broken and ineligible documents are left out; of several for a card, the last wins.
+    """
     destinations = Destinations.at(spark, warehouse, cloud)
     load_cards(Database(spark, data_dir), destinations)
     return destinations.local.table("oracle_cards").read().select(*CARD_FIELDS)
@@ -26,13 +30,21 @@ def load_oracle_cards(
 def upsert_oracle_cards(
     spark: SparkSession, data_dir: Folders, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Merge the current download into the stored cards, and say what happened to each card."""
+    """Merge the current download into the stored cards, and say what happened to each card.
+
+    One row per card on either side, with its `action` and any `changed_fields`. A warehouse that
+    has no card table yet starts from a copy of the source table.
+    """
     tables = Database(spark, data_dir)
     return upsert_cards(tables, warehouse_holding(tables, "oracle_cards", warehouse))
 
 
 def card_removal_impact(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """The cards that the next load will remove, and the lists and decks that depend on them."""
+    """The cards that the next load will remove, and the lists and decks that depend on them.
+
+    One row per stored card without an eligible document in the current download, so that a ban can
+    be announced, or a damaged download held back, before the load runs.
+    """
     tables = Database(spark, data_dir)
     cards, decks, lines = tables.read_all("oracle_cards", "decks", "deck_cards")
     _, download = current_documents(tables)
@@ -41,27 +53,43 @@ def card_removal_impact(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 
 def resolve_bulk_manifests(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """The card download that each fetched index names, or why it names none."""
+    """The card download that each fetched index names, or why it names none.
+
+    One row per manifest. Only the first item of the wanted name counts, and `is_current` marks the
+    manifest that a load would follow.
+    """
     return manifests.manifest_verdicts(Database(spark, data_dir).read("bulk_manifests"))
 
 
 def rejected_card_documents(
     spark: SparkSession, data_dir: Folders, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Quarantine the documents that the load leaves out, and return them without their bodies."""
+    """Quarantine the documents that the load leaves out, and return them without their bodies.
+
+    One row per such document of any download, with the first rule that it breaks, or `superseded`
+    if a later document of that download stands for the same card.
+    """
     rejected = documents.rejected_documents(Database(spark, data_dir).read("card_documents"))
     quarantine = Warehouse.at(spark, warehouse).table("rejected_card_documents")
     return quarantine.replace(rejected).drop("body")
 
 
 def card_download_counts(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """What each download holds and what a load would keep, to spot a damaged one in time."""
+    """What each download holds and what a load would keep, to spot a damaged one in time.
+
+    One row per download: its documents, the readable and the eligible ones, and the different cards
+    and commanders among those.
+    """
     return documents.download_counts(Database(spark, data_dir).read("card_documents"))
 
 
 def card_version_history(
     spark: SparkSession, data_dir: Folders, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Write and return each card's versions of name, rules text and legality over time."""
+    """Write and return each card's versions of name, rules text and legality over time.
+
+    A version lasts from one export time until the next at which any of the three differs; the
+    current one has no `valid_to`. Missing from a download does not end it.
+    """
     history = card_changes.version_history(Database(spark, data_dir).read("card_documents"))
     return Warehouse.at(spark, warehouse).table("card_history").replace(history)

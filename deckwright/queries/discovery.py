@@ -8,21 +8,31 @@ from deckwright.sources.database import Database, Folders
 
 
 def similar_commanders(spark: SparkSession, data_dir: Folders, *, limit: int = 5) -> DataFrame:
-    """If I like this commander, which others play alike?"""
+    """If I like this commander, which others play alike?
+
+    Up to `limit` others per commander, by the share of their high-synergy cards that both have.
+    """
     return discovery.nearest_commanders(read_recommendations(Database(spark, data_dir)), limit)
 
 
 def next_commander_for_owner(
     spark: SparkSession, data_dir: Folders, *, limit: int = 3
 ) -> DataFrame:
-    """Which commanders could each owner build with the high-synergy cards they already play?"""
+    """Which commanders could each owner build with the high-synergy cards they already play?
+
+    Up to `limit` commanders that the owner has not built, by the number of those cards.
+    """
     tables = Database(spark, data_dir)
     decks, lines = tables.read_all("decks", "deck_cards")
     return discovery.commanders_within_reach(decks, lines, read_recommendations(tables), limit)
 
 
 def commander_families(spark: SparkSession, data_dir: Folders, *, min_shared: int = 4) -> DataFrame:
-    """Groups of commanders that shared high-synergy cards link, directly or through others."""
+    """Groups of commanders that shared high-synergy cards link, directly or through others.
+
+    One row per commander. Two are linked by `min_shared` common cards, and a family is named after
+    its smallest id.
+    """
     tables = Database(spark, data_dir)
     return discovery.families(read_recommendations(tables), tables.read("commanders"), min_shared)
 
@@ -35,6 +45,10 @@ def card_discovery_walk(
     steps: int = 20,
     restart: float = 0.15,
 ) -> DataFrame:
-    """Cards near the commander `start`, by a random walk over commanders and their cards."""
+    """Cards near the commander `start`, by a random walk over commanders and their cards.
+
+    One row per card that the walk reaches, scored by the chance of ending on it. `is_new` marks
+    those to which `start` itself gives no positive synergy.
+    """
     recommendations = read_recommendations(Database(spark, data_dir))
     return discovery.cards_by_walk(recommendations, start, steps, restart)

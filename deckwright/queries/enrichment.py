@@ -14,7 +14,10 @@ from deckwright.sources.warehouse import Destinations, Warehouse
 
 
 def select_commanders(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """The cards that may lead a deck."""
+    """The cards that may lead a deck.
+
+    One row per card whose commander flag is true. A card table without that flag is an error.
+    """
     cards = Database(spark, data_dir).read_as_stored("oracle_cards")
     return commander_cards(cards, "name", "mana_cost", "type_line", "edhrec_rank")
 
@@ -41,7 +44,11 @@ def enrich_commanders(
 def normalize_commander_lists(
     spark: SparkSession, data_dir: Folders, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Replace the child rows with one row per list entry; unknown headers get no list type."""
+    """Replace the child rows with one row per list entry; unknown headers get no list type.
+
+    Each list comes from its newest good response. Stored rows carry their own and their parent's
+    row key, and `sources.child_tables.child_table` reads them as `commanders__<field>__<header>`.
+    """
     tables = Database(spark, data_dir)
     entries = replace_lists(tables, tables, Warehouse.at(spark, warehouse))
     return entries.join(tables.read("list_types"), ["field", "header"], "left").select(
@@ -52,20 +59,31 @@ def normalize_commander_lists(
 def merge_commander_lists(
     spark: SparkSession, data_dir: Folders, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Replace the stored lists that the latest run fetched, keep the others, and return all."""
+    """Replace the stored lists that the latest run fetched, keep the others, and return all.
+
+    This puts an unfinished run to use. `origin` tells fresh rows from stored ones. A warehouse that
+    has no child rows yet starts from a copy of the source table.
+    """
     tables = Database(spark, data_dir)
     target = warehouse_holding(tables, "commander_lists", warehouse)
     return merge_lists(tables.read("commanders"), tables, target).drop("row_id")
 
 
 def flatten_commander_data(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Each commander's nested statistics as plain columns."""
+    """Each commander's nested statistics as plain columns.
+
+    One row per commander, from its newest good response alone; null where that has no value.
+    """
     tables = Database(spark, data_dir)
     return flat_statistics(tables.read_as_stored("oracle_cards"), tables.read("lookup_responses"))
 
 
 def missing_enrichment_lookups(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Which commanders lack which fields; empty exactly when strict enrichment would succeed."""
+    """Which commanders lack which fields; empty exactly when strict enrichment would succeed.
+
+    One row per commander and field that no run answered well, with the number of tries and how the
+    last one ended.
+    """
     tables = Database(spark, data_dir)
     responses, list_types = tables.read_all("lookup_responses", "list_types")
     cards = tables.read_as_stored("oracle_cards")
@@ -75,22 +93,36 @@ def missing_enrichment_lookups(spark: SparkSession, data_dir: Folders) -> DataFr
 def resume_enrichment_run(
     spark: SparkSession, data_dir: Folders, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Write and return the calls that the latest run still owes, so that none is made twice."""
+    """Write and return the calls that the latest run still owes, so that none is made twice.
+
+    One row per commander name and lookup, as `not_started`, `retry` or `exhausted`, with the newest
+    good response of an earlier run to fall back on.
+    """
     tables = Database(spark, data_dir)
     return plan_resumption(tables, tables, Warehouse.at(spark, warehouse))
 
 
 def lookup_retry_outcomes(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Per run and lookup, how many calls succeeded at once, after a retry, or never."""
+    """Per run and lookup, how many calls succeeded at once, after a retry, or never.
+
+    A call is all tries of one run at one commander's lookup. A response counts as a success if its
+    status is 200 and its body is whole.
+    """
     return lookup_health.retry_outcomes(Database(spark, data_dir).read("lookup_responses"))
 
 
 def lookup_backoff_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Whether retries waited as long as they should, and followed only tries that had failed."""
+    """Whether retries waited as long as they should, and followed only tries that had failed.
+
+    One row per run and attempt from the second on; waits are in seconds.
+    """
     return lookup_health.retry_waits(Database(spark, data_dir).read("lookup_responses"))
 
 
 def synergy_drift(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """The cards that entered, left or moved in each list between its two latest fetches."""
+    """The cards that entered, left or moved in each list between its two latest fetches.
+
+    One row per commander name, lookup and card, for the lists that at least two runs fetched.
+    """
     responses, list_types = Database(spark, data_dir).read_all("lookup_responses", "list_types")
     return lookup_health.list_drift(responses, list_fields(list_types))

@@ -10,7 +10,10 @@ from deckwright.sources.database import Database, Folders
 
 
 def approx_card_reach(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """About how many different owners and commanders play each card."""
+    """About how many different owners and commanders play each card.
+
+    One row per card of a deck with a header. Counts are off by about 1%; small ones are exact.
+    """
     return estimates.card_reach(*Database(spark, data_dir).read_all("decks", "deck_cards"))
 
 
@@ -20,7 +23,10 @@ def approx_synergy_quantiles(
     *,
     percentiles: Sequence[int] = (1, 5, 25, 50, 75, 95, 99),
 ) -> DataFrame:
-    """What counts as high synergy, in each type of list and overall."""
+    """What counts as high synergy, in each type of list and overall.
+
+    One row per list type and percentile; each value is within 0.1% of its true rank.
+    """
     recommendations = read_recommendations(Database(spark, data_dir))
     return estimates.synergy_percentiles(recommendations, percentiles)
 
@@ -28,13 +34,20 @@ def approx_synergy_quantiles(
 def approx_most_played_cards(
     spark: SparkSession, data_dir: Folders, *, min_share: float = 0.002
 ) -> DataFrame:
-    """The most played cards among all deck lines, with approximate counts."""
+    """The most played cards among all deck lines, with approximate counts.
+
+    Every card on `min_share` of the lines is reported, and none on less than half of that.
+    """
     return estimates.most_played(Database(spark, data_dir).read("deck_cards"), min_share)
 
 
 def sampled_inclusion_rates(
     spark: SparkSession, data_dir: Folders, *, sample_size: int = 100, seed: int = 0
 ) -> DataFrame:
-    """Inclusion rates from a uniform sample of each commander's decks."""
+    """Inclusion rates from a uniform sample of each commander's decks.
+
+    One row per commander and card of a drawn deck. A commander with at most `sample_size` decks
+    gets exact rates, and the same `seed` draws the same decks.
+    """
     lines = Database(spark, data_dir).read("deck_cards")
     return estimates.sampled_inclusion(lines, sample_size, seed)

@@ -17,26 +17,39 @@ def stage_oracle_cards(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 
 def stage_commanders(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Every commander row with the facts of its card."""
+    """Every commander row with the facts of its card.
+
+    The facts are found by `oracle_id`, and are null for a commander whose card is gone.
+    """
     commanders, cards = Database(spark, data_dir).read_all("commanders", "oracle_cards")
     return staging.staged_commanders(commanders, cards)
 
 
 def stage_recommendation_lists(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """The 12 recommendation lists as one dataset with a type tag."""
+    """The 12 recommendation lists as one dataset with a type tag.
+
+    One row per entry of a known list. Entries without a commander and repeated cards stay.
+    """
     entries, list_types = Database(spark, data_dir).read_all("commander_lists", "list_types")
     return staging.staged_lists(entries, list_types).drop("priority")
 
 
 def commander_card_inclusion(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Every recommendation with its commander and inclusion rate, repeated cards included."""
+    """Every recommendation with its commander and inclusion rate, repeated cards included.
+
+    This is the intermediate model. The rate is null without a positive number of eligible decks.
+    """
     return read_recommendations(Database(spark, data_dir)).drop(*staging.TIE_BREAKERS)
 
 
 def build_card_recommendations(
     spark: SparkSession, data_dir: Folders, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Replace and return the card mart: the best entry per commander and card."""
+    """Replace and return the card mart: the best entry per commander and card.
+
+    The highest synergy wins, then the list of lower priority, then the earlier position. Cost,
+    rules and rarity are looked up by name. Rows are stored by commander, best card first.
+    """
     tables = Database(spark, data_dir)
     mart = marts.card_mart(read_recommendations(tables), tables.read("oracle_cards"))
     return Warehouse.at(spark, warehouse).table("card_recommendations").replace(mart)
@@ -45,7 +58,11 @@ def build_card_recommendations(
 def build_commander_recommendations(
     spark: SparkSession, data_dir: Folders, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Replace and return the commander mart: card facts, popularity and a summary of the lists."""
+    """Replace and return the commander mart: card facts, popularity and a summary of the lists.
+
+    One row per commander, with or without lists, stored most popular first. The counts are of
+    different cards, while the average synergy is over all entries.
+    """
     tables = Database(spark, data_dir)
     commanders, cards = tables.read_all("commanders", "oracle_cards")
     mart = marts.commander_mart(read_recommendations(tables), commanders, cards)
@@ -72,7 +89,11 @@ def run_transform_models(
 def refresh_raw_to_marts(
     spark: SparkSession, data_dir: Folders, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Rebuild every table from the raw inputs, and return the commander mart."""
+    """Rebuild every table from the raw inputs, and return the commander mart.
+
+    Card load, enrichment and models each read what the stage before wrote. Commanders that lack a
+    lookup are listed in `commanders_set_aside` and are not in the marts.
+    """
     destinations = Destinations.at(spark, warehouse)
     refresh(Database(spark, data_dir), destinations, "local")
     return destinations.local.table("commander_recommendations").read()
@@ -86,5 +107,8 @@ def publish_to_destinations(
     cloud: str | None = None,
     destination: str = "both",
 ) -> DataFrame:
-    """Replace the loaded tables in each destination, and return the counts read back."""
+    """Replace the loaded tables in each destination, and return the counts read back.
+
+    `destination` is `local`, `cloud` or `both`. One row per destination and table.
+    """
     return publish(Database(spark, data_dir), Destinations.at(spark, warehouse, cloud), destination)

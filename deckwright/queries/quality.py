@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deckwright.operators.profile import profile_columns
 from deckwright.operators.reshape import stack
-from deckwright.plans import inspection, quality
+from deckwright.plans import checks, inspection, quality
 from deckwright.queries.inputs import read_recommendations
 from deckwright.sources.database import Database, Folders
 from deckwright.sources.list_types import load_list_types
@@ -16,49 +16,77 @@ _LIST_TABLES = ("commanders", "commander_lists", "list_types")
 
 
 def check_sources(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """The result of every check on the source tables' keys, values, links and ranges."""
-    return quality.source_checks(*Database(spark, data_dir).read_all("oracle_cards", *_LIST_TABLES))
+    """The result of every check on the source tables' keys, values, links and ranges.
+
+    One row per check, failed or not. `jobs.checks.require_sound_sources` and the command `check`
+    turn a failed one into an error.
+    """
+    return checks.source_checks(*Database(spark, data_dir).read_all("oracle_cards", *_LIST_TABLES))
 
 
 def card_key_conflicts(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Repeated card and commander ids, and names that several cards share."""
+    """Repeated card and commander ids, and names that several cards share.
+
+    One row per value on which a plain join would multiply rows; none if the tables are clean.
+    """
     return quality.key_conflicts(*Database(spark, data_dir).read_all("oracle_cards", "commanders"))
 
 
 def invalid_list_rows(
     spark: SparkSession, data_dir: Folders, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Quarantine and return the list entries that have faults, one row for each fault."""
-    faults = quality.list_faults(*Database(spark, data_dir).read_all(*_LIST_TABLES))
+    """Quarantine and return the list entries that have faults, one row for each fault.
+
+    An entry may lack its commander, a known list, a name, a rate or a synergy, have a rate outside
+    0 to 1, or repeat a card of its list.
+    """
+    faults = checks.list_faults(*Database(spark, data_dir).read_all(*_LIST_TABLES))
     return Warehouse.at(spark, warehouse).table("invalid_list_rows").replace(faults)
 
 
 def unmatched_card_names(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Recommended names that the card mart leaves blank, with the card that was likely meant."""
+    """Recommended names that the card mart leaves blank, with the card that was likely meant.
+
+    One row per name that no card has. A card is suggested if the two differ only in case, spacing,
+    Unicode form or a second face.
+    """
     tables = Database(spark, data_dir)
     return quality.unmatched_names(read_recommendations(tables), tables.read("oracle_cards"))
 
 
 def legality_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Cards that are in the card table but should not be, and the other way about."""
+    """Cards that are in the card table but should not be, and the other way about.
+
+    One row per card on which the table and the card's most recent document disagree.
+    """
     cards, documents = Database(spark, data_dir).read_all("oracle_cards", "card_documents")
     return quality.legality_findings(cards, documents)
 
 
 def conflicting_list_scores(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Cards on whose numbers the lists of one commander disagree."""
+    """Cards on whose numbers the lists of one commander disagree.
+
+    One row per commander and card, with the lists and the range of each number, of which the card
+    mart shows only one.
+    """
     tables = Database(spark, data_dir)
     lists = load_list_types(tables.read("list_types"))
     return quality.score_conflicts(read_recommendations(tables), lists)
 
 
 def table_inventory(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """The enrichment tables with their sizes, compared with those that the models expect."""
+    """The enrichment tables with their sizes, compared with those that the models expect.
+
+    One row for the commanders and one per child table, as `expected`, `unexpected` or `missing`.
+    """
     return inspection.table_sizes(*Database(spark, data_dir).read_all(*_LIST_TABLES))
 
 
 def column_profile(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Type, nulls and distinct values of every column of the loaded tables."""
+    """Type, nulls and distinct values of every column of the loaded tables.
+
+    One row per table and column, with exact counts. A nested field goes by its dotted path.
+    """
     tables = Database(spark, data_dir)
     return stack(
         [
@@ -74,11 +102,18 @@ def sample_list_rows(spark: SparkSession, data_dir: Folders, *, limit: int = 5)
 
 
 def discover_child_tables(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """The section headers that the provider really sends, and which of them the models miss."""
+    """The section headers that the provider really sends, and which of them the models miss.
+
+    One row per field and header as written. Where `is_read` is false, the entries are loaded but
+    never reach a mart.
+    """
     responses, list_types = Database(spark, data_dir).read_all("lookup_responses", "list_types")
     return inspection.sections_sent(responses, list_types)
 
 
 def card_document_schema_drift(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Which keys the documents of each download carry, so that added and dropped ones show."""
+    """Which keys the documents of each download carry, so that added and dropped ones show.
+
+    One row per download and top-level key seen in any download, with 0 where it never occurs.
+    """
     return inspection.document_keys(Database(spark, data_dir).read("card_documents"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckwright.plans import questions
+from deckwright.operators.joins import lookup_table
+from deckwright.plans import questions, staging
 from deckwright.queries.inputs import DEFAULT_COMMANDER, read_recommendations
 from deckwright.sources.database import Database, Folders
 
@@ -11,7 +12,10 @@ from deckwright.sources.database import Database, Folders
 def commanders_by_color(
     spark: SparkSession, data_dir: Folders, *, preferred: str = "WUB"
 ) -> DataFrame:
-    """Which commander should I build next in my colors?"""
+    """Which commander should I build next in my colors?
+
+    The commanders whose cost has a color and none outside `preferred`, numbered by popularity.
+    """
     commanders, cards = Database(spark, data_dir).read_all("commanders", "oracle_cards")
     return questions.ranked_within_colors(commanders, cards, preferred)
 
@@ -19,7 +23,10 @@ def commanders_by_color(
 def commanders_by_creature_type(
     spark: SparkSession, data_dir: Folders, *, limit: int = 10
 ) -> DataFrame:
-    """Which commanders are the most popular of each creature type?"""
+    """Which commanders are the most popular of each creature type?
+
+    Up to `limit` rows per type. Types are the words after the dash on a card's front face.
+    """
     commanders, cards = Database(spark, data_dir).read_all("commanders", "oracle_cards")
     return questions.ranked_within_creature_types(commanders, cards, limit)
 
@@ -27,7 +34,10 @@ def commanders_by_creature_type(
 def commanders_by_mechanic(
     spark: SparkSession, data_dir: Folders, *, phrase: str = "artifact"
 ) -> DataFrame:
-    """Which commander should I build next around a mechanic that its type or rules name?"""
+    """Which commander should I build next around a mechanic that its type or rules name?
+
+    The commanders whose type line or rules contain `phrase`, numbered by popularity.
+    """
     commanders, cards = Database(spark, data_dir).read_all("commanders", "oracle_cards")
     return questions.ranked_by_mechanic(commanders, cards, phrase)
 
@@ -35,32 +45,50 @@ def commanders_by_mechanic(
 def cards_for_commander(
     spark: SparkSession, data_dir: Folders, *, commander: str = DEFAULT_COMMANDER
 ) -> DataFrame:
-    """Which cards should I add to a deck led by `commander`, and which should I avoid?"""
+    """Which cards should I add to a deck led by `commander`, and which should I avoid?
+
+    One row per recommended card, by falling synergy, with the verdict `add`, `avoid` or `neutral`.
+    The name must match exactly.
+    """
     tables = Database(spark, data_dir)
-    own = read_recommendations(tables).where(F.col("commander_name") == commander)
+    chosen = lookup_table(tables.read("commanders").where(F.col("name") == commander))
+    own = staging.recommendations(chosen, *tables.read_all("commander_lists", "list_types"))
     return questions.card_advice(own, tables.read("oracle_cards"))
 
 
 def top_cards_per_commander(
     spark: SparkSession, data_dir: Folders, *, limit: int = 20
 ) -> DataFrame:
-    """The best cards to add, for every commander at once."""
+    """The best cards to add, for every commander at once.
+
+    Up to `limit` cards of positive synergy per commander, best first.
+    """
     return questions.best_additions(read_recommendations(Database(spark, data_dir)), limit)
 
 
 def new_cards_per_commander(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Which new cards work well with each commander?"""
+    """Which new cards work well with each commander?
+
+    One row per commander and card of its list of new cards, best first, with release date and set.
+    """
     tables = Database(spark, data_dir)
     return questions.new_card_advice(read_recommendations(tables), tables.read("oracle_cards"))
 
 
 def commanders_for_card(spark: SparkSession, data_dir: Folders, *, limit: int = 5) -> DataFrame:
-    """Which commanders does each card suit best?"""
+    """Which commanders does each card suit best?
+
+    Up to `limit` commanders per card by falling synergy, and how many list the card in all.
+    """
     tables = Database(spark, data_dir)
     return questions.best_homes(read_recommendations(tables), tables.read("commanders"), limit)
 
 
 def format_staples(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """How widely is each card recommended and played, over all commanders?"""
+    """How widely is each card recommended and played, over all commanders?
+
+    One row per card. A staple has a high `commander_share`; a specialist has a low one and a high
+    `max_synergy`.
+    """
     tables = Database(spark, data_dir)
     return questions.card_breadth(read_recommendations(tables), tables.read("commanders"))

@@ -1,7 +1,7 @@
 -- uses: cards, fields, newest_good
 SELECT oracle_id, name,
        left(sha256(to_json(['commanders', oracle_id])::VARCHAR), 32) AS row_id,
-       (SELECT 'run-' || max(run_id) || '-response-' || max(response_id) FROM responses) AS load_id,
+       (SELECT 'run-' || max(run_id) || '-responses-' || count(*) FROM lookup_responses) AS load_id,
        bodies['commander_data'] AS commander_data,
        bodies['new_cards'] AS new_cards,
        bodies['high_synergy_cards'] AS high_synergy_cards,

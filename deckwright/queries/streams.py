@@ -15,14 +15,21 @@ from deckwright.streaming.lookups import BestRecommendations, EnrichmentReadines
 def stream_card_upserts(
     spark: SparkSession, data_dir: Folders, *, folder: str | None = None
 ) -> DataFrame:
-    """The legal paper cards according to each card's most recent document."""
+    """The legal paper cards according to each card's most recent document.
+
+    One row per card. An older document that lands late neither replaces a newer one nor brings a
+    removed card back.
+    """
     return LegalCards(Database(spark, data_dir).stream("card_documents"), folder).catch_up()
 
 
 def stream_enrichment_readiness(
     spark: SparkSession, data_dir: Folders, *, folder: str | None = None
 ) -> DataFrame:
-    """Which commanders of each run have all 13 lookups, and since when."""
+    """Which commanders of each run have all 13 lookups, and since when.
+
+    One row per run and commander name; `completed_at` is null until the last lookup succeeds.
+    """
     tables = Database(spark, data_dir)
     fields = required_fields(tables.read("list_types"))
     return EnrichmentReadiness(tables.stream("lookup_responses"), fields, folder).catch_up()
@@ -31,7 +38,10 @@ def stream_enrichment_readiness(
 def stream_card_recommendations(
     spark: SparkSession, data_dir: Folders, *, folder: str | None = None
 ) -> DataFrame:
-    """The best recommendation per commander and card, from the newest responses."""
+    """The best recommendation per commander and card, from the newest responses.
+
+    A newer response replaces its whole list, so cards that it dropped go.
+    """
     tables = Database(spark, data_dir)
     responses = tables.stream("lookup_responses")
     list_types, cards = tables.read_all("list_types", "oracle_cards")
@@ -41,14 +51,20 @@ def stream_card_recommendations(
 def stream_lookup_failures(
     spark: SparkSession, data_dir: Folders, *, folder: str | None = None
 ) -> DataFrame:
-    """The provider's health for every hour: requests, retries and failures by kind."""
+    """The provider's health for every hour: requests, retries and failures by kind.
+
+    One row per UTC hour that has a response. A response delivered twice counts once.
+    """
     return LookupFailures(Database(spark, data_dir).stream("lookup_responses"), folder).catch_up()
 
 
 def stream_deck_inclusion(
     spark: SparkSession, data_dir: Folders, *, folder: str | None = None
 ) -> DataFrame:
-    """Inclusion rates from deck headers and deck lines, whichever of the two arrives first."""
+    """Inclusion rates from deck headers and deck lines, whichever of the two arrives first.
+
+    One row per commander and card. A deck counts from when it has both a header and a card.
+    """
     tables = Database(spark, data_dir)
     return DeckInclusion(tables.stream("decks"), tables.stream("deck_cards"), folder).catch_up()
 
@@ -61,6 +77,10 @@ def stream_trending_commanders(
     limit: int = 10,
     folder: str | None = None,
 ) -> DataFrame:
-    """Which commanders are being built right now, in spans that move weekly."""
+    """Which commanders are being built right now, in spans that move weekly.
+
+    The `limit` most built of every span of `weeks` weeks, by when the decks were saved. A span
+    starts each Monday, in UTC.
+    """
     decks = Database(spark, data_dir).stream("decks")
     return TrendingCommanders(decks, weeks, limit, folder).catch_up()

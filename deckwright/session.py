@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deckwright.errors import ConfigurationError
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Results never depend on these settings; they only make jobs faster or easier on memory.
 SQL_DEFAULTS = {
@@ -42,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise ConfigurationError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="deckwright-")
         context.setCheckpointDir(folder)
@@ -63,9 +64,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to give a step whose work is far larger than its input.
+    """How many tasks to give a step that adaptive execution cannot size by its input.
 
-    Adaptive execution sizes tasks by input bytes and would leave such a step with too few.
+    That is a step whose work is far larger than its input, or one that keeps a stream's state.
+    Spark's default number of shuffle partitions is meant for clusters, and is ignored locally.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from deckwright.errors import MissingTableError
-from deckwright.operators.reshape import stack
 from deckwright.sources.locations import Location
 
 
@@ -44,37 +43,35 @@ class Table:
     def exists(self) -> bool:
         return self.current() is not None
 
-    def read(self) -> DataFrame:
-        """The table's rows as of now; later writes do not change the returned DataFrame."""
+    def require_current(self) -> Version:
         version = self.current()
         if version is None:
             raise MissingTableError(f"No table has been written to {self.location.uri}")
-        return self._rows_of(version)
+        return version
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Make `rows`, which may be derived from this table, its content; return it read back."""
-        return self.commit(self.prepare(rows, batch_id))
+    def read(self) -> DataFrame:
+        """The table's rows as of now; later writes do not change the returned DataFrame."""
+        return self.rows_of(self.require_current())
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add `rows` without rewriting the stored ones; return the table read back."""
-        return self.commit(self.prepare(rows, batch_id, keep_stored=True))
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows`, which may be derived from this table, its content; return it read back."""
+        return self.commit(self.prepare(rows))
 
     def prepare(
-        self, rows: DataFrame, batch_id: int | None = None, keep_stored: bool = False
+        self, rows: DataFrame, keep: Sequence[str] = (), batch_id: int | None = None
     ) -> Version:
-        """Write the files of the next version, which no reader sees before `commit`."""
+        """Write the next version, of `rows` and the folders in `keep`; no reader sees it yet."""
         previous = self.current()
         number = previous.number + 1 if previous else 1
         folder = f"{number:010d}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*self.partition_by).parquet((self.location / "data" / folder).uri)
-        stored = previous.folders if previous and keep_stored else []
-        return Version(number, [*stored, folder], rows.schema.jsonValue(), batch_id)
+        return Version(number, [*keep, folder], rows.schema.jsonValue(), batch_id)
 
     def commit(self, version: Version) -> DataFrame:
         """Switch to a prepared version, unless another writer has switched the table since."""
         note = self.location / "versions" / f"{version.number:010d}.json"
         note.create_text(json.dumps(asdict(version)))
-        return self._rows_of(version)
+        return self.rows_of(version)
 
     def unused_folders(self) -> list[Location]:
         """Folders of replaced versions and stopped writes, for whoever cleans up the storage."""
@@ -87,8 +84,8 @@ class Table:
             if folder.name not in version.folders and folder.name < f"{version.number + 1:010d}"
         ]
 
-    def _rows_of(self, version: Version) -> DataFrame:
+    def rows_of(self, version: Version) -> DataFrame:
+        """The rows in the folders that `version` names."""
         schema = StructType.fromJson(version.schema)
-        reader = self.location.spark.read.schema(schema)
-        parts = [reader.parquet((self.location / "data" / name).uri) for name in version.folders]
-        return stack(parts).select(*schema.names)
+        folders = [(self.location / "data" / name).uri for name in version.folders]
+        return self.location.spark.read.schema(schema).parquet(*folders).select(*schema.names)

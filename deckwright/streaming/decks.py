@@ -4,47 +4,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.functions.dates import monday_of, utc_day
-from deckwright.operators.joins import skew_join
+from deckwright.operators.baskets import unpack
+from deckwright.operators.joins import gather, lookup_table, skew_join
 from deckwright.operators.ranking import top_k
 from deckwright.operators.reshape import stack
-from deckwright.plans.decks import card_lines
+from deckwright.plans.decks import card_lines, deck_baskets
+from deckwright.session import materialize
 from deckwright.sources.tables import Table
-from deckwright.streaming.live_table import LiveTable, add_part, cached, first_arrivals, has_batch
+from deckwright.streaming.live_table import (
+    LiveTable,
+    add_part,
+    first_arrivals,
+    has_batch,
+    latest_revisions,
+)
 
 
 class DeckInclusion(LiveTable):
     """Inclusion rates per commander and card, from the streams of headers and of lines.
 
-    Lines wait in a table of their own until their deck's header is known. Each deck also gets one
-    line without a card, which counts the deck itself towards its commander's total.
+    Stream state would need a row for every line ever seen. Instead, a second table holds what is
+    known of each deck. A batch revises the decks that it mentions, and the counts change by what
+    those decks count for now, less what they counted for before.
     """
 
     def __init__(self, decks: DataFrame, deck_cards: DataFrame, folder: str | None = None):
         headers = decks.select("deck_id", "commander_name").dropna()
-        lines = card_lines(deck_cards).withColumn(
-            "card_name", F.explode(F.array("card_name", F.lit(None)))
-        )
-        super().__init__(first_arrivals(stack([headers, lines])), folder)
-        self._headers = Table(self.folder / "headers")
+        super().__init__(stack([headers, card_lines(deck_cards)]), folder)
+        self._decks = Table(self.folder / "decks")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        is_header = F.col("commander_name").isNotNull()
-        with cached(batch):
-            if not has_batch(self._headers, batch_id):
-                new_headers = batch.where(is_header).drop("card_name")
-                add_part(self._headers, new_headers, batch_id, lambda parts: parts)
-            headers, lines = self._headers.read(), batch.where(~is_header).drop("commander_name")
-            if last_done := self.table.current():
-                lines = lines.unionByName(self._waiting_after(last_done.batch_id).read())
-            self._waiting_after(batch_id).replace(skew_join(lines, headers, "deck_id", "left_anti"))
-            super().apply(skew_join(lines, headers, "deck_id"), batch_id)
+        # The decks are stored last, so that a replay finds them as they were before the batch.
+        if has_batch(self._decks, batch_id):
+            return
+        weighted = []
+        if self._decks.exists():
+            before = self._stored_decks(batch.select("deck_id").distinct())
+            cards = F.explode_outer("items").alias("card_name")
+            batch = batch.unionByName(before.select("deck_id", "commander_name", cards))
+            weighted.append(before.withColumn("weight", F.lit(-1)))
+
+        leaders = batch.select("deck_id", "commander_name").dropna().distinct()
+        revised = skew_join(deck_baskets(batch), leaders, "deck_id", "left")
+        after = materialize(revised.withColumn("revision", F.lit(batch_id).cast("long")))
+        super().apply(stack([*weighted, after.withColumn("weight", F.lit(1))]), batch_id)
+        add_part(self._decks, after, batch_id, self._fold_decks)
 
     def part(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy("commander_name", "card_name").agg(F.count("*").alias("num_decks"))
+        counting = batch.where(F.col("commander_name").isNotNull() & (F.col("size") > 0))
+        held = unpack(gather(counting, "commander_name"), "card_name")
+        # A row without a card counts the deck itself towards its commander's total.
+        decks = counting.select("commander_name", "deck_id", "weight").distinct()
+        return self.combine(stack([held, decks]).withColumnRenamed("weight", "num_decks"))
 
     def combine(self, parts: DataFrame) -> DataFrame:
         pair = ("commander_name", "card_name")
-        return parts.groupBy(*pair).agg(F.sum("num_decks").alias("num_decks"))
+        sums = parts.groupBy(*pair).agg(F.sum("num_decks").alias("num_decks"))
+        return sums.where(F.col("num_decks") != 0)
 
     def read(self) -> DataFrame:
         counts, is_total = self.combined(), F.col("card_name").isNull()
@@ -55,9 +71,18 @@ class DeckInclusion(LiveTable):
             "inclusion_rate", F.col("num_decks") / F.col("potential_decks")
         )
 
-    def _waiting_after(self, batch_id: int) -> Table:
-        """One table for each batch, so that a replay starts from the same waiting lines."""
-        return Table(self.folder / "waiting" / str(batch_id))
+    def _stored_decks(self, ids: DataFrame) -> DataFrame:
+        """What is known of these decks. Files that hold none of them have only their ids read."""
+        wanted, stored, file = lookup_table(ids), self._decks.read(), F.col("_metadata.file_path")
+        hits = skew_join(stored.select("deck_id", file), wanted, "deck_id", "left_semi")
+        files = [row.file_path for row in hits.select("file_path").distinct().collect()]
+        revisions = materialize(skew_join(stored.where(file.isin(files)), wanted, "deck_id"))
+        return materialize(latest_revisions(revisions, "deck_id"))
+
+    @staticmethod
+    def _fold_decks(parts: DataFrame) -> DataFrame:
+        """Decks of about the same age share files, so that a batch touches few of them."""
+        return latest_revisions(parts, "deck_id").repartitionByRange("revision", "deck_id")
 
 
 class TrendingCommanders(LiveTable):

@@ -7,19 +7,18 @@ watermark, because rows count however late they are.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deckwright.errors import WriteConflictError
-from deckwright.session import new_run_folder
+from deckwright.operators.joins import skew_join
+from deckwright.session import SHUFFLE_PARTITIONS, new_run_folder, task_count
 from deckwright.sources.locations import Location
 from deckwright.sources.tables import Table
 
-# With this many parts, the next batch folds them into one.
-MAX_PARTS = 16
-
 # Without a watermark state only grows, so it has to live on disk and not in the executors' heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,7 +40,7 @@ class LiveTable(ABC):
 
     @abstractmethod
     def part(self, batch: DataFrame) -> DataFrame:
-        """What one batch of changes adds to the table."""
+        """What one batch of changes adds to the table, reduced as by `combine`."""
 
     @abstractmethod
     def combine(self, parts: DataFrame) -> DataFrame:
@@ -57,10 +56,10 @@ class LiveTable(ABC):
         writer = (
             self._changes.writeStream.outputMode("update")
             .option("checkpointLocation", (self.folder / "checkpoint").uri)
-            .foreachBatch(self._on_batch)
+            .foreachBatch(self.apply)
             .trigger(**trigger)
         )
-        with _state_on_disk(self.folder.spark):
+        with _state_defaults(self.folder.spark):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -72,19 +71,18 @@ class LiveTable(ABC):
         return self.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch. `table` must be written last, since it marks the batch as done."""
-        add_part(self.table, self.part(batch), batch_id, self.combine)
-
-    def combined(self) -> DataFrame:
-        """All parts so far, reduced to one."""
-        return self.combine(self.table.read())
-
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch, unless that was done just before a stop."""
         if has_batch(self.table, batch_id):
-            # A replay after a stop. Spark saves the stream's state only if the batch is computed.
+            # Spark saves the stream's state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.apply(batch, batch_id)
+            add_part(self.table, self.part(batch), batch_id, self.combine)
+
+    def combined(self) -> DataFrame:
+        """All parts so far, reduced to one."""
+        version = self.table.require_current()
+        rows = self.table.rows_of(version)
+        return self.combine(rows) if len(version.folders) > 1 else rows
 
 
 def has_batch(table: Table, batch_id: int) -> bool:
@@ -98,12 +96,22 @@ def has_batch(table: Table, batch_id: int) -> bool:
 def add_part(
     table: Table, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Append `rows`, or fold them and all earlier parts into one when there are too many."""
+    """Add `rows` as a part, into which the newest earlier parts are folded now and then.
+
+    Parts fold as the digits of a binary counter carry. After n batches there are at most log n
+    parts, and no row has been rewritten more often than that.
+    """
     version = table.current()
-    if version and len(version.folders) >= MAX_PARTS:
-        table.replace(combine(rows.unionByName(table.read())), batch_id)
-    else:
-        table.append(rows, batch_id)
+    kept = version.folders[: (version.number + 1).bit_count() - 1] if version else []
+    if version and (folded := version.folders[len(kept) :]):
+        rows = combine(rows.unionByName(table.rows_of(replace(version, folders=folded))))
+    table.commit(table.prepare(rows, kept, batch_id))
+
+
+def latest_revisions(rows: DataFrame, key: str) -> DataFrame:
+    """For each `key`, all rows of its greatest `revision`."""
+    latest = rows.groupBy(key).agg(F.max("revision").alias("revision"))
+    return skew_join(rows, latest, [key, "revision"], "left_semi")
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -118,22 +126,12 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch, and with it the stream's state, once for several readers."""
-    batch.persist()
-    try:
-        batch.count()
-        yield batch
-    finally:
-        batch.unpersist()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in `STATE_SETTINGS` where the session has none, for a starting stream to copy."""
-    missing = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings for state that the session lacks, for a starting stream to copy."""
+    defaults = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(spark))}
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in missing:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.operators.ranking import keep_first
 from deckwright.plans.cards import with_card_facts
 from deckwright.plans.responses import for_fields, list_entries, newest_bodies, outcomes
+from deckwright.session import materialize
 from deckwright.sources.list_types import list_fields
 from deckwright.sources.provider import HTTP_OK, HTTP_RATE_LIMITED
-from deckwright.streaming.live_table import LiveTable, cached, first_arrivals
+from deckwright.streaming.live_table import LiveTable, first_arrivals, latest_revisions
 
 
 class EnrichmentReadiness(LiveTable):
@@ -98,11 +99,10 @@ class BestRecommendations(LiveTable):
         super().__init__(newest_bodies(responses, self._fields), folder)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("revision", F.lit(batch_id).cast("long"))) as revised:
-            super().apply(revised, batch_id)
+        super().apply(batch.withColumn("revision", F.lit(batch_id).cast("long")), batch_id)
 
     def part(self, batch: DataFrame) -> DataFrame:
-        revision = ["commander_name", "revision"]
+        batch, revision = materialize(batch), ["commander_name", "revision"]
         entries = (
             list_entries(batch.unpivot(revision, self._fields, "field", "body"), *revision, "field")
             .withColumnsRenamed({"name": "card_name", "synergy": "synergy_score"})
@@ -122,8 +122,7 @@ class BestRecommendations(LiveTable):
         return best.unionByName(batch.select(*revision), allowMissingColumns=True)
 
     def combine(self, parts: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy("commander_name").orderBy(F.desc("revision"))
-        return parts.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
+        return latest_revisions(parts, "commander_name")
 
     def read(self) -> DataFrame:
         best = self.combined().dropna(subset="card_name").drop("revision")

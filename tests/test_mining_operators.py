@@ -63,8 +63,10 @@ def test_strongest_partners(spark, limits):
     assert tuples(strongest_partners(as_rows(spark, sets), 4, 5, **limits)) == expected
 
 
-def test_frequent_itemsets_in_groups_of_one_and_of_several_blocks(spark):
-    groups = {size: skewed_sets(size, [6, 14], items=12) for size in (4, 10, 64, 65, 150)}
+def test_frequent_itemsets_in_groups_of_one_block_of_several_and_of_copies(spark):
+    groups = {size: skewed_sets(size, [6, 14], items=12) for size in (4, 10, 64, 65, 150, 300)}
+    groups[300] |= {set_id: {0, 9, 10 + set_id % 2} for set_id in range(140)}
+    groups[70] = dict.fromkeys(range(70), {1, 2, 3})
     rows = [
         (set_id, size, item)
         for size, sets in groups.items()

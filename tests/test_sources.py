@@ -34,7 +34,7 @@ def failing_midway(spark):
 def test_a_reader_keeps_the_version_it_opened(spark, table):
     before = table.replace(spark.range(2))
     table.replace(table.read().select((F.col("id") + 10).alias("id")))
-    table.append(spark.range(1))
+    table.commit(table.prepare(spark.range(1), keep=table.current().folders))
     assert tuples(before) == [(0,), (1,)]
     assert tuples(table.read()) == [(0,), (10,), (11,)]
 

@@ -6,6 +6,8 @@ from pyspark.errors import StreamingQueryException
 from deckwright.queries.catalog import all_queries
 from deckwright.queries.sql import expected_sql
 from deckwright.sources.database import Database
+from deckwright.sources.locations import Location
+from deckwright.sources.tables import Table
 from deckwright.streaming import live_table
 from deckwright.streaming.decks import TrendingCommanders
 from deckwright.streaming.lookups import BestRecommendations
@@ -15,12 +17,12 @@ from tests.support.results import assert_same_rows, run_sql, tuples
 from tests.support.stops import stop_at_commit
 
 STREAMED_TABLES = ("card_documents", "lookup_responses", "decks", "deck_cards")
+STOPS = [(name, "table") for name in all_queries() if name.startswith("stream_")]
 
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if name.startswith("stream_")])
-def test_three_deliveries_with_a_stop_in_between(spark, tmp_path, monkeypatch, name):
+@pytest.mark.parametrize(("name", "stop"), [*STOPS, ("stream_deck_inclusion", "decks")])
+def test_three_deliveries_with_a_stop_in_between(spark, tmp_path, name, stop):
     """Rows come in random order, so copies, headers and lines are spread over all deliveries."""
-    monkeypatch.setattr(live_table, "MAX_PARTS", 2)
     tables = odd_tables(seed=2)
     data_dir = rows.write_tables(tmp_path / "landing", oracle_cards=tables["oracle_cards"])
 
@@ -34,7 +36,7 @@ def test_three_deliveries_with_a_stop_in_between(spark, tmp_path, monkeypatch, n
     deliver(0)
     catch_up()
     deliver(1)
-    with stop_at_commit("table"), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stop_at_commit(stop), pytest.raises(StreamingQueryException, match="Stopped"):
         catch_up()
     deliver(2)
     assert_same_rows(catch_up().toArrow(), run_sql(data_dir, expected_sql(name)))
@@ -79,6 +81,16 @@ def test_a_running_stream_drops_cards_and_ignores_late_responses(spark, tmp_path
     assert all(spark.conf.get(key, None) is None for key in live_table.STATE_SETTINGS)
 
 
+def test_parts_stay_few_and_old_ones_are_seldom_rewritten(spark, tmp_path):
+    table, parts = Table(Location(spark, str(tmp_path))), []
+    for batch_id in range(8):
+        live_table.add_part(table, spark.range(batch_id + 1), batch_id, lambda ids: ids.distinct())
+        parts.append(table.current().folders)
+    assert [len(folders) for folders in parts] == [1, 1, 2, 1, 2, 2, 3, 1]
+    assert parts[3][0] == parts[6][0]
+    assert tuples(table.read()) == [(number,) for number in range(8)]
+
+
 def test_a_stream_on_which_nothing_has_landed_is_empty(spark, tmp_path):
     for table in ("decks", "deck_cards"):
         (tmp_path / f"{table}.parquet").mkdir()
