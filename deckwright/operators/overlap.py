@@ -2,27 +2,38 @@
 
 Items come in two kinds. A rare item is in a bounded number of sets, and is simply joined. The
 common items of a set form its profile. As far as common items go, sets with the same profile are
-interchangeable, so a probe meets each profile once in place of all its members. An item that a
-third of all sets hold, or a third of all sets being copies, thus adds a few profiles and no pairs.
+interchangeable, so a probe meets a profile once in place of all its members, and only if the
+profile has enough items to matter to it. An item that a third of all sets hold, or a third of all
+sets being copies, thus adds a few profiles and no pairs.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.functions.keys import set_fingerprint
 from deckwright.operators.baskets import best_missing, pack
-from deckwright.operators.joins import flag_matches, skew_join
+from deckwright.operators.joins import flag_matches, gather, lookup_table, skew_join
+from deckwright.operators.ranking import top_k
 from deckwright.operators.reshape import stack
 from deckwright.session import materialize
 
 MAX_SETS_OF_RARE_ITEM = 64
 
+# From the number of shared items and the size of the set to a positive score.
+Score = Callable[[Column, Column], Column]
+
+_PAIR = ["probe_id", "set_id"]
+
 
 @dataclass(frozen=True)
 class SetIndex:
-    """Rows of `set_id`, `item`, `is_common`, `set_size` and the set's `profile` (null if none)."""
+    """Rows of `set_id`, `item` and `is_common`, with three facts about the set.
+
+    Those are its `set_size`, its number of `commons`, and its `profile`, null if it has none.
+    """
 
     postings: DataFrame
 
@@ -33,35 +44,54 @@ class SetIndex:
         flagged = materialize(flag_matches(memberships, common, "item", "is_common"))
         sets = flagged.groupBy("set_id").agg(
             F.count("*").alias("set_size"),
+            F.count_if("is_common").alias("commons"),
             set_fingerprint(F.when(F.col("is_common"), F.col("item"))).alias("profile"),
         )
         return cls(materialize(skew_join(flagged, sets, "set_id")))
 
-    @property
-    def sets(self) -> DataFrame:
-        """One row per set: `set_id`, `set_size` and `profile`."""
-        return self.postings.select("set_id", "set_size", "profile").distinct()
-
     def as_probes(self) -> DataFrame:
-        """The indexed sets themselves, as rows of `probe_id` and `item`."""
-        return self.postings.select(F.col("set_id").alias("probe_id"), "item")
-
-    def best_candidates(self, probes: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
-        """Rows of `probe_id`, `set_id`, `set_size` and `shared` that include each probe's best `k`.
-
-        That holds for any ranking that prefers more shared items and, given equally many, the
-        smaller set and then the smaller id: among sets that a probe reaches through a profile
-        alone, none can beat that profile's `k` smallest. `probes` has distinct rows of `probe_id`
-        and `item`; the pairs of `probe_id` and `set_id` in `excluded` are never candidates.
+        """The indexed sets themselves, as probes that know their `probe_size`."""
+        own = self.postings.select("set_id", "set_size", "item", "is_common")
+        return own.withColumnsRenamed({"set_id": "probe_id", "set_size": "probe_size"})
+
+    def known_items(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `item` is in some set, with `is_common`: what probes are made of."""
+        items = self.postings.select("item", "is_common").distinct()
+        return skew_join(rows, lookup_table(items), "item")
+
+    def best_candidates(
+        self, probes: DataFrame, excluded: DataFrame, k: int, score: Score
+    ) -> DataFrame:
+        """Rows of `probe_id`, `set_id`, `set_size`, `shared` and `score`, with each probe's best.
+
+        They include the best `k` of any ranking by score in which, given equally many shared
+        items, the smaller set wins and then the smaller id. `probes` has distinct rows of
+        `probe_id`, `item`, `is_common` and any facts about the probe that `score` reads; it is
+        read several times. Pairs of `probe_id` and `set_id` in `excluded` are never candidates.
         """
-        by_profile = self._common_overlaps(probes)
-        matches = self._rare_matches(probes)
-        if by_profile.count():
-            reached = by_profile.select("probe_id", "profile")
-            matches = stack([matches, self._smallest_members(reached, excluded, k)])
-        candidates = _count_shared(matches, by_profile)
-        allowed = candidates.join(excluded, ["probe_id", "set_id"], "left_anti")
-        return allowed.select("probe_id", "set_id", "set_size", "shared")
+        size, commons, rare = F.col("set_size"), F.col("commons"), F.col("shared_rare")
+        pairs = materialize(self._rare_overlaps(probes).join(excluded, _PAIR, "left_anti"))
+
+        # Rare items alone assure a probe of some k-th best score; whatever cannot reach it is out.
+        assured = pairs.select("probe_id", score(rare, size).alias("floor"))
+        best = top_k(assured, ["probe_id"], [F.desc("floor")], k)
+        floors = lookup_table(best.where(F.col("place") == k).drop("place"))
+
+        def reaching(rows: DataFrame, at_best: Column) -> DataFrame:
+            compared = skew_join(rows, floors, "probe_id", "left")
+            return compared.where(at_best >= F.zeroifnull("floor")).drop("floor")
+
+        found = self._with_shared(reaching(pairs, score(rare + commons, size)), probes)
+        hopeful = reaching(self._profile_sizes_met(probes), score(commons, commons))
+        reached = materialize(self._profile_overlaps(hopeful))
+        if reached.count():
+            found = stack([found, self._smallest_members(reached, excluded, k)])
+        candidates = (
+            found.groupBy(*_about_probe(probes), "set_id", "set_size")
+            .agg(F.max("shared").alias("shared"))
+            .select(*_PAIR, "set_size", "shared", score(F.col("shared"), size).alias("score"))
+        )
+        return reaching(candidates, F.col("score"))
 
     def links(self, min_shared: int) -> DataFrame:
         """The graph of sets that share at least `min_shared` items, in compressed form.
@@ -69,50 +99,74 @@ class SetIndex:
         A row links `set_id` to `other_id` and stands for `links` direct links. The rows connect
         exactly the sets that the full graph connects, and a set's `links` add up to its degree.
         """
-        probes = self.as_probes()
-        by_profile = self._common_overlaps(probes)
+        probes, shared, rare = self.as_probes(), F.col("shared"), F.col("shared_rare")
+        promising = self._rare_overlaps(probes).where(rare + F.col("commons") >= min_shared)
         singly = (
-            _count_shared(self._rare_matches(probes), by_profile)
-            .where((F.col("shared") >= min_shared) & (F.col("shared_common") < min_shared))
-            .select("probe_id", "set_id", F.lit(1))
+            self._with_shared(promising, probes)
+            .where((shared >= min_shared) & (shared - rare < min_shared))
+            .select(*_PAIR, F.lit(1))
         )
-        profiles = self.sets.groupBy("profile").agg(
+        hopeful = self._profile_sizes_met(probes).where(F.col("commons") >= min_shared)
+        profiles = self._sets.groupBy("profile").agg(
             F.min("set_id").alias("first_member"), F.count("*").alias("members")
         )
         wholesale = skew_join(
-            by_profile.where(F.col("shared_common") >= min_shared), profiles, "profile"
+            self._profile_overlaps(hopeful).where(shared >= min_shared), profiles, "profile"
         ).select("probe_id", "first_member", "members")
         # A set that is large enough has matched itself in one of these two ways.
-        large_enough = self.sets.where(F.col("set_size") >= min_shared)
+        large_enough = self._sets.where(F.col("set_size") >= min_shared)
         itself = large_enough.select("set_id", "set_id", F.lit(-1))
         return singly.union(wholesale).union(itself).toDF("set_id", "other_id", "links")
 
-    def _common_overlaps(self, probes: DataFrame) -> DataFrame:
-        profile_items = self.postings.where("is_common").select("item", "profile").distinct()
-        return materialize(
-            skew_join(probes, profile_items, "item")
-            .groupBy("probe_id", "profile")
-            .agg(F.count("*").alias("shared_common"))
+    @property
+    def _sets(self) -> DataFrame:
+        return self.postings.select("set_id", "set_size", "profile").distinct()
+
+    @property
+    def _common_postings(self) -> DataFrame:
+        return self.postings.where("is_common")
+
+    def _rare_overlaps(self, probes: DataFrame) -> DataFrame:
+        """The pairs of a probe and a set that share rare items, counted in `shared_rare`."""
+        asking, known = (rows.where(~F.col("is_common")) for rows in (probes, self.postings))
+        return (
+            skew_join(gather(asking, "probe_id"), known.drop("is_common"), "item")
+            .groupBy(*_about_probe(probes), "set_id", "set_size", "commons")
+            .agg(F.count("*").alias("shared_rare"))
+        )
+
+    def _with_shared(self, pairs: DataFrame, probes: DataFrame) -> DataFrame:
+        """Add to pairs of `_rare_overlaps` the number of all `shared` items."""
+        asked = skew_join(pairs, self._common_postings.select("set_id", "item"), "set_id", "left")
+        return (
+            flag_matches(asked, probes.where("is_common"), ["probe_id", "item"], "is_held")
+            .groupBy(*pairs.columns)
+            .agg((F.col("shared_rare") + F.count_if("is_held")).alias("shared"))
+        )
+
+    def _profile_sizes_met(self, probes: DataFrame) -> DataFrame:
+        """Each common item of a probe, once for every number of `commons` that it occurs with."""
+        sizes = self._common_postings.select("item", "commons").distinct()
+        return skew_join(probes.where("is_common"), sizes, "item")
+
+    def _profile_overlaps(self, met: DataFrame) -> DataFrame:
+        """The items `shared` by each probe and each profile of the sizes that are left in `met`."""
+        profile_items = self._common_postings.select("item", "commons", "profile").distinct()
+        return (
+            skew_join(met, profile_items, ["item", "commons"])
+            .groupBy(*_about_probe(met), "profile")
+            .agg(F.count("*").alias("shared"))
         )
 
     def _smallest_members(self, reached: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
-        """For each probe and profile that it reaches, the `k` smallest sets not excluded."""
-        profiled = self.sets.where(F.col("profile").isNotNull())
+        """Among the sets that a probe reaches through a profile alone, none can beat these `k`."""
+        meeting = ["probe_id", "profile"]
+        profiled = self._sets.where(F.col("profile").isNotNull())
         barred = skew_join(excluded, profiled.drop("set_size"), "set_id")
-        barred = skew_join(barred, reached, reached.columns, "left_semi")
-        seekers = materialize(pack(stack([reached, materialize(barred)]), "set_id"))
+        baskets = pack(materialize(stack([reached.select(*meeting), barred])), "set_id")
+        seekers = materialize(skew_join(baskets, reached, meeting))
         return best_missing(seekers, profiled, "set_id", ["set_size", "set_id"], k)
 
-    def _rare_matches(self, probes: DataFrame) -> DataFrame:
-        return skew_join(probes, self.postings.where(~F.col("is_common")), "item")
-
 
-def _count_shared(matches: DataFrame, by_profile: DataFrame) -> DataFrame:
-    pairs = matches.groupBy("probe_id", "set_id", "set_size", "profile").agg(
-        F.count("item").alias("shared_rare")
-    )
-    return (
-        skew_join(pairs, by_profile, ["probe_id", "profile"], "left")
-        .fillna(0, ["shared_common"])
-        .withColumn("shared", F.col("shared_rare") + F.col("shared_common"))
-    )
+def _about_probe(probes: DataFrame) -> list[str]:
+    return [name for name in probes.columns if name not in ("item", "is_common")]

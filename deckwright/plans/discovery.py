@@ -1,6 +1,6 @@
 """Finding related commanders and cards through the cards that commanders have in common."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.functions.numbers import or_zero
@@ -16,15 +16,17 @@ from deckwright.session import materialize
 
 def nearest_commanders(recommendations: DataFrame, limit: int) -> DataFrame:
     """For each commander, the others whose key cards are most alike by Jaccard similarity."""
+
+    def jaccard(shared: Column, set_size: Column) -> Column:
+        return shared / (F.col("probe_size") + set_size - shared)
+
     index = _index_key_cards(recommendations, "commander_oracle_id")
-    own = index.sets.select("set_id", "set_size").toDF("probe_id", "own_size")
-    itself = own.select("probe_id", F.col("probe_id").alias("set_id"))
-    either = F.col("own_size") + F.col("set_size") - F.col("shared")
-    pairs = skew_join(index.best_candidates(index.as_probes(), itself, limit), own, "probe_id")
-    scored = pairs.withColumn("similarity", F.col("shared") / either)
+    probes = index.as_probes()
+    itself = probes.select("probe_id", F.col("probe_id").alias("set_id")).distinct()
+    candidates = index.best_candidates(probes, itself, limit, jaccard)
     return (
-        top_k(scored, ["probe_id"], [F.desc("similarity"), "set_id"], limit)
-        .select("probe_id", "place", "set_id", "shared", "similarity")
+        top_k(candidates, ["probe_id"], [F.desc("score"), "set_id"], limit)
+        .select("probe_id", "place", "set_id", "shared", "score")
         .toDF("commander_oracle_id", "place", "similar_oracle_id", "shared_cards", "similarity")
     )
 
@@ -39,13 +41,11 @@ def commanders_within_reach(
         .toDF("deck_id", "probe_id", "set_id")
         .dropna(subset="probe_id")
     )
-    lines = card_lines(deck_cards).toDF("deck_id", "item")
-    wanted = lookup_table(index.postings.select("item").distinct())
+    key_lines = index.known_items(card_lines(deck_cards).toDF("deck_id", "item"))
     owners = lookup_table(headers.select("deck_id", "probe_id"))
-    key_lines = skew_join(lines, wanted, "item", "left_semi")
-    owned = skew_join(key_lines, owners, "deck_id").select("probe_id", "item").distinct()
+    owned = materialize(skew_join(key_lines, owners, "deck_id").drop("deck_id").distinct())
     built = headers.select("probe_id", "set_id").distinct()
-    candidates = index.best_candidates(materialize(owned), built, limit)
+    candidates = index.best_candidates(owned, built, limit, lambda shared, _: shared)
     return (
         top_k(candidates, ["probe_id"], [F.desc("shared"), "set_size", "set_id"], limit)
         .select("probe_id", "place", "set_id", "shared", "set_size")

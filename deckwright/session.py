@@ -12,11 +12,10 @@ from deckwright.errors import ConfigurationError
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Results never depend on these settings; they only make jobs faster or easier on memory.
+# Results never depend on these settings; they make jobs faster, and show times in UTC.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Iterative jobs run the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -64,5 +64,5 @@ class Location:
             raise WriteConflictError(f"Another writer created {self.uri} first")
 
     def _open(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

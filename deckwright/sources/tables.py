@@ -88,4 +88,6 @@ class Table:
         """The rows in the folders that `version` names."""
         schema = StructType.fromJson(version.schema)
         folders = [(self.location / "data" / name).uri for name in version.folders]
-        return self.location.spark.read.schema(schema).parquet(*folders).select(*schema.names)
+        rows = self.location.spark.read.schema(schema).parquet(*folders)
+        # Spark moves the columns that a table is partitioned by to the end.
+        return rows if rows.columns == schema.names else rows.select(*schema.names)

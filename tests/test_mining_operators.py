@@ -122,12 +122,13 @@ def index(spark, overlapping) -> SetIndex:
     return SetIndex.of(as_rows(spark, overlapping, repeats=False), rare_up_to=4)
 
 
-def test_best_candidates_include_the_best_without_pairing_all(spark, overlapping, index):
+@pytest.mark.parametrize("score", [lambda shared, _: shared, lambda shared, size: shared / size])
+def test_best_candidates_include_the_best_without_pairing_all(spark, overlapping, index, score):
     barred = [(probe, other) for probe in overlapping for other in {probe, 100, 7}]
     excluded = spark.createDataFrame(barred, "probe_id long, set_id long")
-    found = tuples(index.best_candidates(index.as_probes(), excluded, 2))
+    found = tuples(index.best_candidates(index.as_probes(), excluded, 2, score))
     every_pair = {
-        (probe, other, len(items), len(items & own))
+        (probe, other, len(items), len(items & own), score(len(items & own), len(items)))
         for probe, own in overlapping.items()
         for other, items in overlapping.items()
         if items & own and (probe, other) not in barred
@@ -136,7 +137,7 @@ def test_best_candidates_include_the_best_without_pairing_all(spark, overlapping
     assert len(set(found)) == len(found) < 0.7 * len(every_pair)
     for probe in overlapping:
         own = [pair for pair in every_pair if pair[0] == probe]
-        assert set(sorted(own, key=lambda pair: (-pair[3], pair[2], pair[1]))[:2]) <= set(found)
+        assert set(sorted(own, key=lambda pair: (-pair[4], pair[2], pair[1]))[:2]) <= set(found)
 
 
 def test_compressed_links_keep_degrees_and_components(overlapping, index):

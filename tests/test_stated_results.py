@@ -14,8 +14,13 @@ def outcomes(request, spark, small_dir, odd_dir, empty_dir):
     """The selected cases, run side by side: on tables this small, one query leaves Spark idle."""
     folders = {"sample": small_dir, "odd": odd_dir, "empty": empty_dir}
 
+    # The odd tables get the joins that large tables would.
+    by_shuffle = spark.newSession()
+    by_shuffle.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    by_shuffle.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+
     def run(name: str, tables: str):
-        result = all_queries()[name](spark, folders[tables])
+        result = all_queries()[name](by_shuffle if tables == "odd" else spark, folders[tables])
         expected = run_sql(folders[tables], expected_sql(name))
         return physical_plan(result), result.toArrow(), expected
 
