@@ -63,7 +63,7 @@ def card_advice(recommendations: DataFrame, cards: DataFrame) -> DataFrame:
         verdict.alias("verdict"),
         "recommendation_type",
     )
-    names = lookup_table(ranked.select(F.col("card_name").alias("name")))
+    names = lookup_table(ranked.select(F.col("card_name").alias("name")).distinct())
     mentioned = skew_join(cards, names, "name", "left_semi")
     return with_card_facts(ranked, mentioned, "mana_cost", "oracle_text")
 

@@ -6,7 +6,8 @@ WITH usable AS (
 SELECT download_uri, json_key, count(*) AS documents,
        count(*) FILTER (map_contains(members, json_key)) AS present,
        count(*) FILTER (
-           map_contains(members, json_key) AND coalesce(json_type(members[json_key]), 'NULL') = 'NULL'
+           map_contains(members, json_key)
+               AND coalesce(json_type(members[json_key]), 'NULL') = 'NULL'
        ) AS null_values,
        present / count(*) AS present_share
 FROM usable, (SELECT DISTINCT unnest(map_keys(members)) AS json_key FROM usable)

@@ -5,7 +5,8 @@ SELECT download_uri, min(exported_at) AS exported_at, count(*) AS documents, cou
        count(*) FILTER (kept AND leads) AS commanders
 FROM (
     SELECT *, eligible
-              AND line_id = max(line_id) OVER (PARTITION BY download_uri, oracle_id, eligible) AS kept
+              AND line_id = max(line_id) OVER (PARTITION BY download_uri, oracle_id, eligible)
+                  AS kept
     FROM documents
 ) d
 GROUP BY download_uri

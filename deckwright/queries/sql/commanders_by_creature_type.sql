@@ -1,7 +1,8 @@
 -- uses: cards
 SELECT creature_type,
-       row_number() OVER (PARTITION BY creature_type ORDER BY edhrec_rank NULLS LAST, oracle_id)::INT
-           AS place,
+       row_number() OVER (
+           PARTITION BY creature_type ORDER BY edhrec_rank NULLS LAST, oracle_id
+       )::INT AS place,
        oracle_id, name AS commander_name, type_line, edhrec_rank,
        count(*) OVER (PARTITION BY creature_type) AS commanders_of_type
 FROM (

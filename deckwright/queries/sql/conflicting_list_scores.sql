@@ -1,7 +1,8 @@
 -- uses: recommendations
 SELECT commander_oracle_id, card_name, count(*) AS recommendations,
        array_to_string(
-           [x.kind FOR x IN list_sort(list(DISTINCT {'at': priority, 'kind': recommendation_type}))],
+           [x.kind
+            FOR x IN list_sort(list(DISTINCT {'at': priority, 'kind': recommendation_type}))],
            ','
        ) AS lists,
        min(synergy_score) AS min_synergy, max(synergy_score) AS max_synergy,

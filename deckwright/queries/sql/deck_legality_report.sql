@@ -1,7 +1,8 @@
 -- uses: headers
 SELECT deck_id,
        CASE WHEN headers.deck_id IS NULL THEN 'no_header'
-            WHEN NOT EXISTS (FROM oracle_cards WHERE name = commander_name AND card_details.commander)
+            WHEN NOT EXISTS (FROM oracle_cards WHERE name = commander_name
+                             AND card_details.commander)
                 THEN 'bad_commander'
             WHEN coalesce(held, 0) = 0 THEN 'empty'
             WHEN unlisted > 0 THEN 'unlisted_cards'

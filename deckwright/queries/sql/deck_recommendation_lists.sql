@@ -10,7 +10,8 @@ WITH facts AS (
                 WHEN contains(type_line, 'Planeswalker') THEN 'planeswalker'
                 WHEN contains(type_line, 'Land') THEN if(makes_mana, 'land', 'utility_land')
            END AS type_list,
-           if((SELECT max(released_at) FROM cards) - released_at <= 180, 'new_card', NULL) AS new_list
+           if((SELECT max(released_at) FROM cards) - released_at <= 180, 'new_card', NULL)
+               AS new_list
     FROM cards_by_name
 ), listed AS (
     SELECT *, unnest(['high_synergy', 'top_cards', type_list, new_list]) AS recommendation_type,
@@ -20,7 +21,8 @@ WITH facts AS (
 SELECT commander_name, recommendation_type,
        row_number() OVER (
            PARTITION BY commander_name, recommendation_type
-           ORDER BY if(recommendation_type = 'high_synergy', exact_synergy, num_decks) DESC, card_name
+           ORDER BY if(recommendation_type = 'high_synergy', exact_synergy, num_decks) DESC,
+                    card_name
        )::INT AS place,
        card_name, num_decks, potential_decks,
        num_decks / potential_decks - card_decks / all_decks AS synergy_score

@@ -1,6 +1,8 @@
 -- uses: headers, holdings, scores_by_name
 SELECT deck_id,
-       row_number() OVER (PARTITION BY deck_id ORDER BY synergy_score DESC, card_name)::INT AS place,
+       row_number() OVER (
+           PARTITION BY deck_id ORDER BY synergy_score DESC, card_name
+       )::INT AS place,
        commander_name, card_name, synergy_score
 FROM headers
 JOIN scores_by_name USING (commander_name)

@@ -13,7 +13,8 @@ WITH RECURSIVE singles AS (
     UNION ALL
     SELECT p.commander_name, list_append(p.cards, s.card_name),
            list_intersect(p.holders, s.holders) AS remaining, p.potential_decks
-    FROM packages p JOIN singles s ON s.commander_name = p.commander_name AND s.card_name > p.cards[-1]
+    FROM packages p
+    JOIN singles s ON s.commander_name = p.commander_name AND s.card_name > p.cards[-1]
     WHERE len(p.cards) < 4 AND 2 * len(remaining) >= p.potential_decks
 )
 SELECT commander_name, cards, len(cards)::INT AS size, len(holders) AS num_decks, potential_decks,

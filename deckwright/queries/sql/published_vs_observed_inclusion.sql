@@ -11,5 +11,6 @@ JOIN (
     SELECT commander_name, count(DISTINCT deck_id) AS observed_decks FROM deck_cards GROUP BY ALL
 ) USING (commander_name)
 LEFT JOIN (
-    SELECT commander_name, card_name, count(DISTINCT deck_id) AS holding FROM deck_cards GROUP BY ALL
+    SELECT commander_name, card_name, count(DISTINCT deck_id) AS holding
+    FROM deck_cards GROUP BY ALL
 ) USING (commander_name, card_name)

@@ -1,7 +1,8 @@
 SELECT * REPLACE (CASE WHEN good THEN body END AS body)
 FROM (
     SELECT DISTINCT *,
-           coalesce(http_status = 200 AND json_valid(body) AND regexp_matches(body, '^\s*\{'), false)
+           coalesce(http_status = 200 AND json_valid(body)
+                    AND regexp_matches(body, '^\s*\{'), false)
                AS good
     FROM lookup_responses
 )

@@ -1,6 +1,8 @@
 -- uses: headers
 SELECT span_start,
-       row_number() OVER (PARTITION BY span_start ORDER BY count(*) DESC, commander_name)::INT AS place,
+       row_number() OVER (
+           PARTITION BY span_start ORDER BY count(*) DESC, commander_name
+       )::INT AS place,
        commander_name, count(*) AS num_decks,
        (sum(count(*)) OVER (PARTITION BY span_start))::BIGINT AS span_decks
 FROM (

@@ -1,7 +1,8 @@
 -- uses: recommendations, cards
 WITH folded AS (
     SELECT name,
-           trim(regexp_replace(lower(nfc_normalize(split_part(name, ' // ', 1))), ' +', ' ', 'g'), ' ')
+           trim(regexp_replace(lower(nfc_normalize(split_part(name, ' // ', 1))),
+                               ' +', ' ', 'g'), ' ')
                AS form
     FROM (SELECT name FROM cards UNION SELECT card_name FROM recommendations)
     WHERE name IS NOT NULL

@@ -1,7 +1,7 @@
 """The common shape of all live tables: each batch adds a part, and reading combines the parts.
 
-A batch therefore costs what it brings and not what the table already holds. No stream has a
-watermark, because rows count however late they are.
+A batch therefore does not rewrite what the table already holds. No stream has a watermark, because
+rows count however late they are.
 """
 
 from abc import ABC, abstractmethod
