@@ -1,3 +1,10 @@
 """Card data loads, recommendation marts and deck analytics on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the library code that they run, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

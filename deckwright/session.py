@@ -11,6 +11,7 @@ from deckwright.errors import ConfigurationError
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Results never depend on these settings; they make jobs faster, and show times in UTC.
 SQL_DEFAULTS = {
@@ -20,6 +21,8 @@ SQL_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Lets Spark remove an intermediate result once nothing refers to it any more.
+_CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 
 def build_session(
@@ -28,7 +31,8 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a session; `settings` and the cluster's configuration win over `SQL_DEFAULTS`."""
-    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
+    conf = SparkConf().setAppName(app_name).setIfMissing(_CLEAN_CHECKPOINTS, "true")
+    conf.setAll(list((settings or {}).items()))
     configured = SparkContext.getOrCreate(conf.setMaster(master) if master else conf).getConf()
     defaults = {key: value for key, value in SQL_DEFAULTS.items() if not configured.contains(key)}
     return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
@@ -55,11 +59,21 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into the shared folder, where they outlive any executor."""
+    """Compute `rows` once, into the shared folder, where they outlive any executor.
+
+    Nothing can need the shuffles behind them again, so Spark is told to release those at once.
+    """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    if before == "true":
+        return rows.checkpoint()
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return rows.checkpoint()
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def task_count(spark: SparkSession) -> int:
