@@ -149,7 +149,8 @@ class BytePairTokenizer:
             filled = np.arange(width) < lengths[members, None]
             matrix = np.where(filled, ids.take(places, mode="clip"), np.int32(_NONE))
             for rows, merged in _merge_rows(matrix, self._pairs):
-                result[places[rows, : merged.shape[1]]] = merged
+                is_token = merged != _NONE
+                result[places[rows, : merged.shape[1]][is_token]] = merged[is_token]
 
         overlong = np.flatnonzero(buckets == len(_WIDTHS))
         pairs = self._pairs.to_dict() if len(overlong) else {}
