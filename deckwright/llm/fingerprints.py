@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deckwright.llm.columns import let, map_texts
+from deckwright.llm.columns import map_texts
 from deckwright.llm.ragged import Ragged, nest, offsets_of, records
 from deckwright.llm.words import ODD, mix
 
@@ -59,12 +59,9 @@ def likeness(first: Column, second: Column, sketch_size: int = SKETCH_SIZE) -> C
     It is 1 for equal texts, two empty ones included, and exact while the sketches are not full.
     """
     ours, theirs = first["sketch"], second["sketch"]
-
-    def shared_part(sample: Column) -> Column:
-        shared = F.array_intersect(sample, F.array_intersect(ours, theirs))
-        return F.when(F.size(sample) == 0, 1.0).otherwise(F.size(shared) / F.size(sample))
-
-    return let(F.slice(F.sort_array(F.array_union(ours, theirs)), 1, sketch_size), shared_part)
+    sample = F.slice(F.sort_array(F.array_union(ours, theirs)), 1, sketch_size)
+    shared = F.array_intersect(sample, F.array_intersect(ours, theirs))
+    return F.coalesce(F.try_divide(F.size(shared), F.size(sample)), F.lit(1.0))
 
 
 def fingerprint_text(of: Column) -> Column:
