@@ -238,6 +238,10 @@ def _compare(
         shared = _set_sizes(left) + _set_sizes(right) - union
         alike[part][~equal[part]] = search.resemblance.reached(shared, union)
 
+    # A passage that their text may hold twice stays open, so that both places get marked.
+    known, counts = np.unique_counts(theirs.shingles)
+    equal &= counts[known.searchsorted(theirs.shingles[there])] == 1
+
     in_ours = _depth(here[alike], here[alike] + width, len(ours.shingles)) > 0
     in_theirs = _depth(there[alike], there[alike] + width, len(theirs.shingles)) > 0
     return (
