@@ -71,7 +71,8 @@ def materialize(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return rows.checkpoint()
+        # A DataFrame reads the setting when it is made.
+        return rows.select("*").checkpoint()
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
