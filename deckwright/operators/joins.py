@@ -14,19 +14,21 @@ MAX_BROADCAST_BYTES = 64 << 20
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """`left.join(right, on, how)` in a form whose hot keys Spark will always split.
+    """`left.join(right, on, how)` in a form whose hot keys adaptive execution is able to split.
 
-    Adaptive execution broadcasts a side that turns out small and cuts an oversized partition
-    into several tasks. It gives up on the cutting, though, when the join shares its partitioning
-    with a neighbour: a side that was just grouped by the key, or a grouping by that key
-    afterwards. Most joins here have such a neighbour. Joining on an expression that equals the
-    key, but that the planner does not recognise as the key, gives the join shuffles of its own.
+    Adaptive execution broadcasts a side that turns out small, and cuts a partition into several
+    tasks once its bytes pass the skew thresholds. It gives up on the cutting, though, when the
+    join shares its partitioning with a neighbour: a side that was just grouped by the key, or a
+    grouping by that key afterwards. Most joins here have such a neighbour. A further condition,
+    which repeats a key in a form that the planner does not recognise, gives the join shuffles of
+    its own. Filters on the key still reach both sides. For unique keys, a plain join is cheaper.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`; put the side with hot keys on the left.
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = [_opaque(key) == _opaque(renamed[key]) for key in keys]
+    condition = [F.col(key) == F.col(renamed[key]) for key in keys]
+    condition.append(_opaque(keys[0]) == _opaque(renamed[keys[0]]))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -46,19 +48,27 @@ def salted_join(
 ) -> DataFrame:
     """An inner join for keys that repeat on both sides, so that it emits more than it reads.
 
-    Adaptive execution looks at input sizes and cannot see that coming. Each key's right rows are
-    dealt into as many salts as they need, and its left rows visit every one of those salts.
+    Adaptive execution looks at input sizes and cannot see that coming. On either side, each key's
+    rows are dealt into as many salts as they need, and visit every salt of the other side. No task
+    then gets more of a key than about `rows_per_salt` rows from each side at a time.
     """
-    salts = right.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    dealt = skew_join(right, salts, on).withColumn(
-        "_salt", F.pmod(F.xxhash64(*right.columns), F.col("_salts"))
+    sides = {"_left": left, "_right": right}
+    left_salts, right_salts = (
+        rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias(side))
+        for side, rows in sides.items()
     )
-    visiting = skew_join(left, salts, on).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    )
-    keys = [*on, "_salts", "_salt"]
-    spread = visiting.repartition(task_count(left.sparkSession), *keys)
-    return spread.join(dealt, keys).drop("_salts", "_salt")
+    salts = left_salts.join(right_salts, list(on))
+
+    def salted(own: str, other: str) -> DataFrame:
+        return (
+            skew_join(sides[own], salts, on)
+            .withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        )
+
+    keys = [*on, *sides]
+    spread = salted("_left", "_right").repartition(task_count(left.sparkSession), *keys)
+    return spread.join(salted("_right", "_left"), keys).drop(*sides)
 
 
 def flag_matches(

@@ -1,8 +1,8 @@
 """Ranking within groups, without ever sorting a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deckwright.session import materialize
@@ -23,9 +23,11 @@ def top_k(
 
     Every task sends at most `k` rows of a group into the shuffle, however large the group is.
     """
-    if k > _LARGEST_PARTIAL_LIMIT or not keys:
+    if k > _LARGEST_PARTIAL_LIMIT:
         numbered = number_rows(rows, keys, order, place).where(F.col(place) <= k)
         return numbered.withColumn(place, F.col(place).cast("int"))
+    if not keys:
+        rows = rows.orderBy(*order).limit(k)
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn(place, F.row_number().over(window)).where(F.col(place) <= k)
 
@@ -42,17 +44,30 @@ def number_rows(
     place: str = "place",
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Number all rows of each group from 1 (bigint); without `keys`, the table is one group.
+    """Number all rows of each group from 1 (bigint); without `keys`, the table is one group."""
+    return running_totals(rows, keys, order, {place: F.lit(1)}, rows_per_task)
 
-    A plain window does this once it is known that no group is large, else `running_total`.
+
+def running_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    amounts: Mapping[str, Column],
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Add a `running_total` of each of the named `amounts`.
+
+    A plain window does this once it is known that no group is large.
     """
     if keys:
         rows = materialize(rows)
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
         if (sizes.select(F.max("_rows")).first()[0] or 0) <= rows_per_task:
-            number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-            return rows.withColumn(place, number.cast("long"))
-    return running_total(rows, keys, order, F.lit(1), place)
+            so_far = _so_far(keys, order)
+            return rows.withColumns({name: F.sum(of).over(so_far) for name, of in amounts.items()})
+    for total, amount in amounts.items():
+        rows = running_total(rows, keys, order, amount, total)
+    return rows
 
 
 def running_total(
@@ -79,9 +94,12 @@ def running_total(
         .select(*piece, (F.sum("_sum").over(earlier) - F.col("_sum")).alias("_offset"))
         .where(F.col("_offset") != 0)
     )
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.withColumn(total, F.sum("_amount").over(so_far))
+        ranged.withColumn(total, F.sum("_amount").over(_so_far(piece, order)))
         .join(F.broadcast(offsets), piece, "left")
         .select(*rows.columns, (F.col(total) + F.zeroifnull("_offset")).alias(total))
     )
+
+
+def _so_far(keys: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

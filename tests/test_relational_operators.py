@@ -38,6 +38,13 @@ def test_skew_join_equals_a_plain_join(spark, how):
     assert tuples(skew_join(left, right, "key", how)) == tuples(left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_filter_reaches_both_sides_of_a_skew_join(spark, tmp_path, how):
+    spark.range(9).write.parquet(str(tmp_path / "ids"))
+    left, right = (spark.read.parquet(str(tmp_path / "ids")) for _ in range(2))
+    assert physical_plan(skew_join(left, right, "id", how).where("id = 5")).count("To(id,5)") == 2
+
+
 @pytest.fixture
 def hot_rows(without_broadcasts):
     """A third of these rows have the key 0."""
@@ -81,6 +88,16 @@ def test_salted_join_equals_a_plain_join(spark):
     assert tuples(salted, "key", "x", "y") == tuples(left.join(right, "key"))
 
 
+@pytest.mark.parametrize("sizes", [(600, 1), (1, 600), (100, 100)])
+def test_salted_join_spreads_the_pairs_of_one_key(without_broadcasts, sizes):
+    left, right = (
+        without_broadcasts.range(size).select((F.col("id") % 1).alias("key"), F.col("id").alias(to))
+        for size, to in zip(sizes, "xy")
+    )
+    tasks = salted_join(left, right, ["key"], 8).groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in tasks.collect()) < sizes[0] * sizes[1] / 4
+
+
 def test_flag_matches_never_multiplies_rows(spark):
     rows = spark.createDataFrame([("a",), ("b",), (None,)], "key string")
     known = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
@@ -115,6 +132,9 @@ def test_top_k_trims_groups_before_the_shuffle(spark):
     assert tuples(best) == [(2998, 0, 1), (2999, 1, 1)]
     assert "row_number(), 1, Partial" in physical_plan(best)
     assert top_k(rows, ["key"], ["id"], 1200).count() == 2400
+    overall = top_k(rows, [], [F.desc("id")], 2)
+    assert tuples(overall, "id", "place") == [(2998, 2), (2999, 1)]
+    assert "TakeOrderedAndProject" in physical_plan(overall)
 
 
 @pytest.fixture(scope="module")
