@@ -13,18 +13,6 @@ def row_key(table: str, *natural_key: str) -> Column:
     return F.substring(F.sha2(F.to_json(parts), 256), 1, 32)
 
 
-def set_fingerprint(item: Column) -> Column:
-    """Aggregate distinct items into 128 bits that identify their set; null for an empty set.
-
-    The result does not depend on order and has a fixed width, so sets of any size can be
-    compared without being collected. Null items are ignored.
-    """
-    halves = [
-        F.bit_xor(F.when(item.isNotNull(), F.xxhash64(F.lit(seed), item))) for seed in (1, 2)
-    ]
-    return F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves))
-
-
 def normalized_header(section: Column) -> Column:
     """A section header as part of a table name: `Mana Artifacts` gives `mana_artifacts`."""
     return F.replace(F.lower(section), F.lit(" "), F.lit("_"))

@@ -1,10 +1,11 @@
 """Exact overlaps between sets, without pairing up all the sets that share a popular item.
 
-Items come in two kinds. A rare item is in a bounded number of sets, and is simply joined. The
-common items of a set form its profile. As far as common items go, sets with the same profile are
-interchangeable, so a probe meets a profile once in place of all its members, and only if the
-profile has enough items to matter to it. An item that a third of all sets hold, or a third of all
-sets being copies, thus adds a few profiles and no pairs.
+Items come in two kinds. A rare item is in a bounded number of sets, and is simply joined. A set's
+common items are ordered by how many sets hold them, and each begins a tail: itself and the still
+more common ones. Sets with the same tail are interchangeable for a probe that shares nothing rarer
+with them, so a probe meets a tail once in place of all its members, and only if the tail is long
+enough to matter. Staples come last in every set, so they begin few tails, and short ones, even if
+all sets differ; and a third of all sets being copies adds no tail at all.
 """
 
 from collections.abc import Callable
@@ -13,10 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckwright.functions.keys import set_fingerprint
 from deckwright.operators.baskets import best_missing, pack
-from deckwright.operators.joins import flag_matches, gather, lookup_table, skew_join
-from deckwright.operators.ranking import top_k
+from deckwright.operators.joins import flag_matches, gather, lookup_table, salted_join, skew_join
+from deckwright.operators.ranking import running_totals, top_k
 from deckwright.operators.reshape import stack
 from deckwright.session import materialize
 
@@ -30,24 +30,39 @@ _PAIR = ["probe_id", "set_id"]
 
 @dataclass(frozen=True)
 class SetIndex:
-    """Rows of `set_id`, `item` and `is_common`, with three facts about the set.
+    """`postings` has `set_id`, `item`, `is_common`, the `set_size` and its number of `commons`.
 
-    Those are its `set_size`, its number of `commons`, and its `profile`, null if it has none.
+    `members` has a row for each common posting, with the `tail` that it begins and its `length`.
+    `tails` has each of those once, with its `members`, `first_member` and `smallest` member size.
     """
 
     postings: DataFrame
+    members: DataFrame
+    tails: DataFrame
 
     @classmethod
     def of(cls, memberships: DataFrame, rare_up_to: int = MAX_SETS_OF_RARE_ITEM) -> "SetIndex":
         """Index distinct rows of `set_id` and `item`."""
         common = memberships.groupBy("item").count().where(F.col("count") > rare_up_to)
-        flagged = materialize(flag_matches(memberships, common, "item", "is_common"))
-        sets = flagged.groupBy("set_id").agg(
-            F.count("*").alias("set_size"),
-            F.count_if("is_common").alias("commons"),
-            set_fingerprint(F.when(F.col("is_common"), F.col("item"))).alias("profile"),
+        counted = materialize(skew_join(memberships, common, "item", "left"))
+        sets = counted.groupBy("set_id").agg(
+            F.count("*").alias("set_size"), F.count("count").alias("commons")
         )
-        return cls(materialize(skew_join(flagged, sets, "set_id")))
+        postings = materialize(skew_join(counted, sets, "set_id"))
+        postings = postings.withColumn("is_common", F.col("count").isNotNull())
+
+        # A tail is named by the sum of its items' hashes, which have 90 bits each.
+        code = F.xxhash64("item").cast("decimal(19, 0)") * 10**8 + F.hash("item")
+        amounts = {"length": F.lit(1), "tail": code}
+        members = running_totals(
+            postings.where("is_common"), ["set_id"], [F.desc("count"), "item"], amounts
+        )
+        tails = members.groupBy("item", "length", "tail").agg(
+            F.count("*").alias("members"),
+            F.min("set_id").alias("first_member"),
+            F.min("set_size").alias("smallest"),
+        )
+        return cls(postings.drop("count"), members, materialize(tails))
 
     def as_probes(self) -> DataFrame:
         """The indexed sets themselves, as probes that know their `probe_size`."""
@@ -82,9 +97,12 @@ class SetIndex:
             return compared.where(at_best >= F.zeroifnull("floor")).drop("floor")
 
         found = self._with_shared(reaching(pairs, score(rare + commons, size)), probes)
-        hopeful = reaching(self._profile_sizes_met(probes), score(commons, commons))
-        reached = materialize(self._profile_overlaps(hopeful))
-        if reached.count():
+        smallest = F.col("smallest")
+        hopeful = materialize(reaching(self._lengths_met(probes), score(F.col("length"), smallest)))
+        if not hopeful.isEmpty():
+            met = self._tail_overlaps(hopeful, probes)
+            reached = reaching(met, score(F.col("shared"), smallest))
+            reached = materialize(reached.select(*_about_probe(probes), "tail", "shared"))
             found = stack([found, self._smallest_members(reached, excluded, k)])
         candidates = (
             found.groupBy(*_about_probe(probes), "set_id", "set_size")
@@ -106,26 +124,18 @@ class SetIndex:
             .where((shared >= min_shared) & (shared - rare < min_shared))
             .select(*_PAIR, F.lit(1))
         )
-        hopeful = self._profile_sizes_met(probes).where(F.col("commons") >= min_shared)
-        profiles = self._sets.groupBy("profile").agg(
-            F.min("set_id").alias("first_member"), F.count("*").alias("members")
+        # Of a linked set's tails, just one begins with a shared item and shares exactly enough.
+        hopeful = self._lengths_met(probes).where(F.col("length") >= min_shared)
+        wholesale = (
+            self._tail_overlaps(hopeful, probes)
+            .where(shared == min_shared)
+            .select("probe_id", "first_member", "members")
         )
-        wholesale = skew_join(
-            self._profile_overlaps(hopeful).where(shared >= min_shared), profiles, "profile"
-        ).select("probe_id", "first_member", "members")
         # A set that is large enough has matched itself in one of these two ways.
-        large_enough = self._sets.where(F.col("set_size") >= min_shared)
-        itself = large_enough.select("set_id", "set_id", F.lit(-1))
+        large_enough = self.postings.where(F.col("set_size") >= min_shared)
+        itself = large_enough.select("set_id", "set_id", F.lit(-1)).distinct()
         return singly.union(wholesale).union(itself).toDF("set_id", "other_id", "links")
 
-    @property
-    def _sets(self) -> DataFrame:
-        return self.postings.select("set_id", "set_size", "profile").distinct()
-
-    @property
-    def _common_postings(self) -> DataFrame:
-        return self.postings.where("is_common")
-
     def _rare_overlaps(self, probes: DataFrame) -> DataFrame:
         """The pairs of a probe and a set that share rare items, counted in `shared_rare`."""
         asking, known = (rows.where(~F.col("is_common")) for rows in (probes, self.postings))
@@ -137,35 +147,37 @@ class SetIndex:
 
     def _with_shared(self, pairs: DataFrame, probes: DataFrame) -> DataFrame:
         """Add to pairs of `_rare_overlaps` the number of all `shared` items."""
-        asked = skew_join(pairs, self._common_postings.select("set_id", "item"), "set_id", "left")
-        return (
-            flag_matches(asked, probes.where("is_common"), ["probe_id", "item"], "is_held")
-            .groupBy(*pairs.columns)
-            .agg((F.col("shared_rare") + F.count_if("is_held")).alias("shared"))
-        )
-
-    def _profile_sizes_met(self, probes: DataFrame) -> DataFrame:
-        """Each common item of a probe, once for every number of `commons` that it occurs with."""
-        sizes = self._common_postings.select("item", "commons").distinct()
-        return skew_join(probes.where("is_common"), sizes, "item")
-
-    def _profile_overlaps(self, met: DataFrame) -> DataFrame:
-        """The items `shared` by each probe and each profile of the sizes that are left in `met`."""
-        profile_items = self._common_postings.select("item", "commons", "profile").distinct()
-        return (
-            skew_join(met, profile_items, ["item", "commons"])
-            .groupBy(*_about_probe(met), "profile")
-            .agg(F.count("*").alias("shared"))
-        )
+        commons = self.postings.where("is_common").select("set_id", "item")
+        asked = skew_join(pairs, commons, "set_id", "left")
+        return _count_held(asked, probes, pairs.columns, F.col("shared_rare"))
+
+    def _lengths_met(self, probes: DataFrame) -> DataFrame:
+        """Each common item of a probe, once for every `length` of the tails that it begins."""
+        lengths = self.tails.groupBy("item", "length").agg(F.min("smallest").alias("smallest"))
+        return skew_join(probes.where("is_common"), lengths, "item")
+
+    def _tail_overlaps(self, met: DataFrame, probes: DataFrame) -> DataFrame:
+        """The tails of the items and lengths in `met`, with how many items each probe `shared`."""
+        pairs = salted_join(met.drop("is_common", "smallest"), self.tails, ["item", "length"])
+        pairs = pairs.drop("item")
+        spelled = self.members.select("set_id", "item", "length").toDF("first_member", "item", "at")
+        asked = skew_join(pairs, spelled, "first_member").where(F.col("at") <= F.col("length"))
+        return _count_held(asked, probes, pairs.columns, F.lit(0))
 
     def _smallest_members(self, reached: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
-        """Among the sets that a probe reaches through a profile alone, none can beat these `k`."""
-        meeting = ["probe_id", "profile"]
-        profiled = self._sets.where(F.col("profile").isNotNull())
-        barred = skew_join(excluded, profiled.drop("set_size"), "set_id")
+        """Among the sets that a probe reaches through a tail alone, none can beat these `k`."""
+        meeting = ["probe_id", "tail"]
+        members = self.members.select("set_id", "set_size", "tail")
+        barred = skew_join(excluded, members.drop("set_size"), "set_id")
         baskets = pack(materialize(stack([reached.select(*meeting), barred])), "set_id")
         seekers = materialize(skew_join(baskets, reached, meeting))
-        return best_missing(seekers, profiled, "set_id", ["set_size", "set_id"], k)
+        return best_missing(seekers, members, "set_id", ["set_size", "set_id"], k)
+
+
+def _count_held(asked: DataFrame, probes: DataFrame, keys: list[str], start: Column) -> DataFrame:
+    """Per `keys`, add to `start` the common items of `asked` that their probe holds: `shared`."""
+    flagged = flag_matches(asked, probes.where("is_common"), ["probe_id", "item"], "is_held")
+    return flagged.groupBy(*keys).agg((start + F.count_if("is_held")).alias("shared"))
 
 
 def _about_probe(probes: DataFrame) -> list[str]:
