@@ -1,9 +1,11 @@
 """Splitting the sets of every group into two clusters, for all groups at once.
 
-Sets are 0/1 vectors. One task per group clusters a bounded number of the group's sets, starting
-from their first principal component. For most groups that is all of them, and the work is done.
-The others continue from that start with Lloyd's passes over all their sets, as joins and
-aggregations, so that no task ever holds a large group.
+Sets are 0/1 vectors. Every group is clustered by one method, on all of its sets: a few power
+iterations find their main axis, the sets are split at its mean, and Lloyd's passes follow until
+hardly any set would change sides.
+
+A group that fits one task is worked out there, and a larger one by joins and aggregations. All sums
+are of integers, so both ways give the very same result.
 """
 
 import numpy as np
@@ -12,24 +14,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deckwright.operators.baskets import is_whole, unpack
+from deckwright.operators.baskets import unpack
 from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.reshape import stack
 from deckwright.session import materialize
 
-# One task starts a group from about this many of its sets.
-SETS_PER_TASK = 4096
+# The most items, summed over its sets, that a group may have to be clustered in one task.
+ITEMS_PER_TASK = 1 << 20
 
 # A group is settled once no more than this share of its sets would change sides.
 TOLERANCE = 0.01
 
 _EPSILON = 1e-9
-_POWER_ITERATIONS = 20
+_POWER_ITERATIONS = 8
+
+# Positions on the axis are whole numbers from 0 to this one.
+_AXIS_LENGTH = 1024
+
 _SET = ["set_id", "group"]
 _SIDES = (0, 1)
 
 
-def two_means(baskets: DataFrame, min_sets: int, sets_per_task: int = SETS_PER_TASK) -> DataFrame:
+def two_means(baskets: DataFrame, min_sets: int, items_per_task: int = ITEMS_PER_TASK) -> DataFrame:
     """Cluster every group of at least `min_sets` sets.
 
     The basket table is keyed by `group` and `set_id` and is read several times. The result has
@@ -37,90 +43,121 @@ def two_means(baskets: DataFrame, min_sets: int, sets_per_task: int = SETS_PER_T
     Cluster 0 holds the smallest `set_id`; 1 is empty only if all sets are equal.
     """
     sets = baskets.select(*_SET, "size").distinct()
-    crowds = sets.groupBy("group").agg(F.count("*").alias("crowd"))
+    crowds = sets.groupBy("group").agg(
+        F.count("*").alias("crowd"), (F.sum("size") <= items_per_task).alias("fits")
+    )
     crowds = lookup_table(crowds.where(F.col("crowd") >= min_sets))
+    guess = F.pmod(F.xxhash64("set_id"), F.lit(_AXIS_LENGTH))
+    placed = skew_join(baskets, crowds, "group").withColumn("position", guess)
 
-    started = _start(skew_join(baskets, crowds, "group"), sets_per_task)
-    state = skew_join(sets, crowds, "group", "left_semi").join(started, _SET, "left")
-    state = materialize(state.fillna(False, ["settled"]))
-    finished = [state.where("settled")]
-    while (remaining := state.where(~F.col("settled"))).count():
+    schema = StructType([baskets.schema[name] for name in _SET])
+    schema.add("cluster", "integer").add("distance", "double")
+    parts = [materialize(placed.where("fits").groupBy("group").applyInArrow(_in_one_task, schema))]
+    if not crowds.where("not fits").isEmpty():
+        parts += _by_joins(materialize(placed.where("not fits")))
+    return _oriented(stack([part.select(*schema.names) for part in parts]))
+
+
+def _squared_distance(size, dot, norm, members):
+    """|x - m|² for the mean m of a cluster with the sum s, from |x|², x·s and |s|²."""
+    return size + (norm / members - 2 * dot) / members
+
+
+def _in_one_task(baskets: pa.Table) -> pa.Table:
+    items = baskets["items"].combine_chunks()
+    _, first_rows, own_set, _ = np.unique_all(baskets["set_id"].to_numpy())
+    sets, count = baskets.select([*_SET, "size", "position"]).take(first_rows), len(first_rows)
+    row = own_set[items.value_parent_indices().to_numpy()]
+    column = items.flatten().dictionary_encode().indices.to_numpy().astype(np.intp)
+    sizes, positions = sets["size"].to_numpy(), sets["position"].to_numpy()
+    holders = np.bincount(column)
+
+    for _ in range(_POWER_ITERATIONS):
+        axis = np.bincount(column, positions[row]) - np.floor(holders * (positions.sum() / count))
+        products = np.bincount(row, axis[column], count)
+        positions = np.floor((products - products.min()) / max(np.ptp(products), 1) * _AXIS_LENGTH)
+
+    def distances(members: np.ndarray) -> np.ndarray:
+        if not members.any():
+            return np.full(count, np.inf)
+        dots = np.bincount(row, np.bincount(column, members[row])[column], count)
+        return np.maximum(_squared_distance(sizes, dots, dots[members].sum(), members.sum()), 0)
+
+    side = positions > positions.sum() / count
+    while True:
+        both = distances(~side), distances(side)
+        own, other = np.choose(side, both), np.choose(~side, both)
+        moving = other < own - _EPSILON
+        if not side.any() and own.max() > _EPSILON:
+            side[own.argmax()] = True
+        elif moving.sum() > TOLERANCE * count:
+            side ^= moving
+        else:
+            result = {"cluster": side.astype("int32"), "distance": own}
+            return pa.table({name: sets[name] for name in _SET} | result)
+
+
+def _by_joins(baskets: DataFrame) -> list[DataFrame]:
+    """The clustered sets, in one part for each pass in which groups may have settled."""
+    for _ in range(_POWER_ITERATIONS):
+        baskets = _power_iteration(baskets)
+    side = (F.col("position") > F.col("centre")).cast("int").alias("cluster")
+    split = skew_join(baskets, _centres(baskets), "group").select(*_SET, "size", side)
+    remaining, finished = materialize(split.distinct()), []
+    while not remaining.isEmpty():
         unsettled = lookup_table(remaining.select("group").distinct())
-        baskets = materialize(skew_join(baskets, unsettled, "group", "left_semi"))
-        state = _lloyd_pass(baskets, remaining.select(*_SET, "size", "cluster"))
+        state = _lloyd_pass(skew_join(baskets, unsettled, "group", "left_semi"), remaining)
         finished.append(state.where("settled"))
-    return _oriented(stack([part.select(*_SET, "cluster", "distance") for part in finished]))
-
-
-def _start(baskets: DataFrame, sets_per_task: int) -> DataFrame:
-    """Cluster about `sets_per_task` sets per group; `settled` if that was its whole `crowd`."""
-
-    def cluster_group(sets: pa.Table) -> pa.Table:
-        sets = sets.sort_by("set_id")
-        count, items = sets.num_rows, sets["items"].combine_chunks()
-        row = items.value_parent_indices().to_numpy()
-        column = items.flatten().dictionary_encode().indices.to_numpy().astype(np.intp)
-
-        def products(weights: np.ndarray) -> np.ndarray:
-            """Each set's dot product with the weighted sum of all sets."""
-            return np.bincount(row, np.bincount(column, weights[row])[column], count)
-
-        def distances(members: np.ndarray) -> np.ndarray:
-            if not members.any():
-                return np.full(count, np.inf)
-            dots = products(members / members.sum())
-            return np.maximum(sets["size"].to_numpy() - 2 * dots + dots[members].mean(), 0)
-
-        axis = np.random.default_rng(0).normal(size=count)
-        for _ in range(_POWER_ITERATIONS):
-            axis = products(axis - axis.mean())
-            axis = (axis - axis.mean()) / max(np.ptp(axis), _EPSILON)
-        side = axis > axis.mean()
-        while True:
-            both = distances(~side), distances(side)
-            own, other = np.choose(side, both), np.choose(~side, both)
-            if not (moving := other < own - _EPSILON).any():
-                break
-            side ^= moving
-        settled = sets["crowd"].to_numpy() == count
-        result = {"cluster": side.astype("int32"), "distance": own, "settled": settled}
-        return pa.table({name: sets[name] for name in _SET} | result)
+        remaining = state.where("not settled").select(*_SET, "size", "cluster")
+    return finished
 
-    schema = StructType([baskets.schema[name] for name in _SET])
-    schema.add("cluster", "integer").add("distance", "double").add("settled", "boolean")
-    is_drawn = F.pmod(F.xxhash64("set_id"), "crowd") < sets_per_task
-    return baskets.where(is_whole() & is_drawn).groupBy("group").applyInArrow(cluster_group, schema)
+
+def _centres(baskets: DataFrame) -> DataFrame:
+    sets = baskets.select(*_SET, "position").distinct()
+    return sets.groupBy("group").agg((F.sum("position") / F.count("*")).alias("centre"))
+
+
+def _power_iteration(baskets: DataFrame) -> DataFrame:
+    """Weigh the items by the positions of their sets, and place the sets on that new axis."""
+    held = unpack(baskets, "item")
+    totals = held.groupBy("group", "item").agg(
+        F.sum("position").alias("sum"), F.count("*").alias("holders")
+    )
+    weight = (F.col("sum") - F.floor(F.col("holders") * F.col("centre"))).alias("weight")
+    axis = skew_join(totals, _centres(baskets), "group").select("group", "item", weight)
+    products = (
+        skew_join(held, lookup_table(axis), ["group", "item"])
+        .groupBy(*_SET)
+        .agg(F.sum("weight").alias("product"))
+    )
+    extents = products.groupBy("group").agg(
+        F.min("product").alias("lowest"),
+        F.greatest(F.max("product") - F.min("product"), F.lit(1)).alias("extent"),
+    )
+    position = F.floor((F.col("product") - F.col("lowest")) / F.col("extent") * _AXIS_LENGTH)
+    moved = skew_join(products, extents, "group").select(*_SET, position.alias("position"))
+    return materialize(skew_join(baskets.drop("position"), moved, _SET))
 
 
 def _lloyd_pass(baskets: DataFrame, labels: DataFrame) -> DataFrame:
     """Settle each group, or else move its sets to the nearer of the two means."""
     cluster, measured = F.col("cluster"), _measured(baskets.select(*_SET, "items"), labels)
 
-    # While one cluster is empty, the set farthest from the other one founds it.
-    is_misfit = (F.least("members_0", "members_1") == 0) & (F.col("distance") > _EPSILON)
-    founder = F.max(F.when(is_misfit, F.struct("distance", "set_id")))["set_id"]
-    is_calm = F.count_if(cluster != F.col("nearer")) <= TOLERANCE * F.count("*")
+    # While the second cluster is empty, the set farthest from the first one founds it.
+    is_misfit = (F.col("members_1") == 0) & (F.col("distance") > _EPSILON)
+    founder = F.min(F.when(is_misfit, F.struct(-F.col("distance"), "set_id")))["set_id"]
+    is_calm = F.count_if("moving") <= TOLERANCE * F.count("*")
     verdicts = measured.groupBy("group").agg(
-        founder.alias("founder"),
-        (F.every(cluster.isNotNull()) & founder.isNull() & is_calm).alias("settled"),
-    )
-    next_cluster = (
-        F.when(F.col("settled"), cluster)
-        .when(F.col("set_id") == F.col("founder"), 1 - cluster)
-        .otherwise(F.col("nearer"))
-    )
-    return materialize(
-        skew_join(measured, verdicts, "group").select(
-            *_SET, "size", next_cluster.alias("cluster"), "distance", "settled"
-        )
+        founder.alias("founder"), (founder.isNull() & is_calm).alias("settled")
     )
+    moves = ~F.col("settled") & (F.col("moving") | (F.col("set_id") == F.col("founder")))
+    next_cluster = F.when(moves, 1 - cluster).otherwise(cluster).alias("cluster")
+    judged = skew_join(measured, verdicts, "group")
+    return materialize(judged.select(*_SET, "size", next_cluster, "distance", "settled"))
 
 
 def _measured(baskets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add each set's `distance` to its own mean and the `nearer` cluster.
-
-    A set whose `cluster` is null has no part in the means yet.
-    """
+    """Add each set's `distance` to its own mean, and `moving` if the other one is nearer."""
     cluster = F.col("cluster")
     holders = lookup_table(
         unpack(skew_join(baskets, labels, _SET), "item")
@@ -130,29 +167,23 @@ def _measured(baskets: DataFrame, labels: DataFrame) -> DataFrame:
     dots = materialize(
         skew_join(unpack(baskets, "item"), holders, ["group", "item"])
         .groupBy(*_SET)
-        .agg(*(F.sum(f"holders_{side}").cast("double").alias(f"dot_{side}") for side in _SIDES))
+        .agg(*(F.sum(f"holders_{side}").alias(f"dot_{side}") for side in _SIDES))
         .join(labels, _SET)
     )
-    members = [F.count_if(cluster == side).alias(f"members_{side}") for side in _SIDES]
-    norms = [
-        F.avg(F.when(cluster == side, F.col(f"dot_{side}"))).alias(f"norm_{side}")
-        for side in _SIDES
-    ]
-    to_first, to_second = map(_distance_to, _SIDES)
-    nearer = (
-        F.when(to_first < to_second - _EPSILON, 0)
-        .when(to_second < to_first - _EPSILON, 1)
-        .otherwise(F.zeroifnull(cluster))
+    summaries = []
+    for side in _SIDES:
+        own_dot = F.when(cluster == side, F.col(f"dot_{side}").cast("decimal(19, 0)"))
+        summaries.append(F.count(own_dot).alias(f"members_{side}"))
+        summaries.append(F.sum(own_dot).cast("double").alias(f"norm_{side}"))
+    both = F.array(*map(_distance_to, _SIDES))
+    return skew_join(dots, dots.groupBy("group").agg(*summaries), "group").withColumns(
+        {"distance": both[cluster], "moving": both[1 - cluster] < both[cluster] - _EPSILON}
     )
-    distance = F.when(cluster == 0, to_first).when(cluster == 1, to_second)
-    described = skew_join(dots, dots.groupBy("group").agg(*members, *norms), "group")
-    return described.withColumns({"distance": distance, "nearer": nearer})
 
 
 def _distance_to(side: int) -> Column:
-    """|x|^2 - 2 x.m + |m|^2, where both products are given as multiples of the cluster's size."""
-    members = F.col(f"members_{side}")
-    squared = F.col("size") + (F.col(f"norm_{side}") - 2 * F.col(f"dot_{side}")) / members
+    dot, norm, members = (F.col(f"{name}_{side}") for name in ("dot", "norm", "members"))
+    squared = _squared_distance(F.col("size"), dot, norm, members)
     return F.when(members > 0, F.greatest(squared, F.lit(0.0))).otherwise(float("inf"))
 
 
