@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.operators.baskets import MAX_ITEMS, content_key, is_whole, pack, unpack
@@ -14,8 +14,8 @@ from deckwright.session import materialize
 # The chance of missing a pair right at the threshold; it falls quickly above that.
 MISS_RATE = 0.005
 
-# The similarity of two unrelated sets of one group. It tunes the work and not the recall.
-BACKGROUND_SIMILARITY = 0.35
+# Min-hashes per band. Two sets that share a third of their items agree in 2 of 100,000 bands.
+BAND_LENGTH = 10
 
 
 def near_copies(
@@ -34,10 +34,7 @@ def near_copies(
     baskets = pack(memberships.withColumn("item", F.xxhash64("item")), "item", max_items)
     keyed = baskets.where(F.col("size") >= min_size).withColumn("content", content_key("set_id"))
     sets = materialize(skew_join(keyed, groups, "set_id"))
-    overlaps = _banded_overlaps(sets.where(is_whole()), threshold)
-    if sets.where(~is_whole()).count():
-        large = sets.where(F.col("size") >= threshold * max_items)
-        overlaps = overlaps.unionByName(_oversized_overlaps(large, max_items))
+    overlaps = _overlaps(_candidates(sets, threshold), sets)
     shared = F.col("shared")
     similar = materialize(
         overlaps.withColumn("similarity", shared / (F.col("size") + F.col("other_size") - shared))
@@ -47,42 +44,69 @@ def near_copies(
     return _with_copies(similar, materialize(sets.drop("items").distinct()))
 
 
-def _banded_overlaps(whole: DataFrame, threshold: float) -> DataFrame:
-    """Exact overlaps of the pairs of originals that agree in some MinHash band."""
-    originals = whole.groupBy("group", "content").agg(F.min("set_id").alias("set_id"))
-    crowds = originals.groupBy("group").agg(F.count("set_id").alias("crowd"))
-    searched = whole.join(skew_join(originals, crowds, "group").select("set_id", "crowd"), "set_id")
-    keys = _band_keys(F.col("items"), F.col("crowd"), threshold)
-    banded = materialize(
-        searched.withColumn("key", F.explode_outer(keys)).select(
-            "set_id", F.xxhash64("group", "key").alias("bucket")
-        )
+def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of originals that agree in some band; there are as many as `MISS_RATE` needs."""
+    bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(min(threshold, 0.99) ** BAND_LENGTH)))
+    originals = sets.groupBy("group", "content").agg(F.min("set_id").alias("set_id"))
+    signed = _signatures(skew_join(sets, originals, "set_id", "left_semi"), bands * BAND_LENGTH)
+    buckets = F.transform(
+        F.lit(list(range(1, bands * BAND_LENGTH, BAND_LENGTH))),
+        lambda start: F.xxhash64("group", start, F.slice("signature", start, BAND_LENGTH)),
     )
+    banded = materialize(signed.select("set_id", buckets.alias("buckets")))
+    banded = banded.select("set_id", F.explode("buckets").alias("bucket"))
     shared_buckets = banded.groupBy("bucket").count().where(F.col("count") > 1)
     meeting = materialize(skew_join(banded, shared_buckets, "bucket", "left_semi"))
-    candidates = (
+    return materialize(
         salted_join(meeting, meeting.withColumnRenamed("set_id", "other_set_id"), ["bucket"])
         .where(F.col("set_id") < F.col("other_set_id"))
         .select("set_id", "other_set_id")
         .distinct()
     )
-    pairs = skew_join(
-        skew_join(candidates, whole, "set_id"), _as_other(whole), ["other_set_id", "group"]
-    )
-    shared = F.size(F.array_intersect("items", "other_items")).cast("long").alias("shared")
-    return pairs.select("group", "content", "size", "other_content", "other_size", shared)
 
 
-def _oversized_overlaps(large: DataFrame, max_items: int) -> DataFrame:
-    """Exact overlaps, item by item, of each oversized set with the smaller ones of `large`."""
-    rows = unpack(large.drop("set_id").distinct(), "item")
-    others = _as_other(rows).withColumnRenamed("other_item", "item")
-    return (
-        salted_join(rows.where(F.col("size") > max_items), others, ["group", "item"])
-        .where(F.struct("size", "content") > F.struct("other_size", "other_content"))
-        .groupBy("group", "content", "size", "other_content", "other_size")
-        .agg(F.count("*").alias("shared"))
+def _signatures(sets: DataFrame, length: int) -> DataFrame:
+    """Each set's min-hashes. Those of a set in many rows are the least of its rows' ones."""
+    multipliers = np.random.default_rng(0).integers(1 << 31, size=length, dtype=np.int32) | 1
+
+    @F.pandas_udf("array<int>")
+    def min_hashes(rows: pd.Series) -> pd.Series:
+        hashes, sizes = np.concatenate(rows.tolist()).astype(np.int32), rows.map(len).to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        minima = [np.minimum.reduceat(hashes * multiplier, starts) for multiplier in multipliers]
+        return pd.Series(list(np.column_stack(minima)))
+
+    signature = min_hashes("items").alias("signature")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "least")))["least"]
+    merged = (
+        sets.where(~is_whole())
+        .select("set_id", "group", F.posexplode(min_hashes("items")).alias("place", "hash"))
+        .groupBy("set_id", "group", "place")
+        .agg(F.min("hash").alias("least"))
+        .groupBy("set_id", "group")
+        .agg(in_order)
+    )
+    return sets.where(is_whole()).select("set_id", "group", signature).union(merged)
+
+
+def _overlaps(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """The exact overlap of each candidate: of two arrays, or else item by item."""
+    pair = ["group", "content", "size", "other_content", "other_size"]
+    arrays = sets.withColumn("items", F.when(is_whole(), F.col("items")))
+    arrays = arrays.where(F.isnotnull("items")).union(arrays.where(F.isnull("items")).distinct())
+    one_side = skew_join(candidates, arrays, "set_id")
+    paired = materialize(
+        skew_join(one_side, _as_other(arrays), ["other_set_id", "group"])
+        .withColumn("shared", F.array_size(F.array_intersect("items", "other_items")).cast("long"))
+        .drop("items", "other_items")
     )
+    measured, pending = paired.dropna(subset="shared"), paired.where(F.isnull("shared"))
+    if pending.isEmpty():
+        return measured.select(*pair, "shared")
+    held = unpack(sets, "item").select("set_id", "item")
+    asked, known = salted_join(pending, held, ["set_id"]), held.toDF("other_set_id", "item")
+    found = skew_join(asked, known, known.columns, "left_semi")
+    return measured.select(*pair, "shared").union(found.groupBy(*pair).count())
 
 
 def _with_copies(similar: DataFrame, sets: DataFrame) -> DataFrame:
@@ -107,29 +131,3 @@ def _with_copies(similar: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name if name == "group" else f"other_{name}" for name in rows.columns))
-
-
-def _band_keys(items: Column, crowd: Column, threshold: float) -> Column:
-    """One key per MinHash band of a set whose group has `crowd` different sets.
-
-    Bands get longer with the group, so that an unrelated set is expected in a bucket less than
-    once however large the group is; their number grows to keep `MISS_RATE`.
-    """
-    agreement = min(threshold, 0.99)
-
-    def keys_of(sets: pd.Series, band_length: int) -> pd.Series:
-        bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(agreement**band_length)))
-        hashes, sizes = np.concatenate(sets.tolist()), sets.map(len).to_numpy()
-        starts = np.cumsum(sizes) - sizes
-        keys = np.zeros((bands, len(sets)), np.int64)
-        multipliers = np.random.default_rng(0).integers(1 << 63, size=(bands, band_length)) | 1
-        for (band, _), multiplier in np.ndenumerate(multipliers):
-            keys[band] ^= np.minimum.reduceat(hashes * multiplier, starts)
-        return pd.Series(list(keys.T.copy()), sets.index)
-
-    @F.pandas_udf("array<long>")
-    def band_keys(sets: pd.Series, band_lengths: pd.Series) -> pd.Series:
-        alike = sets.groupby(band_lengths)
-        return pd.concat(keys_of(part, length) for length, part in alike).sort_index()
-
-    return band_keys(items, 1 + F.ceil(F.log(1 / BACKGROUND_SIMILARITY, crowd)))
