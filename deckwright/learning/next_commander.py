@@ -1,47 +1,45 @@
 """Which commander an owner will build next, learned from what other owners built.
 
-The model is item-based nearest neighbors with conditional probabilities (Deshpande and Karypis,
-2004): each commander that an owner has built votes for those that usually accompany it.
+Commanders are grouped into tastes by which of them follow each other in the owners' histories. An
+owner belongs to the taste that they favor most beyond chance, and is offered what the other owners
+of that taste have built. Every step is linear in the histories, however long any one of them is.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.learning.suggestions import GradedSuggestions, best_first, fill_and_grade
-from deckwright.operators.baskets import pack
+from deckwright.operators.baskets import best_missing, pack
+from deckwright.operators.components import connected_components
 from deckwright.operators.joins import skew_join
-from deckwright.operators.ranking import number_rows, top_k
+from deckwright.operators.ranking import keep_first, number_rows
 from deckwright.session import materialize
 
-# Commanders accompany each other if an owner built them within one spell of this many. Most
-# histories fit into one spell; a very long one adds many spells and not a square of pairs.
-COMMANDERS_PER_SPELL = 32
-
-# A companion counts as usual from this share of a commander's company on. Commanders that get no
-# vote stay candidates, and rank by popularity.
-MIN_CONFIDENCE = 0.02
-
-# Damps the votes of commanders that have been seen with few others.
-SHRINKAGE = 20
+# Keeps a single meeting of two seldom built commanders from looking like a strong tie.
+_DAMPING = 0.1
 
 
 def suggest_commanders(decks: DataFrame, min_commanders: int, limit: int) -> GradedSuggestions:
-    """Suggest new commanders to each owner of enough others, with their latest hidden as a test."""
+    """Suggest new commanders to each owner of enough others, with their latest hidden as a test.
+
+    A commander scores the share of the owners of the same taste who have built it.
+    """
     history = _hide_latest(decks, min_commanders)
     pair = ["owner_id", "commander_name"]
     hidden = history.where("is_hidden").select(*pair).toDF("owner_id", "hidden")
     visible = history.where(~F.col("is_hidden"))
-    tested = visible.where("is_tested").select(*pair)
-    votes = (
-        skew_join(tested, _companions(visible), "commander_name")
-        .groupBy("owner_id", F.col("companion").alias("commander_name"))
-        .agg(F.sum("weight").cast("double").alias("score"))
-        .join(tested, pair, "left_anti")
+
+    tastes = materialize(_owner_tastes(visible, _commander_tastes(visible)))
+    built = skew_join(visible, tastes, "owner_id").groupBy("taste", "commander_name").count()
+    followers = tastes.groupBy("taste").agg(F.count("*").alias("owners"))
+    shares = skew_join(built, followers, "taste").select(
+        "taste", "commander_name", (F.col("count") / F.col("owners")).alias("score")
     )
-    best = top_k(votes, ["owner_id"], best_first("commander_name"), limit)
-    owners = materialize(skew_join(pack(tested, "commander_name"), hidden, "owner_id"))
+    tested = pack(visible.where("is_tested").select(*pair), "commander_name")
+    owners = materialize(skew_join(tested, hidden.join(tastes, "owner_id"), "owner_id"))
+    best = best_missing(owners, shares, "commander_name", best_first("commander_name"), limit)
     holders = visible.groupBy("commander_name").agg(F.count("*").alias("holders"))
-    return fill_and_grade(best.join(hidden, "owner_id"), owners, holders, *pair, limit)
+    return fill_and_grade(best, owners.drop("taste"), holders, *pair, limit)
 
 
 def _hide_latest(decks: DataFrame, min_commanders: int) -> DataFrame:
@@ -57,21 +55,41 @@ def _hide_latest(decks: DataFrame, min_commanders: int) -> DataFrame:
     return materialize(skew_join(built, owners, "owner_id").withColumn("is_hidden", is_hidden))
 
 
-def _companions(visible: DataFrame) -> DataFrame:
-    """Each commander's usual companions. Weights are decimals, which add up alike in any order."""
-    spells = number_rows(visible, ["owner_id"], ["last_built"]).select(
-        "owner_id", F.ceil(F.col("place") / COMMANDERS_PER_SPELL).alias("spell"), "commander_name"
-    )
+def _commander_tastes(visible: DataFrame) -> DataFrame:
+    """Tie each commander to the one that it stands next to most surprisingly often.
+
+    The groups that these ties make are the tastes, each named after one of its commanders.
+    """
+    ordered = number_rows(visible, ["owner_id"], ["last_built"])
+    earlier = ordered.select("owner_id", "place", F.col("commander_name").alias("earlier"))
+    later = ordered.select("owner_id", (F.col("place") - 1).alias("place"), "commander_name")
+    ends = F.array("earlier", "commander_name")
     meetings = materialize(
-        spells.join(spells.withColumnRenamed("commander_name", "companion"), ["owner_id", "spell"])
-        .where(F.col("commander_name") != F.col("companion"))
-        .groupBy("commander_name", "companion")
+        earlier.join(later, ["owner_id", "place"])
+        .select(F.inline(F.arrays_zip(ends, F.reverse(ends))).alias("one", "other"))
+        .groupBy("one", "other")
         .count()
     )
-    totals = meetings.groupBy("commander_name").agg(F.sum("count").alias("total"))
-    weight = (F.col("count") / (F.col("total") + SHRINKAGE)).cast("decimal(8,7)")
-    return (
-        skew_join(meetings, totals, "commander_name")
-        .where(F.col("count") >= MIN_CONFIDENCE * F.col("total"))
-        .select("commander_name", "companion", weight.alias("weight"))
+    totals = meetings.groupBy("one").agg(F.sum("count"))
+    weighed = skew_join(meetings, totals.toDF("one", "one_total"), "one")
+    weighed = skew_join(weighed, totals.toDF("other", "other_total"), "other")
+    expected = F.col("one_total") / meetings.select(F.sum("count")).scalar() * F.col("other_total")
+    surprise = (F.col("count") - expected) / F.sqrt(expected + _DAMPING)
+    weighed = weighed.withColumn("surprise", surprise)
+    ties = keep_first(weighed, ["one"], [F.desc("surprise"), "other"])
+    return connected_components(ties.select("one", "other")).toDF("commander_name", "taste")
+
+
+def _owner_tastes(visible: DataFrame, commander_tastes: DataFrame) -> DataFrame:
+    """Each owner's `taste`: the one of which they have built the most more than expected."""
+    held = materialize(
+        skew_join(visible, commander_tastes, "commander_name", "left")
+        .groupBy("owner_id", F.coalesce("taste", "commander_name").alias("taste"))
+        .count()
     )
+    weighed = held
+    for key in ("owner_id", "taste"):
+        weighed = skew_join(weighed, held.groupBy(key).agg(F.sum("count").alias(f"of_{key}")), key)
+    expected = F.col("of_owner_id") / held.select(F.sum("count")).scalar() * F.col("of_taste")
+    favored = weighed.select("owner_id", "taste", (F.col("count") - expected).alias("excess"))
+    return keep_first(favored, ["owner_id"], [F.desc("excess"), "taste"]).drop("excess")
