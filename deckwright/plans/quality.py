@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from deckwright.functions.cards import folded_name
 from deckwright.functions.numbers import or_zero
 from deckwright.operators.joins import skew_join
-from deckwright.operators.ranking import keep_first
 from deckwright.operators.reshape import stack
 from deckwright.plans.cards import distinct_cards
-from deckwright.plans.documents import parse_documents, rejection_reason
+from deckwright.plans.documents import latest_sightings
 from deckwright.plans.marts import named
 from deckwright.sources.list_types import ListType
 
@@ -65,19 +64,6 @@ def unmatched_names(recommendations: DataFrame, cards: DataFrame) -> DataFrame:
 
 def legality_findings(cards: DataFrame, documents: DataFrame) -> DataFrame:
     """Cards for which the card table and the latest raw document disagree about belonging in it."""
-    sightings = parse_documents(documents, "name").select(
-        "card.oracle_id",
-        "exported_at",
-        "line_id",
-        F.col("card.name").alias("document_name"),
-        F.col("card.legalities.commander").alias("legality"),
-        rejection_reason(F.col("card")).alias("reason"),
-    )
-    latest = keep_first(
-        sightings.where(F.col("oracle_id").isNotNull()),
-        ["oracle_id"],
-        [F.desc("exported_at"), F.desc("line_id")],
-    )
     stored = distinct_cards(cards, "name").withColumn("stored", F.lit(True))
     is_stored, reason = F.col("stored").isNotNull(), F.col("reason")
     finding = (
@@ -88,7 +74,7 @@ def legality_findings(cards: DataFrame, documents: DataFrame) -> DataFrame:
     )
     name = F.when(is_stored, F.col("name")).otherwise(F.col("document_name"))
     return (
-        stored.join(latest, "oracle_id", "full")
+        stored.join(latest_sightings(documents), "oracle_id", "full")
         .select("oracle_id", finding.alias("finding"), name.alias("name"), "legality", "line_id")
         .where(F.col("finding").isNotNull())
     )

@@ -3,6 +3,7 @@
 import logging
 import math
 from collections import Counter
+from random import Random
 from statistics import correlation, fmean
 
 import pytest
@@ -78,6 +79,39 @@ def test_next_commander(spark, data_dir, has_signal, report):
     assert not has_signal or rate >= 1.2 * baseline
 
 
+def test_hidden_cards_do_not_reach_deck_completion(spark, tmp_path):
+    """Each deck has ten cards and an id that makes it hide the first, which is all that differs."""
+
+    def suggestions(hidden: str) -> list[tuple]:
+        random, lines = Random(0), []
+        for deck_id in range(0, 400, 10):
+            names = [hidden, *(f"Card {n}" for n in random.sample(range(25), 9))]
+            lines += rows.deck_lines(deck_id, "Aria", names)
+        found = learned.learned_deck_completion(
+            spark, rows.write_tables(tmp_path / hidden, deck_cards=lines)
+        )
+        return tuples(found.drop("is_hit"))
+
+    assert suggestions("Axe") == suggestions("Bow") != []
+
+
+def test_hidden_commanders_are_unseen_and_a_long_history_counts_in_full(spark, tmp_path):
+    """Owner 1 follows in the steps of owner 0, who alone has built the last five of these."""
+    leaders = [f"Leader {n:03}" for n in range(100)]
+
+    def suggestions(hidden: str) -> list[tuple]:
+        histories = {0: [*leaders, hidden], 1: [*leaders[:95], hidden]}
+        histories |= {owner: ["Popular"] for owner in range(2, 9)}
+        built = [(owner, name) for owner, names in histories.items() for name in names]
+        decks = [rows.deck(n, name, owner_id=owner) for n, (owner, name) in enumerate(built)]
+        data_dir = rows.write_tables(tmp_path / hidden, decks=decks)
+        return tuples(learned.learned_next_commander(spark, data_dir).drop("is_hit"))
+
+    found = suggestions("Popular")
+    assert found == suggestions("Unheard of")
+    assert [name for owner, _, name, _ in found if owner == 1] == leaders[95:]
+
+
 def test_commander_builds(spark, data_dir, has_signal):
     statement = """
         SELECT commander_name, deck_id, card_name FROM deck_cards
@@ -146,14 +180,34 @@ def test_the_scores_of_new_cards_do_not_reach_their_prediction(spark, tmp_path):
     assert predictions == pytest.approx([row[3] for row in again])
 
 
-def test_card_substitutes_are_other_legal_cards(spark, odd_dir):
-    legal = dict(sql_tuples(odd_dir, "SELECT name, min(oracle_id) FROM oracle_cards GROUP BY 1"))
+def test_card_substitutes_are_legal_cards_for_the_others(spark, odd_dir):
+    names = dict(sql_tuples(odd_dir, "SELECT oracle_id, name FROM oracle_cards"))
+    illegal = {row[0] for row in sql_tuples(odd_dir, expected_sql("legality_audit"))}
+    legal = grouped((name, card) for card, name in names.items() if card not in illegal)
     found = learned.learned_card_substitutes(spark, odd_dir).collect()
     assert len({(row.card_name, row.substitute_name) for row in found}) == len(found) > 0
     for row in found:
-        assert row.is_legal == (row.card_name in legal) and 0 < row.similarity <= 1
-        assert row.substitute_name != row.card_name
-        assert row.substitute_oracle_id == legal[row.substitute_name]
+        assert row.in_card_table == (row.card_name in names.values()) and 0 < row.similarity <= 1
+        assert row.card_name not in legal
+        assert row.substitute_oracle_id == min(legal[row.substitute_name])
+
+
+def test_banned_unavailable_and_leaderless_cards_get_substitutes_and_are_none(spark, tmp_path):
+    names = ("Banned", "Fine", "Sold out")
+    cards = [rows.card(name, name, oracle_text="Draw two cards.") for name in names]
+    ban = rows.document(9, cards[0] | {"legalities": {"commander": "banned"}})
+    data_dir = rows.write_tables(
+        tmp_path,
+        oracle_cards=cards,
+        card_documents=[*(rows.document(*numbered) for numbered in enumerate(cards)), ban],
+        deck_cards=[*rows.deck_lines(1, None, ["Stray"]), *rows.deck_lines(2, None, ["Fine"])],
+    )
+    found = learned.learned_card_substitutes(spark, data_dir, unavailable=("Sold out",))
+    assert tuples(found, "card_name", "in_card_table", "substitute_name") == [
+        ("Banned", True, "Fine"),
+        ("Sold out", True, "Fine"),
+        ("Stray", False, "Fine"),
+    ]
 
 
 def test_a_banned_card_leads_to_the_one_that_other_decks_play_instead(spark, medium_dir, tmp_path):

@@ -5,16 +5,19 @@ Size limits are set low, so that these few rows take the paths meant for hot and
 
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 from itertools import combinations, pairwise, permutations
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from deckwright.operators.baskets import pack
 from deckwright.operators.components import connected_components
 from deckwright.operators.cooccurrence import strongest_partners
 from deckwright.operators.itemsets import frequent_itemsets
+from deckwright.operators.joins import salted_join
 from deckwright.operators.near_copies import near_copies
 from deckwright.operators.neighbors import nearest_neighbors
 from deckwright.operators.overlap import SetIndex
@@ -89,8 +92,7 @@ def test_frequent_itemsets_in_groups_of_one_block_of_several_and_of_copies(spark
     assert tuples(frequent_itemsets(memberships, 5, 0.3, 3)) == expected
 
 
-@pytest.mark.parametrize("limits", [{}, {"max_items": 24}])
-def test_near_copies(spark, limits):
+def test_near_copies(spark):
     random = Random(0)
     originals = [random.sample(range(60), size) for size in (3, 20, 24, 26, 40)]
     sets = {
@@ -105,7 +107,8 @@ def test_near_copies(spark, limits):
         if 5 * (shared := len(sets[one] & sets[other])) >= 4 * len(sets[one] | sets[other])
     }
     groups = spark.createDataFrame(leaders.items(), "set_id long, group string")
-    found = tuples(near_copies(as_rows(spark, sets), groups, 0.8, 10, **limits))
+    found = tuples(near_copies(as_rows(spark, sets), groups, 0.8, 10))
+    assert found == tuples(near_copies(as_rows(spark, sets), groups, 0.8, 10, max_items=24))
     assert len(found) == len(set(found)) >= 0.98 * len(expected)
     assert {pair for pair in expected if pair[-1] == 1} < set(found) <= expected
 
@@ -122,13 +125,21 @@ def index(spark, overlapping) -> SetIndex:
     return SetIndex.of(as_rows(spark, overlapping, repeats=False), rare_up_to=4)
 
 
-@pytest.mark.parametrize("score", [lambda shared, _: shared, lambda shared, size: shared / size])
+SCORES = {
+    "overlap": lambda own, shared, size: shared,
+    "containment": lambda own, shared, size: shared / size,
+    "jaccard": lambda own, shared, size: shared / (own + size - shared),
+}
+
+
+@pytest.mark.parametrize("score", SCORES.values(), ids=SCORES)
 def test_best_candidates_include_the_best_without_pairing_all(spark, overlapping, index, score):
     barred = [(probe, other) for probe in overlapping for other in {probe, 100, 7}]
     excluded = spark.createDataFrame(barred, "probe_id long, set_id long")
-    found = tuples(index.best_candidates(index.as_probes(), excluded, 2, score))
+    in_spark = partial(score, F.col("probe_size"))
+    found = tuples(index.best_candidates(index.as_probes(), excluded, 2, in_spark))
     every_pair = {
-        (probe, other, len(items), len(items & own), score(len(items & own), len(items)))
+        (probe, other, len(items), len(items & own), score(len(own), len(items & own), len(items)))
         for probe, own in overlapping.items()
         for other, items in overlapping.items()
         if items & own and (probe, other) not in barred
@@ -154,6 +165,25 @@ def test_compressed_links_keep_degrees_and_components(overlapping, index):
     assert len(links) < len(edges) / 2
 
 
+def test_sets_that_all_differ_but_share_staples_meet_in_linear_work(spark, monkeypatch):
+    joined = []
+
+    def counting_join(*arguments):
+        pairs = salted_join(*arguments)
+        joined.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr("deckwright.operators.overlap.salted_join", counting_join)
+    for count in (144, 288):
+        sets = {n: {0, 1, 2, 1000 + n // 6, 2000 + n // 36 * 6 + n % 6} for n in range(count)}
+        index = SetIndex.of(as_rows(spark, sets, repeats=False), rare_up_to=4)
+        degrees = index.links(3).groupBy("set_id").sum("links")
+        assert {degree for _, degree in degrees.collect()} == {count - 1}
+        nothing = spark.createDataFrame([], "probe_id long, set_id long")
+        index.best_candidates(index.as_probes(), nothing, 2, lambda shared, _: shared)
+    assert joined[2:] == [2 * rows for rows in joined[:2]]
+
+
 def test_connected_components_of_a_chain_a_hub_and_loops(spark):
     chain = Random(0).sample(range(60), 60)
     hub = [(150, node) for node in range(100, 140)]
@@ -178,24 +208,27 @@ def test_walk_with_restart(spark, steps):
     assert dict(tuples(walk_with_restart(graph, "a", steps, 0.15))) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("sets_per_task", "max_items"), [(1000, 1000), (12, 16)])
-def test_two_means(spark, sets_per_task, max_items):
+def test_two_means_in_one_task_and_by_joins_alike(spark):
     random, pools = Random(0), (range(16), range(12, 28))
     sets = {("styles", n): set(random.sample(pools[n % 2], 10)) for n in range(80)}
+    sets |= {("shapeless", n): set(random.sample(range(30), 10)) for n in range(120)}
     sets |= {("equal", n): {1, 2, 3} for n in range(30)}
     sets |= {("one differs", n): {1, 2, 3 + (n == 77)} for n in range(150)}
     sets |= {("oversized", n): set(range(n // 3 * 5, n // 3 * 5 + 20)) for n in range(6)}
     rows = [(*key, item) for key, items in sets.items() for item in items] + [("too few", 1, 1)]
     memberships = spark.createDataFrame(rows, "group string, set_id long, item int")
 
-    found = tuples(two_means(materialize(pack(memberships, "item", max_items)), 5, sets_per_task))
+    found = tuples(two_means(materialize(pack(memberships, "item")), 5))
+    in_small_rows = materialize(pack(memberships, "item", max_items=16))
+    assert found == tuples(two_means(in_small_rows, 5))
+    assert found == tuples(two_means(in_small_rows, 5, items_per_task=1))
     assert_two_means(found, sets)
     second = grouped((group, set_id) for group, set_id, cluster, *_ in found if cluster == 1)
+    del second["shapeless"]
     assert second == {"styles": set(range(1, 80, 2)), "one differs": {77}, "oversized": {3, 4, 5}}
 
 
-@pytest.mark.parametrize(("points_per_cell", "recall"), [(1000, 1.0), (16, 0.95)])
-def test_nearest_neighbors(spark, points_per_cell, recall):
+def test_nearest_neighbors_are_exact_for_any_block_size(spark):
     """A third of the vectors lie close together, and ten of those are equal."""
     random = np.random.default_rng(0)
     centers = random.normal(0, 25, size=(8, 32))[[0] * 40 + list(range(8)) * 10]
@@ -209,8 +242,10 @@ def test_nearest_neighbors(spark, points_per_cell, recall):
 
     rows = zip(range(len(matrix)), map(bytes, matrix), map(bytes, usage), is_target.tolist())
     vectors = spark.createDataFrame(rows, "id int, vector binary, usage binary, is_target boolean")
-    found = nearest_neighbors(vectors, 3, 0.1, points_per_cell).collect()
-    assert len({(row.id, row.neighbor) for row in found}) == len(found) == 3 * len(matrix)
-    assert all(abs(row.similarity - scores[row.id, row.neighbor]) < 2e-5 for row in found)
-    best = [row for row in found if row.similarity > np.sort(scores[row.id])[-row.place] - 2e-5]
-    assert len(best) >= recall * len(found)
+    sides = vectors.where("not is_target"), vectors.where("is_target")
+    found = tuples(nearest_neighbors(*sides, 3, 0.1))
+    assert found == tuples(nearest_neighbors(*sides, 3, 0.1, points_per_block=4))
+    assert len({row[:2] for row in found}) == len(found) == 3 * sum(~is_target)
+    for probe, neighbor, similarity, place in found:
+        assert abs(similarity - scores[probe, neighbor]) < 2e-5
+        assert abs(similarity - np.sort(scores[probe])[-place]) < 2e-5
