@@ -72,7 +72,7 @@ def _fetch(spark: SparkSession, options: Namespace) -> None:
 def _enrich(spark: SparkSession, options: Namespace) -> None:
     """Replace the commanders and their lists with the newest landed responses."""
     destinations, raw = _destinations(spark, options), Database(spark, options.raw)
-    cards = destinations.local.database("cards")
+    cards = destinations.home(options.destination).database("cards")
     enrich(cards, raw, destinations, options.destination, strict=not options.set_aside)
 
 
@@ -178,12 +178,17 @@ def _settings(query: Callable) -> list[inspect.Parameter]:
 
 
 def _add_setting(command: ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Offer a query's keyword argument as an option of the same type as its default."""
+    """Offer a query's keyword argument as an option of the same type as its default.
+
+    A place to write to is required, since the default one is a scratch folder.
+    """
     default = parameter.default
-    example, count = (default[0], "+") if isinstance(default, tuple) else (default, None)
+    is_list = isinstance(default, tuple)
+    example, count = (next(iter(default), None), "+") if is_list else (default, None)
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
         default=default,
+        required=parameter.name in ("warehouse", "folder"),
         help="default: %(default)s",
         **(
             {"action": "store_true"}

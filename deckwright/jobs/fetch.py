@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.plans.lookup_health import owed_lookups, planned_lookups
-from deckwright.session import materialize
+from deckwright.session import materialize, new_run_folder
 from deckwright.sources.database import Database
 from deckwright.sources.locations import Location
 from deckwright.sources.provider import FIRST_WAIT_SECONDS, Provider, make_calls
 from deckwright.sources.schemas import ENRICHMENT_FIELDS, SOURCE_TABLES
+from deckwright.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +43,13 @@ def fetch_lookups(
 
     calls = materialize(calls)
     landings = calls.count() // (CALLS_PER_LANDING * connections) + 1
+    dealt = calls.withColumn("landing", F.pmod(F.xxhash64("commander_name"), landings))
+    work_list = Table(Location(spark, new_run_folder(spark, "calls")), partition_by=["landing"])
+    dealt = work_list.replace(dealt.hint("rebalance", "landing"))
+
     target = Location(spark, str(raw_folder)) / "lookup_responses.parquet"
     for landing in range(landings):
-        share = calls.where(F.pmod(F.xxhash64("commander_name"), landings) == landing)
+        share = dealt.where(F.col("landing") == landing).drop("landing")
         responses = make_calls(share, provider, run_id, connections, first_wait)
         responses.write.mode("append").parquet(target.uri)
         log.info("Run %d: landed part %d of %d", run_id, landing + 1, landings)

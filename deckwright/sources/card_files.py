@@ -1,14 +1,19 @@
 """Card documents as JSON files, in the two forms that a download comes in."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deckwright.functions.bodies import PARSER_OPTIONS, UNPARSED, with_unparsed
+from deckwright.operators.joins import skew_join
+from deckwright.sources.locations import Location
 from deckwright.sources.schemas import BIGINT, CARD_BODY, STRING, struct
 
 _LINE = struct(line_id=BIGINT, card=CARD_BODY)
 
+# Spark's readers pass over a folder whose name begins with an underscore.
+_INDEX = "_index/downloads"
+
 
 def write_json_lines(documents: DataFrame, folder: str) -> int:
     """Land raw documents in the new `folder` as JSON Lines, and return how many there were.
@@ -32,15 +37,33 @@ def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.where(F.col(UNPARSED).isNull()).drop(UNPARSED)
 
 
+def download_key(uri: Column) -> Column:
+    """What names a download's subfolder. A URI itself may be empty, or too long for a name."""
+    return F.concat(F.lit("h"), F.sha2(uri, 224))
+
+
+def write_download_index(uris: DataFrame, folder: str) -> None:
+    """Note in a folder of bulk files which `download_uri` each of its subfolders stands for."""
+    index = uris.select(download_key(F.col("download_uri")).alias("download"), "download_uri")
+    index.distinct().write.parquet((Location(uris.sparkSession, folder) / _INDEX).uri)
+
+
 def read_json_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """Bulk files as the service ships them, one JSON array each, as `download_uri` and `card`.
 
-    Files in a subfolder `download_uri=<escaped uri>` belong to that download; for others it is
-    null. Each file is read by one task, so a large download should come as many files. A damaged
-    file fails the job, since skipping it would silently lose all its cards. `line_id` sorts the
-    documents by file name and then as they stand in their file.
+    Files in a subfolder `download=<key>` belong to the download that the folder's index lists under
+    that key; for others it is null. Each file is read by one task, so a large download should come
+    as many files. A damaged file fails the job, since skipping it would silently lose all its
+    cards. `line_id` sorts the documents by file name and then as they stand in their file.
     """
-    schema = StructType([*CARD_BODY.fields, *struct(download_uri=STRING).fields])
+    schema = StructType([*CARD_BODY.fields, *struct(download=STRING).fields])
     elements = spark.read.schema(schema).json(folder, multiLine=True, mode="FAILFAST")
     line_id = F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias("line_id")
-    return elements.select(line_id, "download_uri", F.struct(*CARD_BODY.names).alias("card"))
+    cards = elements.select(line_id, "download", F.struct(*CARD_BODY.names).alias("card"))
+    index = Location(spark, folder) / _INDEX
+    if index.exists():
+        uris = spark.read.schema(struct(download=STRING, download_uri=STRING)).parquet(index.uri)
+        cards = skew_join(cards, uris, "download", "left")
+    else:
+        cards = cards.withColumn("download_uri", F.lit(None).cast(STRING))
+    return cards.select("line_id", "download_uri", "card")

@@ -7,16 +7,21 @@ never a mix, and a stopped write is simply never seen. One job writes a table at
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from deckwright.errors import MissingTableError
+from deckwright.operators.reshape import stack
 from deckwright.sources.locations import Location
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -64,13 +69,16 @@ class Table:
         previous = self.current()
         number = previous.number + 1 if previous else 1
         folder = f"{number:010d}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet((self.location / "data" / folder).uri)
+        subfolders = dict(_subfolder(rows, name) for name in self.partition_by)
+        writer = rows.withColumns(subfolders).write.partitionBy(*subfolders)
+        writer.parquet((self.location / "data" / folder).uri)
         return Version(number, [*keep, folder], rows.schema.jsonValue(), batch_id)
 
     def commit(self, version: Version) -> DataFrame:
         """Switch to a prepared version, unless another writer has switched the table since."""
         note = self.location / "versions" / f"{version.number:010d}.json"
         note.create_text(json.dumps(asdict(version)))
+        log.info("Wrote version %d of %s", version.number, self.location.uri)
         return self.rows_of(version)
 
     def unused_folders(self) -> list[Location]:
@@ -87,7 +95,14 @@ class Table:
     def rows_of(self, version: Version) -> DataFrame:
         """The rows in the folders that `version` names."""
         schema = StructType.fromJson(version.schema)
-        folders = [(self.location / "data" / name).uri for name in version.folders]
-        rows = self.location.spark.read.schema(schema).parquet(*folders)
-        # Spark moves the columns that a table is partitioned by to the end.
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        reader = self.location.spark.read.schema(schema)
+        # Spark finds the subfolders of only one folder at a time, and puts their columns last.
+        parts = [reader.parquet((self.location / "data" / name).uri) for name in version.folders]
+        return stack([part.to(schema.toNullable()) for part in parts])
+
+
+def _subfolder(rows: DataFrame, name: str) -> tuple[str, Column]:
+    """Text stays in the files and names its folder by a hash: a name cannot be empty or long."""
+    if isinstance(rows.schema[name].dataType, StringType):
+        return f"{name}_hash", F.hash(name)
+    return name, F.col(name)

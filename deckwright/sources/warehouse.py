@@ -21,7 +21,7 @@ DATABASES = {
 }
 _DATABASE_OF = {table: database for database, tables in DATABASES.items() for table in tables}
 
-# Reading one list then touches only the files of its field.
+# Reading one list then reads only the footers of the files of other fields.
 _PARTITION_BY = {"commander_lists": ("field",)}
 
 DESTINATION_CHOICES = {"local": ("local",), "cloud": ("cloud",), "both": ("local", "cloud")}

@@ -5,6 +5,7 @@ import pytest
 from deckwright.cli import main
 from deckwright.queries.catalog import all_queries
 from deckwright.queries.sql import stated_queries
+from deckwright.sources.warehouse import Warehouse
 from tests.support.results import tuples
 from tests.support.rows import write_tables
 from tests.support.small_world import small_world
@@ -35,6 +36,22 @@ def test_from_raw_files_to_sql_over_the_marts(spark, tmp_path, capsys):
     assert tuples(spark.read.parquet(output)) == [("Aria", 2, "Bolt")]
 
 
+def test_a_cloud_only_run_enriches_the_clouds_cards(spark, tmp_path):
+    raw, local, cloud = (str(tmp_path / name) for name in ("raw", "local", "cloud"))
+    write_tables(raw, **small_world())
+    options = ["--raw", raw, "--warehouse", local, "--cloud", cloud, "--destination", "cloud"]
+    assert main(["load-cards", *options]) == 0
+    assert main(["enrich", *options, "--set-aside"]) == 0
+    assert tuples(Warehouse.at(spark, cloud).table("commanders").read(), "name") == [("Aria",)]
+    assert not (tmp_path / "local").exists()
+
+
+def test_a_query_that_writes_must_be_told_where(small_dir, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["query", "build_card_recommendations", "--tables", small_dir])
+    assert "required: --warehouse" in capsys.readouterr().err
+
+
 def test_failed_checks_give_a_failing_exit_status(spark, odd_dir):
     assert main(["check", "--tables", odd_dir]) == 1
 

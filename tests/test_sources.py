@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from deckwright.errors import ConfigurationError, MissingTableError, WriteConflictError
 from deckwright.session import CHECKPOINT_DIR, materialize, new_run_folder, shared_folder
-from deckwright.sources.card_files import read_json_arrays, read_json_lines, write_json_lines
+from deckwright.sources.card_files import (
+    download_key,
+    read_json_arrays,
+    read_json_lines,
+    write_download_index,
+    write_json_lines,
+)
 from deckwright.sources.child_tables import child_table, union_child_tables
 from deckwright.sources.database import Database
 from deckwright.sources.list_types import STANDARD_LISTS, load_list_types
@@ -137,11 +143,30 @@ def test_one_stored_list_is_read_without_the_others(spark, tmp_path, small_dir):
     stored = Warehouse.at(spark, tmp_path).table("commander_lists").replace(entries)
     lands = child_table(stored, "commanders__top_lands__lands")
     assert lands.count() == entries.where("field = 'top_lands' AND header = 'lands'").count() > 0
-    assert "PartitionFilters: [isnotnull(field" in physical_plan(lands)
+    assert "EqualTo(field,top_lands)" in physical_plan(lands)
+    per_file = stored.groupBy(F.input_file_name()).agg(F.count_distinct("field").alias("fields"))
+    assert {row.fields for row in per_file.collect()} == {1}
     with pytest.raises(ConfigurationError):
         child_table(stored, "lands")
 
 
+def test_any_text_survives_as_the_key_of_a_subfolder(spark, tmp_path):
+    fields = [("",), (" ",), ("007",), ("__HIVE_DEFAULT_PARTITION__",), ("a/b=c",), ("x" * 300,)]
+    table = Warehouse.at(spark, tmp_path).table("commander_lists")
+    entries = spark.createDataFrame(fields, "field string").withColumn("list_idx", F.lit(0))
+    assert tuples(table.replace(entries), "field") == fields
+
+
+def test_bulk_files_keep_an_empty_or_very_long_download_uri(spark, tmp_path):
+    uris = spark.createDataFrame([("",), ("https://bulk.example/" * 15,)], "download_uri string")
+    write_download_index(uris, str(tmp_path))
+    for uri, key in uris.select("*", download_key(F.col("download_uri"))).collect():
+        (tmp_path / f"download={key}").mkdir()
+        (tmp_path / f"download={key}" / "cards.json").write_text(json.dumps([{"name": uri}]))
+    found = tuples(read_json_arrays(spark, str(tmp_path)), "download_uri", "card.name")
+    assert found == [uri * 2 for uri in tuples(uris)]
+
+
 def test_drifted_child_tables_are_united_by_column_name(spark, tmp_path):
     drifted = {
         "commanders__top_lands__lands": ("num_decks string, parent_id string", ("7", "p")),
