@@ -1,6 +1,6 @@
 """Deck statistics that keep up with submitted decks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.functions.dates import monday_of, utc_day
@@ -19,6 +19,11 @@ from deckwright.streaming.live_table import (
     latest_revisions,
 )
 
+# The deck store has a folder for each shard. Runs of consecutive ids share one, because decks that
+# arrive together tend to be numbered together.
+SHARDS = 4096
+DECKS_PER_RUN = 4096
+
 
 class DeckInclusion(LiveTable):
     """Inclusion rates per commander and card, from the streams of headers and of lines.
@@ -31,7 +36,7 @@ class DeckInclusion(LiveTable):
     def __init__(self, decks: DataFrame, deck_cards: DataFrame, folder: str | None = None):
         headers = decks.select("deck_id", "commander_name").dropna()
         super().__init__(stack([headers, card_lines(deck_cards)]), folder)
-        self._decks = Table(self.folder / "decks")
+        self._decks = Table(self.folder / "decks", partition_by=["shard"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The decks are stored last, so that a replay finds them as they were before the batch.
@@ -39,7 +44,8 @@ class DeckInclusion(LiveTable):
             return
         weighted = []
         if self._decks.exists():
-            before = self._stored_decks(batch.select("deck_id").distinct())
+            revisions = materialize(self.stored_decks(batch.select("deck_id").distinct()))
+            before = materialize(latest_revisions(revisions, "deck_id"))
             cards = F.explode_outer("items").alias("card_name")
             batch = batch.unionByName(before.select("deck_id", "commander_name", cards))
             weighted.append(before.withColumn("weight", F.lit(-1)))
@@ -48,7 +54,8 @@ class DeckInclusion(LiveTable):
         revised = skew_join(deck_baskets(batch), leaders, "deck_id", "left")
         after = materialize(revised.withColumn("revision", F.lit(batch_id).cast("long")))
         super().apply(stack([*weighted, after.withColumn("weight", F.lit(1))]), batch_id)
-        add_part(self._decks, after, batch_id, self._fold_decks)
+        sharded = after.withColumn("shard", _shard()).hint("rebalance", "shard")
+        add_part(self._decks, sharded, batch_id, self._fold_decks)
 
     def part(self, batch: DataFrame) -> DataFrame:
         counting = batch.where(F.col("commander_name").isNotNull() & (F.col("size") > 0))
@@ -71,18 +78,20 @@ class DeckInclusion(LiveTable):
             "inclusion_rate", F.col("num_decks") / F.col("potential_decks")
         )
 
-    def _stored_decks(self, ids: DataFrame) -> DataFrame:
-        """What is known of these decks. Files that hold none of them have only their ids read."""
-        wanted, stored, file = lookup_table(ids), self._decks.read(), F.col("_metadata.file_path")
-        hits = skew_join(stored.select("deck_id", file), wanted, "deck_id", "left_semi")
-        files = [row.file_path for row in hits.select("file_path").distinct().collect()]
-        revisions = materialize(skew_join(stored.where(file.isin(files)), wanted, "deck_id"))
-        return materialize(latest_revisions(revisions, "deck_id"))
+    def stored_decks(self, ids: DataFrame) -> DataFrame:
+        """All stored revisions of these decks. Only the files of their shards are opened."""
+        wanted = lookup_table(ids)
+        shards = wanted.select(F.collect_set(_shard())).scalar()
+        stored = self._decks.read().where(F.array_contains(shards, F.col("shard")))
+        return skew_join(stored, wanted, "deck_id", "left_semi")
 
     @staticmethod
     def _fold_decks(parts: DataFrame) -> DataFrame:
-        """Decks of about the same age share files, so that a batch touches few of them."""
-        return latest_revisions(parts, "deck_id").repartitionByRange("revision", "deck_id")
+        return latest_revisions(parts, "deck_id").hint("rebalance", "shard")
+
+
+def _shard() -> Column:
+    return F.pmod(F.floor(F.col("deck_id") / DECKS_PER_RUN), F.lit(SHARDS)).cast("int")
 
 
 class TrendingCommanders(LiveTable):

@@ -52,6 +52,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def files_read(rows: DataFrame) -> int:
+    """Run `rows`, and count the files that its scans opened."""
+
+    def count(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        own, children = node.metrics().get("numFiles"), node.children()
+        below = sum(count(children.apply(at)) for at in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     kinds = (getattr(kind, "value_type", kind).id for kind in table.schema.types)
     return list(zip(table.column_names, kinds))

@@ -9,11 +9,11 @@ from deckwright.sources.database import Database
 from deckwright.sources.locations import Location
 from deckwright.sources.tables import Table
 from deckwright.streaming import live_table
-from deckwright.streaming.decks import TrendingCommanders
+from deckwright.streaming.decks import DECKS_PER_RUN, DeckInclusion, TrendingCommanders
 from deckwright.streaming.lookups import BestRecommendations
 from tests.support import rows
 from tests.support.odd_tables import odd_tables
-from tests.support.results import assert_same_rows, run_sql, tuples
+from tests.support.results import assert_same_rows, files_read, run_sql, tuples
 from tests.support.stops import stop_at_commit
 
 STREAMED_TABLES = ("card_documents", "lookup_responses", "decks", "deck_cards")
@@ -95,3 +95,18 @@ def test_a_stream_on_which_nothing_has_landed_is_empty(spark, tmp_path):
     for table in ("decks", "deck_cards"):
         (tmp_path / f"{table}.parquet").mkdir()
     assert all_queries()["stream_deck_inclusion"](spark, tmp_path).count() == 0
+
+
+def test_a_batch_of_one_deck_opens_one_file_of_the_deck_store(spark, tmp_path):
+    ids = [run * DECKS_PER_RUN for run in range(40)]
+    rows.land(tmp_path, "decks", [rows.deck(deck_id, "Aria") for deck_id in ids])
+    rows.land(tmp_path, "deck_cards", [rows.deck_lines(n, None, ["Bolt"])[0] for n in ids])
+    live = DeckInclusion(*map(Database(spark, tmp_path).stream, ("decks", "deck_cards")))
+    live.catch_up()
+
+    def files_for(*wanted: int) -> int:
+        return files_read(live.stored_decks(spark.createDataFrame(zip(wanted), "deck_id long")))
+
+    assert (files_for(ids[7]), files_for(*ids)) == (1, 40)
+    rows.land(tmp_path, "deck_cards", rows.deck_lines(ids[7], None, ["Bolt", "Late"]))
+    assert tuples(live.catch_up(), "card_name", "num_decks") == [("Bolt", 40), ("Late", 1)]
