@@ -16,11 +16,15 @@ from deckwright.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Model:
-    """A built model, which `spark.sql` can query under its `name`."""
+    """A built model, which `spark.sql` can query under its `name`.
+
+    Views that are slices of one table share a `census`: that table, with each row's `model`.
+    """
 
     name: str
     layer: str
     rows: DataFrame
+    census: DataFrame | None = None
 
     @property
     def materialized(self) -> str:
@@ -33,24 +37,33 @@ def run_models(
     list_types: DataFrame,
     warehouse: Warehouse,
 ) -> list[Model]:
-    """Build every model from the two read-only databases, and return them in build order.
-
-    The intermediate model is computed once for both marts.
-    """
+    """Build every model from the two read-only databases, and return them in build order."""
     cards = card_database.read("oracle_cards")
     commanders, commander_lists = enrichment_database.read_all("commanders", "commander_lists")
     models = _views(cards, commanders, commander_lists, list_types)
-    entries = materialize(staging.recommendations(commanders, commander_lists, list_types))
-    written = warehouse.replace(
-        card_recommendations=marts.card_mart(entries, cards),
-        commander_recommendations=marts.commander_mart(entries, commanders, cards),
-    )
+    written = build_marts(card_database, enrichment_database, list_types, warehouse)
     models += [Model(name, "marts", rows) for name, rows in written.items()]
     for model in models:
         model.rows.createOrReplaceTempView(model.name)
     return models
 
 
+def build_marts(
+    card_database: Database,
+    enrichment_database: Database,
+    list_types: DataFrame,
+    warehouse: Warehouse,
+) -> dict[str, DataFrame]:
+    """Replace both marts, from one computation of the intermediate model."""
+    cards = card_database.read("oracle_cards")
+    commanders, commander_lists = enrichment_database.read_all("commanders", "commander_lists")
+    entries = materialize(staging.recommendations(commanders, commander_lists, list_types))
+    return warehouse.replace(
+        card_recommendations=marts.card_mart(entries, cards),
+        commander_recommendations=marts.commander_mart(entries, commanders, cards),
+    )
+
+
 def open_for_sql(warehouse: Warehouse, list_types: DataFrame) -> list[str]:
     """Make a warehouse's tables, child tables and views queryable by name, building nothing."""
     relations = {name: table.read() for name, table in warehouse.written_tables().items()}
@@ -68,24 +81,24 @@ def open_for_sql(warehouse: Warehouse, list_types: DataFrame) -> list[str]:
 
 def model_sizes(models: list[Model]) -> DataFrame:
     """One row per model with its layer, how it is materialized, and its row count."""
-    return stack(
-        [
-            model.rows.select(
-                F.lit(model.name).alias("model"),
-                F.lit(model.layer).alias("layer"),
-                F.lit(model.materialized).alias("materialized"),
-                F.count("*").alias("row_count"),
-            )
-            for model in models
-        ]
-    )
+    censuses = {id(model.census): model.census for model in models if model.census is not None}
+    alone = [model for model in models if model.census is None]
+    labels = [*censuses.values(), *(m.rows.select(F.lit(m.name).alias("model")) for m in alone)]
+    listed = [(model.name, model.layer, model.materialized) for model in models]
+    names = F.array(*(F.struct(*map(F.lit, row)) for row in listed))
+    described = models[0].rows.sparkSession.tvf.inline(names).toDF("model", "layer", "materialized")
+    counts = stack(labels).groupBy("model").agg(F.count("*").alias("row_count"))
+    return described.join(counts, "model", "left").fillna(0, ["row_count"])
 
 
 def _views(
     cards: DataFrame, commanders: DataFrame, commander_lists: DataFrame, list_types: DataFrame
 ) -> list[Model]:
+    prefix = "stg_commander_"
+    known = commander_lists.join(list_types, ["field", "header"])
+    census = known.select(F.concat(F.lit(prefix), "field").alias("model"))
     lists = [
-        Model(f"stg_commander_{kind.field}", "staging", staging.staged_list(commander_lists, kind))
+        Model(prefix + kind.field, "staging", staging.staged_list(commander_lists, kind), census)
         for kind in load_list_types(list_types)
     ]
     entries = staging.recommendations(commanders, commander_lists, list_types)

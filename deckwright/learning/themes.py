@@ -7,12 +7,13 @@ not limited by any one machine's memory.
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckwright.operators.baskets import pack, unpack
 from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.ranking import keep_first
+from deckwright.operators.reshape import stack
 from deckwright.plans.decks import card_lines, deck_headers
 from deckwright.session import materialize
 
@@ -82,13 +83,14 @@ def _likeliest(training: DataFrame, priors: DataFrame, unlabeled: DataFrame) ->
         .join(priors, "label")
     )
     bonuses = sightings.withColumn("bonus", F.log1p(F.col("count") / SMOOTHING)).drop("count")
-    seen = lookup_table(sightings.select("feature").distinct())
-    known = skew_join(unlabeled, seen, "feature", "left_semi")
+    # A row without a label counts the features that have been seen under any theme.
+    seen = lookup_table(stack([bonuses, sightings.select("feature").distinct()]))
+    matches = F.max("matches").over(Window.partitionBy("deck_id"))
     evidence = (
-        skew_join(unlabeled.drop("label"), lookup_table(bonuses), "feature")
+        skew_join(unlabeled.drop("label"), seen, "feature")
         .groupBy("deck_id", "label")
-        .agg(F.sum("bonus").alias("bonus"))
-        .join(known.groupBy("deck_id").agg(F.count("*").alias("features")), "deck_id")
+        .agg(F.sum("bonus").alias("bonus"), F.count("*").alias("matches"))
+        .withColumn("features", matches)
     )
     score = F.log("decks") + F.col("features") * F.col("unseen") + F.col("bonus")
     scored = skew_join(evidence, themes, "label").withColumn("score", score.cast("float"))

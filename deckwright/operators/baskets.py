@@ -21,14 +21,14 @@ _CONTENT = ("size", "items")
 
 
 def pack(
-    rows: DataFrame, item: str, max_items: int = MAX_ITEMS, ids: DataFrame | None = None
+    rows: DataFrame, item: str, max_items: int = MAX_ITEMS, counts: DataFrame | None = None
 ) -> DataFrame:
     """The basket table of `rows`, whose other columns are the keys and must not be null.
 
     Rows may repeat. A row with a null `item` only says that its set exists.
 
-    Counting rows first proves for nearly every set that it fits an array. `ids` may offer
-    something cheaper to count: some of the key columns, from any table that includes `rows`.
+    Counting rows first proves for nearly every set that it fits an array. `counts` may offer
+    that ready-made: some of the key columns with their `count` in any table that includes `rows`.
     """
     keys = [name for name in rows.columns if name != item]
     items = F.sort_array(F.collect_set(item)).alias("items")
@@ -37,18 +37,18 @@ def pack(
         baskets = ordinary.groupBy(*keys).agg(items)
         return baskets.select(*keys, F.size("items").cast("long").alias("size"), "items")
 
-    ids = rows.select(*keys) if ids is None else ids
-    crowded = ids.groupBy(*ids.columns).count().where(F.col("count") > max_items).drop("count")
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    crowded = counts.where(F.col("count") > max_items).drop("count")
     if crowded.count() == 0:
         return whole(rows)
 
     crowded = lookup_table(crowded)
-    loose = materialize(skew_join(rows, crowded, ids.columns, "left_semi").distinct())
+    loose = materialize(skew_join(rows, crowded, crowded.columns, "left_semi").distinct())
     sized = skew_join(loose, loose.groupBy(*keys).agg(F.count(item).alias("size")), keys)
     alone = F.when(F.col("size") > max_items, F.col(item)).alias("_alone")
     measured = sized.groupBy(*keys, "size", alone).agg(items).drop("_alone")
     measured = measured.where(is_whole() | (F.size("items") == 1))
-    return whole(skew_join(rows, crowded, ids.columns, "left_anti")).unionByName(measured)
+    return whole(skew_join(rows, crowded, crowded.columns, "left_anti")).unionByName(measured)
 
 
 def unpack(baskets: DataFrame, item: str) -> DataFrame:

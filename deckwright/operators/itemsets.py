@@ -57,7 +57,7 @@ def frequent_itemsets(
 
 
 def _single_items(memberships: DataFrame, min_sets: int) -> DataFrame:
-    baskets = materialize(pack(memberships, "item", ids=memberships.select("set_id")))
+    baskets = materialize(pack(memberships, "item", counts=memberships.groupBy("set_id").count()))
     placed = skew_join(baskets, _bit_places(baskets, min_sets), ["set_id", "group"])
     return (
         unpack(placed.hint("rebalance", *_BLOCK), "item")

@@ -16,6 +16,7 @@ from deckwright.plans.decks import (
     deck_baskets,
     deck_headers,
     led_baskets,
+    led_decks,
     led_lines,
 )
 from deckwright.plans.marts import named
@@ -126,13 +127,14 @@ def mana_curves(deck_cards: DataFrame, cards: DataFrame) -> DataFrame:
         .groupBy("commander_name", "card_name", "deck_id")
         .agg(F.max("quantity") - 1)
     )
-    first_copies = count_holders(led_baskets(deck_cards), "copies", "commander_name")
+    decks = led_decks(deck_cards)
+    first_copies = count_holders(led_baskets(deck_cards, decks), "copies", "commander_name")
     per_card = first_copies.union(further_copies.drop("deck_id"))
     curves = (
         skew_join(per_card, costs, "card_name")
         .groupBy("commander_name", "cost")
         .agg(F.sum("copies").alias("copies"))
     )
-    return curves.join(count_decks(lines, "decks", "commander_name"), "commander_name").withColumn(
+    return curves.join(count_decks(decks, "decks", "commander_name"), "commander_name").withColumn(
         "copies_per_deck", F.col("copies") / F.col("decks")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deckwright.functions.cards import type_list
 from deckwright.functions.numbers import exact_product
+from deckwright.operators.baskets import unpack
 from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.ranking import top_k
 from deckwright.plans.cards import with_card_facts
@@ -15,7 +16,7 @@ from deckwright.plans.decks import (
     deck_baskets,
     deck_headers,
     led_baskets,
-    led_lines,
+    led_decks,
 )
 from deckwright.plans.staging import HIGH_SYNERGY, NEW_CARD, TOP_CARDS
 from deckwright.session import materialize
@@ -100,16 +101,18 @@ def _deck_counts(deck_cards: DataFrame) -> DataFrame:
     The lines are shuffled only once, for the first count. A card's decks are the sum over its
     commanders, less the double counting of the odd deck whose lines name several commanders.
     """
-    lines = led_lines(deck_cards)
-    decks = materialize(lines.select("commander_name", "deck_id").distinct())
-    counts = count_holders(led_baskets(deck_cards), "num_decks", "commander_name")
-
+    decks = led_decks(deck_cards)
+    baskets = led_baskets(deck_cards, decks)
     leaders = decks.groupBy("deck_id").agg((F.count("*") > 1).alias("several"))
     all_decks, any_mixed = leaders.select(F.count("*"), F.bool_or("several")).first()
+    if any_mixed:
+        baskets = materialize(baskets)
+
+    counts = count_holders(baskets, "num_decks", "commander_name")
     per_card = counts.select("card_name", "num_decks")
     if any_mixed:
-        mixed = skew_join(lines, lookup_table(leaders.where("several")), "deck_id", "left_semi")
-        surplus = mixed.groupBy("card_name", "deck_id").agg(1 - F.count_distinct("commander_name"))
+        mixed = skew_join(baskets, lookup_table(leaders.where("several")), "deck_id", "left_semi")
+        surplus = unpack(mixed, "card_name").groupBy("card_name", "deck_id").agg(1 - F.count("*"))
         per_card = per_card.union(surplus.drop("deck_id"))
 
     card_decks = per_card.groupBy("card_name").agg(F.sum("num_decks").alias("card_decks"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deckwright.operators.baskets import pack, unpack
 from deckwright.operators.joins import gather
+from deckwright.session import materialize
 
 
 def deck_headers(decks: DataFrame, *facts: str) -> DataFrame:
@@ -28,9 +29,18 @@ def deck_baskets(deck_cards: DataFrame) -> DataFrame:
     return pack(deck_cards.select("deck_id", "card_name"), "card_name")
 
 
-def led_baskets(deck_cards: DataFrame) -> DataFrame:
-    """The basket table of each deck's cards under the commander that its lines name."""
-    return pack(led_lines(deck_cards), "card_name", ids=deck_cards.select("deck_id"))
+def led_decks(deck_cards: DataFrame) -> DataFrame:
+    """Each deck and commander of `led_lines` once, stored, with the `count` of their lines."""
+    return materialize(led_lines(deck_cards).groupBy("deck_id", "commander_name").count())
+
+
+def led_baskets(deck_cards: DataFrame, decks: DataFrame | None = None) -> DataFrame:
+    """The basket table of each deck's cards under the commander that its lines name.
+
+    A caller that has the `led_decks` anyway saves a scan by passing them.
+    """
+    counts = deck_cards.groupBy("deck_id").count() if decks is None else decks
+    return pack(led_lines(deck_cards), "card_name", counts=counts)
 
 
 def count_decks(lines: DataFrame, name: str, *keys: str) -> DataFrame:

@@ -9,8 +9,7 @@ from deckwright.operators.baskets import pack
 from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.ranking import top_k
 from deckwright.operators.sketches import estimate_distinct, heavy_hitters
-from deckwright.plans.decks import card_lines, count_holders, deck_headers, led_lines
-from deckwright.session import materialize
+from deckwright.plans.decks import card_lines, count_holders, deck_headers, led_decks, led_lines
 
 # Percentiles are off by at most one in this many ranks.
 _RANK_ACCURACY = 1000
@@ -62,11 +61,11 @@ def sampled_inclusion(deck_cards: DataFrame, sample_size: int, seed: int) -> Dat
     """
     lines = led_lines(deck_cards)
     deck = ["commander_name", "deck_id"]
-    all_decks = materialize(lines.select(*deck).distinct())
+    all_decks = led_decks(deck_cards)
     lottery = [F.xxhash64(F.lit(seed), *deck), "deck_id"]
     drawn = top_k(all_decks, ["commander_name"], lottery, sample_size)
     sample = skew_join(lines, lookup_table(drawn.select(*deck)), deck, "left_semi")
-    baskets = pack(sample, "card_name", ids=deck_cards.select("deck_id"))
+    baskets = pack(sample, "card_name", counts=all_decks)
     holding = count_holders(baskets, "sample_holding", "commander_name")
     sizes = all_decks.groupBy("commander_name").agg(F.count("*").alias("potential_decks"))
     sample_decks = F.least("potential_decks", F.lit(sample_size))
