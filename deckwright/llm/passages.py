@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.errors import ConfigurationError
-from deckwright.llm.columns import as_text, map_texts, merge_spans, replace_spans, slices
+from deckwright.llm.columns import (
+    as_text,
+    covered_length,
+    map_texts,
+    merge_spans,
+    replace_spans,
+    slices,
+)
 from deckwright.llm.compact_windows import compact_windows
 from deckwright.llm.near_duplicates import Resemblance
 from deckwright.llm.pairs import map_pair_blocks, paired_rows, texts_of
@@ -30,6 +37,7 @@ from deckwright.session import materialize
 
 # A window's passages start from `first` up to, but not at, `stop`, and cover the shingle `centre`.
 _WINDOWS = "array<struct<min_hash: long, centre: int, first: int, stop: int>>"
+_RANGES = "array<struct<start: long, end: long>>"
 _PASSAGES = "array<struct<content: long, start: long, end: long>>"
 
 
@@ -82,10 +90,12 @@ def find_repeated_passages(
     named = docs.select(node, content.alias("text"))
     windows = materialize(_shared_windows(named, search))
     candidates = materialize(_candidates(windows, search))
-    texts = texts_of(windows, named)
+    doubtful = materialize(_doubtful(windows, search))
+    paired = candidates.select(F.explode(F.array("node", "partner")).alias("node"))
+    texts = texts_of(paired.union(doubtful.select("node")), named)
     verified = materialize(_verified(candidates, texts, search))
     ranges = verified.select("node", "source", F.inline("ranges")).unionByName(
-        _exact_rest(windows, verified, texts, search)
+        _exact_rest(doubtful, verified, texts, search)
     )
 
     span = F.struct("start", "end")
@@ -141,25 +151,43 @@ def _shared_windows(named: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:
-    """Pairs of a text and an earlier one in which some passage shares enough min-hashes.
-
-    With the intervals' starts and stops sorted apart, `n` of them overlap wherever a stop lies
-    beyond the start that is `n - 1` places further on.
-    """
+    """Pairs of a text and an earlier one in which some passage shares enough min-hashes."""
     earliest = windows.groupBy("min_hash").agg(F.min(F.struct("node", "centre")).alias("origin"))
     interval = F.struct("first", "stop", (F.col("origin.centre") - F.col("centre")).alias("shift"))
-    firsts = F.slice(F.sort_array("intervals.first"), search.min_shared, F.size("intervals"))
-    overlaps = F.zip_with(firsts, F.sort_array("intervals.stop"), lambda first, stop: first < stop)
     return (
         skew_join(windows, earliest, "min_hash")
         .where(F.col("node") != F.col("origin.node"))
         .groupBy("node", F.col("origin.node").alias("partner"))
         .agg(F.collect_list(interval).alias("intervals"))
-        .where(F.array_contains(overlaps, True))
+        .where(F.size(_overlaps(F.col("intervals"), search.min_shared)) > 0)
         .withColumn("family", F.xxhash64("partner"))
     )
 
 
+def _doubtful(windows: DataFrame, search: PassageSearch) -> DataFrame:
+    """The texts that may have an exact repeat which the earliest holders do not show.
+
+    Such a passage has all its min-hashes `shared`, and one of them with several windows.
+    """
+    intervals = F.collect_list(F.struct("first", "stop"))
+    return (
+        windows.groupBy("node")
+        .agg(_overlaps(intervals, search.hashes).alias("shared"), F.max("crowded").alias("crowded"))
+        .where(F.col("crowded") & (F.size("shared") > 0))
+        .select("node", merge_spans(F.col("shared")).alias("shared"))
+    )
+
+
+def _overlaps(intervals: Column, depth: int) -> Column:
+    """The ranges in which `depth` of the intervals overlap.
+
+    With starts and stops sorted apart, that is from each start to the stop `depth - 1` places back.
+    """
+    firsts = F.slice(F.sort_array(intervals["first"]), depth, F.size(intervals))
+    ranges = F.arrays_zip(firsts.alias("start"), F.sort_array(intervals["stop"]).alias("end"))
+    return F.filter(ranges, lambda span: span["start"] < span["end"])
+
+
 @dataclass(frozen=True)
 class _Text:
     """A text's shingles, and the code points at which each of them starts and ends."""
@@ -204,15 +232,12 @@ def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
                 "node": nodes.take(rows),
                 "source": nodes.take(sources),
                 "ranges": _as_lists(ranges, "start", "end"),
-                "settled": _as_lists(settled, "first", "stop"),
+                "settled": _as_lists(settled, "start", "end"),
             }
         )
 
     node = texts.schema["node"].dataType.simpleString()
-    schema = (
-        f"node {node}, source {node}, ranges array<struct<start: long, end: long>>,"
-        " settled array<struct<first: long, stop: long>>"
-    )
+    schema = f"node {node}, source {node}, ranges {_RANGES}, settled {_RANGES}"
     return map_pair_blocks(candidates, texts, verify, schema)
 
 
@@ -261,37 +286,30 @@ def _trimmed(text: _Text, matched: np.ndarray, other: np.ndarray, width: int) ->
 
 
 def _exact_rest(
-    windows: DataFrame, verified: DataFrame, texts: DataFrame, search: PassageSearch
+    doubtful: DataFrame, verified: DataFrame, texts: DataFrame, search: PassageSearch
 ) -> DataFrame:
-    """Exact repeats among the passages that the earliest holders of their min-hashes left open.
-
-    Such a passage shares all its min-hashes, and at least one of them with several windows.
-    """
+    """Exact repeats among the passages that share all their min-hashes and are not settled."""
     weights = odd_multipliers(search.width)
 
-    def open_passages(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        found = []
-        for text, marked in zip(_Text.all_of(texts, search), _as_matrices(marks)):
-            first, stop, votes, crowded = marked.T
-            all_shared = _depth(first, stop, len(text.shingles), votes) == search.hashes
-            at = np.flatnonzero(all_shared & (_depth(first, stop, len(text.shingles), crowded) > 0))
+    def open_passages(texts: pa.Array, shared: pa.Array, settled: pa.Array) -> pa.Array:
+        found, marks = [], zip(_as_matrices(shared), _as_matrices(settled))
+        for text, own in zip(_Text.all_of(texts, search), marks):
+            is_shared, is_settled = (_depth(*spans.T, len(text.shingles)) > 0 for spans in own)
+            at = np.flatnonzero(is_shared & ~is_settled)
             contents = np.correlate(text.shingles, weights)[at].view(np.int64)
             ends = text.ends[at + search.width - 1]
             found.append(np.column_stack([contents, text.starts[at], ends]))
         return _as_lists(found, "content", "start", "end")
 
-    # Each shared window gives its passages a vote, and a settled passage loses one.
-    vote, crowded = F.lit(1).alias("votes"), F.col("crowded").cast("int")
-    shared = windows.select("node", "first", "stop", vote, crowded)
-    settled = verified.select("node", F.inline("settled"), F.lit(-1), F.lit(0))
-    marks = (
-        shared.union(settled)
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("first", "stop", "votes", "crowded")).alias("marks"))
-        .where(F.array_contains("marks.crowded", 1) & (F.size("marks") >= search.hashes))
+    settled = verified.where(F.size("settled") > 0).groupBy("node")
+    settled = settled.agg(F.flatten(F.collect_list("settled")).alias("settled"))
+    unsettled = (
+        doubtful.join(settled, "node", "left")
+        .withColumn("settled", merge_spans(F.coalesce("settled", F.array())))
+        .where(covered_length(F.col("settled")) < covered_length(F.col("shared")))
     )
-    listed = F.arrow_udf(open_passages, _PASSAGES)("text", "marks")
-    passages = materialize(texts.join(marks, "node").select("node", listed.alias("passages")))
+    listed = F.arrow_udf(open_passages, _PASSAGES)("text", "shared", "settled").alias("passages")
+    passages = materialize(texts.join(lookup_table(unsettled), "node").select("node", listed))
     passages = passages.select("node", F.inline("passages"))
     repeated = (
         passages.groupBy("content")
@@ -302,9 +320,9 @@ def _exact_rest(
     return skew_join(passages, repeated, "content").select("node", source, "start", "end")
 
 
-def _depth(firsts: np.ndarray, stops: np.ndarray, size: int, weights=None) -> np.ndarray:
+def _depth(firsts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
     """How many of the intervals cover each of `size` places."""
-    changes = np.bincount(firsts, weights, size + 1) - np.bincount(stops, weights, size + 1)
+    changes = np.bincount(firsts, minlength=size + 1) - np.bincount(stops, minlength=size + 1)
     return np.cumsum(changes[:size])
 
 
