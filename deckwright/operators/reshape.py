@@ -21,10 +21,13 @@ def leaf_columns(
             yield path, F.col(quoted), field.dataType
 
 
-def flatten(rows: DataFrame, separator: str) -> DataFrame:
-    """Replace every struct by its leaves, each named by its path joined with `separator`."""
-    leaves = leaf_columns(rows.schema)
-    return rows.select(*(value.alias(separator.join(path)) for path, value, _ in leaves))
+def flatten(rows: DataFrame, separator: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Replace every struct by its leaves, each named by its path joined with `separator`.
+
+    The columns in `keep` come first, and stay as they are.
+    """
+    leaves = leaf_columns(rows.drop(*keep).schema)
+    return rows.select(*keep, *(value.alias(separator.join(path)) for path, value, _ in leaves))
 
 
 def stack(tables: Sequence[DataFrame]) -> DataFrame:

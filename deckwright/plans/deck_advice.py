@@ -7,8 +7,9 @@ from deckwright.functions.numbers import or_zero
 from deckwright.operators.baskets import best_missing, unpack
 from deckwright.operators.joins import flag_matches, lookup_table, skew_join
 from deckwright.operators.reshape import stack
-from deckwright.plans.cards import commander_cards
+from deckwright.plans.cards import commander_cards, distinct_cards
 from deckwright.plans.decks import deck_baskets, deck_headers
+from deckwright.plans.documents import with_legality
 from deckwright.plans.marts import best_scores
 from deckwright.session import materialize
 
@@ -51,31 +52,68 @@ def fit_scores(decks: DataFrame, deck_cards: DataFrame, recommendations: DataFra
     return headers.join(per_deck, "deck_id", "left").select(*headers.columns, *totals, "cut_first")
 
 
-def legality(decks: DataFrame, deck_cards: DataFrame, cards: DataFrame) -> DataFrame:
-    """For every deck with a header or a line, the first reason why it is not legal, or `ok`."""
-    leaders = commander_cards(cards, "name").withColumnRenamed("name", "commander_name")
+def legality(
+    decks: DataFrame, deck_cards: DataFrame, cards: DataFrame, documents: DataFrame
+) -> DataFrame:
+    """For every deck with a header or a line, the first reason why it is not legal, or `ok`.
+
+    A name is legal if any card of that name in the card table is, by its latest document.
+    """
+    judged = materialize(with_legality(distinct_cards(cards, "name"), documents))
+    leaders = commander_cards(cards, "name").join(judged.where("is_legal"), ["oracle_id", "name"])
+    leaders = leaders.withColumnRenamed("name", "commander_name")
     headers = deck_headers(decks, "commander_name")
     headers = flag_matches(headers, leaders, "commander_name", "is_led")
-    lines = flag_matches(
-        deck_baskets(deck_cards).select("deck_id", F.explode_outer("items").alias("card_name")),
-        cards.withColumnRenamed("name", "card_name"),
-        "card_name",
-        "is_listed",
-    )
-    unlisted = F.when(~F.col("is_listed"), F.col("card_name"))
-    contents = lines.groupBy("deck_id").agg(
-        F.count("card_name").alias("cards"),
-        F.count(unlisted).alias("unlisted_cards"),
-        F.min(unlisted).alias("first_unlisted"),
+
+    names = judged.groupBy("name").agg(F.max("is_legal")).toDF("card_name", "is_legal")
+    held = deck_baskets(deck_cards).select("deck_id", F.explode_outer("items").alias("card_name"))
+    unlisted = F.when(F.col("is_legal").isNull(), F.col("card_name"))
+    illegal = F.when(~F.col("is_legal"), F.col("card_name"))
+    contents = (
+        skew_join(held, lookup_table(names), "card_name", "left")
+        .groupBy("deck_id")
+        .agg(
+            F.count("card_name").alias("cards"),
+            F.count(unlisted).alias("unlisted_cards"),
+            F.min(unlisted).alias("first_unlisted"),
+            F.count(illegal).alias("illegal_cards"),
+            F.min(illegal).alias("first_illegal"),
+        )
     )
     status = (
         F.when(F.col("is_led").isNull(), "no_header")
         .when(~F.col("is_led"), "bad_commander")
         .when(F.zeroifnull("cards") == 0, "empty")
         .when(F.col("unlisted_cards") > 0, "unlisted_cards")
+        .when(F.col("illegal_cards") > 0, "illegal_cards")
         .otherwise("ok")
-        .alias("status")
     )
     return headers.join(contents, "deck_id", "full").select(
-        "deck_id", status, or_zero("cards"), or_zero("unlisted_cards"), "first_unlisted"
+        "deck_id",
+        status.alias("status"),
+        or_zero("cards"),
+        or_zero("unlisted_cards"),
+        "first_unlisted",
+        or_zero("illegal_cards"),
+        "first_illegal",
+    )
+
+
+def uptake(swaps: DataFrame, decks: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """Per commander, how the cards swapped into and out of its decks score in its lists."""
+    real = swaps.drop("swapped_at").where(F.col("added_card") != F.col("removed_card")).distinct()
+    scored = skew_join(real, deck_headers(decks, "commander_name").dropna(), "deck_id")
+    scores = lookup_table(best_scores(recommendations, "commander_name"))
+    for side in ("added", "removed"):
+        card = ["commander_name", f"{side}_card"]
+        scored = skew_join(scored, scores.toDF(*card, side), card, "left")
+    added, removed = F.col("added"), F.col("removed")
+    has_both = added.isNotNull() & removed.isNotNull()
+    return scored.groupBy("commander_name").agg(
+        F.count("*").alias("swaps"),
+        F.count_if(added > 0).alias("added_as_advised"),
+        F.count_if(removed < 0).alias("removed_as_advised"),
+        F.count_if(has_both).alias("scored_swaps"),
+        F.avg(F.when(has_both, added)).alias("avg_added_score"),
+        F.avg(F.when(has_both, removed)).alias("avg_removed_score"),
     )

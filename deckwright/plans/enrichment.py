@@ -41,8 +41,11 @@ def incomplete_commanders(attached: DataFrame) -> DataFrame:
 
 
 def parent_rows(attached: DataFrame, load_id: str) -> DataFrame:
-    """The commanders of `attach_lookups` that have every lookup, with row and load keys."""
-    complete = attached.where(F.size(_missing_fields()) == 0)
+    """The commanders of `attach_lookups` that have every lookup, with row and load keys.
+
+    The statistics are there twice: as their body, and as `commander_data__...` columns.
+    """
+    complete = _with_flat_statistics(attached.where(F.size(_missing_fields()) == 0))
     return complete.select(_parent_key().alias("row_id"), F.lit(load_id).alias("load_id"), "*")
 
 
@@ -67,8 +70,7 @@ def with_child_key(entries: DataFrame) -> DataFrame:
 def flat_statistics(cards: DataFrame, responses: DataFrame) -> DataFrame:
     """Each commander's statistics object, spread over `commander_data__...` columns."""
     attached = attach_lookups(commander_cards(cards, "name"), responses, [STATISTICS_FIELD])
-    statistics = F.from_json(STATISTICS_FIELD, STATISTICS_BODY)
-    return flatten(attached.withColumn(STATISTICS_FIELD, statistics), NESTING_SEPARATOR)
+    return _with_flat_statistics(attached).drop(STATISTICS_FIELD)
 
 
 def merged_lists(
@@ -93,6 +95,14 @@ def merged_lists(
     return with_child_key(fresh.union(untouched.select(*columns, F.lit("stored"))))
 
 
+def _with_flat_statistics(attached: DataFrame) -> DataFrame:
+    parsed = attached.select(
+        F.struct("*").alias("row"),
+        F.from_json(STATISTICS_FIELD, STATISTICS_BODY).alias(STATISTICS_FIELD),
+    )
+    return flatten(parsed, NESTING_SEPARATOR, keep=["row"]).select("row.*", "*").drop("row")
+
+
 def _parent_key() -> Column:
     return row_key(PARENT_TABLE, "oracle_id")
 

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckwright.errors import ConfigurationError
-from deckwright.functions.cards import COLORS, creature_types, mana_colors
+from deckwright.functions.cards import creature_types, fits_colors, mana_colors
 from deckwright.functions.numbers import ratio
 from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.ranking import number_rows, top_k
@@ -15,13 +14,10 @@ from deckwright.plans.staging import NEW_CARD
 
 def ranked_within_colors(commanders: DataFrame, cards: DataFrame, preferred: str) -> DataFrame:
     """The commanders that have a color and none outside `preferred`, most popular first."""
-    if not set(preferred) <= set(COLORS):
-        raise ConfigurationError(f"Colors are letters out of {COLORS}, not {preferred!r}")
-    colors = F.col("colors")
     fitting = (
         _commander_facts(commanders, cards, "mana_cost")
         .withColumn("colors", mana_colors(F.col("mana_cost")))
-        .where((colors != "") & (F.translate(colors, preferred, "") == ""))
+        .where(fits_colors(F.col("mana_cost"), preferred))
         .select("oracle_id", "commander_name", "mana_cost", "colors", "edhrec_rank")
     )
     return number_rows(fitting, [], _most_popular_first())

@@ -15,6 +15,7 @@ from deckwright.queries import (
     models,
     quality,
     questions,
+    stored_marts,
     streams,
 )
 
@@ -23,6 +24,7 @@ _TOPICS = (
     enrichment,
     models,
     questions,
+    stored_marts,
     quality,
     decks,
     discovery,

@@ -158,4 +158,7 @@ SOURCE_TABLES: dict[str, StructType] = {
         received_at=TIMESTAMP,
     ),
     "deck_cards": struct(deck_id=BIGINT, commander_name=STRING, card_name=STRING, quantity=INT),
+    "card_swaps": struct(
+        swap_id=BIGINT, deck_id=BIGINT, removed_card=STRING, added_card=STRING, swapped_at=TIMESTAMP
+    ),
 }

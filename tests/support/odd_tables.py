@@ -40,8 +40,8 @@ _CARD_VALUES = {
         None,
         "",
         "Legendary Creature — Elf  Elf Scribe",
-        "Artifact Creature — Golem — Elf",
-        "Instant // Land — Cave",
+        "Artifact Creature — Mothkin — Elf",
+        "Instant // Land — Mothkin Cave",
         "Land // Sorcery",
         "Artifact",
         "Land",
@@ -75,7 +75,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     }
     for table in tables.values():
         random.shuffle(table)
-    return tables
+    return tables | {"card_swaps": _with_copies(random, _swaps(random, decks))}
 
 
 def _with_copies(random: Random, table: list[dict]) -> list[dict]:
@@ -163,7 +163,8 @@ def _answer(random: Random, header: str | None) -> dict:
     if header is None:
         price = random.choice([None, {}, {"low": 1, "median": 2.5}])
         statistics = {"name": "N", "rank": random.randrange(9), "deck_price": price, "more": [1]}
-        return _without_some_keys(random, {**statistics, "type_counts": {"land": 36}})
+        counts = {"land": 36, "creature": [None, -1, 0, 1, 2, 2, 62, 63, 64][statistics["rank"]]}
+        return _without_some_keys(random, {**statistics, "type_counts": counts})
     title = header.replace("_", " ").title()
     sections = random.choice([[title], [title], [title.upper(), "Surprise"], [title + " "], []])
     return {
@@ -245,3 +246,10 @@ def _lines(random: Random, decks: list[dict]) -> list[dict]:
     for deck, names in ((first, collection), (second, collection[3:]), (third, NAMES[:1] * 2000)):
         lines += rows.deck_lines(deck["deck_id"], deck["commander_name"], names)
     return lines + rows.deck_lines(999, None, [None])
+
+
+def _swaps(random: Random, decks: list[dict]) -> list[dict]:
+    return [
+        rows.swap(swap_id, random.choice(decks)["deck_id"], *random.choices([None, *NAMES], k=2))
+        for swap_id in range(300)
+    ]

@@ -80,6 +80,10 @@ def deck_lines(deck_id: int, commander_name: str | None, names: Iterable) -> lis
     return [{**shared, "card_name": name} for name in names]
 
 
+def swap(swap_id: int, deck_id: int, removed: str | None, added: str | None) -> dict:
+    return {"swap_id": swap_id, "deck_id": deck_id, "removed_card": removed, "added_card": added}
+
+
 def land(folder: Path | str, table: str, rows: list[dict]) -> None:
     """Add one Parquet file with `rows` to a source table."""
     target = Path(folder) / f"{table}.parquet"
