@@ -29,6 +29,7 @@ from deckwright.session import materialize
 WINDOW_WORDS = 16
 DICTIONARY_BYTES = 1 << 16
 
+_EVERYDAY_BYTES = 1 << 13
 _STEM_BYTES = (4, 6)
 _CODE_BYTES = 8
 _FOLDS = 3
@@ -96,7 +97,10 @@ def train_toxicity_model(examples: DataFrame) -> ToxicityModel:
 
 
 def _train_dictionaries(held: DataFrame) -> tuple[bytes, bytes]:
-    """The toxic and the ordinary dictionary: the codes that mark each class, the best last.
+    """The toxic and the ordinary dictionary: what marks the class, then its everyday vocabulary.
+
+    That vocabulary is what both classes use most. It stands at the same place in both, so that the
+    accidents of two samples do not tip the balance in windows that hold nothing telling.
 
     A code's strength is the log-likelihood ratio of its two counts against chance. To count, it
     must exceed what chance would give the strongest among as many codes as the rarer class holds.
@@ -109,22 +113,27 @@ def _train_dictionaries(held: DataFrame) -> tuple[bytes, bytes]:
     overall = F.count("*") / sum(sizes)
     strength = sum(F.zeroifnull(n * F.log(rate / overall)) for n, rate in zip(counts, rates))
     marked = F.when(toxic >= _MIN_ODDS * ordinary, 1).when(ordinary >= _MIN_ODDS * toxic, 0)
-    markers = lookup_table(
+    usage = materialize(
         held.groupBy("code")
-        .agg(marked.alias("label"), strength.alias("strength"))
-        .where(F.col("label").isNotNull() & (F.col("strength") >= math.log(min(sizes))))
+        .agg(marked, strength, F.least(*rates), F.count("*"))
+        .toDF("code", "label", "strength", "everyday", "examples")
+        .where(F.col("examples") > 1)
     )
+    everyday = _packed(usage.where(F.isnull("label")), "everyday", _EVERYDAY_BYTES)
+    markers = usage.where(F.isnotnull("label") & (F.col("strength") >= math.log(min(sizes))))
     order = [F.desc("strength"), "code"]
-    found = skew_join(held, markers, ["code", "label"])
+    found = skew_join(held, lookup_table(markers), ["code", "label"])
     lent = top_k(found, ["example", "label"], order, _CODES_PER_EXAMPLE)
     lent = materialize(lent.select("label", "code", "strength").distinct())
+    room = DICTIONARY_BYTES - _EVERYDAY_BYTES
+    own = (_packed(lent.where(F.col("label") == label), "strength", room) for label in (1, 0))
+    return tuple(codes + everyday for codes in own)
 
-    def dictionary(label: int) -> bytes:
-        ranked = lent.where(F.col("label") == label).orderBy(*order)
-        best = ranked.take(DICTIONARY_BYTES // _CODE_BYTES)
-        return np.array([row.code for row in reversed(best)], np.int64).tobytes()
 
-    return dictionary(1), dictionary(0)
+def _packed(codes: DataFrame, merit: str, room: int) -> bytes:
+    """The best codes that fit into `room` bytes; the very best last, where a match costs least."""
+    best = codes.orderBy(F.desc(merit), "code").take(room // _CODE_BYTES)
+    return np.array([row.code for row in reversed(best)], np.int64).tobytes()
 
 
 def _codes(texts: pa.Array) -> Ragged:
