@@ -4,6 +4,8 @@ A stage takes `(spark, docs, data_dir)`. All but the last return the columns of
 accepts null and empty texts, repeated rows, further columns and an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from deckwright.llm.decontamination import drop_contaminated
 from deckwright.llm.language import train_language_model
 from deckwright.llm.near_duplicates import drop_near_duplicates
 from deckwright.llm.secrets import redact_secrets
-from deckwright.session import new_run_folder
+from deckwright.session import build_session, new_run_folder
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -69,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataF
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of the tables documents and benchmark")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    options = parser.parse_args()
+    encoded = run(build_session("corpus-pipeline"), options.tables, folder=options.output)
+    encoded.select(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
