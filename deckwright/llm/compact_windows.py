@@ -17,12 +17,11 @@ _PLACE_BITS = np.uint64((1 << 32) - 1)
 
 @dataclass(frozen=True)
 class CompactWindows:
-    """For each window its row, and as places among all tokens its node and its passages' starts.
+    """For each window, as places among all tokens: its node and its passages' starts.
 
     The node's subtree reaches from `first_start` to the end of the passage at `last_start`.
     """
 
-    rows: np.ndarray
     nodes: np.ndarray
     first_starts: np.ndarray
     last_starts: np.ndarray
@@ -45,7 +44,5 @@ def compact_windows(hashes: Ragged, width: int) -> CompactWindows:
     starts = Ragged.of_ranges(hashes.offsets[:-1], np.maximum(hashes.lengths - width + 1, 0))
     ancestors = starts.holding((lowest[starts.values] & _PLACE_BITS).view(np.int64))
     edges = np.append(ancestors.run_starts(), len(starts.values))
-    nodes = ancestors.at(edges[:-1])
-    return CompactWindows(
-        nodes.rows, nodes.values, starts.values[edges[:-1]], starts.values[edges[1:] - 1]
-    )
+    heads, tails = edges[:-1], edges[1:] - 1
+    return CompactWindows(ancestors.values[heads], starts.values[heads], starts.values[tails])

@@ -37,6 +37,7 @@ from deckwright.session import materialize
 
 # A window's passages start from `first` up to, but not at, `stop`, and cover the shingle `centre`.
 _WINDOWS = "array<struct<min_hash: long, centre: int, first: int, stop: int>>"
+_COUNTS = "array<struct<min_hash: long, places: long>>"
 _RANGES = "array<struct<start: long, end: long>>"
 _PASSAGES = "array<struct<content: long, start: long, end: long>>"
 
@@ -124,30 +125,53 @@ def remove_repeated_passages(
 
 
 def _shared_windows(named: DataFrame, search: PassageSearch) -> DataFrame:
-    """The windows whose min-hash occurs in two texts or more; `crowded` if in over two windows."""
-
-    def cut(texts: pa.Array) -> pa.Array:
-        shingles = ngrams(Words.of(texts, AT_SPACES).hashes, search.resemblance.shingle_words)
-        rows, min_hashes, places = [], [], []
-        for multiplier in odd_multipliers(search.hashes):
-            hashes = shingles.holding(shingles.values * multiplier)
-            found = compact_windows(hashes, search.width)
-            rows.append(found.rows)
-            min_hashes.append(hashes.values[found.nodes])
-            absolute = np.stack([found.nodes, found.first_starts, found.last_starts + 1])
-            places.append((absolute - shingles.offsets[found.rows]).astype(np.int32))
-        order = np.argsort(np.concatenate(rows), kind="stable")
-        centre, first, stop = np.concatenate(places, axis=1).take(order, axis=1)
-        min_hash = np.concatenate(min_hashes)[order]
-        offsets = offsets_of(np.bincount(np.concatenate(rows), minlength=len(texts)))
-        return nest(offsets, records(min_hash=min_hash, centre=centre, first=first, stop=stop))
-
-    windows = named.select("node", F.inline(map_texts("text", cut, _WINDOWS)))
-    holder = F.xxhash64("node")
-    holders = windows.groupBy("min_hash").agg(
-        (F.min(holder) != F.max(holder)).alias("shared"), (F.count("*") > 2).alias("crowded")
+    """The windows whose min-hash occurs in two rows or more; `crowded` if at over two places."""
+
+    def counted(texts: pa.Array) -> pa.Array:
+        min_hashes, (*_, ties) = _windows(texts, search)
+        order = np.lexsort((min_hashes.values, min_hashes.rows))
+        ordered = min_hashes.holding(min_hashes.values[order])
+        starts = ordered.run_starts()
+        distinct, places = ordered.at(starts), np.add.reduceat(ties[order], starts)
+        return nest(distinct.offsets, records(min_hash=distinct.values, places=places))
+
+    def listed(texts: pa.Array) -> pa.Array:
+        min_hashes, (centre, first, stop, _) = _windows(texts, search)
+        windows = records(min_hash=min_hashes.values, centre=centre, first=first, stop=stop)
+        return nest(min_hashes.offsets, windows)
+
+    shared = materialize(
+        named.select(F.inline(map_texts("text", counted, _COUNTS)))
+        .groupBy("min_hash")
+        .agg(F.count("*").alias("rows"), (F.sum("places") > 2).alias("crowded"))
+        .where(F.col("rows") > 1)
+        .drop("rows")
     )
-    return skew_join(windows, lookup_table(holders.where("shared").drop("shared")), "min_hash")
+    windows = named.select("node", F.inline(map_texts("text", listed, _WINDOWS)))
+    return skew_join(windows, shared, "min_hash")
+
+
+def _windows(texts: pa.Array, search: PassageSearch) -> tuple[Ragged, np.ndarray]:
+    """The min-hashes of each text's windows, and their centres, firsts, stops and tied places.
+
+    Neighbouring windows of one min-hash are joined. A stuttering text has one at every word.
+    """
+    shingles = ngrams(Words.of(texts, AT_SPACES).hashes, search.resemblance.shingle_words)
+    rows, min_hashes, places = [], [], []
+    for multiplier in odd_multipliers(search.hashes):
+        hashes = shingles.holding(shingles.values * multiplier)
+        found = compact_windows(hashes, search.width)
+        edges = np.append(hashes.at(found.nodes).run_starts(), len(found.nodes))
+        heads, tails = edges[:-1], edges[1:] - 1
+        joined = hashes.at(found.nodes[heads])
+        extents = found.nodes[heads], found.first_starts[heads], found.last_starts[tails] + 1
+        rows.append(joined.rows)
+        min_hashes.append(joined.values)
+        places.append(np.vstack([extents - shingles.offsets[joined.rows], np.diff(edges)]))
+    order = np.argsort(np.concatenate(rows), kind="stable")
+    offsets = offsets_of(np.bincount(np.concatenate(rows), minlength=len(texts)))
+    places = np.concatenate(places, axis=1).take(order, axis=1).astype(np.int32)
+    return Ragged(np.concatenate(min_hashes)[order], offsets), places
 
 
 def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:

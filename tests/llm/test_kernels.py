@@ -61,11 +61,11 @@ def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(rows, width):
     tokens = ragged(rows)
     found = compact_windows(tokens.holding(tokens.values << np.uint64(32)), width)
     expected = [
-        (row, node, max(low, node - width + 1), min(node, stop - width))
+        (node, max(low, node - width + 1), min(node, stop - width))
         for row in range(len(rows))
         for node, low, stop in wide_nodes(*tokens.offsets[row : row + 2])
     ]
-    assert list(zip(found.rows, found.nodes, found.first_starts, found.last_starts)) == expected
+    assert list(zip(found.nodes, found.first_starts, found.last_starts)) == expected
 
 
 @repeatable
