@@ -286,6 +286,8 @@ def _compare(
         union = _set_sizes(np.hstack([left, right]))
         shared = _set_sizes(left) + _set_sizes(right) - union
         alike[part][~equal[part]] = search.resemblance.reached(shared, union)
+    if not alike.any():
+        return (np.zeros((0, 2), np.int64),) * 3
 
     # A passage that their text may hold twice stays open, so that both places get marked.
     known, counts = np.unique_counts(theirs.shingles)
