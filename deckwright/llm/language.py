@@ -162,10 +162,10 @@ def train_language_model(
     if len(languages) > MAX_LANGUAGES:
         raise ConfigurationError(f"The column {lang} names over {MAX_LANGUAGES} languages")
 
-    found = totals.toArrow()
     counts = np.zeros((len(languages), _COUNTERS), np.float32)
-    rows = pc.index_in(found["lang"], pa.array(languages)).to_numpy()
-    counts[rows, found["counter"].to_numpy()] = found["n"].to_numpy()
+    for own, language in zip(counts, languages):
+        found = totals.where(F.col("lang") == language).drop("lang").toArrow()
+        own[found["counter"].to_numpy()] = found["n"].to_numpy()
     return LanguageModel(
         tuple(languages),
         _log_ratios(counts[:, _TRIGRAMS]),

@@ -50,11 +50,7 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic; lowest for a null or empty one."""
-
-        def kernel(texts: pa.Array) -> pa.Array:
-            return pa.array(_evidence(self._savings(texts), self.threshold))
-
-        return self.calibration.probability(map_texts(text, kernel, "double"))
+        return self.calibration.probability(_evidence(self.savings(text), self.threshold))
 
     def savings(self, text: Column | str) -> Column:
         """For each window of a text, how many bytes shorter the toxic dictionary makes it."""
@@ -84,16 +80,12 @@ def train_toxicity_model(examples: DataFrame) -> ToxicityModel:
     held = materialize(coded).withColumn("code", F.explode("codes")).drop("codes")
 
     trial = ToxicityModel(*_train_dictionaries(held.where("not held_back")))
-    tested = examples.where(held_back).select(trial.savings("text"), "label").toArrow()
-    savings, labels = Ragged.of_lists(tested[0].combine_chunks()), tested[1].to_numpy()
-
-    def misfit(threshold: int) -> float:
-        evidence = _evidence(savings, threshold)
-        return Calibration.fit(evidence, labels).log_loss(evidence, labels)
-
-    threshold = min(range(_CODE_BYTES), key=misfit)
-    calibration = Calibration.fit(_evidence(savings, threshold), labels)
-    return ToxicityModel(*_train_dictionaries(held), threshold, calibration)
+    saved = examples.where(held_back).withColumn("savings", trial.savings("text"))
+    tested = saved.select("label", *(_evidence(F.col("savings"), at) for at in range(_CODE_BYTES)))
+    labels, *evidence = (column.to_numpy() for column in tested.toArrow().columns)
+    fits = [Calibration.fit(scores, labels) for scores in evidence]
+    threshold = min(range(len(fits)), key=lambda at: fits[at].log_loss(evidence[at], labels))
+    return ToxicityModel(*_train_dictionaries(held), threshold, fits[threshold])
 
 
 def _train_dictionaries(held: DataFrame) -> tuple[bytes, bytes]:
@@ -172,5 +164,7 @@ def _compressor(dictionary: bytes) -> Callable[[np.ndarray], bytes]:
     return zstandard.ZstdCompressor(dict_data=content, compression_params=parameters).compress
 
 
-def _evidence(savings: Ragged, threshold: int) -> np.ndarray:
-    return np.log1p(savings.holding(np.maximum(savings.values - threshold, 0)).sums())
+def _evidence(savings: Column, threshold: int) -> Column:
+    zero = F.lit(0).cast("long")
+    excess = F.transform(savings, lambda saved: F.greatest(saved - threshold, zero))
+    return F.log1p(F.aggregate(excess, zero, lambda total, more: total + more))
