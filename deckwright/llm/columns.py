@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from deckwright.llm.ragged import offsets_of
@@ -14,6 +14,17 @@ from deckwright.llm.ragged import offsets_of
 # Kernels see about this much text at a time, or one longer text, which bounds their memory.
 SLICE_BYTES = 1 << 19
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python 4 MB at a time, unless the session has chosen a size.
+
+    A batch and its result are held several times over, all outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
+
 
 def as_text(text: Column | str) -> Column:
     """`text` with null read as empty, and any byte that is not UTF-8 as U+FFFD."""
@@ -40,6 +51,7 @@ def map_texts(
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(part) for part in slices(texts, size)])
 
+    prefer_small_batches(SparkSession.active())
     return F.arrow_udf(by_slices, result)(as_text(text))
 
 

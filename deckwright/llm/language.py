@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.errors import ConfigurationError
-from deckwright.llm.columns import SLICE_BYTES, as_text, map_texts, slices
+from deckwright.llm.columns import SLICE_BYTES, as_text, map_texts, prefer_small_batches, slices
 from deckwright.llm.ragged import Ragged, nest, offsets_of, records
 from deckwright.llm.scripts import SCRIPTS, Alphabet, alphabet
 from deckwright.llm.viterbi import best_spans
@@ -149,6 +149,7 @@ def train_language_model(
     sums its texts into fixed-size vectors, so neither a dominant language nor the size of the
     corpus affects what is shuffled per task or what is collected.
     """
+    prefer_small_batches(docs.sparkSession)
     tables = alphabet()
     labelled = docs.select(F.col(lang).cast("string"), as_text(text)).toDF("lang", "text")
     totals = materialize(
