@@ -24,11 +24,23 @@ SECRETS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """A pattern that ends with its only group, the candidate; a shorter candidate is dropped."""
+    """A pattern that ends with its only group, the candidate; a shorter candidate is dropped.
+
+    Every match holds one of the `literals` and a match of `hint`. Those are far quicker to look
+    for than the pattern, and rule out most texts.
+    """
 
     kind: str
     pattern: str
     min_length: int
+    literals: tuple[str, ...] = ("",)
+    hint: str | None = None
+
+    def occurs_in(self, text: Column) -> Column:
+        promising = reduce(or_, map(text.contains, self.literals))
+        if self.hint:
+            promising &= text.rlike(self.hint)
+        return promising & text.rlike(self.pattern)
 
 
 # These say by their form that they are credentials, and are reported whoever holds them.
@@ -37,12 +49,18 @@ BASE_RULES = (
         "assign",
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         6,
+        literals=(":", "="),
     ),
-    Rule("access", r"(AKIA[A-Z0-9]{16,})", 20),
+    Rule("access", r"(AKIA[A-Z0-9]{16,})", 20, literals=("AKIA",)),
     Rule("hex", r"([0-9a-f]{24,})", 24),
 )
 # Any long token in which a letter follows a digit twice. Only its ownership makes it a secret.
-BARE_RULE = Rule("owned", r"(?<![\w+-])(?=[\w+-]{16})(?=(?>[\w+-]*?\d[A-Za-z]){2})([\w+-]+)", 16)
+BARE_RULE = Rule(
+    "owned",
+    r"(?<![\w+-])(?=[\w+-]{16})(?=(?>[\w+-]*?\d[A-Za-z]){2})([\w+-]+)",
+    16,
+    hint=r"\d[A-Za-z]",
+)
 RULES = (*BASE_RULES, BARE_RULE)
 
 # Words with which authors mark a value as made up.
@@ -75,7 +93,7 @@ def scan_secrets(
     A null or empty text has no findings. A null owner or repository is one value like any other.
     Repeated rows are all returned but counted once. A column `secrets` is replaced.
     """
-    is_suspect = reduce(or_, (as_text(text).rlike(rule.pattern) for rule in RULES))
+    is_suspect = reduce(or_, (rule.occurs_in(F.col(text)) for rule in RULES)).eqNullSafe(True)
     docs = docs.drop("secrets")
     suspects = materialize(
         docs.where(is_suspect).select(
