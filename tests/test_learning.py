@@ -101,7 +101,7 @@ def test_hidden_commanders_are_unseen_and_a_long_history_counts_in_full(spark, t
 
     def suggestions(hidden: str) -> list[tuple]:
         histories = {0: [*leaders, hidden], 1: [*leaders[:95], hidden]}
-        histories |= {owner: ["Popular"] for owner in range(2, 9)}
+        histories |= {owner: ["Popular"] for owner in range(2, 200)}
         built = [(owner, name) for owner, names in histories.items() for name in names]
         decks = [rows.deck(n, name, owner_id=owner) for n, (owner, name) in enumerate(built)]
         data_dir = rows.write_tables(tmp_path / hidden, decks=decks)
