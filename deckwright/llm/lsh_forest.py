@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from deckwright.llm.ragged import Ragged, nest, offsets_of, records
 from deckwright.llm.words import mix, odd_multipliers
 from deckwright.operators.joins import skew_join
-from deckwright.operators.ranking import ROWS_PER_TASK
 
 LABELS = "array<struct<region: long, path: long>>"
 
 # Below its region, a label has one byte for each of this many further min-hashes.
 _PATH_LEVELS = 7
 
+# A region is sorted in shares of about this many sets, so that a hot one spreads over many tasks.
+_SETS_PER_SHARE = 512
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -54,11 +56,8 @@ class Forest:
         return nest(offsets, records(region=regions.ravel(), path=paths.ravel()))
 
     def neighbours(self, entries: DataFrame) -> DataFrame:
-        """Rows of `node`, `partner` and `family` for the sets in one leaf, once for each tree.
-
-        A region too large for one task is sorted in several interleaved shares.
-        """
-        share = F.pmod(F.xxhash64("node", "region"), F.ceil(F.col("members") / ROWS_PER_TASK))
+        """Rows of `node`, `partner` and `family` for the sets of one leaf, in every tree."""
+        share = F.pmod(F.xxhash64("node", "region"), F.ceil(F.col("members") / _SETS_PER_SHARE))
         region = Window.partitionBy("region", "share")
         order, path = region.orderBy("path", "node"), F.col("path")
         # A prefix is too common if it spans more than a leaf of the order, around this entry.
@@ -83,7 +82,7 @@ class Forest:
 
     def crowded(self, entries: DataFrame) -> DataFrame:
         """The entries of regions with several leaves, in which not every two sets are paired."""
-        return entries.where(F.col("members") > self.leaf_size)
+        return entries.where(F.col("members") > min(self.leaf_size, _SETS_PER_SHARE))
 
 
 def shared_entries(labelled: DataFrame) -> DataFrame:
