@@ -6,7 +6,6 @@ prefix-filter join, which skips whatever is connected already and so stays small
 """
 
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +44,7 @@ class Resemblance:
 
     def reached(self, shared, union):
         """Whether `shared / union` reaches the threshold, in integers; for numbers or columns."""
-        part, whole = Fraction(f"{self.threshold:.6f}").as_integer_ratio()
-        return shared * whole >= union * part
+        return shared * 10**6 >= union * round(self.threshold * 10**6)
 
 
 def find_near_duplicates(

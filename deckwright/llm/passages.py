@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +40,8 @@ _COUNTS = "array<struct<min_hash: long, places: long>>"
 _RANGES = "array<struct<start: long, end: long>>"
 _PASSAGES = "array<struct<content: long, start: long, end: long>>"
 
+_PASSAGES_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -270,22 +271,17 @@ def _compare(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The matching ranges of both texts, and the intervals of our passages that match exactly."""
     width, first, stop, shift = search.width, *intervals.T
+    if np.array_equal(ours.shingles, theirs.shingles):
+        wholes = (np.array([[text.starts[0], text.ends[-1]]]) for text in (ours, theirs))
+        return *wholes, np.array([[0, len(ours.shingles) - width + 1]])
+
     passages = Ragged.of_ranges(first, stop - first)
     here, there = passages.values, passages.values + shift[passages.rows]
     voted = _depth(first, stop, len(ours.shingles))[here] >= search.min_shared
     there = np.clip(there, 0, len(theirs.shingles) - width)
     here, there = np.divmod(np.unique_counts((here << 32 | there)[voted]).values, 1 << 32)
 
-    alike, equal = np.zeros((2, len(here)), bool)
-    for at in range(0, len(here), 4096):
-        part = slice(at, at + 4096)
-        left = sliding_window_view(ours.shingles, width)[here[part]]
-        right = sliding_window_view(theirs.shingles, width)[there[part]]
-        alike[part] = equal[part] = (left == right).all(axis=1)
-        left, right = left[~equal[part]], right[~equal[part]]
-        union = _set_sizes(np.hstack([left, right]))
-        shared = _set_sizes(left) + _set_sizes(right) - union
-        alike[part][~equal[part]] = search.resemblance.reached(shared, union)
+    alike, equal = _judge(ours.shingles, here, theirs.shingles, there, search)
     if not alike.any():
         return (np.zeros((0, 2), np.int64),) * 3
 
@@ -302,6 +298,23 @@ def _compare(
     )
 
 
+def _judge(
+    ours: np.ndarray, here: np.ndarray, theirs: np.ndarray, there: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    """Which passages at `here` resemble those at `there`, and which equal them."""
+    alike, equal = verdicts = np.zeros((2, len(here)), bool)
+    steps = np.arange(search.width)
+    for at in range(0, len(here), _PASSAGES_AT_ONCE):
+        part = slice(at, at + _PASSAGES_AT_ONCE)
+        left, right = ours[here[part, None] + steps], theirs[there[part, None] + steps]
+        alike[part] = equal[part] = (left == right).all(axis=1)
+        left, right = left[~equal[part]], right[~equal[part]]
+        union = _set_sizes(np.concatenate([left, right], axis=1))
+        shared = _set_sizes(left) + _set_sizes(right) - union
+        alike[part][~equal[part]] = search.resemblance.reached(shared, union)
+    return verdicts
+
+
 def _trimmed(text: _Text, matched: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
     """The matched stretches from their first to their last shared shingle, if still a passage."""
     places = np.flatnonzero(matched)
@@ -354,12 +367,13 @@ def _depth(firsts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
 
 def _intervals(marked: np.ndarray) -> np.ndarray:
     """The first place and the stop of each run of marks, as the rows of a matrix."""
-    return np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2)
+    padded = np.concatenate([[False], marked, [False]])
+    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
 
 
 def _set_sizes(rows: np.ndarray) -> np.ndarray:
     ordered = np.sort(rows, axis=1)
-    return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
+    return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)
 
 
 def _as_matrices(lists: pa.Array) -> Ragged:
