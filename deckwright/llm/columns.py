@@ -15,6 +15,7 @@ from deckwright.llm.ragged import offsets_of
 SLICE_BYTES = 1 << 19
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FEW_CUTS = 8
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
@@ -85,18 +86,22 @@ def covered_length(spans: Column) -> Column:
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """`text` with each range of code points replaced; overlapping ranges are replaced once.
 
-    The text is cut as an array of characters, since `substring` would rescan it for every range.
+    `substring` rescans a text for every range, so one with many is cut as an array of characters.
     """
+    whole = as_text(text)
 
-    def rebuilt(bound: Column) -> Column:
-        characters, cuts = bound["characters"], bound["cuts"]
-        kept = F.zip_with(
-            F.array_prepend(cuts["end"], 0),
-            F.array_append(cuts["start"], F.size(characters)),
-            lambda start, end: F.array_join(F.slice(characters, start + 1, end - start), ""),
-        )
+    def rebuilt(cuts: Column) -> Column:
+        starts = F.array_prepend(cuts["end"], 0)
+        ends = F.array_append(cuts["start"], F.length(whole))
+
+        def sliced(characters: Column) -> Column:
+            return F.zip_with(
+                starts, ends, lambda a, b: F.array_join(F.slice(characters, a + 1, b - a), "")
+            )
+
+        scanned = F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a))
+        kept = F.when(F.size(cuts) <= _FEW_CUTS, scanned).otherwise(let(F.split(whole, ""), sliced))
         return F.array_join(kept, replacement)
 
     cuts = merge_spans(spans).cast("array<struct<start: int, end: int>>")
-    bound = F.struct(F.split(as_text(text), "").alias("characters"), cuts.alias("cuts"))
-    return F.when(F.size(spans) > 0, let(bound, rebuilt)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(cuts, rebuilt)).otherwise(text)
