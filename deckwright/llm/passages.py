@@ -5,8 +5,10 @@ min-hash. A window is joined with the earliest window of the same min-hash, so a
 million documents makes a million pairs and not their square. Where the intervals of enough hash
 functions overlap for one pair of documents, the passages there are compared.
 
-If three or more windows share a min-hash, the earliest may be a poor match while later ones agree.
-Such passages are finally grouped by their whole content, so that no exact repeat is ever lost.
+If three or more windows share a min-hash, the earliest may be a poor match while later ones agree;
+in a large corpus, most phrases first occur in some unrelated text. Two overlapping windows that
+lead to different places are therefore joined once more, with the earliest text that has both.
+What is still open is finally grouped by its whole content, so that no exact repeat is ever lost.
 """
 
 from collections.abc import Iterator
@@ -30,7 +32,7 @@ from deckwright.llm.compact_windows import compact_windows
 from deckwright.llm.near_duplicates import Resemblance
 from deckwright.llm.pairs import map_pair_blocks, paired_rows, texts_of
 from deckwright.llm.ragged import Ragged, is_in_sorted, nest, offsets_of, records
-from deckwright.llm.words import AT_SPACES, Words, ngrams, odd_multipliers
+from deckwright.llm.words import AT_SPACES, Words, mix, ngrams, odd_multipliers
 from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.session import materialize
 
@@ -47,8 +49,9 @@ _PASSAGES_AT_ONCE = 4096
 class PassageSearch:
     """A passage is `min_words` consecutive words, and repeats if one in another text resembles it.
 
-    Exact repeats are all found. A changed one is found if its original is the earliest holder of
-    `min_shared` of its `hashes` min-hashes: by default in over 99% of cases at the threshold.
+    Exact repeats are all found. A changed one is found if its original is the earliest passage
+    with `min_shared` of its `hashes` min-hashes: by default in over 99% of cases at the threshold.
+    Earlier texts that have only single phrases of it do not matter, however many they are.
     """
 
     min_words: int = 50
@@ -91,7 +94,8 @@ def find_repeated_passages(
     ).alias("node")
     named = docs.select(node, content.alias("text"))
     windows = materialize(_shared_windows(named, search))
-    candidates = materialize(_candidates(windows, search))
+    coupled = materialize(_coupled_windows(windows, search))
+    candidates = materialize(_candidates(windows.drop("crowded").unionByName(coupled), search))
     doubtful = materialize(_doubtful(windows, search))
     paired = candidates.select(F.explode(F.array("node", "partner")).alias("node"))
     texts = texts_of(paired.union(doubtful.select("node")), named)
@@ -175,12 +179,54 @@ def _windows(texts: pa.Array, search: PassageSearch) -> tuple[Ragged, np.ndarray
     return Ragged(np.concatenate(min_hashes)[order], offsets), places
 
 
+def _with_origins(windows: DataFrame) -> DataFrame:
+    """Add `origin`: the `node` and `centre` of the earliest window of the same min-hash."""
+    earliest = windows.groupBy("min_hash").agg(F.min(F.struct("node", "centre")).alias("origin"))
+    return skew_join(windows, earliest, "min_hash")
+
+
+def _coupled_windows(windows: DataFrame, search: PassageSearch) -> DataFrame:
+    """Every two overlapping windows whose origins lie apart, cut to the overlap and hashed as one.
+
+    All holders of two min-hashes agree on whether that is so. A window begins within at most one
+    of each other hash function, so the couples grow in step with the windows.
+    """
+
+    def coupled(lists: pa.Array) -> pa.Array:
+        own = _as_matrices(lists)
+        first, stop, centre, min_hash, source, source_centre = own.values.T
+        rows, following = own.rows, np.arange(len(first)) + 1
+        reach = np.searchsorted(rows << 32 | first, rows << 32 | stop)
+        overlapping = Ragged.of_ranges(following, reach - following)
+        one, other = overlapping.rows, overlapping.values
+        distance = np.abs(source_centre[one] - source_centre[other])
+        apart = (source[one] != source[other]) | (distance >= search.width)
+        couples = np.column_stack([one, other])[apart]
+        one, other = couples.ravel(), couples[:, ::-1].ravel()
+        halves = records(
+            min_hash=mix(min_hash[one].view(np.uint64)) + min_hash[other].view(np.uint64),
+            centre=centre[one].astype(np.int32),
+            first=np.maximum(first[one], first[other]).astype(np.int32),
+            stop=np.minimum(stop[one], stop[other]).astype(np.int32),
+        )
+        return nest(offsets_of(np.bincount(rows[one], minlength=len(own))), halves)
+
+    source = F.xxhash64("origin.node").alias("source"), F.col("origin.centre").alias("there")
+    traced = F.sort_array(F.collect_set(F.struct("first", "stop", "centre", "min_hash", *source)))
+    return (
+        _with_origins(windows)
+        .groupBy("node")
+        .agg(traced.alias("traced"), F.max("crowded").alias("crowded"))
+        .where("crowded")
+        .select("node", F.inline(F.arrow_udf(coupled, _WINDOWS)("traced")))
+    )
+
+
 def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:
     """Pairs of a text and an earlier one in which some passage shares enough min-hashes."""
-    earliest = windows.groupBy("min_hash").agg(F.min(F.struct("node", "centre")).alias("origin"))
     interval = F.struct("first", "stop", (F.col("origin.centre") - F.col("centre")).alias("shift"))
     return (
-        skew_join(windows, earliest, "min_hash")
+        _with_origins(windows)
         .where(F.col("node") != F.col("origin.node"))
         .groupBy("node", F.col("origin.node").alias("partner"))
         .agg(F.collect_list(interval).alias("intervals"))

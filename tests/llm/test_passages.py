@@ -1,6 +1,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from deckwright.llm.near_duplicates import Resemblance
 from deckwright.llm.passages import PassageSearch, find_repeated_passages, remove_repeated_passages
 from deckwright.llm.queries import repeated_passages
@@ -92,3 +94,18 @@ def test_removal_keeps_the_first_occurrence_and_every_row(spark):
     rows = remove_repeated_passages(docs).collect()
     assert bag(row[:2] for row in rows) == bag(unchanged + [(5, t) for t in changed.values()])
     assert {row[name] for row in rows for name in CLASHING} == {"mine"}
+
+
+@pytest.mark.parametrize("in_one_text", [False, True])
+def test_a_changed_repeat_is_found_though_earlier_texts_hold_all_its_phrases(spark, in_one_text):
+    rng = random.Random(7)
+    originals = [prose(rng, 55).split() for _ in range(12)]
+    phrases = [" ".join(words[at : at + 5]) for words in originals for at in range(51)]
+    earlier = [f"{prose(rng, 46)} {phrase} {prose(rng, 46)}" for phrase in phrases * 2]
+    changed = [[*words[:27], "changed", *words[28:]] for words in originals]
+    texts = [" ".join(earlier)] if in_one_text else earlier
+    texts += map(" ".join, originals + changed)
+    found = find_repeated_passages(frame(spark, enumerate(texts)))
+    sources = dict(found.where("size(source_ids) > 0").select("doc_id", "source_ids").collect())
+    copies = range(len(texts) - len(changed), len(texts))
+    assert sources == {copy: [copy - len(originals)] for copy in copies}
