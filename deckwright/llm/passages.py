@@ -6,8 +6,8 @@ million documents makes a million pairs and not their square. Where the interval
 functions overlap for one pair of documents, the passages there are compared.
 
 If three or more windows share a min-hash, the earliest may be a poor match while later ones agree;
-in a large corpus, most phrases first occur in some unrelated text. Two overlapping windows that
-lead to different places are therefore joined once more, with the earliest text that has both.
+in a large corpus, most phrases first occur in some unrelated text. Windows that stay unmatched are
+therefore joined once more in overlapping couples, with the earliest text that has both min-hashes.
 What is still open is finally grouped by its whole content, so that no exact repeat is ever lost.
 """
 
@@ -92,17 +92,7 @@ def find_repeated_passages(
         F.hash(content).alias("variant"),
         F.octet_length(content).alias("bytes"),
     ).alias("node")
-    named = docs.select(node, content.alias("text"))
-    windows = materialize(_shared_windows(named, search))
-    coupled = materialize(_coupled_windows(windows, search))
-    candidates = materialize(_candidates(windows.drop("crowded").unionByName(coupled), search))
-    doubtful = materialize(_doubtful(windows, search))
-    paired = candidates.select(F.explode(F.array("node", "partner")).alias("node"))
-    texts = texts_of(paired.union(doubtful.select("node")), named)
-    verified = materialize(_verified(candidates, texts, search))
-    ranges = verified.select("node", "source", F.inline("ranges")).unionByName(
-        _exact_rest(doubtful, verified, texts, search)
-    )
+    ranges = _repeated_ranges(docs.select(node, content.alias("text")), search)
 
     span = F.struct("start", "end")
     found = ranges.groupBy("node").agg(
@@ -129,6 +119,32 @@ def remove_repeated_passages(
     return found.withColumn(text, replace_spans(F.col(text), F.col("redundant"), ""))
 
 
+def _repeated_ranges(named: DataFrame, search: PassageSearch) -> DataFrame:
+    """Rows of `node`, `source`, `start` and `end`: by single windows, by couples, then exactly."""
+    windows = materialize(_shared_windows(named, search))
+    origins = materialize(_origins(windows))
+    candidates = materialize(_candidates(windows, origins, search))
+    doubtful = materialize(_doubtful(windows, search))
+    wanted = _ends(candidates).union(doubtful.select("node"))
+    texts = texts_of(wanted, named)
+    verified = materialize(_verified(candidates, texts, search))
+
+    couples = materialize(_couples(_unmatched(windows, verified), origins, search))
+    couples = couples.select("node", F.inline("windows"))
+    further = materialize(_candidates(couples, _origins(couples), search))
+    needed = lookup_table(_ends(further))
+    fetched = texts_of(_ends(further).subtract(wanted), named)
+    further_texts = texts.join(needed, "node", "left_semi").union(fetched)
+    verified = verified.union(materialize(_verified(further, further_texts, search)))
+
+    ranges = verified.select("node", "source", F.inline("ranges"))
+    return ranges.unionByName(_exact_rest(doubtful, verified, texts, search))
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("node", "partner")).alias("node")).distinct()
+
+
 def _shared_windows(named: DataFrame, search: PassageSearch) -> DataFrame:
     """The windows whose min-hash occurs in two rows or more; `crowded` if at over two places."""
 
@@ -179,17 +195,25 @@ def _windows(texts: pa.Array, search: PassageSearch) -> tuple[Ragged, np.ndarray
     return Ragged(np.concatenate(min_hashes)[order], offsets), places
 
 
-def _with_origins(windows: DataFrame) -> DataFrame:
-    """Add `origin`: the `node` and `centre` of the earliest window of the same min-hash."""
-    earliest = windows.groupBy("min_hash").agg(F.min(F.struct("node", "centre")).alias("origin"))
-    return skew_join(windows, earliest, "min_hash")
+def _origins(windows: DataFrame) -> DataFrame:
+    """Each min-hash with its `origin`: the `node` and `centre` of its earliest window."""
+    return windows.groupBy("min_hash").agg(F.min(F.struct("node", "centre")).alias("origin"))
+
+
+def _unmatched(windows: DataFrame, verified: DataFrame) -> DataFrame:
+    """The windows whose centre lies in no passage that was found in an earlier text."""
+    spans = merge_spans(F.flatten(F.collect_list("matched"))).alias("matched")
+    matched = lookup_table(verified.where(F.size("matched") > 0).groupBy("node").agg(spans))
+    covered = F.exists("matched", lambda at: F.col("centre").between(at["start"], at["end"] - 1))
+    joined = skew_join(windows, matched, "node", "left")
+    return joined.where(~covered.eqNullSafe(True)).drop("matched")
 
 
-def _coupled_windows(windows: DataFrame, search: PassageSearch) -> DataFrame:
-    """Every two overlapping windows whose origins lie apart, cut to the overlap and hashed as one.
+def _couples(windows: DataFrame, origins: DataFrame, search: PassageSearch) -> DataFrame:
+    """By text, every two overlapping `windows`, cut to the overlap and hashed with each other.
 
-    All holders of two min-hashes agree on whether that is so. A window begins within at most one
-    of each other hash function, so the couples grow in step with the windows.
+    Two whose origins lie together were tried as a couple already, by all that hold them. A window
+    begins within at most one of each other hash function, so couples grow in step with windows.
     """
 
     def coupled(lists: pa.Array) -> pa.Array:
@@ -214,19 +238,19 @@ def _coupled_windows(windows: DataFrame, search: PassageSearch) -> DataFrame:
     source = F.xxhash64("origin.node").alias("source"), F.col("origin.centre").alias("there")
     traced = F.sort_array(F.collect_set(F.struct("first", "stop", "centre", "min_hash", *source)))
     return (
-        _with_origins(windows)
+        skew_join(windows, origins, "min_hash")
         .groupBy("node")
         .agg(traced.alias("traced"), F.max("crowded").alias("crowded"))
         .where("crowded")
-        .select("node", F.inline(F.arrow_udf(coupled, _WINDOWS)("traced")))
+        .select("node", F.arrow_udf(coupled, _WINDOWS)("traced").alias("windows"))
     )
 
 
-def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:
+def _candidates(windows: DataFrame, origins: DataFrame, search: PassageSearch) -> DataFrame:
     """Pairs of a text and an earlier one in which some passage shares enough min-hashes."""
     interval = F.struct("first", "stop", (F.col("origin.centre") - F.col("centre")).alias("shift"))
     return (
-        _with_origins(windows)
+        skew_join(windows, origins, "min_hash")
         .where(F.col("node") != F.col("origin.node"))
         .groupBy("node", F.col("origin.node").alias("partner"))
         .agg(F.collect_list(interval).alias("intervals"))
@@ -284,18 +308,20 @@ class _Text:
 def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
     """For both texts of each candidate pair: the matching `ranges`, and the earlier as `source`.
 
-    `settled` lists the starts of the passages that the source has word for word.
+    `matched` lists the shingles of the passages that resemble the source's, and `settled` the
+    starts of those that it has word for word.
     """
 
     def verify(block: pa.Table) -> pa.Table:
         own = list(_Text.all_of(block["text"].combine_chunks(), search))
         intervals = _as_matrices(block["pairs"].combine_chunks().flatten().field("intervals"))
-        rows, sources, ranges, settled = [], [], [], []
+        rows, sources, ranges, matched, settled = [], [], [], [], []
         for (later, earlier), shared in zip(paired_rows(block), intervals):
-            ours, theirs, equal = _compare(own[later], own[earlier], shared, search)
+            ours, theirs, alike, equal = _compare(own[later], own[earlier], shared, search)
             rows += [later, earlier]
             sources += [earlier, None]
             ranges += [ours, theirs]
+            matched += [alike, alike[:0]]
             settled += [equal, equal[:0]]
         nodes = block["node"].combine_chunks()
         return pa.table(
@@ -303,23 +329,25 @@ def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
                 "node": nodes.take(rows),
                 "source": nodes.take(sources),
                 "ranges": _as_lists(ranges, "start", "end"),
+                "matched": _as_lists(matched, "start", "end"),
                 "settled": _as_lists(settled, "start", "end"),
             }
         )
 
     node = texts.schema["node"].dataType.simpleString()
-    schema = f"node {node}, source {node}, ranges {_RANGES}, settled {_RANGES}"
+    schema = f"node {node}, source {node}, ranges {_RANGES}, matched {_RANGES}, settled {_RANGES}"
     return map_pair_blocks(candidates, texts, verify, schema)
 
 
 def _compare(
     ours: _Text, theirs: _Text, intervals: np.ndarray, search: PassageSearch
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The matching ranges of both texts, and the intervals of our passages that match exactly."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The matching ranges of both texts, our matching shingles, and our exactly matching starts."""
     width, first, stop, shift = search.width, *intervals.T
     if np.array_equal(ours.shingles, theirs.shingles):
         wholes = (np.array([[text.starts[0], text.ends[-1]]]) for text in (ours, theirs))
-        return *wholes, np.array([[0, len(ours.shingles) - width + 1]])
+        size = len(ours.shingles)
+        return *wholes, np.array([[0, size]]), np.array([[0, size - width + 1]])
 
     passages = Ragged.of_ranges(first, stop - first)
     here, there = passages.values, passages.values + shift[passages.rows]
@@ -329,7 +357,7 @@ def _compare(
 
     alike, equal = _judge(ours.shingles, here, theirs.shingles, there, search)
     if not alike.any():
-        return (np.zeros((0, 2), np.int64),) * 3
+        return (np.zeros((0, 2), np.int64),) * 4
 
     # A passage that their text may hold twice stays open, so that both places get marked.
     known, counts = np.unique_counts(theirs.shingles)
@@ -340,6 +368,7 @@ def _compare(
     return (
         _trimmed(ours, in_ours, theirs.shingles[in_theirs], width),
         _trimmed(theirs, in_theirs, ours.shingles[in_ours], width),
+        _intervals(in_ours),
         _intervals(np.bincount(here[equal]) > 0),
     )
 
