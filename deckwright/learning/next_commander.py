@@ -1,8 +1,8 @@
 """Which commander an owner will build next, learned from what other owners built.
 
-Commanders are grouped into tastes by which of them follow each other in the owners' histories. An
-owner belongs to the taste that they favor most beyond chance, and is offered what the other owners
-of that taste have built. Every step is linear in the histories, however long any one of them is.
+Commanders are grouped into tastes by which of them stand close together in the owners' histories.
+An owner belongs to the taste that they favor most beyond chance, and is offered what the other
+owners of that taste have built. Every step is linear in the histories, however long one of them is.
 """
 
 from pyspark.sql import DataFrame
@@ -19,17 +19,24 @@ from deckwright.session import materialize
 _DAMPING = 0.1
 
 
-def suggest_commanders(decks: DataFrame, min_commanders: int, limit: int) -> GradedSuggestions:
+def suggest_commanders(
+    decks: DataFrame, min_commanders: int, limit: int, *, context: int = 3, passes: int = 3
+) -> GradedSuggestions:
     """Suggest new commanders to each owner of enough others, with their latest hidden as a test.
 
-    A commander scores the share of the owners of the same taste who have built it.
+    A commander scores the share of the owners of the same taste who have built it. Tastes are
+    learned from every entry of a history with the `context` entries on either side of it, and
+    refined in `passes` steps that each move a commander to the taste that it meets most.
     """
     history = _hide_latest(decks, min_commanders)
     pair = ["owner_id", "commander_name"]
     hidden = history.where("is_hidden").select(*pair).toDF("owner_id", "hidden")
     visible = history.where(~F.col("is_hidden"))
 
-    tastes = materialize(_owner_tastes(visible, _commander_tastes(visible)))
+    commander_tastes = _commander_tastes(materialize(_meetings(visible, context)), passes)
+    tastes = materialize(
+        _favored_tastes(visible.withColumn("count", F.lit(1)), "owner_id", commander_tastes)
+    )
     built = skew_join(visible, tastes, "owner_id").groupBy("taste", "commander_name").count()
     followers = tastes.groupBy("taste").agg(F.count("*").alias("owners"))
     shares = skew_join(built, followers, "taste").select(
@@ -55,21 +62,26 @@ def _hide_latest(decks: DataFrame, min_commanders: int) -> DataFrame:
     return materialize(skew_join(built, owners, "owner_id").withColumn("is_hidden", is_hidden))
 
 
-def _commander_tastes(visible: DataFrame) -> DataFrame:
-    """Tie each commander to the one that it stands next to most surprisingly often.
-
-    The groups that these ties make are the tastes, each named after one of its commanders.
-    """
+def _meetings(visible: DataFrame, context: int) -> DataFrame:
+    """The `count` of times that `one` commander stands near an `other`, in either order."""
     ordered = number_rows(visible, ["owner_id"], ["last_built"])
     earlier = ordered.select("owner_id", "place", F.col("commander_name").alias("earlier"))
-    later = ordered.select("owner_id", (F.col("place") - 1).alias("place"), "commander_name")
+    before = F.explode(F.sequence(F.col("place") - context, F.col("place") - 1)).alias("place")
     ends = F.array("earlier", "commander_name")
-    meetings = materialize(
-        earlier.join(later, ["owner_id", "place"])
+    return (
+        earlier.join(ordered.select("owner_id", before, "commander_name"), ["owner_id", "place"])
         .select(F.inline(F.arrays_zip(ends, F.reverse(ends))).alias("one", "other"))
         .groupBy("one", "other")
         .count()
     )
+
+
+def _commander_tastes(meetings: DataFrame, passes: int) -> DataFrame:
+    """Tie each commander to the one that it meets most surprisingly often.
+
+    The groups that these ties make are the first tastes, each named after one of its commanders.
+    A tie rests on a single pair; the passes weigh all of a commander's meetings.
+    """
     totals = meetings.groupBy("one").agg(F.sum("count"))
     weighed = skew_join(meetings, totals.toDF("one", "one_total"), "one")
     weighed = skew_join(weighed, totals.toDF("other", "other_total"), "other")
@@ -77,19 +89,26 @@ def _commander_tastes(visible: DataFrame) -> DataFrame:
     surprise = (F.col("count") - expected) / F.sqrt(expected + _DAMPING)
     weighed = weighed.withColumn("surprise", surprise)
     ties = keep_first(weighed, ["one"], [F.desc("surprise"), "other"])
-    return connected_components(ties.select("one", "other")).toDF("commander_name", "taste")
+    tastes = connected_components(ties.select("one", "other")).toDF("commander_name", "taste")
+    met = meetings.withColumnRenamed("other", "commander_name")
+    for _ in range(passes):
+        tastes = _favored_tastes(met, "one", tastes).toDF("commander_name", "taste")
+    return tastes
+
 
+def _favored_tastes(met: DataFrame, who: str, commander_tastes: DataFrame) -> DataFrame:
+    """Rows of `who` and the `taste` whose commanders they have met the most more than expected.
 
-def _owner_tastes(visible: DataFrame, commander_tastes: DataFrame) -> DataFrame:
-    """Each owner's `taste`: the one of which they have built the most more than expected."""
+    `met` has the columns `who`, `commander_name` and `count`.
+    """
     held = materialize(
-        skew_join(visible, commander_tastes, "commander_name", "left")
-        .groupBy("owner_id", F.coalesce("taste", "commander_name").alias("taste"))
-        .count()
+        skew_join(met, commander_tastes, "commander_name", "left")
+        .groupBy(who, F.coalesce("taste", "commander_name").alias("taste"))
+        .agg(F.sum("count").alias("count"))
     )
     weighed = held
-    for key in ("owner_id", "taste"):
+    for key in (who, "taste"):
         weighed = skew_join(weighed, held.groupBy(key).agg(F.sum("count").alias(f"of_{key}")), key)
-    expected = F.col("of_owner_id") / held.select(F.sum("count")).scalar() * F.col("of_taste")
-    favored = weighed.select("owner_id", "taste", (F.col("count") - expected).alias("excess"))
-    return keep_first(favored, ["owner_id"], [F.desc("excess"), "taste"]).drop("excess")
+    expected = F.col(f"of_{who}") / held.select(F.sum("count")).scalar() * F.col("of_taste")
+    favored = weighed.select(who, "taste", (F.col("count") - expected).alias("excess"))
+    return keep_first(favored, [who], [F.desc("excess"), "taste"]).select(who, "taste")
