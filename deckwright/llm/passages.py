@@ -5,14 +5,15 @@ min-hash. A window is joined with the earliest window of the same min-hash, so a
 million documents makes a million pairs and not their square. Where the intervals of enough hash
 functions overlap for one pair of documents, the passages there are compared.
 
-If three or more windows share a min-hash, the earliest may be a poor match while later ones agree;
-in a large corpus, most phrases first occur in some unrelated text. Windows that stay unmatched are
-therefore joined once more in overlapping couples, with the earliest text that has both min-hashes.
-What is still open is finally grouped by its whole content, so that no exact repeat is ever lost.
+That settles most copies, but the earliest holder may be a poor match while later ones agree. All
+passages with enough shared min-hashes therefore go on to an exact prefix-filter join, word-for-word
+copies folded into their source. There a passage meets the holders of its rarest shingles, earliest
+first, until all that it could share with them is marked or no holder is left.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,27 +32,30 @@ from deckwright.llm.columns import (
 from deckwright.llm.compact_windows import compact_windows
 from deckwright.llm.near_duplicates import Resemblance
 from deckwright.llm.pairs import map_pair_blocks, paired_rows, texts_of
+from deckwright.llm.passage_sets import PASSAGES_AT_ONCE, PassageSets, depth
 from deckwright.llm.ragged import Ragged, is_in_sorted, nest, offsets_of, records
 from deckwright.llm.words import AT_SPACES, Words, mix, ngrams, odd_multipliers
-from deckwright.operators.joins import lookup_table, skew_join
+from deckwright.operators.joins import lookup_table, salted_join, skew_join
+from deckwright.operators.ranking import number_rows
 from deckwright.session import materialize
 
 # A window's passages start from `first` up to, but not at, `stop`, and cover the shingle `centre`.
 _WINDOWS = "array<struct<min_hash: long, centre: int, first: int, stop: int>>"
-_COUNTS = "array<struct<min_hash: long, places: long>>"
 _RANGES = "array<struct<start: long, end: long>>"
-_PASSAGES = "array<struct<content: long, start: long, end: long>>"
+_PREFIXES = "array<struct<shingle: long, size: long, largest: long, start: long, end: long>>"
 
-_PASSAGES_AT_ONCE = 4096
+# A passage meets this many holders of a shingle at first, and then ever more by this factor.
+_FIRST_HOLDERS = 2
+_GROWTH = 16
 
 
 @dataclass(frozen=True)
 class PassageSearch:
     """A passage is `min_words` consecutive words, and repeats if one in another text resembles it.
 
-    Exact repeats are all found. A changed one is found if its original is the earliest passage
-    with `min_shared` of its `hashes` min-hashes: by default in over 99% of cases at the threshold.
-    Earlier texts that have only single phrases of it do not matter, however many they are.
+    Exact repeats are all found. A changed one is found if it shares `min_shared` of its `hashes`
+    min-hashes with its original: by default in over 99% of cases at the threshold. Other texts
+    with phrases or variants of it do not matter, however many they are.
     """
 
     min_words: int = 50
@@ -120,60 +124,46 @@ def remove_repeated_passages(
 
 
 def _repeated_ranges(named: DataFrame, search: PassageSearch) -> DataFrame:
-    """Rows of `node`, `source`, `start` and `end`: by single windows, by couples, then exactly."""
-    windows = materialize(_shared_windows(named, search))
-    origins = materialize(_origins(windows))
-    candidates = materialize(_candidates(windows, origins, search))
-    doubtful = materialize(_doubtful(windows, search))
-    wanted = _ends(candidates).union(doubtful.select("node"))
-    texts = texts_of(wanted, named)
-    verified = materialize(_verified(candidates, texts, search))
-
-    couples = materialize(_couples(_unmatched(windows, verified), origins, search))
-    couples = couples.select("node", F.inline("windows"))
-    further = materialize(_candidates(couples, _origins(couples), search))
-    needed = lookup_table(_ends(further))
-    fetched = texts_of(_ends(further).subtract(wanted), named)
-    further_texts = texts.join(needed, "node", "left_semi").union(fetched)
-    verified = verified.union(materialize(_verified(further, further_texts, search)))
-
-    ranges = verified.select("node", "source", F.inline("ranges"))
-    return ranges.unionByName(_exact_rest(doubtful, verified, texts, search))
+    """Rows of `node`, `source`, `start` and `end`: from the earliest holders, then from all."""
+    candidates, doubtful = _suspects(named, search)
+    texts = texts_of(doubtful.select("node").union(candidates.select("partner")), named)
+    verified = materialize(_verified(candidates, texts, search, _compare_windows))
+    prefixes = _prefixes(_unsettled(doubtful, verified), texts, search)
+    verified = _with_all_holders(verified, prefixes, texts, search)
+    return verified.select("node", "source", F.inline("ranges"))
 
 
-def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("node", "partner")).alias("node")).distinct()
+def _suspects(named: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
+    """The pairs to compare first, and all passages that may repeat; both stored."""
+    windows = materialize(_shared_windows(named, search))
+    candidates = materialize(_candidates(windows, materialize(_origins(windows)), search))
+    return candidates, materialize(_doubtful(windows, search))
 
 
 def _shared_windows(named: DataFrame, search: PassageSearch) -> DataFrame:
-    """The windows whose min-hash occurs in two rows or more; `crowded` if at over two places."""
+    """The windows whose min-hash occurs in two rows or more."""
 
-    def counted(texts: pa.Array) -> pa.Array:
-        min_hashes, (*_, ties) = _windows(texts, search)
-        order = np.lexsort((min_hashes.values, min_hashes.rows))
-        ordered = min_hashes.holding(min_hashes.values[order])
-        starts = ordered.run_starts()
-        distinct, places = ordered.at(starts), np.add.reduceat(ties[order], starts)
-        return nest(distinct.offsets, records(min_hash=distinct.values, places=places))
+    def distinct(texts: pa.Array) -> pa.Array:
+        return _windows(texts, search)[0].distinct().to_lists()
 
     def listed(texts: pa.Array) -> pa.Array:
-        min_hashes, (centre, first, stop, _) = _windows(texts, search)
+        min_hashes, (centre, first, stop) = _windows(texts, search)
         windows = records(min_hash=min_hashes.values, centre=centre, first=first, stop=stop)
         return nest(min_hashes.offsets, windows)
 
     shared = materialize(
-        named.select(F.inline(map_texts("text", counted, _COUNTS)))
+        named.select(F.explode(map_texts("text", distinct, "array<long>")).alias("min_hash"))
         .groupBy("min_hash")
-        .agg(F.count("*").alias("rows"), (F.sum("places") > 2).alias("crowded"))
-        .where(F.col("rows") > 1)
-        .drop("rows")
+        .count()
+        .where(F.col("count") > 1)
+        .drop("count")
     )
     windows = named.select("node", F.inline(map_texts("text", listed, _WINDOWS)))
     return skew_join(windows, shared, "min_hash")
 
 
 def _windows(texts: pa.Array, search: PassageSearch) -> tuple[Ragged, np.ndarray]:
-    """The min-hashes of each text's windows, and their centres, firsts, stops and tied places.
+    """The min-hashes of each text's windows, and their centres, firsts and stops.
 
     Neighbouring windows of one min-hash are joined. A stuttering text has one at every word.
     """
@@ -188,7 +178,7 @@ def _windows(texts: pa.Array, search: PassageSearch) -> tuple[Ragged, np.ndarray
         extents = found.nodes[heads], found.first_starts[heads], found.last_starts[tails] + 1
         rows.append(joined.rows)
         min_hashes.append(joined.values)
-        places.append(np.vstack([extents - shingles.offsets[joined.rows], np.diff(edges)]))
+        places.append(extents - shingles.offsets[joined.rows])
     order = np.argsort(np.concatenate(rows), kind="stable")
     offsets = offsets_of(np.bincount(np.concatenate(rows), minlength=len(texts)))
     places = np.concatenate(places, axis=1).take(order, axis=1).astype(np.int32)
@@ -200,52 +190,6 @@ def _origins(windows: DataFrame) -> DataFrame:
     return windows.groupBy("min_hash").agg(F.min(F.struct("node", "centre")).alias("origin"))
 
 
-def _unmatched(windows: DataFrame, verified: DataFrame) -> DataFrame:
-    """The windows whose centre lies in no passage that was found in an earlier text."""
-    spans = merge_spans(F.flatten(F.collect_list("matched"))).alias("matched")
-    matched = lookup_table(verified.where(F.size("matched") > 0).groupBy("node").agg(spans))
-    covered = F.exists("matched", lambda at: F.col("centre").between(at["start"], at["end"] - 1))
-    joined = skew_join(windows, matched, "node", "left")
-    return joined.where(~covered.eqNullSafe(True)).drop("matched")
-
-
-def _couples(windows: DataFrame, origins: DataFrame, search: PassageSearch) -> DataFrame:
-    """By text, every two overlapping `windows`, cut to the overlap and hashed with each other.
-
-    Two whose origins lie together were tried as a couple already, by all that hold them. A window
-    begins within at most one of each other hash function, so couples grow in step with windows.
-    """
-
-    def coupled(lists: pa.Array) -> pa.Array:
-        own = _as_matrices(lists)
-        first, stop, centre, min_hash, source, source_centre = own.values.T
-        rows, following = own.rows, np.arange(len(first)) + 1
-        reach = np.searchsorted(rows << 32 | first, rows << 32 | stop)
-        overlapping = Ragged.of_ranges(following, reach - following)
-        one, other = overlapping.rows, overlapping.values
-        distance = np.abs(source_centre[one] - source_centre[other])
-        apart = (source[one] != source[other]) | (distance >= search.width)
-        couples = np.column_stack([one, other])[apart]
-        one, other = couples.ravel(), couples[:, ::-1].ravel()
-        halves = records(
-            min_hash=mix(min_hash[one].view(np.uint64)) + min_hash[other].view(np.uint64),
-            centre=centre[one].astype(np.int32),
-            first=np.maximum(first[one], first[other]).astype(np.int32),
-            stop=np.minimum(stop[one], stop[other]).astype(np.int32),
-        )
-        return nest(offsets_of(np.bincount(rows[one], minlength=len(own))), halves)
-
-    source = F.xxhash64("origin.node").alias("source"), F.col("origin.centre").alias("there")
-    traced = F.sort_array(F.collect_set(F.struct("first", "stop", "centre", "min_hash", *source)))
-    return (
-        skew_join(windows, origins, "min_hash")
-        .groupBy("node")
-        .agg(traced.alias("traced"), F.max("crowded").alias("crowded"))
-        .where("crowded")
-        .select("node", F.arrow_udf(coupled, _WINDOWS)("traced").alias("windows"))
-    )
-
-
 def _candidates(windows: DataFrame, origins: DataFrame, search: PassageSearch) -> DataFrame:
     """Pairs of a text and an earlier one in which some passage shares enough min-hashes."""
     interval = F.struct("first", "stop", (F.col("origin.centre") - F.col("centre")).alias("shift"))
@@ -260,25 +204,22 @@ def _candidates(windows: DataFrame, origins: DataFrame, search: PassageSearch) -
 
 
 def _doubtful(windows: DataFrame, search: PassageSearch) -> DataFrame:
-    """The texts that may have an exact repeat which the earliest holders do not show.
-
-    Such a passage has all its min-hashes `shared`, and one of them with several windows.
-    """
+    """By text, the starts of the passages of which enough min-hashes are `shared` with any text."""
     intervals = F.collect_list(F.struct("first", "stop"))
     return (
         windows.groupBy("node")
-        .agg(_overlaps(intervals, search.hashes).alias("shared"), F.max("crowded").alias("crowded"))
-        .where(F.col("crowded") & (F.size("shared") > 0))
+        .agg(_overlaps(intervals, search.min_shared).alias("shared"))
+        .where(F.size("shared") > 0)
         .select("node", merge_spans(F.col("shared")).alias("shared"))
     )
 
 
-def _overlaps(intervals: Column, depth: int) -> Column:
-    """The ranges in which `depth` of the intervals overlap.
+def _overlaps(intervals: Column, count: int) -> Column:
+    """The ranges in which `count` of the intervals overlap.
 
-    With starts and stops sorted apart, that is from each start to the stop `depth - 1` places back.
+    With starts and stops sorted apart, that is from each start to the stop `count - 1` places back.
     """
-    firsts = F.slice(F.sort_array(intervals["first"]), depth, F.size(intervals))
+    firsts = F.slice(F.sort_array(intervals["first"]), count, F.size(intervals))
     ranges = F.arrays_zip(firsts.alias("start"), F.sort_array(intervals["stop"]).alias("end"))
     return F.filter(ranges, lambda span: span["start"] < span["end"])
 
@@ -290,6 +231,7 @@ class _Text:
     shingles: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    search: PassageSearch
 
     @classmethod
     def all_of(cls, texts: pa.Array, search: PassageSearch) -> Iterator["_Text"]:
@@ -302,26 +244,39 @@ class _Text:
             origins = points[raw.offsets[shingles.rows]]
             starts = shingles.holding(points[words.starts[leads]] - origins)
             ends = shingles.holding(points[words.ends[leads + size - 1]] - origins)
-            yield from map(cls, shingles, starts, ends)
+            yield from (cls(*own, search) for own in zip(shingles, starts, ends))
+
+    @cached_property
+    def passages(self) -> PassageSets:
+        return PassageSets(self.shingles, self.search.width, self.search.resemblance)
+
 
+# The matching ranges of a later and an earlier text, and the later one's settled starts.
+_Match = tuple[np.ndarray, np.ndarray, np.ndarray]
+_Pairs = list[tuple[_Text, _Text]]
 
-def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+
+def _verified(
+    candidates: DataFrame,
+    texts: DataFrame,
+    search: PassageSearch,
+    compare: Callable[[_Pairs, pa.Array], Iterator[_Match]],
+) -> DataFrame:
     """For both texts of each candidate pair: the matching `ranges`, and the earlier as `source`.
 
-    `matched` lists the shingles of the passages that resemble the source's, and `settled` the
-    starts of those that it has word for word.
+    `settled` lists the starts of the passages that the source has word for word.
     """
 
     def verify(block: pa.Table) -> pa.Table:
         own = list(_Text.all_of(block["text"].combine_chunks(), search))
-        intervals = _as_matrices(block["pairs"].combine_chunks().flatten().field("intervals"))
-        rows, sources, ranges, matched, settled = [], [], [], [], []
-        for (later, earlier), shared in zip(paired_rows(block), intervals):
-            ours, theirs, alike, equal = _compare(own[later], own[earlier], shared, search)
+        paired = paired_rows(block)
+        pairs = [(own[later], own[earlier]) for later, earlier in paired]
+        matches = compare(pairs, block["pairs"].combine_chunks().flatten())
+        rows, sources, ranges, settled = [], [], [], []
+        for (later, earlier), (ours, theirs, equal) in zip(paired, matches):
             rows += [later, earlier]
             sources += [earlier, None]
             ranges += [ours, theirs]
-            matched += [alike, alike[:0]]
             settled += [equal, equal[:0]]
         nodes = block["node"].combine_chunks()
         return pa.table(
@@ -329,47 +284,62 @@ def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
                 "node": nodes.take(rows),
                 "source": nodes.take(sources),
                 "ranges": _as_lists(ranges, "start", "end"),
-                "matched": _as_lists(matched, "start", "end"),
                 "settled": _as_lists(settled, "start", "end"),
             }
         )
 
     node = texts.schema["node"].dataType.simpleString()
-    schema = f"node {node}, source {node}, ranges {_RANGES}, matched {_RANGES}, settled {_RANGES}"
-    return map_pair_blocks(candidates, texts, verify, schema)
+    schema = f"node {node}, source {node}, ranges {_RANGES}, settled {_RANGES}"
+    return map_pair_blocks(candidates, texts, verify, schema).where(F.size("ranges") > 0)
+
 
+def _compare_windows(pairs: _Pairs, details: pa.Array) -> Iterator[_Match]:
+    """Compare the passages that the shared windows of each pair align."""
+    for (ours, theirs), intervals in zip(pairs, _as_matrices(details.field("intervals"))):
+        yield _compare(ours, theirs, intervals, ours.search)
 
-def _compare(
-    ours: _Text, theirs: _Text, intervals: np.ndarray, search: PassageSearch
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The matching ranges of both texts, our matching shingles, and our exactly matching starts."""
+
+def _compare_in_full(pairs: _Pairs, details: pa.Array) -> Iterator[_Match]:
+    """Compare every passage of one text with every passage of the other."""
+    for ours, theirs in pairs:
+        here, there = ours.passages.resembling(theirs.passages)
+        yield *_matching_ranges(ours, here, theirs, there), np.zeros((0, 2), np.int64)
+
+
+def _compare(ours: _Text, theirs: _Text, intervals: np.ndarray, search: PassageSearch) -> _Match:
     width, first, stop, shift = search.width, *intervals.T
     if np.array_equal(ours.shingles, theirs.shingles):
         wholes = (np.array([[text.starts[0], text.ends[-1]]]) for text in (ours, theirs))
-        size = len(ours.shingles)
-        return *wholes, np.array([[0, size]]), np.array([[0, size - width + 1]])
+        return *wholes, np.array([[0, len(ours.shingles) - width + 1]])
 
     passages = Ragged.of_ranges(first, stop - first)
     here, there = passages.values, passages.values + shift[passages.rows]
-    voted = _depth(first, stop, len(ours.shingles))[here] >= search.min_shared
+    voted = depth(first, stop, len(ours.shingles))[here] >= search.min_shared
     there = np.clip(there, 0, len(theirs.shingles) - width)
     here, there = np.divmod(np.unique_counts((here << 32 | there)[voted]).values, 1 << 32)
 
     alike, equal = _judge(ours.shingles, here, theirs.shingles, there, search)
-    if not alike.any():
-        return (np.zeros((0, 2), np.int64),) * 4
 
-    # A passage that their text may hold twice stays open, so that both places get marked.
+    # A passage stays open if their text repeats any of it, so that both places get marked.
     known, counts = np.unique_counts(theirs.shingles)
-    equal &= counts[known.searchsorted(theirs.shingles[there])] == 1
-
-    in_ours = _depth(here[alike], here[alike] + width, len(ours.shingles)) > 0
-    in_theirs = _depth(there[alike], there[alike] + width, len(theirs.shingles)) > 0
+    repeats = offsets_of(counts[known.searchsorted(theirs.shingles)] > 1)
+    equal &= repeats[there + width] == repeats[there]
+    settled = _intervals(np.bincount(here[equal]) > 0)
+    return *_matching_ranges(ours, here[alike], theirs, there[alike]), settled
+
+
+def _matching_ranges(
+    ours: _Text, here: np.ndarray, theirs: _Text, there: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges of both texts that their matching passages at `here` and `there` make."""
+    if not len(here):
+        return (np.zeros((0, 2), np.int64),) * 2
+    width = ours.search.width
+    in_ours = depth(here, here + width, len(ours.shingles)) > 0
+    in_theirs = depth(there, there + width, len(theirs.shingles)) > 0
     return (
         _trimmed(ours, in_ours, theirs.shingles[in_theirs], width),
         _trimmed(theirs, in_theirs, ours.shingles[in_ours], width),
-        _intervals(in_ours),
-        _intervals(np.bincount(here[equal]) > 0),
     )
 
 
@@ -379,8 +349,8 @@ def _judge(
     """Which passages at `here` resemble those at `there`, and which equal them."""
     alike, equal = verdicts = np.zeros((2, len(here)), bool)
     steps = np.arange(search.width)
-    for at in range(0, len(here), _PASSAGES_AT_ONCE):
-        part = slice(at, at + _PASSAGES_AT_ONCE)
+    for at in range(0, len(here), PASSAGES_AT_ONCE):
+        part = slice(at, at + PASSAGES_AT_ONCE)
         left, right = ours[here[part, None] + steps], theirs[there[part, None] + steps]
         alike[part] = equal[part] = (left == right).all(axis=1)
         left, right = left[~equal[part]], right[~equal[part]]
@@ -399,45 +369,122 @@ def _trimmed(text: _Text, matched: np.ndarray, other: np.ndarray, width: int) ->
     return np.column_stack([text.starts[first], text.ends[last]])[last - first + 1 >= width]
 
 
-def _exact_rest(
-    doubtful: DataFrame, verified: DataFrame, texts: DataFrame, search: PassageSearch
-) -> DataFrame:
-    """Exact repeats among the passages that share all their min-hashes and are not settled."""
-    weights = odd_multipliers(search.width)
-
-    def open_passages(texts: pa.Array, shared: pa.Array, settled: pa.Array) -> pa.Array:
-        found, marks = [], zip(_as_matrices(shared), _as_matrices(settled))
-        for text, own in zip(_Text.all_of(texts, search), marks):
-            is_shared, is_settled = (_depth(*spans.T, len(text.shingles)) > 0 for spans in own)
-            at = np.flatnonzero(is_shared & ~is_settled)
-            contents = np.correlate(text.shingles, weights)[at].view(np.int64)
-            ends = text.ends[at + search.width - 1]
-            found.append(np.column_stack([contents, text.starts[at], ends]))
-        return _as_lists(found, "content", "start", "end")
-
+def _unsettled(doubtful: DataFrame, verified: DataFrame) -> DataFrame:
+    """The texts with `shared` passages beyond the `settled` ones, for which their sources stand."""
     settled = verified.where(F.size("settled") > 0).groupBy("node")
     settled = settled.agg(F.flatten(F.collect_list("settled")).alias("settled"))
-    unsettled = (
+    return (
         doubtful.join(settled, "node", "left")
         .withColumn("settled", merge_spans(F.coalesce("settled", F.array())))
         .where(covered_length(F.col("settled")) < covered_length(F.col("shared")))
     )
-    listed = F.arrow_udf(open_passages, _PASSAGES)("text", "shared", "settled").alias("passages")
-    passages = materialize(texts.join(lookup_table(unsettled), "node").select("node", listed))
-    passages = passages.select("node", F.inline("passages"))
-    repeated = (
-        passages.groupBy("content")
-        .agg(F.min("node").alias("earliest"), F.max("node").alias("latest"))
-        .where(F.col("earliest") != F.col("latest"))
+
+
+def _prefixes(unsettled: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each `node` with the `PassageSets.prefixes` of its unsettled passages, in code points."""
+
+    def with_starts(texts: pa.Array, *marks: pa.Array) -> Iterator[tuple[_Text, np.ndarray]]:
+        for text, *own in zip(_Text.all_of(texts, search), *map(_as_matrices, marks)):
+            is_shared, is_settled = (depth(*spans.T, len(text.shingles)) > 0 for spans in own)
+            yield text, np.flatnonzero(is_shared & ~is_settled)
+
+    def held(texts: pa.Array, shared: pa.Array, settled: pa.Array) -> pa.Array:
+        found = [
+            text.shingles[depth(at, at + search.width, len(text.shingles)) > 0]
+            for text, at in with_starts(texts, shared, settled)
+        ]
+        shingles = Ragged(np.concatenate(found), offsets_of(list(map(len, found))))
+        return shingles.distinct().to_lists()
+
+    def listed(texts: pa.Array, shared: pa.Array, settled: pa.Array, counts: pa.Array) -> pa.Array:
+        found = []
+        for (text, at), own in zip(with_starts(texts, shared, settled), _as_matrices(counts)):
+            holders = np.ones(len(text.passages.known), np.int64)
+            holders[text.passages.known.searchsorted(own[:, 0].view(np.uint64))] = own[:, 1]
+            *kind, first, last = text.passages.prefixes(at, holders).T
+            found.append(np.column_stack([*kind, text.starts[first], text.ends[last]]))
+        return _as_lists(found, "shingle", "size", "largest", "start", "end")
+
+    inputs = "text", "shared", "settled"
+    marked = texts.join(lookup_table(unsettled), "node")
+    shingle = F.explode(F.arrow_udf(held, "array<long>")(*inputs)).alias("shingle")
+    common = materialize(marked.select(shingle).groupBy("shingle").count().where("count > 1"))
+    counts = materialize(
+        skew_join(marked.select("node", shingle), common, "shingle")
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("shingle", "count")).alias("counts"))
     )
-    source = F.nullif("earliest", "node").alias("source")
-    return skew_join(passages, repeated, "content").select("node", source, "start", "end")
+    prefixes = F.arrow_udf(listed, _PREFIXES)(*inputs, "counts").alias("prefixes")
+    stored = materialize(marked.join(counts, "node").select("node", prefixes))
+    return stored.select("node", F.inline("prefixes"))
+
 
+def _with_all_holders(
+    verified: DataFrame, prefixes: DataFrame, texts: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """`verified` and the matches of every open prefix with the texts that hold its shingle.
 
-def _depth(firsts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
-    """How many of the intervals cover each of `size` places."""
-    changes = np.bincount(firsts, minlength=size + 1) - np.bincount(stops, minlength=size + 1)
-    return np.cumsum(changes[:size])
+    Holders are of one `kind` if shingle and sizes agree, so unfit sizes never make a pair. They are
+    met in growing batches, which spares a probe the rest of a large family once it is matched.
+    """
+    prefixes = prefixes.withColumn("kind", F.xxhash64("shingle", "size", "largest"))
+    extremes = F.min("partner").alias("earliest"), F.max("partner").alias("latest")
+    holders = prefixes.withColumnRenamed("node", "partner")
+    sizes = F.struct("size", "largest").alias("theirs")
+    kinds = holders.groupBy("shingle", "kind", sizes).agg(*extremes)
+    fits = (F.col("size") <= F.col("theirs.largest")) & (F.col("theirs.size") <= F.col("largest"))
+    node = F.col("node")
+    has_holders = (F.col("earliest") < node) | (F.col("unmarked") & (F.col("latest") > node))
+    columns = "node", "kind", "start", "end", "unmarked"
+    probes = skew_join(_still_open(prefixes.drop("kind"), verified), kinds, "shingle")
+    probes = materialize(probes.where(fits & has_holders).select(*columns))
+
+    wanted = lookup_table(probes.select("kind").distinct())
+    holders = skew_join(holders.select("kind", "partner"), wanted, "kind", "left_semi").distinct()
+    holders = materialize(number_rows(holders, ["kind"], ["partner"]))
+    ends = F.greatest("node", "partner").alias("node"), F.least("node", "partner").alias("partner")
+    compared = probes.select("node", node.alias("partner")).limit(0)
+    reach = _FIRST_HOLDERS
+    while not probes.isEmpty():
+        batch = holders.where(F.col("place") <= reach).drop("place")
+        pairs = materialize(
+            salted_join(probes.drop("start", "end"), batch, ["kind"])
+            .where((F.col("partner") < node) | (F.col("unmarked") & (F.col("partner") > node)))
+            .select(*ends)
+            .distinct()
+            .join(compared, ["node", "partner"], "left_anti")
+            .withColumn("family", F.xxhash64("partner"))
+        )
+        compared = compared.union(pairs.drop("family"))
+        verified = verified.union(materialize(_verified(pairs, texts, search, _compare_in_full)))
+        holders = holders.where(F.col("place") > reach)
+        waiting = holders.groupBy("kind").agg(*extremes)
+        probes = skew_join(_still_open(probes, verified), waiting, "kind")
+        probes = materialize(probes.where(has_holders).select(*columns))
+        reach *= _GROWTH
+    return verified
+
+
+def _still_open(prefixes: DataFrame, verified: DataFrame) -> DataFrame:
+    """The prefixes whose range is not all redundant yet; `unmarked` if not even all repeated."""
+    span = F.struct("start", "end")
+    ranges = verified.select("node", "source", F.inline("ranges"))
+    marks = ranges.groupBy("node").agg(
+        merge_spans(F.collect_set(span)).alias("repeated"),
+        merge_spans(F.collect_set(F.when(F.col("source").isNotNull(), span))).alias("redundant"),
+    )
+
+    def outside(name: str) -> Column:
+        start, end = F.col("start"), F.col("end")
+        within = F.exists(name, lambda at: (at["start"] <= start) & (end <= at["end"]))
+        return ~within.eqNullSafe(True)
+
+    return (
+        skew_join(prefixes, lookup_table(marks), "node", "left")
+        .where(outside("redundant"))
+        .withColumn("unmarked", outside("repeated"))
+        .drop("repeated", "redundant")
+    )
 
 
 def _intervals(marked: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from itertools import permutations, product
 
 import pytest
 
@@ -38,6 +39,30 @@ def exact_repeats(docs, length: int) -> tuple[dict, dict]:
     return repeated, redundant
 
 
+def near_repeats(texts: list[str]) -> tuple[dict, dict]:
+    """As `exact_repeats` for 50 words at a similarity of 0.8, by comparing every two passages.
+
+    Two texts may have one stretch in common, which counts from its first to its last shared word.
+    """
+    words = [spaced_words(text) for text in texts]
+    spelled = [tuple(word[0] for word in own) for own in words]
+    shingles = [[hash(own[at : at + 5]) for at in range(len(own) - 4)] for own in spelled]
+    passages = [[set(own[at : at + 46]) for at in range(len(own) - 45)] for own in shingles]
+    repeated, redundant = defaultdict(set), defaultdict(set)
+    for one, other in permutations(range(len(texts)), 2):
+        shared = set()
+        for ours, theirs in product(passages[one], passages[other]):
+            if 5 * len(ours & theirs) >= 4 * len(ours | theirs):
+                shared |= ours & theirs
+        places = [at for at, shingle in enumerate(shingles[one]) if shingle in shared]
+        if places and places[-1] - places[0] >= 45:
+            extent = range(words[one][places[0]].start(), words[one][places[-1] + 4].end())
+            repeated[one].update(extent)
+            if other < one:
+                redundant[one].update(extent)
+    return repeated, redundant
+
+
 def points(spans) -> set[int]:
     return {at for start, end in spans for at in range(start, end)}
 
@@ -109,3 +134,23 @@ def test_a_changed_repeat_is_found_though_earlier_texts_hold_all_its_phrases(spa
     sources = dict(found.where("size(source_ids) > 0").select("doc_id", "source_ids").collect())
     copies = range(len(texts) - len(changed), len(texts))
     assert sources == {copy: [copy - len(originals)] for copy in copies}
+
+
+def variant_family(rng: random.Random) -> list[str]:
+    """Made-up variants of a template: distant ones first, then close ones and close pairs."""
+    template = prose(rng, 60)
+    variants = [edited(rng, template, rng.randint(3, 5)) for _ in range(40)]
+    variants += [template, *(edited(rng, template, 1) for _ in range(9))]
+    for _ in range(15):
+        filled = edited(rng, template, 2)
+        variants += [filled, edited(rng, filled, 1)]
+    return [f"{prose(rng, rng.randint(0, 6))} {part} {prose(rng, 3)}" for part in variants]
+
+
+def test_a_family_of_variants_has_the_repeats_that_comparing_all_passages_finds(spark):
+    texts = variant_family(random.Random(9))
+    repeated, redundant = near_repeats(texts)
+    assert len(redundant) > 15
+    for row in find_repeated_passages(frame(spark, enumerate(texts))).collect():
+        assert points(row.repeated) == repeated[row.doc_id]
+        assert points(row.redundant) == redundant[row.doc_id]
