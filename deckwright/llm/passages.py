@@ -11,6 +11,8 @@ copies folded into their source. There a passage meets the holders of its rarest
 first, until all that it could share with them is marked or no holder is left.
 """
 
+import itertools
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -54,18 +56,31 @@ class PassageSearch:
     """A passage is `min_words` consecutive words, and repeats if one in another text resembles it.
 
     Exact repeats are all found. A changed one is found if it shares `min_shared` of its `hashes`
-    min-hashes with its original: by default in over 99% of cases at the threshold. Other texts
-    with phrases or variants of it do not matter, however many they are.
+    min-hashes with its original, which one right at the threshold fails to do at `miss_rate` or
+    less. Other texts with phrases or variants of it do not matter, however many they are.
     """
 
     min_words: int = 50
     resemblance: Resemblance = Resemblance()
-    hashes: int = 5
+    miss_rate: float = 1e-4
     min_shared: int = 2
 
     def __post_init__(self):
-        if self.width < 1 or not 1 <= self.min_shared <= self.hashes:
+        if self.width < 1 or self.min_shared < 1:
             raise ConfigurationError(f"{self} can find nothing")
+        if not 0 < self.miss_rate < 1:
+            raise ConfigurationError(f"{self} needs a miss rate in (0, 1)")
+
+    @property
+    def hashes(self) -> int:
+        """The fewest min-hashes that keep to `miss_rate`."""
+        agree = self.resemblance.threshold
+
+        def missed(n: int) -> float:
+            too_few = range(self.min_shared)
+            return sum(math.comb(n, k) * agree**k * (1 - agree) ** (n - k) for k in too_few)
+
+        return next(n for n in itertools.count(self.min_shared) if missed(n) <= self.miss_rate)
 
     @property
     def width(self) -> int:

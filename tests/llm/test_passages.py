@@ -4,6 +4,7 @@ from itertools import permutations, product
 
 import pytest
 
+from deckwright.errors import ConfigurationError
 from deckwright.llm.near_duplicates import Resemblance
 from deckwright.llm.passages import PassageSearch, find_repeated_passages, remove_repeated_passages
 from deckwright.llm.queries import repeated_passages
@@ -106,7 +107,16 @@ def test_changed_passages_are_found_and_short_or_distant_ones_are_not(spark):
             expected[number + step] = ((span,) if step < 2 else (), [number] if step == 1 else [])
     rows = find_repeated_passages(frame(spark, docs)).collect()
     wrong = [row for row in rows if (ranges(row.repeated), row.source_ids) != expected[row.doc_id]]
-    assert len(wrong) <= 12 and all(row.doc_id % 4 < 2 for row in wrong)
+    assert not wrong
+
+
+def test_the_number_of_min_hashes_follows_from_the_miss_rate():
+    assert PassageSearch().hashes == 8
+    assert PassageSearch(miss_rate=1e-7).hashes == 13
+    assert PassageSearch(min_shared=1).hashes == 6
+    assert PassageSearch(resemblance=Resemblance(threshold=1.0)).hashes == 2
+    with pytest.raises(ConfigurationError):
+        PassageSearch(miss_rate=0)
 
 
 def test_removal_keeps_the_first_occurrence_and_every_row(spark):
