@@ -164,3 +164,19 @@ def test_a_family_of_variants_has_the_repeats_that_comparing_all_passages_finds(
     for row in find_repeated_passages(frame(spark, enumerate(texts))).collect():
         assert points(row.repeated) == repeated[row.doc_id]
         assert points(row.redundant) == redundant[row.doc_id]
+
+
+def test_an_edited_copy_of_an_edited_copy_is_found(spark):
+    # Made-up chains of three texts, of which the last resembles only the second.
+    rng, texts = random.Random(8), []
+    for _ in range(20):
+        words = prose(rng, 60).split()
+        texts.append(" ".join(words))
+        for place in (20, 40):
+            words[place] = "changed"
+            texts.append(" ".join(words))
+    repeated, redundant = near_repeats(texts)
+    assert set(redundant) == {doc_id for doc_id in range(60) if doc_id % 3}
+    for row in find_repeated_passages(frame(spark, enumerate(texts))).collect():
+        assert points(row.repeated) == repeated[row.doc_id]
+        assert points(row.redundant) == redundant[row.doc_id]
