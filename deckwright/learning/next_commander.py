@@ -1,8 +1,8 @@
 """Which commander an owner will build next, learned from what other owners built.
 
-Commanders are grouped into tastes by which of them stand close together in the owners' histories.
+Commanders are grouped into tastes by which of them the same owners have built.
 An owner belongs to the taste that they favor most beyond chance, and is offered what the other
-owners of that taste have built. Every step is linear in the histories, however long one of them is.
+owners of that taste have built. A history costs its length times the number of tastes in it.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from deckwright.learning.suggestions import GradedSuggestions, best_first, fill_and_grade
 from deckwright.operators.baskets import best_missing, pack
 from deckwright.operators.components import connected_components
-from deckwright.operators.joins import skew_join
+from deckwright.operators.joins import salted_join, skew_join
 from deckwright.operators.ranking import keep_first, number_rows
 from deckwright.session import materialize
 
@@ -24,19 +24,20 @@ def suggest_commanders(
 ) -> GradedSuggestions:
     """Suggest new commanders to each owner of enough others, with their latest hidden as a test.
 
-    A commander scores the share of the owners of the same taste who have built it. Tastes are
-    learned from every entry of a history with the `context` entries on either side of it, and
-    refined in `passes` steps that each move a commander to the taste that it meets most.
+    A commander scores the share of the owners of the same taste who have built it. A first guess
+    at the tastes ties every entry of a history to the `context` entries on either side of it. Each
+    of `passes` steps then moves a commander to the taste that it meets most in whole histories.
     """
     history = _hide_latest(decks, min_commanders)
     pair = ["owner_id", "commander_name"]
     hidden = history.where("is_hidden").select(*pair).toDF("owner_id", "hidden")
     visible = history.where(~F.col("is_hidden"))
 
-    commander_tastes = _commander_tastes(materialize(_meetings(visible, context)), passes)
-    tastes = materialize(
-        _favored_tastes(visible.withColumn("count", F.lit(1)), "owner_id", commander_tastes)
-    )
+    commander_tastes = _first_tastes(materialize(_meetings(visible, context)))
+    for _ in range(passes):
+        commander_tastes = _refined_tastes(materialize(_with_tastes(visible, commander_tastes)))
+    held = _with_tastes(visible, commander_tastes).groupBy("owner_id", "taste").count()
+    tastes = materialize(_favored_tastes(held, "owner_id"))
     built = skew_join(visible, tastes, "owner_id").groupBy("taste", "commander_name").count()
     followers = tastes.groupBy("taste").agg(F.count("*").alias("owners"))
     shares = skew_join(built, followers, "taste").select(
@@ -76,11 +77,10 @@ def _meetings(visible: DataFrame, context: int) -> DataFrame:
     )
 
 
-def _commander_tastes(meetings: DataFrame, passes: int) -> DataFrame:
+def _first_tastes(meetings: DataFrame) -> DataFrame:
     """Tie each commander to the one that it meets most surprisingly often.
 
     The groups that these ties make are the first tastes, each named after one of its commanders.
-    A tie rests on a single pair; the passes weigh all of a commander's meetings.
     """
     totals = meetings.groupBy("one").agg(F.sum("count"))
     weighed = skew_join(meetings, totals.toDF("one", "one_total"), "one")
@@ -89,23 +89,38 @@ def _commander_tastes(meetings: DataFrame, passes: int) -> DataFrame:
     surprise = (F.col("count") - expected) / F.sqrt(expected + _DAMPING)
     weighed = weighed.withColumn("surprise", surprise)
     ties = keep_first(weighed, ["one"], [F.desc("surprise"), "other"])
-    tastes = connected_components(ties.select("one", "other")).toDF("commander_name", "taste")
-    met = meetings.withColumnRenamed("other", "commander_name")
-    for _ in range(passes):
-        tastes = _favored_tastes(met, "one", tastes).toDF("commander_name", "taste")
-    return tastes
+    return connected_components(ties.select("one", "other")).toDF("commander_name", "taste")
 
 
-def _favored_tastes(met: DataFrame, who: str, commander_tastes: DataFrame) -> DataFrame:
-    """Rows of `who` and the `taste` whose commanders they have met the most more than expected.
+def _with_tastes(visible: DataFrame, commander_tastes: DataFrame) -> DataFrame:
+    """Each entry with its commander's `taste`; a commander without one is a taste of its own."""
+    return skew_join(visible, commander_tastes, "commander_name", "left").select(
+        "owner_id", "commander_name", F.coalesce("taste", "commander_name").alias("taste")
+    )
+
 
-    `met` has the columns `who`, `commander_name` and `count`.
+def _refined_tastes(entries: DataFrame) -> DataFrame:
+    """Each commander's favored `taste` among all the other commanders of all its owners.
+
+    A history is summed by taste first, so every pair in it counts without being listed.
     """
-    held = materialize(
-        skew_join(met, commander_tastes, "commander_name", "left")
-        .groupBy(who, F.coalesce("taste", "commander_name").alias("taste"))
-        .agg(F.sum("count").alias("count"))
+    held = entries.groupBy("owner_id", "taste").count()
+    others = F.col("count") - (F.col("taste") == F.col("own")).cast("long")
+    met = (
+        salted_join(entries.withColumnRenamed("taste", "own"), held, ["owner_id"])
+        .where(others > 0)
+        .groupBy("commander_name", "taste")
+        .agg(F.sum(others).alias("count"))
     )
+    return _favored_tastes(met, "commander_name")
+
+
+def _favored_tastes(met: DataFrame, who: str) -> DataFrame:
+    """Rows of `who` and the `taste` whose commanders they have met the most more than expected.
+
+    `met` has one row with a `count` for each `who` and `taste`.
+    """
+    held = materialize(met)
     weighed = held
     for key in (who, "taste"):
         weighed = skew_join(weighed, held.groupBy(key).agg(F.sum("count").alias(f"of_{key}")), key)

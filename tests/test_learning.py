@@ -112,6 +112,19 @@ def test_hidden_commanders_are_unseen_and_a_long_history_counts_in_full(spark, t
     assert [name for owner, _, name, _ in found if owner == 1] == leaders[95:]
 
 
+def test_distant_entries_of_a_history_shape_the_taste_of_a_commander(spark, tmp_path):
+    """The Drifter stands next to three Goblins, but its owner went on to build eight Elves."""
+    elves, goblins = [f"Elf {n}" for n in range(8)], [f"Goblin {n}" for n in range(3)]
+    histories = [["Drifter"], ["Drifter", *goblins, *elves]]
+    histories += [[elves[0], elf] for elf in elves[1:]] * 20
+    histories += [[goblins[0], goblin] for goblin in goblins[1:]] * 70
+    built = [(owner, name) for owner, names in enumerate(histories) for name in [*names, "Latest"]]
+    decks = [rows.deck(n, name, owner_id=owner) for n, (owner, name) in enumerate(built)]
+    data_dir = rows.write_tables(tmp_path, decks=decks)
+    found = learned.learned_next_commander(spark, data_dir, min_commanders=2, limit=1)
+    assert [name for owner, _, name, *_ in tuples(found) if owner == 0] == ["Elf 0"]
+
+
 def test_commander_builds(spark, data_dir, has_signal):
     statement = """
         SELECT commander_name, deck_id, card_name FROM deck_cards
