@@ -36,13 +36,15 @@ from deckwright.llm.near_duplicates import Resemblance
 from deckwright.llm.pairs import map_pair_blocks, paired_rows, texts_of
 from deckwright.llm.passage_sets import PASSAGES_AT_ONCE, PassageSets, depth
 from deckwright.llm.ragged import Ragged, is_in_sorted, nest, offsets_of, records
-from deckwright.llm.words import AT_SPACES, Words, mix, ngrams, odd_multipliers
+from deckwright.llm.tallies import map_with_totals, tally
+from deckwright.llm.words import AT_SPACES, Words, ngrams, odd_multipliers
 from deckwright.operators.joins import lookup_table, salted_join, skew_join
 from deckwright.operators.ranking import number_rows
+from deckwright.operators.reshape import stack
 from deckwright.session import materialize
 
-# A window's passages start from `first` up to, but not at, `stop`, and cover the shingle `centre`.
-_WINDOWS = "array<struct<min_hash: long, centre: int, first: int, stop: int>>"
+# A window's passages start from `first` up to, but not at, `stop`; the partner's lie `shift` later.
+_INTERVALS = "array<struct<first: int, stop: int, shift: int>>"
 _RANGES = "array<struct<start: long, end: long>>"
 _PREFIXES = "array<struct<shingle: long, size: long, largest: long, start: long, end: long>>"
 
@@ -50,6 +52,9 @@ _PREFIXES = "array<struct<shingle: long, size: long, largest: long, start: long,
 _FIRST_HOLDERS = 2
 _GROWTH = 16
 
+# The first pairs are compared in waves, so that only one wave's copies of the texts are on disk.
+_WAVES = 2
+
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -142,7 +147,9 @@ def _repeated_ranges(named: DataFrame, search: PassageSearch) -> DataFrame:
     """Rows of `node`, `source`, `start` and `end`: from the earliest holders, then from all."""
     candidates, doubtful = _suspects(named, search)
     texts = texts_of(doubtful.select("node").union(candidates.select("partner")), named)
-    verified = materialize(_verified(candidates, texts, search, _compare_windows))
+    waves = (candidates.where(F.pmod("family", F.lit(_WAVES)) == at) for at in range(_WAVES))
+    compared = (_verified(wave, texts, search, _compare_windows) for wave in waves)
+    verified = stack([materialize(wave) for wave in compared])
     prefixes = _prefixes(_unsettled(doubtful, verified), texts, search)
     verified = _with_all_holders(verified, prefixes, texts, search)
     return verified.select("node", "source", F.inline("ranges"))
@@ -150,31 +157,43 @@ def _repeated_ranges(named: DataFrame, search: PassageSearch) -> DataFrame:
 
 def _suspects(named: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
     """The pairs to compare first, and all passages that may repeat; both stored."""
-    windows = materialize(_shared_windows(named, search))
-    candidates = materialize(_candidates(windows, materialize(_origins(windows)), search))
-    return candidates, materialize(_doubtful(windows, search))
-
+    numbers = materialize(number_rows(named.select("node").distinct(), [], ["node"], "number"))
+
+    def count(shard: pa.Table) -> np.ndarray:
+        rows, min_hashes, (centre, _, _) = _shard_windows(shard, search)
+        number = shard["number"].to_numpy()[rows]
+        own = tally(min_hashes, 0, number, centre)
+        # All that matters is whether a second text holds a min-hash.
+        own["count"] = 1 + (own["text"] != -tally(min_hashes, 0, -number)["text"])
+        return own
+
+    def finish(shard: pa.Table, origins: np.ndarray) -> pa.Table:
+        return _shard_suspects(shard, origins, search)
+
+    node = named.schema["node"].dataType.simpleString()
+    schema = f"node {node}, number long, intervals {_INTERVALS}, shared {_RANGES}"
+    numbered = skew_join(named, lookup_table(numbers), "node")
+    found = materialize(map_with_totals(numbered, _text_bytes(numbers), count, finish, schema))
+    partners = numbers.withColumnRenamed("node", "partner")
+    candidates = skew_join(found, partners, "number").select(
+        "node", "partner", "intervals", F.xxhash64("partner").alias("family")
+    )
+    doubtful = found.where(F.col("number").isNull()).select("node", "shared")
+    return materialize(candidates), materialize(doubtful)
 
-def _shared_windows(named: DataFrame, search: PassageSearch) -> DataFrame:
-    """The windows whose min-hash occurs in two rows or more."""
 
-    def distinct(texts: pa.Array) -> pa.Array:
-        return _windows(texts, search)[0].distinct().to_lists()
+def _text_bytes(nodes: DataFrame) -> int:
+    return nodes.select(F.sum("node.bytes")).first()[0] or 0
 
-    def listed(texts: pa.Array) -> pa.Array:
-        min_hashes, (centre, first, stop) = _windows(texts, search)
-        windows = records(min_hash=min_hashes.values, centre=centre, first=first, stop=stop)
-        return nest(min_hashes.offsets, windows)
 
-    shared = materialize(
-        named.select(F.explode(map_texts("text", distinct, "array<long>")).alias("min_hash"))
-        .groupBy("min_hash")
-        .count()
-        .where(F.col("count") > 1)
-        .drop("count")
-    )
-    windows = named.select("node", F.inline(map_texts("text", listed, _WINDOWS)))
-    return skew_join(windows, shared, "min_hash")
+def _shard_windows(shard: pa.Table, search: PassageSearch) -> tuple[np.ndarray, ...]:
+    """The row, the min-hash and the places of every window of a shard's distinct texts."""
+    distinct = np.unique(shard["number"].to_numpy(), return_index=True)[1]
+    texts = shard["text"].take(distinct).combine_chunks()
+    min_hashes, places = zip(*(_windows(part, search) for part in slices(texts)))
+    rows = np.repeat(distinct, np.concatenate([part.lengths for part in min_hashes]))
+    values = np.concatenate([part.values for part in min_hashes])
+    return rows, values, np.concatenate(places, axis=1)
 
 
 def _windows(texts: pa.Array, search: PassageSearch) -> tuple[Ragged, np.ndarray]:
@@ -200,43 +219,52 @@ def _windows(texts: pa.Array, search: PassageSearch) -> tuple[Ragged, np.ndarray
     return Ragged(np.concatenate(min_hashes)[order], offsets), places
 
 
-def _origins(windows: DataFrame) -> DataFrame:
-    """Each min-hash with its `origin`: the `node` and `centre` of its earliest window."""
-    return windows.groupBy("min_hash").agg(F.min(F.struct("node", "centre")).alias("origin"))
-
-
-def _candidates(windows: DataFrame, origins: DataFrame, search: PassageSearch) -> DataFrame:
-    """Pairs of a text and an earlier one in which some passage shares enough min-hashes."""
-    interval = F.struct("first", "stop", (F.col("origin.centre") - F.col("centre")).alias("shift"))
-    return (
-        skew_join(windows, origins, "min_hash")
-        .where(F.col("node") != F.col("origin.node"))
-        .groupBy("node", F.col("origin.node").alias("partner"))
-        .agg(F.collect_list(interval).alias("intervals"))
-        .where(F.size(_overlaps(F.col("intervals"), search.min_shared)) > 0)
-        .withColumn("family", F.xxhash64("partner"))
-    )
-
-
-def _doubtful(windows: DataFrame, search: PassageSearch) -> DataFrame:
-    """By text, the starts of the passages of which enough min-hashes are `shared` with any text."""
-    intervals = F.collect_list(F.struct("first", "stop"))
-    return (
-        windows.groupBy("node")
-        .agg(_overlaps(intervals, search.min_shared).alias("shared"))
-        .where(F.size("shared") > 0)
-        .select("node", merge_spans(F.col("shared")).alias("shared"))
-    )
-
+def _shard_suspects(shard: pa.Table, origins: np.ndarray, search: PassageSearch) -> pa.Table:
+    """Two kinds of rows for the texts of a shard, given the origins of its shared min-hashes.
 
-def _overlaps(intervals: Column, count: int) -> Column:
-    """The ranges in which `count` of the intervals overlap.
+    One has the starts of the passages of which enough min-hashes are `shared` with any text. The
+    other has the `number` of an earlier text that is the origin of enough, and their `intervals`.
+    """
+    rows, min_hashes, places = _shard_windows(shard, search)
+    at = origins["key"].searchsorted(min_hashes)
+    is_shared = origins["key"].take(at, mode="clip") == min_hashes
+    rows, origins = rows[is_shared], origins.take(at[is_shared])
+    centre, first, stop = places[:, is_shared]
+
+    owners, start, end = _overlaps(rows, first, stop, search.min_shared)
+    owners, lengths = np.unique(owners, return_counts=True)
+    shared = nest(offsets_of(lengths), records(start=start, end=end))
+    doubtful = pa.table({"node": shard["node"].take(owners), "shared": shared})
+
+    pairs, pair = np.unique(origins["text"] * len(shard) + rows, return_inverse=True)
+    partners, owners = np.divmod(pairs, len(shard))
+    is_close = np.zeros(len(pairs), bool)
+    is_close[_overlaps(pair, first, stop, search.min_shared)[0]] = True
+    is_close &= partners != shard["number"].to_numpy()[owners]
+    kept = np.flatnonzero(is_close[pair])
+    kept = kept[np.argsort(pair[kept], kind="stable")]
+    intervals = records(first=first[kept], stop=stop[kept], shift=(origins["place"] - centre)[kept])
+    candidates = {
+        "node": shard["node"].take(owners[is_close]),
+        "number": partners[is_close],
+        "intervals": nest(offsets_of(np.bincount(pair)[is_close]), intervals),
+    }
+    return pa.concat_tables([pa.table(candidates), doubtful], promote_options="default")
+
+
+def _overlaps(
+    groups: np.ndarray, first: np.ndarray, stop: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The group, start and end of each longest range in which `count` of its intervals overlap.
 
     With starts and stops sorted apart, that is from each start to the stop `count - 1` places back.
     """
-    firsts = F.slice(F.sort_array(intervals["first"]), count, F.size(intervals))
-    ranges = F.arrays_zip(firsts.alias("start"), F.sort_array(intervals["stop"]).alias("end"))
-    return F.filter(ranges, lambda span: span["start"] < span["end"])
+    starts = np.sort(groups << 32 | first)[count - 1 :]
+    ends = np.sort(groups << 32 | stop)[: len(starts)]
+    starts, ends = starts[starts < ends], ends[starts < ends]
+    is_gap = np.ones(len(starts) + 1, bool)
+    is_gap[1:-1] = starts[1:] > ends[:-1]
+    return *np.divmod(starts[is_gap[:-1]], 1 << 32), ends[is_gap[1:]] % (1 << 32)
 
 
 @dataclass(frozen=True)
@@ -398,39 +426,33 @@ def _unsettled(doubtful: DataFrame, verified: DataFrame) -> DataFrame:
 def _prefixes(unsettled: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Each `node` with the `PassageSets.prefixes` of its unsettled passages, in code points."""
 
-    def with_starts(texts: pa.Array, *marks: pa.Array) -> Iterator[tuple[_Text, np.ndarray]]:
-        for text, *own in zip(_Text.all_of(texts, search), *map(_as_matrices, marks)):
+    def with_starts(shard: pa.Table) -> Iterator[tuple[_Text, np.ndarray, np.ndarray]]:
+        marks = (_as_matrices(shard[name].combine_chunks()) for name in ("shared", "settled"))
+        for text, *own in zip(_Text.all_of(shard["text"].combine_chunks(), search), *marks):
             is_shared, is_settled = (depth(*spans.T, len(text.shingles)) > 0 for spans in own)
-            yield text, np.flatnonzero(is_shared & ~is_settled)
-
-    def held(texts: pa.Array, shared: pa.Array, settled: pa.Array) -> pa.Array:
-        found = [
-            text.shingles[depth(at, at + search.width, len(text.shingles)) > 0]
-            for text, at in with_starts(texts, shared, settled)
-        ]
-        shingles = Ragged(np.concatenate(found), offsets_of(list(map(len, found))))
-        return shingles.distinct().to_lists()
-
-    def listed(texts: pa.Array, shared: pa.Array, settled: pa.Array, counts: pa.Array) -> pa.Array:
-        found = []
-        for (text, at), own in zip(with_starts(texts, shared, settled), _as_matrices(counts)):
+            at = np.flatnonzero(is_shared & ~is_settled)
+            covered = depth(at, at + search.width, len(text.shingles)) > 0
+            yield text, at, np.unique_counts(text.shingles[covered]).values
+
+    def count(shard: pa.Table) -> np.ndarray:
+        return tally(np.concatenate([held for *_, held in with_starts(shard)]), 1)
+
+    def finish(shard: pa.Table, totals: np.ndarray) -> pa.Table:
+        common, counts, found = totals["key"].copy(), totals["count"], []
+        for text, at, held in with_starts(shard):
+            places = common.searchsorted(held)
+            places = places[common.take(places, mode="clip") == held]
             holders = np.ones(len(text.passages.known), np.int64)
-            holders[text.passages.known.searchsorted(own[:, 0].view(np.uint64))] = own[:, 1]
+            holders[text.passages.known.searchsorted(common[places])] = counts[places]
             *kind, first, last = text.passages.prefixes(at, holders).T
             found.append(np.column_stack([*kind, text.starts[first], text.ends[last]]))
-        return _as_lists(found, "shingle", "size", "largest", "start", "end")
-
-    inputs = "text", "shared", "settled"
-    marked = texts.join(lookup_table(unsettled), "node")
-    shingle = F.explode(F.arrow_udf(held, "array<long>")(*inputs)).alias("shingle")
-    common = materialize(marked.select(shingle).groupBy("shingle").count().where("count > 1"))
-    counts = materialize(
-        skew_join(marked.select("node", shingle), common, "shingle")
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("shingle", "count")).alias("counts"))
-    )
-    prefixes = F.arrow_udf(listed, _PREFIXES)(*inputs, "counts").alias("prefixes")
-    stored = materialize(marked.join(counts, "node").select("node", prefixes))
+        prefixes = _as_lists(found, "shingle", "size", "largest", "start", "end")
+        return pa.table({"node": shard["node"], "prefixes": prefixes})
+
+    unsettled = lookup_table(unsettled)
+    schema = f"node {texts.schema['node'].dataType.simpleString()}, prefixes {_PREFIXES}"
+    marked = texts.join(unsettled, "node")
+    stored = materialize(map_with_totals(marked, _text_bytes(unsettled), count, finish, schema))
     return stored.select("node", F.inline("prefixes"))
 
 
@@ -471,7 +493,9 @@ def _with_all_holders(
             .withColumn("family", F.xxhash64("partner"))
         )
         compared = compared.union(pairs.drop("family"))
-        verified = verified.union(materialize(_verified(pairs, texts, search, _compare_in_full)))
+        named = lookup_table(pairs.select("node").union(pairs.select("partner")).distinct())
+        needed = skew_join(texts, named, "node", "left_semi")
+        verified = verified.union(materialize(_verified(pairs, needed, search, _compare_in_full)))
         holders = holders.where(F.col("place") > reach)
         waiting = holders.groupBy("kind").agg(*extremes)
         probes = skew_join(_still_open(probes, verified), waiting, "kind")
