@@ -1,25 +1,30 @@
 """Tagging decks with themes, by multinomial naive Bayes over their cards and commander.
 
 The model is a table of counts that is joined with the decks, so the number of different cards is
-not limited by any one machine's memory.
+not limited by any one machine's memory. A commander's decks have most cards in common, so they are
+scored together, in blocks of bounded size that each fetch a card's counts once.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwright.operators.baskets import pack, unpack
-from deckwright.operators.joins import lookup_table, skew_join
-from deckwright.operators.ranking import keep_first
-from deckwright.operators.reshape import stack
+from deckwright.operators.baskets import is_whole, pack, unpack
+from deckwright.operators.joins import deal, lookup_table, skew_join
+from deckwright.operators.ranking import keep_first, number_rows
 from deckwright.plans.decks import card_lines, deck_headers
 from deckwright.session import materialize
 
 # Every feature counts as seen this often under every theme, on top of the real sightings.
 SMOOTHING = 0.5
 
+FEATURES_PER_BLOCK = 500_000
+
 
 @dataclass(frozen=True)
 class ThemePredictions:
@@ -57,15 +62,14 @@ def predict_themes(decks: DataFrame, deck_cards: DataFrame, cutoff: datetime) ->
 
 
 def _features(headers: DataFrame, deck_cards: DataFrame) -> DataFrame:
-    """One row per deck and card or commander, as a hashed `feature` with the deck's `label`."""
+    """The basket table of each deck's hashed cards and commander, with `label` and `leader`."""
     leaders = headers.dropna(subset="commander_name")
     card_rows, leader_rows = (
         rows.select("deck_id", F.xxhash64(F.lit(name), name).alias("feature"))
         for rows, name in ((card_lines(deck_cards), "card_name"), (leaders, "commander_name"))
     )
-    baskets = pack(card_rows.union(leader_rows), "feature")
-    labeled = materialize(skew_join(baskets, headers.select("deck_id", "label"), "deck_id"))
-    return unpack(labeled, "feature").drop("size")
+    facts = headers.select("deck_id", "label", F.xxhash64("commander_name").alias("leader"))
+    return materialize(pack(card_rows.union(leader_rows), "feature", facts=facts))
 
 
 def _likeliest(training: DataFrame, priors: DataFrame, unlabeled: DataFrame) -> DataFrame:
@@ -74,24 +78,75 @@ def _likeliest(training: DataFrame, priors: DataFrame, unlabeled: DataFrame) ->
     A feature's log-likelihood is that of an unseen one plus a bonus. The first part is the same
     for all features of a theme, so only the pairs that were really seen need to be joined.
     """
-    sightings = materialize(training.groupBy("feature", "label").count())
+    sightings = materialize(unpack(training, "feature").groupBy("feature", "label").count())
     vocabulary = sightings.select(F.count_distinct("feature")).scalar()
     themes = (
         sightings.groupBy("label")
         .agg(F.sum("count").alias("total"))
         .withColumn("unseen", F.log(SMOOTHING / (F.col("total") + SMOOTHING * vocabulary)))
-        .join(priors, "label")
+        .join(priors.select("label", F.log("decks").alias("prior")), "label")
+    )
+    themes = lookup_table(number_rows(themes, [], ["label"], "theme"))
+    bonus = F.log1p(F.col("count") / SMOOTHING).alias("bonus")
+    model = skew_join(sightings, themes, "label").select(
+        "feature", "theme", "prior", "unseen", bonus
+    )
+    best = _best_in_blocks(unlabeled.where(is_whole()), model)
+    oversized = unlabeled.where(~is_whole())
+    if not oversized.isEmpty():
+        best = best.union(_best_by_joins(oversized, model))
+    return skew_join(best, themes, "theme").select("deck_id", "label")
+
+
+def _best_in_blocks(decks: DataFrame, model: DataFrame) -> DataFrame:
+    """`deck_id` and the best `theme`; no row is made for a deck's features or its other themes."""
+    counts = materialize(decks.groupBy("leader").agg(F.sum("size").alias("count")))
+    blocks = (counts.select(F.sum("count")).first()[0] or 0) // FEATURES_PER_BLOCK + 1
+    block = F.pmod(F.xxhash64("leader", "share"), F.lit(blocks)).alias("block")
+    decks = deal(decks, "leader", "deck_id", counts, FEATURES_PER_BLOCK)
+    decks = decks.select(block, "deck_id", "items").groupBy(F.col("block"))
+
+    def features_of(block: pa.Table) -> pa.Table:
+        features = block["items"].combine_chunks().flatten().unique()
+        return pa.table({"block": pa.repeat(block["block"][0], len(features)), "feature": features})
+
+    asked = decks.applyInArrow(features_of, "block long, feature long")
+    weights = model.groupBy("feature").agg(
+        F.collect_list(F.struct("theme", "prior", "unseen", "bonus")).alias("weights")
     )
-    bonuses = sightings.withColumn("bonus", F.log1p(F.col("count") / SMOOTHING)).drop("count")
-    # A row without a label counts the features that have been seen under any theme.
-    seen = lookup_table(stack([bonuses, sightings.select("feature").distinct()]))
-    matches = F.max("matches").over(Window.partitionBy("deck_id"))
-    evidence = (
-        skew_join(unlabeled.drop("label"), seen, "feature")
-        .groupBy("deck_id", "label")
-        .agg(F.sum("bonus").alias("bonus"), F.count("*").alias("matches"))
-        .withColumn("features", matches)
+    fetched = skew_join(asked, weights, "feature").groupBy("block")
+    return decks.cogroup(fetched).applyInArrow(_best_of_block, "deck_id long, theme long")
+
+
+def _best_of_block(decks: pa.Table, model: pa.Table) -> pa.Table:
+    items, lists = decks["items"].combine_chunks(), model["weights"].combine_chunks()
+    features = pc.index_in(items.flatten(), model["feature"].combine_chunks())
+    rows = items.value_parent_indices().filter(features.is_valid()).to_numpy()
+    features = features.drop_null().to_numpy().astype(np.intp)
+    known = np.bincount(rows, minlength=len(decks))
+
+    owners = lists.value_parent_indices().to_numpy()
+    themes, prior, unseen, bonus = (field.to_numpy() for field in lists.flatten().flatten())
+    best, highest = np.zeros(len(decks), np.int64), np.full(len(decks), -np.inf, np.float32)
+    for theme, at in zip(*np.unique(themes, return_index=True)):
+        bonuses = np.bincount(owners, bonus * (themes == theme), len(model))
+        earned = np.bincount(rows, bonuses[features], len(decks))
+        score = (prior[at] + known * unseen[at] + earned).astype(np.float32)
+        wins = (earned > 0) & (score > highest)
+        best[wins], highest[wins] = theme, score[wins]
+    return pa.table({"deck_id": decks["deck_id"], "theme": best}).filter(best > 0)
+
+
+def _best_by_joins(decks: DataFrame, model: DataFrame) -> DataFrame:
+    """As `_best_in_blocks`, for decks that are too large to be in one block."""
+    held = unpack(decks, "feature").select("deck_id", "feature")
+    known = skew_join(held, model, "feature", "left_semi").groupBy("deck_id").count()
+    score = F.col("prior") + F.col("count") * F.col("unseen") + F.col("bonus")
+    scored = (
+        skew_join(held, model, "feature")
+        .groupBy("deck_id", "theme", "prior", "unseen")
+        .agg(F.sum("bonus").alias("bonus"))
+        .join(known, "deck_id")
+        .withColumn("score", score.cast("float"))
     )
-    score = F.log("decks") + F.col("features") * F.col("unseen") + F.col("bonus")
-    scored = skew_join(evidence, themes, "label").withColumn("score", score.cast("float"))
-    return keep_first(scored, ["deck_id"], [F.desc("score"), "label"]).select("deck_id", "label")
+    return keep_first(scored, ["deck_id"], [F.desc("score"), "theme"]).select("deck_id", "theme")

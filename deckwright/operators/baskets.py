@@ -21,7 +21,12 @@ _CONTENT = ("size", "items")
 
 
 def pack(
-    rows: DataFrame, item: str, max_items: int = MAX_ITEMS, counts: DataFrame | None = None
+    rows: DataFrame,
+    item: str,
+    max_items: int = MAX_ITEMS,
+    counts: DataFrame | None = None,
+    facts: DataFrame | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """The basket table of `rows`, whose other columns are the keys and must not be null.
 
@@ -29,13 +34,17 @@ def pack(
 
     Counting rows first proves for nearly every set that it fits an array. `counts` may offer
     that ready-made: some of the key columns with their `count` in any table that includes `rows`.
+
+    `facts` are joined on all keys, `inner` or `left`, where the arrays are made. That spares the
+    arrays the shuffle of a later join.
     """
     keys = [name for name in rows.columns if name != item]
     items = F.sort_array(F.collect_set(item)).alias("items")
 
     def whole(ordinary: DataFrame) -> DataFrame:
         baskets = ordinary.groupBy(*keys).agg(items)
-        return baskets.select(*keys, F.size("items").cast("long").alias("size"), "items")
+        baskets = baskets.select(*keys, F.size("items").cast("long").alias("size"), "items")
+        return baskets if facts is None else baskets.join(facts, keys, how)
 
     counts = rows.groupBy(*keys).count() if counts is None else counts
     crowded = counts.where(F.col("count") > max_items).drop("count")
@@ -48,6 +57,8 @@ def pack(
     alone = F.when(F.col("size") > max_items, F.col(item)).alias("_alone")
     measured = sized.groupBy(*keys, "size", alone).agg(items).drop("_alone")
     measured = measured.where(is_whole() | (F.size("items") == 1))
+    if facts is not None:
+        measured = skew_join(measured, facts, keys, how)
     return whole(skew_join(rows, crowded, crowded.columns, "left_anti")).unionByName(measured)
 
 
