@@ -1,10 +1,10 @@
 """Advice on each submitted deck: is it legal, how well does it fit, and what should change."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.functions.numbers import or_zero
-from deckwright.operators.baskets import best_missing, unpack
+from deckwright.operators.baskets import MAX_ITEMS, best_missing
 from deckwright.operators.joins import flag_matches, lookup_table, skew_join
 from deckwright.operators.reshape import stack
 from deckwright.plans.cards import commander_cards, distinct_cards
@@ -32,17 +32,42 @@ def upgrades(
 
 
 def fit_scores(decks: DataFrame, deck_cards: DataFrame, recommendations: DataFrame) -> DataFrame:
-    """How well every deck's cards suit its commander, and the first card to cut."""
+    """How well every deck's cards suit its commander, and the first card to cut.
+
+    A deck meets its commander's scores as one map, so its cards are never shuffled one by one.
+    Only a commander with more than `MAX_ITEMS` scores has them in several pages.
+    """
     headers = deck_headers(decks, "commander_name")
-    scored = skew_join(
-        unpack(skew_join(deck_baskets(deck_cards), headers, "deck_id"), "card_name"),
-        lookup_table(best_scores(recommendations, "commander_name")),
-        ["commander_name", "card_name"],
-        "left",
+    scores = materialize(best_scores(recommendations, "commander_name"))
+    paged = scores.groupBy("commander_name").agg(F.ceil(F.count("*") / MAX_ITEMS).alias("pages"))
+    paged = lookup_table(paged.where(F.col("pages") > 1))
+
+    def page_of(card: Column) -> Column:
+        return F.zeroifnull(F.pmod(F.xxhash64(card), F.col("pages")))
+
+    entries = F.collect_list(F.struct("card_name", "synergy_score"))
+    pages = (
+        skew_join(scores, paged, "commander_name", "left")
+        .groupBy("commander_name", page_of(F.col("card_name")).alias("page"))
+        .agg(F.map_from_entries(entries).alias("scores"))
+    )
+    is_paged, items = F.col("pages").isNotNull(), F.col("items")
+    wanted = F.when(is_paged, F.array_distinct(F.transform(items, page_of))).otherwise(F.lit([0]))
+    on_page = F.filter(items, lambda card: page_of(card) == F.col("page"))
+    asked = (
+        skew_join(deck_baskets(deck_cards, headers), paged, "commander_name", "left")
+        .withColumn("page", F.explode(wanted))
+        .withColumn("items", F.when(is_paged, on_page).otherwise(items))
+    )
+    listed = F.array_intersect(items, F.map_keys("scores"))
+    scored = (
+        skew_join(asked, pages, ["commander_name", "page"], "left")
+        .select("deck_id", "size", "scores", F.explode_outer(listed).alias("card_name"))
+        .withColumn("synergy_score", F.col("scores")[F.col("card_name")])
     )
     score = F.col("synergy_score")
     per_deck = scored.groupBy("deck_id").agg(
-        F.count("*").alias("cards"),
+        F.max("size").alias("cards"),
         F.count(score).alias("scored_cards"),
         F.count_if(score < 0).alias("avoid_cards"),
         F.sum(F.when(score > 0, score)).alias("total_synergy"),

@@ -24,9 +24,14 @@ def led_lines(deck_cards: DataFrame, *extra: str) -> DataFrame:
     return deck_cards.where(complete).select("deck_id", "commander_name", "card_name", *extra)
 
 
-def deck_baskets(deck_cards: DataFrame) -> DataFrame:
-    """The basket table of all decks that have a line: their cards, whatever the quantity."""
-    return pack(deck_cards.select("deck_id", "card_name"), "card_name")
+def deck_baskets(
+    deck_cards: DataFrame, headers: DataFrame | None = None, how: str = "inner"
+) -> DataFrame:
+    """The basket table of all decks that have a line: their cards, whatever the quantity.
+
+    Any `headers` are joined to it by `deck_id`, without moving the cards again.
+    """
+    return pack(deck_cards.select("deck_id", "card_name"), "card_name", facts=headers, how=how)
 
 
 def led_decks(deck_cards: DataFrame) -> DataFrame:

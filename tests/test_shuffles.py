@@ -52,3 +52,27 @@ def shuffles(plans: str) -> list[set[str]]:
 
 def test_themes_are_scored_without_a_row_per_deck_and_card(plans, large_lookups):
     assert not any({"deck_id", "feature"} <= own for own in shuffles(plans("learned_deck_themes")))
+
+
+def test_decks_meet_their_scores_without_a_row_per_deck_and_card(plans, large_lookups):
+    carried = shuffles(plans("deck_synergy_scores"))
+    assert not any({"deck_id", "card_name"} <= own for own in carried)
+
+
+def test_scores_in_several_pages_reach_small_and_oversized_decks(spark, tmp_path):
+    names = [f"card {at}" for at in range(2500)]
+    entries = [
+        list_row("row", "high_synergy", at, name=name, synergy=0.5 if at % 2 else -1.0 - at)
+        for at, name in enumerate(names)
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        decks=[deck(1, "Leader"), deck(2, "Leader")],
+        deck_cards=deck_lines(1, None, [*names[:10], "other"]) + deck_lines(2, None, names[:1200]),
+        commanders=[commander("row", "id", "Leader")],
+        commander_lists=entries,
+    )
+    assert sorted(map(tuple, all_queries()["deck_synergy_scores"](spark, data_dir).collect())) == [
+        (1, "Leader", 11, 10, 5, 2.5, "card 8"),
+        (2, "Leader", 1200, 1200, 600, 300.0, "card 1198"),
+    ]
