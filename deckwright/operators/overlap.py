@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.operators.baskets import best_missing, pack
-from deckwright.operators.joins import flag_matches, gather, lookup_table, salted_join, skew_join
+from deckwright.operators.joins import flag_matches, lookup_table, salted_join, skew_join
 from deckwright.operators.ranking import running_totals, top_k
 from deckwright.operators.reshape import stack
-from deckwright.session import materialize
+from deckwright.session import materialize, task_count
 
 MAX_SETS_OF_RARE_ITEM = 64
 
+# One task counts about this many meetings of a probe and a set in a rare item.
+MEETINGS_PER_TASK = 500_000
+
 # From the number of shared items and the size of the set to a positive score.
 Score = Callable[[Column, Column], Column]
 
@@ -85,7 +88,7 @@ class SetIndex:
         read several times. Pairs of `probe_id` and `set_id` in `excluded` are never candidates.
         """
         size, commons, rare = F.col("set_size"), F.col("commons"), F.col("shared_rare")
-        pairs = materialize(self._rare_overlaps(probes).join(excluded, _PAIR, "left_anti"))
+        pairs = materialize(self._rare_overlaps(probes, excluded))
 
         # Rare items alone assure a probe of some k-th best score; whatever cannot reach it is out.
         assured = pairs.select("probe_id", score(rare, size).alias("floor"))
@@ -136,13 +139,34 @@ class SetIndex:
         itself = large_enough.select("set_id", "set_id", F.lit(-1)).distinct()
         return singly.union(wholesale).union(itself).toDF("set_id", "other_id", "links")
 
-    def _rare_overlaps(self, probes: DataFrame) -> DataFrame:
-        """The pairs of a probe and a set that share rare items, counted in `shared_rare`."""
+    def _rare_overlaps(self, probes: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
+        """The pairs of a probe and a set that share rare items, counted in `shared_rare`.
+
+        The join emits many rows for each that it reads, which adaptive execution cannot see. Those
+        are therefore counted first, and grouped only once they are dealt into enough tasks.
+        """
         asking, known = (rows.where(~F.col("is_common")) for rows in (probes, self.postings))
+        asked, held = (rows.groupBy("item").count() for rows in (asking, known))
+        per_item = asked.join(held.withColumnRenamed("count", "holders"), "item")
+        total = per_item.select(F.sum(F.col("count") * F.col("holders"))).first()[0] or 0
+
+        facts = [name for name in _about_probe(probes) if name != "probe_id"]
+        facts += ["set_size", "commons"]
+        meetings = skew_join(asking, known.drop("is_common"), "item").select(*_PAIR, *facts)
+        # An excluded pair comes as a row without facts, which spares it a join of its own.
+        barred = [] if excluded is None else [excluded.select(*_PAIR).dropna()]
+        tasks = max(total // MEETINGS_PER_TASK + 1, task_count(probes.sparkSession))
         return (
-            skew_join(gather(asking, "probe_id"), known.drop("is_common"), "item")
-            .groupBy(*_about_probe(probes), "set_id", "set_size", "commons")
-            .agg(F.count("*").alias("shared_rare"))
+            stack([meetings, *barred])
+            .repartition(tasks, "probe_id")
+            .groupBy(*_PAIR)
+            .agg(
+                *(F.max(name).alias(name) for name in facts),
+                F.count("*").alias("shared_rare"),
+                F.bool_and(F.col("set_size").isNotNull()).alias("is_allowed"),
+            )
+            .where("is_allowed")
+            .drop("is_allowed")
         )
 
     def _with_shared(self, pairs: DataFrame, probes: DataFrame) -> DataFrame:
