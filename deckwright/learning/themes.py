@@ -103,7 +103,7 @@ def _best_in_blocks(decks: DataFrame, model: DataFrame) -> DataFrame:
     counts = materialize(decks.groupBy("leader").agg(F.sum("size").alias("count")))
     blocks = (counts.select(F.sum("count")).first()[0] or 0) // FEATURES_PER_BLOCK + 1
     block = F.pmod(F.xxhash64("leader", "share"), F.lit(blocks)).alias("block")
-    decks = deal(decks, "leader", "deck_id", counts, FEATURES_PER_BLOCK)
+    decks = deal(decks, "leader", ["deck_id"], counts, FEATURES_PER_BLOCK)
     decks = decks.select(block, "deck_id", "items").groupBy(F.col("block"))
 
     def features_of(block: pa.Table) -> pa.Table:

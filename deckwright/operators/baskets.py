@@ -11,12 +11,14 @@ of a set are still next to each other, so grouping them again is finished before
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckwright.operators.joins import lookup_table, skew_join
+from deckwright.operators.joins import deal, lookup_table, skew_join
 from deckwright.operators.ranking import Order, number_rows, top_k
-from deckwright.session import materialize
+from deckwright.session import materialize, task_count
 
 MAX_ITEMS = 1024
+ITEMS_PER_TASK = 1_000_000
 
+_SHARES_PER_TASK = 4
 _CONTENT = ("size", "items")
 
 
@@ -27,6 +29,7 @@ def pack(
     counts: DataFrame | None = None,
     facts: DataFrame | None = None,
     how: str = "inner",
+    by: str | None = None,
 ) -> DataFrame:
     """The basket table of `rows`, whose other columns are the keys and must not be null.
 
@@ -36,13 +39,21 @@ def pack(
     that ready-made: some of the key columns with their `count` in any table that includes `rows`.
 
     `facts` are joined on all keys, `inner` or `left`, where the arrays are made. That spares the
-    arrays the shuffle of a later join.
+    arrays the shuffle of a later join. Likewise, sets that agree in the key `by` are made in one
+    task, or in several if they are too many for one, and need no `gather` afterwards.
     """
     keys = [name for name in rows.columns if name != item]
     items = F.sort_array(F.collect_set(item)).alias("items")
 
     def whole(ordinary: DataFrame) -> DataFrame:
-        baskets = ordinary.groupBy(*keys).agg(items)
+        if by is None:
+            baskets = ordinary.groupBy(*keys).agg(items)
+        else:
+            sizes = counts if by in counts.columns else materialize(rows.groupBy(by).count())
+            needed = (sizes.select(F.sum("count")).first()[0] or 0) // ITEMS_PER_TASK + 1
+            shares = deal(ordinary, by, keys, sizes, ITEMS_PER_TASK // _SHARES_PER_TASK)
+            shares = shares.repartition(max(needed, task_count(rows.sparkSession)), by, "share")
+            baskets = shares.groupBy(*keys, "share").agg(items)
         baskets = baskets.select(*keys, F.size("items").cast("long").alias("size"), "items")
         return baskets if facts is None else baskets.join(facts, keys, how)
 

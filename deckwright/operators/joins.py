@@ -91,7 +91,9 @@ def gather(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.withColumn("_keys", F.xxhash64(*keys)).hint("rebalance", "_keys").drop("_keys")
 
 
-def deal(rows: DataFrame, key: str, unit: str, counts: DataFrame, per_share: int) -> DataFrame:
+def deal(
+    rows: DataFrame, key: str, unit: Sequence[str], counts: DataFrame, per_share: int
+) -> DataFrame:
     """Add a `share` that cuts each `key` into parts of about `per_share`, but cuts no `unit`.
 
     `counts` has `key` and a `count`, which is added up. A null key is a key like any other.
@@ -101,7 +103,7 @@ def deal(rows: DataFrame, key: str, unit: str, counts: DataFrame, per_share: int
     )
     large = lookup_table(parts.where(F.col("_parts") > 1))
     sized = skew_join(rows.withColumn("_key", F.xxhash64(key)), large, "_key", "left")
-    share = F.zeroifnull(F.pmod(F.xxhash64(unit), F.col("_parts")))
+    share = F.zeroifnull(F.pmod(F.xxhash64(*unit), F.col("_parts")))
     return sized.select(*rows.columns, share.alias("share"))
 
 

@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from deckwright.functions.cards import type_list
 from deckwright.functions.numbers import exact_product
-from deckwright.operators.baskets import unpack
 from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.ranking import top_k
-from deckwright.plans.cards import with_card_facts
+from deckwright.plans.cards import cards_by_name
 from deckwright.plans.decks import (
     card_lines,
     count_decks,
     count_holders,
+    count_led_holders,
     deck_baskets,
     deck_headers,
-    led_baskets,
     led_decks,
 )
 from deckwright.plans.staging import HIGH_SYNERGY, NEW_CARD, TOP_CARDS
@@ -54,7 +53,7 @@ def recommendation_lists(deck_cards: DataFrame, cards: DataFrame, length: int) -
     kind = F.col("recommendation_type")
     merit = F.when(kind == HIGH_SYNERGY, found - expected).otherwise(F.col("num_decks"))
     offers = (
-        with_card_facts(_deck_counts(deck_cards), classified, "type_list", "new_list")
+        _deck_counts(deck_cards, cards_by_name(classified, "type_list", "new_list"))
         .withColumn("recommendation_type", F.explode(lists))
         .where(kind.isNotNull())
     )
@@ -95,30 +94,31 @@ def theme_lists(decks: DataFrame, deck_cards: DataFrame, min_decks: int, length:
     )
 
 
-def _deck_counts(deck_cards: DataFrame) -> DataFrame:
+def _deck_counts(deck_cards: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Distinct decks with a commander and a card, with the commander, with the card, and in all.
 
     The lines are shuffled only once, for the first count. A card's decks are the sum over its
     commanders, less the double counting of the odd deck whose lines name several commanders.
+    Any `facts` per `card_name` are added in the same join as that sum.
     """
     decks = led_decks(deck_cards)
-    baskets = led_baskets(deck_cards, decks)
     leaders = decks.groupBy("deck_id").agg((F.count("*") > 1).alias("several"))
     all_decks, any_mixed = leaders.select(F.count("*"), F.bool_or("several")).first()
-    if any_mixed:
-        baskets = materialize(baskets)
 
-    counts = count_holders(baskets, "num_decks", "commander_name")
+    counts = materialize(count_led_holders(deck_cards, decks, "num_decks"))
     per_card = counts.select("card_name", "num_decks")
     if any_mixed:
-        mixed = skew_join(baskets, lookup_table(leaders.where("several")), "deck_id", "left_semi")
-        surplus = unpack(mixed, "card_name").groupBy("card_name", "deck_id").agg(1 - F.count("*"))
+        several = lookup_table(leaders.where("several"))
+        mixed = skew_join(led_lines(deck_cards), several, "deck_id", "left_semi").distinct()
+        surplus = mixed.groupBy("card_name", "deck_id").agg(1 - F.count("*"))
         per_card = per_card.union(surplus.drop("deck_id"))
 
     card_decks = per_card.groupBy("card_name").agg(F.sum("num_decks").alias("card_decks"))
     potential_decks = decks.groupBy("commander_name").agg(F.count("*").alias("potential_decks"))
+    if facts is not None:
+        card_decks = card_decks.join(facts, "card_name", "left")
     counts = skew_join(counts, card_decks, "card_name", "left")
-    counts = skew_join(counts, potential_decks, "commander_name", "left")
+    counts = skew_join(counts, lookup_table(potential_decks), "commander_name", "left")
     return counts.withColumn("all_decks", F.lit(all_decks))
 
 

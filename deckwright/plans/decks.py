@@ -57,3 +57,13 @@ def count_holders(baskets: DataFrame, name: str, *keys: str) -> DataFrame:
     """Per `keys` and card, the number of decks in `baskets` that hold it, as the column `name`."""
     held = unpack(gather(baskets, *keys), "card_name")
     return held.groupBy(*keys, "card_name").agg(F.count("*").alias(name))
+
+
+def count_led_holders(deck_cards: DataFrame, decks: DataFrame, name: str) -> DataFrame:
+    """Per commander and card, the decks whose lines name both, with one shuffle of the lines.
+
+    `decks` are the `led_decks` of these lines, or of any table that includes them.
+    """
+    baskets = pack(led_lines(deck_cards), "card_name", counts=decks, by="commander_name")
+    held = unpack(baskets, "card_name")
+    return held.groupBy("commander_name", "card_name").agg(F.count("*").alias(name))

@@ -76,3 +76,14 @@ def test_scores_in_several_pages_reach_small_and_oversized_decks(spark, tmp_path
         (1, "Leader", 11, 10, 5, 2.5, "card 8"),
         (2, "Leader", 1200, 1200, 600, 300.0, "card 1198"),
     ]
+
+
+def card_shuffles(plans: str) -> int:
+    """How many shuffles carry the cards of decks: as lines, as arrays, or as unfinished arrays."""
+    arrays, decks, parts = {"items", "other_items"}, {"deck_id", "set_id"}, {"card_name", "buf"}
+    carried = [own for own in shuffles(plans) if "score" not in own]
+    return sum(bool(own & arrays or (own & decks and own & parts)) for own in carried)
+
+
+def test_recommendation_lists_shuffle_the_cards_once(plans):
+    assert card_shuffles(plans("deck_recommendation_lists")) == 1
