@@ -29,7 +29,8 @@ def complete_decks(deck_cards: DataFrame, min_cards: int, limit: int) -> GradedS
     the share of that build's decks that hold it.
     """
     decks = _hide_one_card(deck_cards, min_cards)
-    builds = _split(decks.drop("hidden"), MIN_DECKS_TO_SPLIT).select("deck_id", "build")
+    hashed = decks.withColumn("items", F.transform("items", lambda card: F.xxhash64(card)))
+    builds = _split(hashed.drop("hidden"), MIN_DECKS_TO_SPLIT).select("deck_id", "build")
     decks = skew_join(decks, lookup_table(builds), "deck_id", "left")
     decks = materialize(decks.fillna(0, ["build"]))
 
@@ -42,6 +43,7 @@ def complete_decks(deck_cards: DataFrame, min_cards: int, limit: int) -> GradedS
 
 
 def _split(baskets: DataFrame, min_decks: int) -> DataFrame:
+    """Cluster baskets of hashed cards; clustering only tells cards apart, and needs no names."""
     sets = baskets.withColumnsRenamed({"commander_name": "group", "deck_id": "set_id"})
     clusters = two_means(sets, min_decks)
     return clusters.toDF("commander_name", "deck_id", "build", "build_size", "distance")
@@ -59,8 +61,7 @@ def _hide_one_card(deck_cards: DataFrame, min_cards: int) -> DataFrame:
         .groupBy("deck_id")
         .agg(F.coalesce(F.min("commander_name"), F.lit("")).alias("commander_name"))
     )
-    large_enough = deck_baskets(deck_cards).where(F.col("size") >= min_cards)
-    decks = materialize(skew_join(large_enough, leaders, "deck_id"))
+    decks = materialize(deck_baskets(deck_cards, leaders).where(F.col("size") >= min_cards))
     return take_out(decks, F.pmod("deck_id", "size"), "hidden")
 
 

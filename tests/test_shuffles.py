@@ -87,3 +87,7 @@ def card_shuffles(plans: str) -> int:
 
 def test_recommendation_lists_shuffle_the_cards_once(plans):
     assert card_shuffles(plans("deck_recommendation_lists")) == 1
+
+
+def test_completion_joins_commanders_without_moving_the_cards(plans):
+    assert card_shuffles(plans("learned_deck_completion")) == 5
