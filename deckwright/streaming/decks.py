@@ -51,7 +51,7 @@ class DeckInclusion(LiveTable):
             weighted.append(before.withColumn("weight", F.lit(-1)))
 
         leaders = batch.select("deck_id", "commander_name").dropna().distinct()
-        revised = skew_join(deck_baskets(batch), leaders, "deck_id", "left")
+        revised = deck_baskets(batch, leaders, "left")
         after = materialize(revised.withColumn("revision", F.lit(batch_id).cast("long")))
         super().apply(stack([*weighted, after.withColumn("weight", F.lit(1))]), batch_id)
         sharded = after.withColumn("shard", _shard()).hint("rebalance", "shard")

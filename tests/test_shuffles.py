@@ -91,3 +91,8 @@ def test_recommendation_lists_shuffle_the_cards_once(plans):
 
 def test_completion_joins_commanders_without_moving_the_cards(plans):
     assert card_shuffles(plans("learned_deck_completion")) == 5
+
+
+def test_a_streamed_batch_joins_commanders_without_moving_the_cards(plans):
+    # By deck for the arrays, by commander for the counts, and by shard for the store.
+    assert card_shuffles(plans("stream_deck_inclusion")) == 3
