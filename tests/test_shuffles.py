@@ -96,3 +96,7 @@ def test_completion_joins_commanders_without_moving_the_cards(plans):
 def test_a_streamed_batch_joins_commanders_without_moving_the_cards(plans):
     # By deck for the arrays, by commander for the counts, and by shard for the store.
     assert card_shuffles(plans("stream_deck_inclusion")) == 3
+
+
+def test_synergy_shuffles_the_cards_once(plans):
+    assert card_shuffles(plans("deck_card_synergy")) == 1
