@@ -7,7 +7,7 @@ from deckwright.learning.suggestions import GradedSuggestions, best_first, fill_
 from deckwright.operators.baskets import best_missing, take_out, unpack
 from deckwright.operators.joins import gather, lookup_table, skew_join
 from deckwright.operators.two_means import two_means
-from deckwright.plans.decks import deck_baskets, led_baskets
+from deckwright.plans.decks import deck_baskets, led_baskets, led_lines
 from deckwright.session import materialize
 
 # With fewer decks than this, a commander is not split into builds.
@@ -19,7 +19,8 @@ PRIOR_DECKS = 10
 
 def commander_builds(deck_cards: DataFrame, min_decks: int = MIN_DECKS_TO_SPLIT) -> DataFrame:
     """Each deck's build, 0 or 1, and its squared distance from that build's average deck."""
-    return _split(materialize(led_baskets(deck_cards)), min_decks)
+    hashed = led_lines(deck_cards).withColumn("card_name", F.xxhash64("card_name"))
+    return _split(materialize(led_baskets(hashed)), min_decks)
 
 
 def complete_decks(deck_cards: DataFrame, min_cards: int, limit: int) -> GradedSuggestions:

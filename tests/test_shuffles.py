@@ -100,3 +100,8 @@ def test_a_streamed_batch_joins_commanders_without_moving_the_cards(plans):
 
 def test_synergy_shuffles_the_cards_once(plans):
     assert card_shuffles(plans("deck_card_synergy")) == 1
+
+
+def test_builds_are_learned_from_numbers_and_not_from_names(plans):
+    kinds = re.findall(r"collect_set\(card_name#\d+(L?)", plans("learned_commander_builds"))
+    assert set(kinds) == {"L"}
