@@ -13,6 +13,7 @@ from deckwright.plans.decks import (
     card_lines,
     count_decks,
     count_holders,
+    count_led_holders,
     deck_baskets,
     deck_headers,
     led_baskets,
@@ -57,7 +58,7 @@ def inclusion_gaps(recommendations: DataFrame, deck_cards: DataFrame) -> DataFra
     rate = ratio(F.col("num_decks"), F.col("potential_decks"))
     rated = named(recommendations).where(rate.isNotNull())
     published = keep_first(rated, pair, TIE_BREAKERS).select(*pair, rate.alias("published_rate"))
-    holders = count_holders(led_baskets(deck_cards), "observed_holding", "commander_name")
+    holders = count_led_holders(deck_cards, led_decks(deck_cards), "observed_holding")
     compared = skew_join(
         published.join(holders, pair, "left"),
         count_decks(deck_cards, "observed_decks", "commander_name"),

@@ -105,3 +105,7 @@ def test_synergy_shuffles_the_cards_once(plans):
 def test_builds_are_learned_from_numbers_and_not_from_names(plans):
     kinds = re.findall(r"collect_set\(card_name#\d+(L?)", plans("learned_commander_builds"))
     assert set(kinds) == {"L"}
+
+
+def test_observed_inclusion_shuffles_the_cards_once(plans):
+    assert card_shuffles(plans("published_vs_observed_inclusion")) == 1
