@@ -76,7 +76,7 @@ def theme_lists(decks: DataFrame, deck_cards: DataFrame, min_decks: int, length:
     """
     theme = ["commander_name", "theme"]
     headers = deck_headers(decks, *theme).dropna()
-    tagged = materialize(skew_join(deck_baskets(card_lines(deck_cards)), headers, "deck_id"))
+    tagged = materialize(deck_baskets(card_lines(deck_cards), headers))
     sizes = count_decks(tagged, "theme_decks", *theme)
     totals = sizes.groupBy("commander_name").agg(F.sum("theme_decks").alias("tagged_decks"))
     sizes = skew_join(sizes.where(F.col("theme_decks") >= min_decks), totals, "commander_name")

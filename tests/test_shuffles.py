@@ -109,3 +109,7 @@ def test_builds_are_learned_from_numbers_and_not_from_names(plans):
 
 def test_observed_inclusion_shuffles_the_cards_once(plans):
     assert card_shuffles(plans("published_vs_observed_inclusion")) == 1
+
+
+def test_theme_lists_join_tags_without_moving_the_cards(plans):
+    assert card_shuffles(plans("theme_card_recommendations")) == 2
