@@ -16,7 +16,6 @@ from deckwright.plans.decks import (
     count_led_holders,
     deck_baskets,
     deck_headers,
-    led_baskets,
     led_decks,
     led_lines,
 )
@@ -129,7 +128,7 @@ def mana_curves(deck_cards: DataFrame, cards: DataFrame) -> DataFrame:
         .agg(F.max("quantity") - 1)
     )
     decks = led_decks(deck_cards)
-    first_copies = count_holders(led_baskets(deck_cards, decks), "copies", "commander_name")
+    first_copies = count_led_holders(deck_cards, decks, "copies")
     per_card = first_copies.union(further_copies.drop("deck_id"))
     curves = (
         skew_join(per_card, costs, "card_name")

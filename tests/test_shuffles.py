@@ -113,3 +113,7 @@ def test_observed_inclusion_shuffles_the_cards_once(plans):
 
 def test_theme_lists_join_tags_without_moving_the_cards(plans):
     assert card_shuffles(plans("theme_card_recommendations")) == 2
+
+
+def test_mana_curves_shuffle_first_and_further_copies_once_each(plans):
+    assert card_shuffles(plans("commander_mana_curve")) == 2
