@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.operators.baskets import MAX_ITEMS, content_key, is_whole, pack, unpack
-from deckwright.operators.joins import salted_join, skew_join
+from deckwright.operators.joins import lookup_table, salted_join, skew_join
 from deckwright.session import materialize
 
 # The chance of missing a pair right at the threshold; it falls quickly above that.
@@ -31,9 +31,10 @@ def near_copies(
     `set_id` its `group`. The result has `set_id` below `other_id`, `group`, `shared` and
     `similarity`. Equal sets are searched for only once, through one original, and never missed.
     """
-    baskets = pack(memberships.withColumn("item", F.xxhash64("item")), "item", max_items)
+    hashed = memberships.withColumn("item", F.xxhash64("item"))
+    baskets = pack(hashed, "item", max_items, facts=groups)
     keyed = baskets.where(F.col("size") >= min_size).withColumn("content", content_key("set_id"))
-    sets = materialize(skew_join(keyed, groups, "set_id"))
+    sets = materialize(keyed)
     overlaps = _overlaps(_candidates(sets, threshold), sets)
     shared = F.col("shared")
     similar = materialize(
@@ -47,8 +48,10 @@ def near_copies(
 def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs of originals that agree in some band; there are as many as `MISS_RATE` needs."""
     bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(min(threshold, 0.99) ** BAND_LENGTH)))
-    originals = sets.groupBy("group", "content").agg(F.min("set_id").alias("set_id"))
-    signed = _signatures(skew_join(sets, originals, "set_id", "left_semi"), bands * BAND_LENGTH)
+    ids = sets.where(is_whole()).select("group", "content", "set_id")
+    firsts = ids.groupBy("group", "content").agg(F.min("set_id").alias("set_id"))
+    copies = lookup_table(ids.select("set_id").join(firsts, "set_id", "left_anti"))
+    signed = _signatures(skew_join(sets, copies, "set_id", "left_anti"), bands * BAND_LENGTH)
     buckets = F.transform(
         F.lit(list(range(1, bands * BAND_LENGTH, BAND_LENGTH))),
         lambda start: F.xxhash64("group", start, F.slice("signature", start, BAND_LENGTH)),
@@ -92,6 +95,8 @@ def _signatures(sets: DataFrame, length: int) -> DataFrame:
 def _overlaps(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     """The exact overlap of each candidate: of two arrays, or else item by item."""
     pair = ["group", "content", "size", "other_content", "other_size"]
+    named = candidates.select(F.explode(F.array("set_id", "other_set_id")).alias("set_id"))
+    sets = skew_join(sets, lookup_table(named.distinct()), "set_id", "left_semi")
     arrays = sets.withColumn("items", F.when(is_whole(), F.col("items")))
     arrays = arrays.where(F.isnotnull("items")).union(arrays.where(F.isnull("items")).distinct())
     one_side = skew_join(candidates, arrays, "set_id")

@@ -117,3 +117,8 @@ def test_theme_lists_join_tags_without_moving_the_cards(plans):
 
 def test_mana_curves_shuffle_first_and_further_copies_once_each(plans):
     assert card_shuffles(plans("commander_mana_curve")) == 2
+
+
+def test_the_search_for_copies_shuffles_no_finished_array_before_it_has_candidates(plans):
+    before_candidates = plans("copied_decks").partition("other_set_id")[0]
+    assert not any("items" in own for own in shuffles(before_candidates))
