@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwright.operators.baskets import pack
 from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.ranking import top_k
 from deckwright.operators.sketches import estimate_distinct, heavy_hitters
-from deckwright.plans.decks import card_lines, count_holders, deck_headers, led_decks, led_lines
+from deckwright.plans.decks import card_lines, count_led_holders, deck_headers, led_decks, led_lines
 
 # Percentiles are off by at most one in this many ranks.
 _RANK_ACCURACY = 1000
@@ -65,11 +64,10 @@ def sampled_inclusion(deck_cards: DataFrame, sample_size: int, seed: int) -> Dat
     lottery = [F.xxhash64(F.lit(seed), *deck), "deck_id"]
     drawn = top_k(all_decks, ["commander_name"], lottery, sample_size)
     sample = skew_join(lines, lookup_table(drawn.select(*deck)), deck, "left_semi")
-    baskets = pack(sample, "card_name", counts=all_decks)
-    holding = count_holders(baskets, "sample_holding", "commander_name")
+    holding = count_led_holders(sample, all_decks, "sample_holding")
     sizes = all_decks.groupBy("commander_name").agg(F.count("*").alias("potential_decks"))
     sample_decks = F.least("potential_decks", F.lit(sample_size))
-    return skew_join(holding, sizes, "commander_name", "left").select(
+    return skew_join(holding, lookup_table(sizes), "commander_name", "left").select(
         "commander_name",
         "card_name",
         "potential_decks",

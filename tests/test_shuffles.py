@@ -122,3 +122,7 @@ def test_mana_curves_shuffle_first_and_further_copies_once_each(plans):
 def test_the_search_for_copies_shuffles_no_finished_array_before_it_has_candidates(plans):
     before_candidates = plans("copied_decks").partition("other_set_id")[0]
     assert not any("items" in own for own in shuffles(before_candidates))
+
+
+def test_sampled_rates_shuffle_the_cards_once(plans):
+    assert card_shuffles(plans("sampled_inclusion_rates")) == 1
