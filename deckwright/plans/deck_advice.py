@@ -23,8 +23,7 @@ def upgrades(
     )
     headers = deck_headers(decks, "commander_name").dropna()
     # Every header adds a line without a card, so that a deck without lines gets an empty basket.
-    baskets = deck_baskets(stack([deck_cards, decks.select("deck_id")]))
-    seekers = materialize(skew_join(baskets, headers, "deck_id"))
+    seekers = materialize(deck_baskets(stack([deck_cards, decks.select("deck_id")]), headers))
     order = [F.desc("synergy_score"), "card_name"]
     return best_missing(seekers, helpful, "card_name", order, limit).select(
         "deck_id", "place", "commander_name", "card_name", "synergy_score"

@@ -126,3 +126,7 @@ def test_the_search_for_copies_shuffles_no_finished_array_before_it_has_candidat
 
 def test_sampled_rates_shuffle_the_cards_once(plans):
     assert card_shuffles(plans("sampled_inclusion_rates")) == 1
+
+
+def test_upgrades_join_commanders_without_moving_the_cards(plans):
+    assert card_shuffles(plans("deck_upgrade_suggestions")) == 2
