@@ -16,6 +16,7 @@ from deckwright.plans.decks import (
     deck_baskets,
     deck_headers,
     led_decks,
+    led_lines,
 )
 from deckwright.plans.staging import HIGH_SYNERGY, NEW_CARD, TOP_CARDS
 from deckwright.session import materialize
