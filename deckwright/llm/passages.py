@@ -26,7 +26,6 @@ from deckwright.errors import ConfigurationError
 from deckwright.llm.columns import (
     as_text,
     covered_length,
-    map_texts,
     merge_spans,
     replace_spans,
     slices,
