@@ -1,10 +1,10 @@
 """Frequent itemsets within groups, mined level by level on bitmaps.
 
-This is Eclat (Zaki, 2000) as joins. A group's sets are numbered and cut into blocks of 64, and an
-itemset is one 64-bit word per block that says which of those sets hold it. Two frequent itemsets
-with a common prefix give a longer one by a bitwise and. Blocks are independent of each other, so
-a large group spreads over as many tasks as it has blocks. A set with very many copies takes up a
-single bit, in a block whose bits each have that `weight`.
+This is Eclat (Zaki, 2000) as joins. A group's sets are dealt into blocks of up to 1,024, and an
+itemset is one bitmap per block that says which of those sets hold it. Two frequent itemsets with a
+common prefix give a longer one by a bitwise and. Blocks are independent of each other, so a large
+group spreads over as many tasks as it has blocks. A set with very many copies takes up a single
+bit, in a block whose bits each have that `weight`. Groups and items travel as codes until the end.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 
 from deckwright.functions.numbers import WORD_BITS, bit_at
 from deckwright.operators.baskets import content_key, pack, unpack
-from deckwright.operators.joins import skew_join
-from deckwright.operators.ranking import number_rows
+from deckwright.operators.codes import Codes
+from deckwright.operators.joins import deal, lookup_table, skew_join
 from deckwright.operators.reshape import stack
 from deckwright.session import materialize, task_count
 
+_BLOCK_WORDS = 16
+_BLOCK_SETS = _BLOCK_WORDS * WORD_BITS
+
 _ITEMSET = ("group", "prefix", "item")
-_BLOCK = ("group", "weight", "block")
+_SHARE = ("group", "weight", "share")
+_BLOCK = (*_SHARE, "block")
 
-# A word's block, the group's number of sets, and how many of those are in other blocks.
+# A bitmap's block, the group's number of sets, and how many of those are in other blocks.
 _CONTEXT = (*_BLOCK, "sets", "elsewhere")
 
 
@@ -37,68 +41,85 @@ def frequent_itemsets(
     def is_enough(holding: Column) -> Column:
         return holding / F.col("sets") >= min_support
 
-    in_word, elsewhere = F.col("weight") * F.bit_count("bits"), F.col("elsewhere")
-    candidates = _single_items(memberships, min_sets)
+    counts = materialize(memberships.groupBy("set_id", "group").count())
+    groups, items = Codes.of(counts, "group"), Codes.of(memberships, "item")
+    baskets = pack(groups.encode(items.encode(memberships)), "item", counts=groups.encode(counts))
+
+    holding, elsewhere = F.col("holding"), F.col("elsewhere")
+    set_bits = F.aggregate("bits", F.lit(0), lambda total, word: total + F.bit_count(word))
+    candidates = _single_items(materialize(baskets), min_sets)
     levels = []
     for size in range(1, max_size + 1):
-        # One word can miss so many sets that the rest of the group cannot make up for them.
-        words = candidates.where(is_enough(in_word + elsewhere))
+        # One bitmap can miss so many sets that the rest of the group cannot make up for them.
+        bitmaps = candidates.withColumn("holding", F.col("weight") * set_bits)
+        bitmaps = bitmaps.where(is_enough(holding + elsewhere))
         if size == max_size:
-            levels.append(_added_up(words, in_word).where(is_enough(F.col("holding"))))
+            last = _added_up(bitmaps).where(is_enough(holding))
+            levels.append(last if levels else materialize(last))
             break
-        # Most groups fit one block, whose word is their whole count; the others need adding up.
-        words = materialize(words)
-        decided, partial = words.where(elsewhere == 0), words.where(elsewhere > 0)
-        added = materialize(_added_up(partial, in_word).where(is_enough(F.col("holding"))))
-        levels += [decided.withColumn("holding", in_word), added]
-        candidates = _extended(decided.union(skew_join(partial, added, _ITEMSET, "left_semi")))
-    items = F.array_append("prefix", F.col("item")).alias("items")
-    return stack(levels).select("group", items, "holding", "sets")
-
-
-def _single_items(memberships: DataFrame, min_sets: int) -> DataFrame:
-    baskets = materialize(pack(memberships, "item", counts=memberships.groupBy("set_id").count()))
-    placed = skew_join(baskets, _bit_places(baskets, min_sets), ["set_id", "group"])
+        # Most groups fit one block, whose bitmap is their whole count; the others need adding up.
+        bitmaps = materialize(bitmaps)
+        decided, partial = bitmaps.where(elsewhere == 0), bitmaps.where(elsewhere > 0)
+        added = materialize(_added_up(partial).where(is_enough(holding)))
+        levels.append(decided.select(*added.columns).union(added))
+        kept = skew_join(partial, added.select(*_ITEMSET), _ITEMSET, "left_semi")
+        candidates = _extended(decided.union(kept))
+    return _decoded(stack(levels), levels[0], groups, items)
+
+
+def _single_items(baskets: DataFrame, min_sets: int) -> DataFrame:
+    """Each item's bitmaps. One join both brings a block's sets together and gives them a bit."""
+    weighted = _weighted_sets(baskets)
+    sets = materialize(weighted.select("group", "weight", "set_id").distinct())
+    sizes = sets.groupBy("group").agg(F.count("*").alias("count"), F.sum("weight").alias("sets"))
+    sizes = materialize(sizes.where(F.col("sets") >= min_sets))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return deal(rows, "group", ["set_id"], sizes, _BLOCK_SETS)
+
+    shares = (
+        dealt(skew_join(sets, sizes, "group"))
+        .groupBy(*_SHARE, "sets")
+        .agg(F.sort_array(F.collect_list("set_id")).alias("peers"))
+    )
+    index, block, width = F.col("index"), F.col("block"), F.col("width")
+    placed = (
+        skew_join(dealt(weighted), shares.hint("merge"), _SHARE)
+        .withColumn("index", F.array_position("peers", F.col("set_id")) - 1)
+        .withColumn("block", F.floor(index / _BLOCK_SETS))
+        .withColumn("width", F.least(F.lit(_BLOCK_SETS), F.size("peers") - block * _BLOCK_SETS))
+        .withColumn("elsewhere", F.col("sets") - F.col("weight") * width)
+        .withColumns({"word": F.floor(index % _BLOCK_SETS / WORD_BITS), "bit": bit_at(index)})
+    )
+    in_words = (F.when(F.col("word") == at, F.col("bit")) for at in range(_BLOCK_WORDS))
+    words = F.array(*(F.bit_or(bit.otherwise(0)) for bit in in_words))
     return (
-        unpack(placed.hint("rebalance", *_BLOCK), "item")
-        .groupBy(*_CONTEXT, "item")
-        .agg(F.bit_or("bit").alias("bits"))
-        .withColumn("prefix", F.slice(F.array("item"), 1, 0))
+        unpack(placed, "item")
+        .groupBy(*_CONTEXT, "width", "item")
+        .agg(F.slice(words, 1, F.ceil(width / WORD_BITS).cast("int")).alias("bits"))
+        .select(*_CONTEXT, F.slice(F.array("item"), 1, 0).alias("prefix"), "item", "bits")
     )
 
 
-def _bit_places(baskets: DataFrame, min_sets: int) -> DataFrame:
-    """The `bit` and its context for each set that takes part in its own right or for its copies."""
-    alike = ["group", "weight"]
-    numbered = number_rows(_weighted_sets(baskets), alike, ["set_id"])
-    peers = numbered.groupBy(*alike).agg(F.count("*").alias("peers"))
-    sizes = numbered.groupBy("group").agg(F.sum("weight").alias("sets"))
-    counts = peers.join(sizes.where(F.col("sets") >= min_sets), "group")
-
-    index = F.col("place") - 1
-    block = F.floor(index / WORD_BITS)
-    in_block = F.col("weight") * F.least(F.lit(WORD_BITS), F.col("peers") - block * WORD_BITS)
-    places = {"block": block, "elsewhere": F.col("sets") - in_block, "bit": bit_at(index)}
-    return skew_join(numbered, counts, alike).withColumns(places)
-
-
 def _weighted_sets(baskets: DataFrame) -> DataFrame:
-    """Every set with `weight` 1, except that one stands for all of more than a block of copies."""
-    sets = baskets.select("group", "set_id", content_key("set_id").alias("content")).distinct()
+    """Every set with `weight` 1, except that one stands for all of more than a word of copies."""
+    keyed = baskets.withColumn("content", content_key("set_id"))
     copied = (
-        sets.groupBy("group", "content")
+        keyed.select("group", "set_id", "content")
+        .distinct()
+        .groupBy("group", "content")
         .agg(F.count("*").alias("weight"), F.min("set_id").alias("original"))
         .where(F.col("weight") > WORD_BITS)
     )
     return (
-        skew_join(sets, copied, ["group", "content"], "left")
+        skew_join(keyed, lookup_table(copied), ["group", "content"], "left")
         .where(F.coalesce("original", "set_id") == F.col("set_id"))
-        .select("group", "set_id", F.coalesce("weight", F.lit(1)).alias("weight"))
+        .select("group", "set_id", F.coalesce("weight", F.lit(1)).alias("weight"), "items")
     )
 
 
-def _added_up(words: DataFrame, in_word: Column) -> DataFrame:
-    return words.groupBy(*_ITEMSET, "sets").agg(F.sum(in_word).alias("holding"))
+def _added_up(bitmaps: DataFrame) -> DataFrame:
+    return bitmaps.groupBy(*_ITEMSET, "sets").agg(F.sum("holding").alias("holding"))
 
 
 def _extended(frequent: DataFrame) -> DataFrame:
@@ -113,6 +134,19 @@ def _extended(frequent: DataFrame) -> DataFrame:
             *_CONTEXT,
             F.array_append("prefix", F.col("item")).alias("prefix"),
             F.col("next").alias("item"),
-            F.col("bits").bitwiseAND(F.col("next_bits")).alias("bits"),
+            F.zip_with("bits", "next_bits", lambda own, other: own.bitwiseAND(other)).alias("bits"),
         )
     )
+
+
+def _decoded(itemsets: DataFrame, singles: DataFrame, groups: Codes, items: Codes) -> DataFrame:
+    """Itemsets are made of their group's few frequent items, so one join names all of them."""
+    named = items.decode(singles.select("group", "item", F.col("item").alias("code")))
+    legends = named.groupBy("group").agg(
+        F.map_from_entries(F.collect_list(F.struct("code", "item"))).alias("legend")
+    )
+    legends = groups.decode(legends.withColumn("code", F.col("group")))
+    values = F.transform(F.array_append("prefix", F.col("item")), lambda at: F.col("legend")[at])
+    return skew_join(itemsets.withColumnRenamed("group", "code"), legends, "code").select(
+        "group", F.sort_array(values).alias("items"), "holding", "sets"
+    )

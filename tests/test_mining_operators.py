@@ -92,6 +92,25 @@ def test_frequent_itemsets_in_groups_of_one_block_of_several_and_of_copies(spark
     assert tuples(frequent_itemsets(memberships, 5, 0.3, 3)) == expected
 
 
+def test_frequent_itemsets_across_shares_and_with_an_oversized_set(spark):
+    sets = skewed_sets(2048, [9, 14], items=30) | {0: set(range(1100))}
+    named = {set_id: sorted(map(str, items)) for set_id, items in sets.items()}
+    rows = [(set_id, "all", item) for set_id, items in named.items() for item in items]
+    holding = Counter(
+        itemset
+        for items in named.values()
+        for length in (1, 2, 3)
+        for itemset in combinations([item for item in items if int(item) < 30], length)
+    )
+    expected = [
+        ("all", list(itemset), count, 2048)
+        for itemset, count in sorted(holding.items())
+        if count / 2048 >= 0.3
+    ]
+    memberships = spark.createDataFrame(rows, "set_id long, group string, item string")
+    assert tuples(frequent_itemsets(memberships, 5, 0.3, 3)) == expected
+
+
 def test_near_copies(spark):
     random = Random(0)
     originals = [random.sample(range(60), size) for size in (3, 20, 24, 26, 40)]

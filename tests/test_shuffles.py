@@ -130,3 +130,9 @@ def test_sampled_rates_shuffle_the_cards_once(plans):
 
 def test_upgrades_join_commanders_without_moving_the_cards(plans):
     assert card_shuffles(plans("deck_upgrade_suggestions")) == 2
+
+
+def test_packages_are_mined_on_codes_whose_arrays_move_twice(plans):
+    mined = plans("frequent_card_packages")
+    assert card_shuffles(mined) == 2
+    assert set(re.findall(r"collect_set\(item#\d+(L?)", mined)) == {"L"}
