@@ -8,6 +8,8 @@ Joining a basket table moves one row per set instead of one per item, and after
 of a set are still next to each other, so grouping them again is finished before the shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,10 +52,7 @@ def pack(
             baskets = ordinary.groupBy(*keys).agg(items)
         else:
             sizes = counts if by in counts.columns else materialize(rows.groupBy(by).count())
-            needed = (sizes.select(F.sum("count")).first()[0] or 0) // ITEMS_PER_TASK + 1
-            shares = deal(ordinary, by, keys, sizes, ITEMS_PER_TASK // _SHARES_PER_TASK)
-            shares = shares.repartition(max(needed, task_count(rows.sparkSession)), by, "share")
-            baskets = shares.groupBy(*keys, "share").agg(items)
+            baskets = share_out(ordinary, by, keys, sizes).groupBy(*keys, "share").agg(items)
         baskets = baskets.select(*keys, F.size("items").cast("long").alias("size"), "items")
         return baskets if facts is None else baskets.join(facts, keys, how)
 
@@ -73,6 +72,17 @@ def pack(
     return whole(skew_join(rows, crowded, crowded.columns, "left_anti")).unionByName(measured)
 
 
+def share_out(rows: DataFrame, by: str, unit: Sequence[str], sizes: DataFrame) -> DataFrame:
+    """Bring rows that agree in `by` together, in tasks of about `ITEMS_PER_TASK` items at most.
+
+    `sizes` has `by` and a `count` of items, which is added up. A key with too many is cut into
+    several values of the added column `share`; rows that agree in `unit` stay in one.
+    """
+    needed = (sizes.select(F.sum("count")).first()[0] or 0) // ITEMS_PER_TASK + 1
+    shares = deal(rows, by, unit, sizes, ITEMS_PER_TASK // _SHARES_PER_TASK)
+    return shares.repartition(max(needed, task_count(rows.sparkSession)), by, "share")
+
+
 def unpack(baskets: DataFrame, item: str) -> DataFrame:
     """One row per set and distinct `item`, with all columns of `baskets` but the array."""
     return baskets.withColumn(item, F.explode("items")).drop("items")

@@ -5,20 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckwright.operators.baskets import pack, share_out, unpack
+from deckwright.operators.codes import Codes
 from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.ranking import top_k
 from deckwright.operators.sketches import estimate_distinct, heavy_hitters
 from deckwright.plans.decks import card_lines, count_led_holders, deck_headers, led_decks, led_lines
+from deckwright.session import materialize
 
 # Percentiles are off by at most one in this many ranks.
 _RANK_ACCURACY = 1000
 
 
 def card_reach(decks: DataFrame, deck_cards: DataFrame) -> DataFrame:
-    """Roughly how many owners and commanders play each card. Repeats need no removing first."""
-    headers = lookup_table(deck_headers(decks, "owner_id", "commander_name"))
-    return (
-        skew_join(card_lines(deck_cards), headers, "deck_id")
+    """Roughly how many owners and commanders play each card.
+
+    A deck meets its header as one array of codes. The decks of a commander share many cards, so
+    they are sketched in the same task, which leaves few sketches of a card to be merged.
+    """
+    lines = card_lines(deck_cards)
+    codes = Codes.of(lines, "card_name")
+    counts = materialize(lines.groupBy("deck_id").count())
+    headers = materialize(deck_headers(decks, "owner_id", "commander_name"))
+    sizes = counts.join(headers, "deck_id").groupBy("commander_name")
+    sizes = materialize(sizes.agg(F.sum("count").alias("count")))
+    baskets = pack(codes.encode(lines), "card_name", counts=counts, facts=headers)
+    return codes.decode(
+        unpack(share_out(baskets, "commander_name", ["deck_id", "items"], sizes), "card_name")
         .groupBy("card_name")
         .agg(
             estimate_distinct(F.col("owner_id")).alias("approx_owners"),

@@ -136,3 +136,9 @@ def test_packages_are_mined_on_codes_whose_arrays_move_twice(plans):
     mined = plans("frequent_card_packages")
     assert card_shuffles(mined) == 2
     assert set(re.findall(r"collect_set\(item#\d+(L?)", mined)) == {"L"}
+
+
+def test_reach_meets_the_headers_without_a_row_per_deck_and_card(plans, large_lookups):
+    reach = plans("approx_card_reach")
+    assert not any({"deck_id", "card_name"} <= own for own in shuffles(reach))
+    assert set(re.findall(r"collect_set\(card_name#\d+(L?)", reach)) == {"L"}
