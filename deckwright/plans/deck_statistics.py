@@ -10,6 +10,7 @@ from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.ranking import keep_first, running_total
 from deckwright.plans.cards import cards_by_name, distinct_cards
 from deckwright.plans.decks import (
+    card_codes,
     card_lines,
     count_decks,
     count_holders,
@@ -57,7 +58,8 @@ def inclusion_gaps(recommendations: DataFrame, deck_cards: DataFrame) -> DataFra
     rate = ratio(F.col("num_decks"), F.col("potential_decks"))
     rated = named(recommendations).where(rate.isNotNull())
     published = keep_first(rated, pair, TIE_BREAKERS).select(*pair, rate.alias("published_rate"))
-    holders = count_led_holders(deck_cards, led_decks(deck_cards), "observed_holding")
+    codes, decks = card_codes(deck_cards), led_decks(deck_cards)
+    holders = codes.decode(count_led_holders(codes.encode(deck_cards), decks, "observed_holding"))
     compared = skew_join(
         published.join(holders, pair, "left"),
         count_decks(deck_cards, "observed_decks", "commander_name"),
@@ -127,8 +129,8 @@ def mana_curves(deck_cards: DataFrame, cards: DataFrame) -> DataFrame:
         .groupBy("commander_name", "card_name", "deck_id")
         .agg(F.max("quantity") - 1)
     )
-    decks = led_decks(deck_cards)
-    first_copies = count_led_holders(deck_cards, decks, "copies")
+    codes, decks = card_codes(deck_cards), led_decks(deck_cards)
+    first_copies = codes.decode(count_led_holders(codes.encode(lines), decks, "copies"))
     per_card = first_copies.union(further_copies.drop("deck_id"))
     curves = (
         skew_join(per_card, costs, "card_name")

@@ -9,6 +9,7 @@ from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.ranking import top_k
 from deckwright.plans.cards import cards_by_name
 from deckwright.plans.decks import (
+    card_codes,
     card_lines,
     count_decks,
     count_holders,
@@ -100,27 +101,31 @@ def _deck_counts(deck_cards: DataFrame, facts: DataFrame | None = None) -> DataF
 
     The lines are shuffled only once, for the first count. A card's decks are the sum over its
     commanders, less the double counting of the odd deck whose lines name several commanders.
-    Any `facts` per `card_name` are added in the same join as that sum.
+    Cards are counted by code; their names and any `facts` per `card_name` are added in the same
+    join as that sum.
     """
     decks = led_decks(deck_cards)
     leaders = decks.groupBy("deck_id").agg((F.count("*") > 1).alias("several"))
     all_decks, any_mixed = leaders.select(F.count("*"), F.bool_or("several")).first()
 
-    counts = materialize(count_led_holders(deck_cards, decks, "num_decks"))
+    codes = card_codes(deck_cards)
+    lines = codes.encode(led_lines(deck_cards))
+    counts = materialize(count_led_holders(lines, decks, "num_decks"))
     per_card = counts.select("card_name", "num_decks")
     if any_mixed:
         several = lookup_table(leaders.where("several"))
-        mixed = skew_join(led_lines(deck_cards), several, "deck_id", "left_semi").distinct()
+        mixed = skew_join(lines, several, "deck_id", "left_semi").distinct()
         surplus = mixed.groupBy("card_name", "deck_id").agg(1 - F.count("*"))
         per_card = per_card.union(surplus.drop("deck_id"))
 
     card_decks = per_card.groupBy("card_name").agg(F.sum("num_decks").alias("card_decks"))
+    card_decks = codes.decode(card_decks.withColumn("code", F.col("card_name")))
     potential_decks = decks.groupBy("commander_name").agg(F.count("*").alias("potential_decks"))
     if facts is not None:
         card_decks = card_decks.join(facts, "card_name", "left")
-    counts = skew_join(counts, card_decks, "card_name", "left")
+    counts = skew_join(counts.withColumnRenamed("card_name", "code"), card_decks, "code", "left")
     counts = skew_join(counts, lookup_table(potential_decks), "commander_name", "left")
-    return counts.withColumn("all_decks", F.lit(all_decks))
+    return counts.drop("code").withColumn("all_decks", F.lit(all_decks))
 
 
 def _inclusion() -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.operators.baskets import pack, unpack
+from deckwright.operators.codes import Codes
 from deckwright.operators.joins import gather
 from deckwright.session import materialize
 
@@ -59,10 +60,16 @@ def count_holders(baskets: DataFrame, name: str, *keys: str) -> DataFrame:
     return held.groupBy(*keys, "card_name").agg(F.count("*").alias(name))
 
 
+def card_codes(deck_cards: DataFrame) -> Codes:
+    """Codes for the cards of `led_lines`, which cost a shuffle far less than their names."""
+    return Codes.of(led_lines(deck_cards), "card_name")
+
+
 def count_led_holders(deck_cards: DataFrame, decks: DataFrame, name: str) -> DataFrame:
     """Per commander and card, the decks whose lines name both, with one shuffle of the lines.
 
-    `decks` are the `led_decks` of these lines, or of any table that includes them.
+    `decks` are the `led_decks` of these lines, or of any table that includes them. Lines are best
+    given with their `card_codes`.
     """
     baskets = pack(led_lines(deck_cards), "card_name", counts=decks, by="commander_name")
     held = unpack(baskets, "card_name")

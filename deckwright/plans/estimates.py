@@ -10,7 +10,14 @@ from deckwright.operators.codes import Codes
 from deckwright.operators.joins import lookup_table, skew_join
 from deckwright.operators.ranking import top_k
 from deckwright.operators.sketches import estimate_distinct, heavy_hitters
-from deckwright.plans.decks import card_lines, count_led_holders, deck_headers, led_decks, led_lines
+from deckwright.plans.decks import (
+    card_codes,
+    card_lines,
+    count_led_holders,
+    deck_headers,
+    led_decks,
+    led_lines,
+)
 from deckwright.session import materialize
 
 # Percentiles are off by at most one in this many ranks.
@@ -71,13 +78,14 @@ def sampled_inclusion(deck_cards: DataFrame, sample_size: int, seed: int) -> Dat
     The decks with the lowest hashes are drawn, so the sample is uniform and does not depend on
     the order of the rows or on which tasks were retried.
     """
-    lines = led_lines(deck_cards)
+    codes = card_codes(deck_cards)
+    lines = codes.encode(led_lines(deck_cards))
     deck = ["commander_name", "deck_id"]
     all_decks = led_decks(deck_cards)
     lottery = [F.xxhash64(F.lit(seed), *deck), "deck_id"]
     drawn = top_k(all_decks, ["commander_name"], lottery, sample_size)
     sample = skew_join(lines, lookup_table(drawn.select(*deck)), deck, "left_semi")
-    holding = count_led_holders(sample, all_decks, "sample_holding")
+    holding = codes.decode(count_led_holders(sample, all_decks, "sample_holding"))
     sizes = all_decks.groupBy("commander_name").agg(F.count("*").alias("potential_decks"))
     sample_decks = F.least("potential_decks", F.lit(sample_size))
     return skew_join(holding, lookup_table(sizes), "commander_name", "left").select(

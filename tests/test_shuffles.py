@@ -142,3 +142,17 @@ def test_reach_meets_the_headers_without_a_row_per_deck_and_card(plans, large_lo
     reach = plans("approx_card_reach")
     assert not any({"deck_id", "card_name"} <= own for own in shuffles(reach))
     assert set(re.findall(r"collect_set\(card_name#\d+(L?)", reach)) == {"L"}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "deck_card_synergy",
+        "deck_recommendation_lists",
+        "published_vs_observed_inclusion",
+        "commander_mana_curve",
+        "sampled_inclusion_rates",
+    ],
+)
+def test_holders_are_counted_by_code_and_not_by_name(plans, name):
+    assert set(re.findall(r"collect_set\(card_name#\d+(L?)", plans(name))) == {"L"}
