@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckwright.operators.joins import lookup_table
 from deckwright.operators.reshape import stack
 from deckwright.plans import marts, staging
 from deckwright.session import materialize
@@ -57,7 +58,8 @@ def build_marts(
     """Replace both marts, from one computation of the intermediate model."""
     cards = card_database.read("oracle_cards")
     commanders, commander_lists = enrichment_database.read_all("commanders", "commander_lists")
-    entries = materialize(staging.recommendations(commanders, commander_lists, list_types))
+    parents = lookup_table(commanders.select("row_id", "oracle_id", "name"))
+    entries = materialize(staging.recommendations(parents, commander_lists, list_types))
     return warehouse.replace(
         card_recommendations=marts.card_mart(entries, cards),
         commander_recommendations=marts.commander_mart(entries, commanders, cards),

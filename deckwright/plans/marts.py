@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwright.functions.numbers import or_zero, rounded_mean
-from deckwright.operators.joins import skew_join
-from deckwright.operators.ranking import keep_first
-from deckwright.plans.cards import distinct_cards, with_card_facts
+from deckwright.operators.joins import lookup_table, skew_join
+from deckwright.operators.ranking import ROWS_PER_TASK, keep_first
+from deckwright.plans.cards import cards_by_name, distinct_cards, with_card_facts
 from deckwright.plans.staging import HIGH_SYNERGY, TIE_BREAKERS
 
 _COMMANDER_FACTS = (
@@ -51,7 +51,7 @@ def card_mart(recommendations: DataFrame, cards: DataFrame) -> DataFrame:
     that a question about one commander reads only that part of the stored table.
     """
     facts = ("mana_cost", "oracle_text", "rarity")
-    mart = with_card_facts(best_entries(recommendations), cards, *facts).select(
+    mart = _best_with_facts(recommendations, cards, *facts).select(
         "commander_oracle_id",
         "commander_name",
         "card_name",
@@ -86,6 +86,28 @@ def commander_mart(
     return mart.orderBy(F.asc_nulls_last("edhrec_rank"), "oracle_id", "commander_name")
 
 
+def _best_with_facts(recommendations: DataFrame, cards: DataFrame, *facts: str) -> DataFrame:
+    """`best_entries` with their cards' `facts`; one shuffle by card serves both steps.
+
+    The entries of a card that has too many for one task are instead reduced before their shuffle,
+    spread by commander, and joined afterwards.
+    """
+
+    def by_card(ordinary: DataFrame) -> DataFrame:
+        best = best_entries(ordinary.repartition("card_name"))
+        return best.join(cards_by_name(cards, *facts), "card_name", "left")
+
+    keyed = recommendations.withColumn("_card", F.hash("card_name"))
+    counts = keyed.groupBy("_card").count()
+    crowded = lookup_table(counts.where(F.col("count") > ROWS_PER_TASK).drop("count"))
+    if crowded.isEmpty():
+        return by_card(recommendations)
+    ordinary, rest = (
+        skew_join(keyed, crowded, "_card", how).drop("_card") for how in ("left_anti", "left_semi")
+    )
+    return by_card(ordinary).unionByName(with_card_facts(best_entries(rest), cards, *facts))
+
+
 def _summaries(recommendations: DataFrame) -> DataFrame:
     """Distinct card counts, and the mean over all entries: a card in three lists weighs three.
 

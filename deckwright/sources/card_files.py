@@ -10,6 +10,7 @@ from deckwright.sources.locations import Location
 from deckwright.sources.schemas import BIGINT, CARD_BODY, STRING, struct
 
 _LINE = struct(line_id=BIGINT, card=CARD_BODY)
+_LINES_PER_FILE = 20_000
 
 # Spark's readers pass over a folder whose name begins with an underscore.
 _INDEX = "_index/downloads"
@@ -18,8 +19,9 @@ _INDEX = "_index/downloads"
 def write_json_lines(documents: DataFrame, folder: str) -> int:
     """Land raw documents in the new `folder` as JSON Lines, and return how many there were.
 
-    Each line wraps one body, broken or not, with its `line_id`. Unlike a single JSON array, such
-    files split among any number of tasks, and a broken document spoils only its own line.
+    Each line wraps one body, broken or not, with its `line_id`. Unlike in a single JSON array, a
+    broken document spoils only its own line. The files are compressed, and so are kept short
+    enough for one task each.
     """
     # JSON allows a line break only where it also allows a space.
     body = F.coalesce("body", F.lit(""))
@@ -27,7 +29,8 @@ def write_json_lines(documents: DataFrame, folder: str) -> int:
         body = F.replace(body, F.lit(line_break), F.lit(" "))
     line = F.concat(F.lit('{"line_id":'), "line_id", F.lit(',"card":'), body, F.lit("}"))
     written = Observation()
-    documents.select(line).observe(written, F.count("*").alias("lines")).write.text(folder)
+    lines = documents.select(line).observe(written, F.count("*").alias("lines"))
+    lines.write.option("maxRecordsPerFile", _LINES_PER_FILE).text(folder, compression="gzip")
     return written.get["lines"]
 
 

@@ -71,7 +71,7 @@ class Table:
         folder = f"{number:010d}-{uuid.uuid4().hex}"
         subfolders = dict(_subfolder(rows, name) for name in self.partition_by)
         writer = rows.withColumns(subfolders).write.partitionBy(*subfolders)
-        writer.parquet((self.location / "data" / folder).uri)
+        writer.parquet((self.location / "data" / folder).uri, compression="zstd")
         return Version(number, [*keep, folder], rows.schema.jsonValue(), batch_id)
 
     def commit(self, version: Version) -> DataFrame:

@@ -116,3 +116,14 @@ def test_marts_scan_the_lists_once_and_reduce_them_before_the_shuffle(spark, dat
     assert len(list_scans(card_plan)) == 1 and "row_number(), 1, Partial" in card_plan
     assert list_scans(commander_plan) == ["parent_id,field,header,name,synergy"]
     assert "Expand" not in commander_plan
+
+
+@pytest.mark.parametrize("rows_per_task", [0, 2])
+def test_crowded_cards_are_reduced_before_the_shuffle(spark, data_dir, monkeypatch, rows_per_task):
+    tables = Database(spark, data_dir)
+    entries, cards = read_recommendations(tables), tables.read("oracle_cards")
+    expected = marts.card_mart(entries, cards).collect()
+    monkeypatch.setattr(marts, "ROWS_PER_TASK", rows_per_task)
+    mart = marts.card_mart(entries, cards)
+    assert re.search(r"WindowGroupLimit \[commander_oracle_id.*Partial", physical_plan(mart))
+    assert mart.collect() == expected

@@ -156,3 +156,7 @@ def test_reach_meets_the_headers_without_a_row_per_deck_and_card(plans, large_lo
 )
 def test_holders_are_counted_by_code_and_not_by_name(plans, name):
     assert set(re.findall(r"collect_set\(card_name#\d+(L?)", plans(name))) == {"L"}
+
+
+def test_the_card_mart_shuffles_its_entries_once_by_card_and_once_to_sort_them(plans):
+    assert sum("card_slug" in own for own in shuffles(plans("run_transform_models"))) == 2

@@ -127,6 +127,16 @@ def test_a_broken_document_spoils_only_its_own_line(spark, tmp_path):
     assert tuples(read_json_lines(spark, folder), "line_id", "card.name") == [(0, "A\nB"), (5, "Z")]
 
 
+def test_landed_documents_are_compressed_into_files_of_bounded_length(spark, tmp_path):
+    body = json.dumps({"name": "Bolt", "oracle_text": "Deal 3 damage to any target."})
+    documents = spark.range(0, 30_000, 1, 1).toDF("line_id").withColumn("body", F.lit(body))
+    folder = tmp_path / "lines"
+    assert write_json_lines(documents, str(folder)) == 30_000
+    assert read_json_lines(spark, str(folder)).where("card.name = 'Bolt'").count() == 30_000
+    sizes = [file.stat().st_size for file in folder.glob("part-*")]
+    assert len(sizes) == 2 and sum(sizes) < 30_000 * len(body) / 10
+
+
 def test_a_damaged_bulk_file_fails_the_read(spark, tmp_path):
     content = json.dumps([{"name": "Éclair", "games": []}, {"cmc": 2, "other": {}}], indent=1)
     (tmp_path / "cards.json").write_text(content)
