@@ -13,6 +13,7 @@ import numpy as np
 from deckwright.llm.ragged import Ragged
 
 _PLACE_BITS = np.uint64((1 << 32) - 1)
+_NO_PASSAGE = np.uint64((1 << 64) - 1)
 
 
 @dataclass(frozen=True)
@@ -34,15 +35,20 @@ def compact_windows(hashes: Ragged, width: int) -> CompactWindows:
     which a passage falls is the lowest common ancestor of its two ends. Those are found for all
     passages at once, by doubling, so a degenerate tree costs no more than a balanced one.
     """
-    lowest = hashes.values & ~_PLACE_BITS | np.arange(len(hashes.values), dtype=np.uint64)
+    lowest = hashes.values & ~_PLACE_BITS
+    spare = np.arange(len(lowest), dtype=np.uint64)
+    lowest |= spare
     reach = 1
     while reach < width:
         step = min(reach, width - reach)
-        lowest = np.minimum(lowest[:-step], lowest[step:])
+        np.minimum(lowest[:-step], lowest[step:], out=spare[:-step])
+        lowest, spare = spare, lowest
         reach += step
 
-    starts = Ragged.of_ranges(hashes.offsets[:-1], np.maximum(hashes.lengths - width + 1, 0))
-    ancestors = starts.holding((lowest[starts.values] & _PLACE_BITS).view(np.int64))
-    edges = np.append(ancestors.run_starts(), len(starts.values))
-    heads, tails = edges[:-1], edges[1:] - 1
-    return CompactWindows(ancestors.values[heads], starts.values[heads], starts.values[tails])
+    too_late = np.minimum(hashes.lengths, width - 1)
+    lowest[Ragged.of_ranges(hashes.offsets[1:] - too_late, too_late).values] = _NO_PASSAGE
+    edges = np.append(hashes.holding(lowest).run_starts(), len(lowest))
+    ancestors = lowest[edges[:-1]]
+    kept = np.flatnonzero(ancestors != _NO_PASSAGE)
+    nodes = (ancestors[kept] & _PLACE_BITS).view(np.int64)
+    return CompactWindows(nodes, edges[kept], edges[kept + 1] - 1)

@@ -5,11 +5,12 @@ first few of both (Xiao, Wang, Lin and Yu, 2008). Joining on these prefixes lose
 """
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 
 from deckwright.llm.near_duplicates import Resemblance
-from deckwright.llm.ragged import is_in_sorted, offsets_of
+from deckwright.llm.ragged import Ragged, offsets_of
 from deckwright.llm.words import odd_multipliers
 
 PASSAGES_AT_ONCE = 4096
@@ -21,20 +22,26 @@ class PassageSets:
     """The passages of `width` shingles of one text, each named by the place at which it starts.
 
     `known` has the distinct shingles in order, `ids` the index in it of the shingle at each place,
-    and `sizes` the number of distinct shingles of each passage.
+    `places` those of each known shingle, and `sizes` the number of distinct ones of each passage.
     """
 
     def __init__(self, shingles: np.ndarray, width: int, resemblance: Resemblance):
-        self.shingles, self.width, self.reached = shingles, width, resemblance.reached
-        order = np.argsort(shingles, kind="stable")
-        fresh = np.append(True, shingles[order[1:]] != shingles[order[:-1]])
-        self.known, self.ids = shingles[order[fresh]], np.empty_like(order)
-        self.ids[order] = np.cumsum(fresh) - 1
-
-        again = np.flatnonzero(~fresh)
-        firsts, stops = np.maximum(order[again] - width + 1, 0), order[again - 1] + 1
-        repeats = depth(np.minimum(firsts, stops), stops, len(shingles))
-        self.sizes = width - repeats[: len(shingles) - width + 1]
+        self.shingles, self.width = shingles, width
+        self.resemblance, self.reached = resemblance, resemblance.reached
+        order = np.argsort(shingles)
+        ordered, fresh = shingles[order], np.ones(len(shingles) + 1, bool)
+        np.not_equal(ordered[1:], ordered[:-1], out=fresh[1:-1])
+        edges, ids = fresh.nonzero()[0], fresh[:-1].cumsum() - 1
+        self.known, self.ids = ordered[edges[:-1]], np.empty_like(order)
+        self.ids[order] = ids
+        self.sizes = np.full(max(len(shingles) - width + 1, 0), width)
+
+        if len(self.known) < len(shingles):
+            order = np.sort(ids << 32 | order) & 0xFFFFFFFF
+            again = np.flatnonzero(~fresh)
+            firsts, stops = np.maximum(order[again] - width + 1, 0), order[again - 1] + 1
+            self.sizes -= depth(np.minimum(firsts, stops), stops, len(shingles))[: len(self.sizes)]
+        self.places = Ragged(order, edges)
 
     def prefixes(self, starts: np.ndarray, holders: np.ndarray) -> np.ndarray:
         """Each shingle that can be the rarest which a passage at `starts` shares with its like.
@@ -42,81 +49,166 @@ class PassageSets:
         `holders` counts the texts that have each known shingle. A row has the shingle, the size of
         its passages, the largest size of a set that can resemble them with no rarer shingle, and
         the first and last place that such a set can share. Neighbouring passages share their rows.
+        `starts` is ascending.
         """
         starts = self._reachable(starts, holders > 1)
-        by_rarity = np.argsort(holders, kind="stable")
-        ranks, lone = np.argsort(by_rarity)[self.ids], np.count_nonzero(holders <= 1)
+        if not len(starts):
+            return np.zeros((0, 5), np.int64)
+        by_rarity, ranks = np.argsort(holders, kind="stable"), np.empty(len(holders), np.int64)
+        ranks[by_rarity] = np.arange(len(holders))
+        ranks, lone = ranks[self.ids], np.count_nonzero(holders <= 1)
         parts = (self._prefix_rows(part, ranks, lone) for part in _parts(starts, PASSAGES_AT_ONCE))
         rows = np.concatenate([np.zeros((0, 5), np.int64), *parts])
         rows[:, 0] = self.known[by_rarity[rows[:, 0]]].view(np.int64)
         return rows
 
     def resembling(self, other: "PassageSets") -> tuple[np.ndarray, np.ndarray]:
-        """The starts of all passages that resemble any of the other text, here and there."""
-        here = self._reachable(np.arange(len(self.sizes)), is_in_sorted(self.known, other.known))
-        there = other._reachable(np.arange(len(other.sizes)), is_in_sorted(other.known, self.known))
+        """The starts of all passages that resemble any of the other text, here and there.
+
+        Nearly all are decided in linear time: they have too few shingles of the other text, or
+        resemble the passage that those point to. Only the rest is compared with every passage.
+        """
+        ours, theirs = self._ids_in(other.known), np.full(len(other.known), -1)
+        common = (ours >= 0).nonzero()[0]
+        theirs[ours[common]] = common
+        smallest = self.sizes.min(initial=self.width)
+        there = other._reachable(np.arange(len(other.sizes)), theirs >= 0, smallest)
+        smallest = other.sizes[there].min(initial=self.width)
+        here = self._reachable(np.arange(len(self.sizes)), ours >= 0, smallest)
         if not len(here) or not len(there):
             return here[:0], there[:0]
-
-        (ours, our_copies), (theirs, their_copies) = self._distinct(here), other._distinct(there)
-        in_ours, in_theirs = np.zeros(len(self.sizes), bool), np.zeros(len(other.sizes), bool)
+        return self._like_any(here, other, there, ours), other._like_any(there, self, here, theirs)
+
+    def _like_any(
+        self, here: np.ndarray, other: "PassageSets", there: np.ndarray, their_ids: np.ndarray
+    ) -> np.ndarray:
+        """Those of the passages at `here` that resemble any of the other text's at `there`."""
+        alike = self._like_counterpart(here, other, their_ids)
+        if not alike.all():
+            alike[~alike] = self._like_any_in_full(here[~alike], other, there)
+        return here[alike]
+
+    def _like_counterpart(
+        self, here: np.ndarray, other: "PassageSets", their_ids: np.ndarray
+    ) -> np.ndarray:
+        """Which passages surely resemble the one that their middle shared shingle points to.
+
+        The nth place of a shingle points to its nth place in the other text, or else to its last.
+        """
+        ids = self.ids[self.places.values]
+        nth, theirs = np.arange(len(ids)) - self.places.offsets[ids], their_ids[ids]
+        at = np.minimum(other.places.offsets[theirs] + nth, other.places.offsets[theirs + 1] - 1)
+        targets = np.empty(len(ids), np.int32)
+        targets[self.places.values] = np.where(theirs >= 0, other.places.values[at], -1)
+
+        hits, before = (targets >= 0).nonzero()[0], offsets_of(targets >= 0)
+        middle = hits[(before[here] + before[here + self.width]) // 2]
+        there = np.minimum(np.maximum(here + targets[middle] - middle, 0), len(other.sizes) - 1)
+        # No more of the places that point into the counterpart can be repeats than the passage has.
+        shared = self.sizes[here] - self.width
+        for at in range(0, len(here), PASSAGES_AT_ONCE):
+            part = slice(at, at + PASSAGES_AT_ONCE)
+            steps = passage_rows(targets, here[part], self.width)
+            steps -= there[part, None].astype(np.int32)
+            shared[part] += (steps.view(np.uint32) < self.width).sum(axis=1, dtype=np.int32)
+        return self.reached(shared, self.sizes[here] + other.sizes[there] - shared)
+
+    def _like_any_in_full(
+        self, here: np.ndarray, other: "PassageSets", there: np.ndarray
+    ) -> np.ndarray:
+        """Which passages at `here` resemble any at `there`, by the overlap of every two."""
+        ours, copies = self._distinct(here) if len(here) > _PROBES_AT_ONCE else (here, here)
+        theirs = other._distinct(there)[0] if len(ours) > _PROBES_AT_ONCE else there
+        alike = np.zeros(len(self.sizes), bool)
         for probes in _parts(ours, _PROBES_AT_ONCE):
             covered = depth(probes, probes + self.width, len(self.shingles)) > 0
-            wanted = np.unique_counts(self.shingles[covered]).values
-            members = self._members(probes, wanted)
-            near = other._reachable(theirs, is_in_sorted(other.known, wanted))
+            wanted = self.known[np.bincount(self.ids[covered]).nonzero()[0]]
+            columns = other._ids_in(wanted)
+            near = other._reachable(theirs, columns >= 0, self.sizes[probes].min())
+            if not len(near):
+                continue
+            members = self._members(probes, self._ids_in(wanted), len(wanted))
             for partners in _parts(near, PASSAGES_AT_ONCE):
-                shared = (members @ other._members(partners, wanted).T).astype(np.int64)
-                union = self.sizes[probes, None] + other.sizes[partners] - shared
-                alike = self.reached(shared, union)
-                in_ours[probes] |= alike.any(axis=1)
-                in_theirs[partners] |= alike.any(axis=0)
-        return here[in_ours[our_copies]], there[in_theirs[their_copies]]
+                shared = members @ other._members(partners, columns, len(wanted)).T
+                sizes = other.sizes[partners]
+                for size in np.bincount(sizes).nonzero()[0]:
+                    most = shared[:, sizes == size].max(axis=1).astype(np.int64)
+                    alike[probes] |= self.reached(most, self.sizes[probes] + size - most)
+        return alike[copies]
 
     def _prefix_rows(self, starts: np.ndarray, ranks: np.ndarray, lone: int) -> np.ndarray:
         """As `prefixes`, with ranks for shingles; no other text has the `lone` rarest ones."""
-        steps = np.arange(self.width)
-        ordered = np.sort(ranks[starts[:, None] + steps] << 32 | steps, axis=1)
-        ranked, backwards = ordered >> 32, ordered[:, ::-1] & 0xFFFFFFFF
-        fresh = np.diff(ranked, axis=1, prepend=-1) > 0
-        sizes = self.sizes[starts, None]
-        rests = sizes - np.cumsum(fresh, axis=1) + 1
-        rows, columns = np.nonzero(fresh & (ranked >= lone) & self.reached(rests, sizes))
-        order = np.argsort(ranked[rows, columns], kind="stable")
-        rows, columns = rows[order], columns[order]
-
-        rank, rest, start = ranked[rows, columns], rests[rows, columns], starts[rows]
-        first = start + np.minimum.accumulate(backwards, axis=1)[rows, -1 - columns]
-        last = start + np.maximum.accumulate(backwards, axis=1)[rows, -1 - columns]
-        unions = self.reached(steps[:, None] + 1, np.arange(1, 2 * self.width)).sum(axis=1)
-        size = self.sizes[start]
-        largest = np.minimum(unions[rest - 1] + rest - size, self.width)
-
-        keys = np.stack([rank, size, largest == self.width, start - np.arange(len(start))])
-        heads = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+        bits = self.width.bit_length()
+        kind = np.int32 if len(self.known) << bits < 1 << 31 else np.int64
+        steps, sizes = np.arange(self.width, dtype=kind), self.sizes[starts]
+        own = ranks[starts[0] : starts[-1] + self.width].astype(kind) << bits
+        ordered = passage_rows(own, starts - starts[0], self.width)
+        ordered |= steps
+        ordered.sort(axis=1)
+
+        # A prefix ends where the rest of the passage is too small to reach the threshold.
+        unions = _largest_unions(self.width, self.resemblance)
+        fewest = unions.searchsorted(sizes) + 1
+        length = self.width - fewest.min() + 1
+        ranked = np.ascontiguousarray(ordered[:, :length].T) >> bits
+        fresh = np.ones(ranked.shape, bool)
+        np.not_equal(ranked[1:], ranked[:-1], out=fresh[1:])
+        rests = (sizes + 1).astype(kind) - fresh.cumsum(axis=0, dtype=kind)
+        cells = np.flatnonzero(fresh & (ranked >= lone) & (rests >= fewest.astype(kind)))
+        rank, rows = ranked.take(cells).astype(np.int64), cells - cells // len(starts) * len(starts)
+        order = np.argsort(rank * len(starts) + rows)
+        cells, rank, rows = cells[order], rank[order], rows[order]
+
+        places = np.ascontiguousarray(ordered.T) & (1 << bits) - 1
+        rest, start, size = rests.take(cells), starts[rows], sizes[rows]
+        first = start + _from_each_row_on(np.minimum, places, length).take(cells)
+        last = start + _from_each_row_on(np.maximum, places, length).take(cells)
+        largest = np.minimum(unions.take(rest - 1) + rest - size, self.width)
+
+        fresh = np.arange(len(start)) == 0
+        for key in rank, size, largest == self.width, start - np.arange(len(start)):
+            fresh[1:] |= key[1:] != key[:-1]
+        heads = fresh.nonzero()[0]
         largest, last = np.maximum.reduceat(largest, heads), np.maximum.reduceat(last, heads)
         first = np.minimum.reduceat(first, heads)
         return np.column_stack([rank[heads], size[heads], largest, first, last])
 
-    def _reachable(self, starts: np.ndarray, usable: np.ndarray) -> np.ndarray:
-        """Those of `starts` that can reach the threshold with the `usable` known shingles."""
-        before = offsets_of(usable[self.ids])
-        hits = before[starts + self.width] - before[starts]
-        return starts[self.reached(hits, self.sizes[starts])]
+    def _reachable(self, starts: np.ndarray, usable: np.ndarray, smallest: int = 0) -> np.ndarray:
+        """Those of `starts` that can reach the threshold with the `usable` known shingles.
+
+        The other passage has at least `smallest` distinct shingles.
+        """
+        before, sizes = offsets_of(usable[self.ids]), self.sizes[starts]
+        most = np.minimum(before[starts + self.width] - before[starts], sizes)
+        return starts[self.reached(most, sizes + np.maximum(smallest - most, 0))]
 
     def _distinct(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first of `starts` with each wording, and that first one for each of `starts`."""
-        wordings = np.correlate(self.shingles, odd_multipliers(self.width))[starts]
-        _, firsts, copies = np.unique(wordings, return_index=True, return_inverse=True)
+        weights, parts = odd_multipliers(self.width), _parts(starts, PASSAGES_AT_ONCE)
+        wordings = [passage_rows(self.shingles, part, self.width) @ weights for part in parts]
+        _, firsts, copies, _ = np.unique_all(np.concatenate(wordings))
         return np.sort(starts[firsts]), starts[firsts][copies]
 
-    def _members(self, starts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """For each passage, a row with a one for each of the ascending `wanted` that it has."""
-        columns = np.where(is_in_sorted(self.known, wanted), wanted.searchsorted(self.known), -1)
-        held = columns[self.ids[starts[:, None] + np.arange(self.width)]]
-        members = np.zeros((len(starts), len(wanted) + 1), np.float32)
-        members[np.arange(len(starts))[:, None], held] = 1
-        return members[:, :-1]
+    def _ids_in(self, wanted: np.ndarray) -> np.ndarray:
+        """The index of each known shingle in the distinct `wanted`, or -1."""
+        at, ids = self.known.searchsorted(wanted), np.full(len(self.known), -1)
+        held = (self.known.take(at, mode="clip") == wanted).nonzero()[0]
+        ids[at[held]] = held
+        return ids
+
+    def _members(self, starts: np.ndarray, columns: np.ndarray, count: int) -> np.ndarray:
+        """For each passage, a row of `count` with a one in the `columns` of its known shingles."""
+        held = columns[passage_rows(self.ids, starts, self.width)]
+        members = np.zeros((len(starts), count + 1), np.float32)
+        members.ravel()[held + np.arange(1, members.size + 1, count + 1)[:, None]] = 1
+        return members[:, 1:]
+
+
+def passage_rows(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A matrix with the `width` values from each of `starts` on."""
+    values = np.ascontiguousarray(values)
+    shape = len(values) - width + 1, width
+    return np.ndarray(shape, values.dtype, values, strides=values.strides * 2)[starts]
 
 
 def depth(firsts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
@@ -125,5 +217,21 @@ def depth(firsts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(changes[:size])
 
 
+@cache
+def _largest_unions(width: int, resemblance: Resemblance) -> np.ndarray:
+    """The largest union with which 1, 2 and up to `width` shared shingles reach the threshold."""
+    shared, unions = np.arange(1, width + 1), np.arange(1, 2 * width)
+    return resemblance.reached(shared[:, None], unions).sum(axis=1)
+
+
+def _from_each_row_on(extreme: np.ufunc, values: np.ndarray, length: int) -> np.ndarray:
+    """For each of the first `length` rows, the `extreme` of it and all rows below."""
+    found = values[:length].copy()
+    extreme.reduce(values[length - 1 :], axis=0, out=found[-1])
+    for row in range(length - 2, -1, -1):
+        extreme(found[row], found[row + 1], out=found[row])
+    return found
+
+
 def _parts(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (values[at : at + size] for at in range(0, len(values), size))

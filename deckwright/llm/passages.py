@@ -33,9 +33,9 @@ from deckwright.llm.columns import (
 from deckwright.llm.compact_windows import compact_windows
 from deckwright.llm.near_duplicates import Resemblance
 from deckwright.llm.pairs import map_pair_blocks, paired_rows, texts_of
-from deckwright.llm.passage_sets import PASSAGES_AT_ONCE, PassageSets, depth
+from deckwright.llm.passage_sets import PASSAGES_AT_ONCE, PassageSets, depth, passage_rows
 from deckwright.llm.ragged import Ragged, is_in_sorted, nest, offsets_of, records
-from deckwright.llm.tallies import map_with_totals, tally
+from deckwright.llm.tallies import indexed_tally, map_with_totals, tally
 from deckwright.llm.words import AT_SPACES, Words, ngrams, odd_multipliers
 from deckwright.operators.joins import lookup_table, salted_join, skew_join
 from deckwright.operators.ranking import number_rows
@@ -54,6 +54,11 @@ _GROWTH = 16
 # The first pairs are compared in waves, so that only one wave's copies of the texts are on disk.
 _WAVES = 2
 
+# The hashes of this much text stay in a processor's cache through the many passes over them.
+_SLICE_BYTES = 1 << 18
+
+_NO_RANGES = np.zeros((0, 2), np.int64)
+
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -159,12 +164,7 @@ def _suspects(named: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataF
     numbers = materialize(number_rows(named.select("node").distinct(), [], ["node"], "number"))
 
     def count(shard: pa.Table) -> np.ndarray:
-        rows, min_hashes, (centre, _, _) = _shard_windows(shard, search)
-        number = shard["number"].to_numpy()[rows]
-        own = tally(min_hashes, 0, number, centre)
-        # All that matters is whether a second text holds a min-hash.
-        own["count"] = 1 + (own["text"] != -tally(min_hashes, 0, -number)["text"])
-        return own
+        return _shard_tally(shard, search)
 
     def finish(shard: pa.Table, origins: np.ndarray) -> pa.Table:
         return _shard_suspects(shard, origins, search)
@@ -185,11 +185,21 @@ def _text_bytes(nodes: DataFrame) -> int:
     return nodes.select(F.sum("node.bytes")).first()[0] or 0
 
 
+def _shard_tally(shard: pa.Table, search: PassageSearch) -> np.ndarray:
+    """The tally of a shard's min-hashes. All that is counted is whether a second text holds one."""
+    rows, min_hashes, (centre, _, _) = _shard_windows(shard, search)
+    number = shard["number"].to_numpy()[rows]
+    own, at = indexed_tally(min_hashes, 0, number, centre)
+    own["count"] = 1
+    own["count"][at[number != own["text"][at]]] = 2
+    return own
+
+
 def _shard_windows(shard: pa.Table, search: PassageSearch) -> tuple[np.ndarray, ...]:
     """The row, the min-hash and the places of every window of a shard's distinct texts."""
     distinct = np.unique(shard["number"].to_numpy(), return_index=True)[1]
     texts = shard["text"].take(distinct).combine_chunks()
-    min_hashes, places = zip(*(_windows(part, search) for part in slices(texts)))
+    min_hashes, places = zip(*(_windows(part, search) for part in slices(texts, _SLICE_BYTES)))
     rows = np.repeat(distinct, np.concatenate([part.lengths for part in min_hashes]))
     values = np.concatenate([part.values for part in min_hashes])
     return rows, values, np.concatenate(places, axis=1)
@@ -225,10 +235,9 @@ def _shard_suspects(shard: pa.Table, origins: np.ndarray, search: PassageSearch)
     other has the `number` of an earlier text that is the origin of enough, and their `intervals`.
     """
     rows, min_hashes, places = _shard_windows(shard, search)
-    at = origins["key"].searchsorted(min_hashes)
-    is_shared = origins["key"].take(at, mode="clip") == min_hashes
-    rows, origins = rows[is_shared], origins.take(at[is_shared])
-    centre, first, stop = places[:, is_shared]
+    held, at = _look_up(min_hashes, origins["key"])
+    rows, origins = rows[held], origins.take(at)
+    centre, first, stop = places.take(held, axis=1)
 
     owners, start, end = _overlaps(rows, first, stop, search.min_shared)
     owners, lengths = np.unique(owners, return_counts=True)
@@ -251,6 +260,19 @@ def _shard_suspects(shard: pa.Table, origins: np.ndarray, search: PassageSearch)
     return pa.concat_tables([pa.table(candidates), doubtful], promote_options="default")
 
 
+def _look_up(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of those `hashes` that are among the ascending `known`, and their places there.
+
+    Searching in ascending order is several times faster than in any other.
+    """
+    order, known = np.argsort(hashes), np.ascontiguousarray(known)
+    ordered, places = hashes[order], np.empty_like(order)
+    at = known.searchsorted(ordered)
+    places[order] = np.where(known.take(at, mode="clip") == ordered, at, -1)
+    held = np.flatnonzero(places >= 0)
+    return held, places[held]
+
+
 def _overlaps(
     groups: np.ndarray, first: np.ndarray, stop: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -268,30 +290,45 @@ def _overlaps(
 
 @dataclass(frozen=True)
 class _Text:
-    """A text's shingles, and the code points at which each of them starts and ends."""
+    """A text's shingles, the bytes at which they start and end, and those inside a code point."""
 
     shingles: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    inner_bytes: np.ndarray
+    first_byte: int
     search: PassageSearch
 
     @classmethod
     def all_of(cls, texts: pa.Array, search: PassageSearch) -> Iterator["_Text"]:
         size = search.resemblance.shingle_words
-        for part in slices(texts):
+        for part in slices(texts, _SLICE_BYTES):
             raw, words = Ragged.of_bytes(part), Words.of(part, AT_SPACES)
-            points = offsets_of(raw.values & 0xC0 != 0x80).astype(np.int32)
-            shingles = ngrams(words.hashes, size)
-            leads = Ragged.of_ranges(words.hashes.offsets[:-1], shingles.lengths).values
-            origins = points[raw.offsets[shingles.rows]]
-            starts = shingles.holding(points[words.starts[leads]] - origins)
-            ends = shingles.holding(points[words.ends[leads + size - 1]] - origins)
-            yield from (cls(*own, search) for own in zip(shingles, starts, ends))
+            inner = np.flatnonzero(raw.values & 0xC0 == 0x80).astype(np.int32)
+            inner = Ragged(inner, inner.searchsorted(raw.offsets))
+            starts = words.hashes.holding(words.starts.astype(np.int32))
+            ends = (own[size - 1 :] for own in words.hashes.holding(words.ends.astype(np.int32)))
+            parts = ngrams(words.hashes, size), starts, ends, inner, raw.offsets.tolist()
+            yield from (cls(*own, search) for own in zip(*parts))
 
     @cached_property
     def passages(self) -> PassageSets:
         return PassageSets(self.shingles, self.search.width, self.search.resemblance)
 
+    @cached_property
+    def repeats(self) -> np.ndarray:
+        """For each place, how many before it have a shingle that the text has more than once."""
+        order, is_repeated = np.argsort(self.shingles), np.zeros(len(self.shingles), bool)
+        ordered = self.shingles[order]
+        again = np.flatnonzero(ordered[1:] == ordered[:-1])
+        is_repeated[order[again]] = is_repeated[order[again + 1]] = True
+        return offsets_of(is_repeated)
+
+    def ranges(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The code points from each `first` shingle to its `last`, as the rows of a matrix."""
+        edges = np.column_stack([self.starts[first], self.ends[last]])
+        return edges - self.inner_bytes.searchsorted(edges) - self.first_byte
+
 
 # The matching ranges of a later and an earlier text, and the later one's settled starts.
 _Match = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -345,27 +382,27 @@ def _compare_in_full(pairs: _Pairs, details: pa.Array) -> Iterator[_Match]:
     """Compare every passage of one text with every passage of the other."""
     for ours, theirs in pairs:
         here, there = ours.passages.resembling(theirs.passages)
-        yield *_matching_ranges(ours, here, theirs, there), np.zeros((0, 2), np.int64)
+        yield *_matching_ranges(ours, here, theirs, there), _NO_RANGES
 
 
 def _compare(ours: _Text, theirs: _Text, intervals: np.ndarray, search: PassageSearch) -> _Match:
     width, first, stop, shift = search.width, *intervals.T
     if np.array_equal(ours.shingles, theirs.shingles):
-        wholes = (np.array([[text.starts[0], text.ends[-1]]]) for text in (ours, theirs))
+        wholes = (text.ranges([0], [-1]) for text in (ours, theirs))
         return *wholes, np.array([[0, len(ours.shingles) - width + 1]])
 
-    passages = Ragged.of_ranges(first, stop - first)
-    here, there = passages.values, passages.values + shift[passages.rows]
-    voted = depth(first, stop, len(ours.shingles))[here] >= search.min_shared
-    there = np.clip(there, 0, len(theirs.shingles) - width)
-    here, there = np.divmod(np.unique_counts((here << 32 | there)[voted]).values, 1 << 32)
+    here = Ragged.of_ranges(first, stop - first).values
+    there = np.maximum(here + shift.repeat(stop - first), 0)
+    aligned = here << 32 | np.minimum(there, len(theirs.shingles) - width)
+    aligned = _distinct(aligned[np.bincount(here)[here] >= search.min_shared])
+    here, there = aligned >> 32, aligned & 0xFFFFFFFF
 
     alike, equal = _judge(ours.shingles, here, theirs.shingles, there, search)
+    if not alike.any():
+        return _NO_RANGES, _NO_RANGES, _NO_RANGES
 
     # A passage stays open if their text repeats any of it, so that both places get marked.
-    known, counts = np.unique_counts(theirs.shingles)
-    repeats = offsets_of(counts[known.searchsorted(theirs.shingles)] > 1)
-    equal &= repeats[there + width] == repeats[there]
+    equal &= theirs.repeats[there + width] == theirs.repeats[there]
     settled = _intervals(np.bincount(here[equal]) > 0)
     return *_matching_ranges(ours, here[alike], theirs, there[alike]), settled
 
@@ -375,7 +412,7 @@ def _matching_ranges(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ranges of both texts that their matching passages at `here` and `there` make."""
     if not len(here):
-        return (np.zeros((0, 2), np.int64),) * 2
+        return _NO_RANGES, _NO_RANGES
     width = ours.search.width
     in_ours = depth(here, here + width, len(ours.shingles)) > 0
     in_theirs = depth(there, there + width, len(theirs.shingles)) > 0
@@ -390,25 +427,38 @@ def _judge(
 ) -> np.ndarray:
     """Which passages at `here` resemble those at `there`, and which equal them."""
     alike, equal = verdicts = np.zeros((2, len(here)), bool)
-    steps = np.arange(search.width)
+    width, reached = search.width, search.resemblance.reached
     for at in range(0, len(here), PASSAGES_AT_ONCE):
         part = slice(at, at + PASSAGES_AT_ONCE)
-        left, right = ours[here[part, None] + steps], theirs[there[part, None] + steps]
-        alike[part] = equal[part] = (left == right).all(axis=1)
-        left, right = left[~equal[part]], right[~equal[part]]
-        union = _set_sizes(np.concatenate([left, right], axis=1))
-        shared = _set_sizes(left) + _set_sizes(right) - union
-        alike[part][~equal[part]] = search.resemblance.reached(shared, union)
+        left = passage_rows(ours, here[part], width)
+        right = passage_rows(theirs, there[part], width)
+        changes = (left != right).sum(axis=1, dtype=np.int32)
+        equal[part] = changes == 0
+        changed = changes.nonzero()[0]
+        sizes, changes = _set_sizes(left[changed]), changes[changed]
+        # A changed place takes at most one shingle from the overlap and adds one to the union.
+        is_open = ~reached(sizes - changes, sizes + changes)
+        rest, alike[part] = changed[is_open], True
+        if len(rest):
+            left, right = left[rest], right[rest]
+            union = _set_sizes(np.concatenate([left, right], axis=1))
+            alike[at + rest] = reached(sizes[is_open] + _set_sizes(right) - union, union)
     return verdicts
 
 
 def _trimmed(text: _Text, matched: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
-    """The matched stretches from their first to their last shared shingle, if still a passage."""
-    places = np.flatnonzero(matched)
+    """The matched stretches from their first to their last shared shingle, if still a passage.
+
+    A stretch begins and ends with a matched passage, so those two have the shingles sought.
+    """
+    stretches, outer = _intervals(matched), matched.copy()
+    for start, stop in stretches.tolist():
+        outer[start + width : stop - width] = False
+    places = outer.nonzero()[0]
     shared = places[is_in_sorted(text.shingles[places], np.sort(other))]
-    first, stop = shared.searchsorted(_intervals(matched)).T
+    first, stop = shared.searchsorted(stretches).T
     first, last = shared[first], shared[stop - 1]
-    return np.column_stack([text.starts[first], text.ends[last]])[last - first + 1 >= width]
+    return text.ranges(first, last)[last - first + 1 >= width]
 
 
 def _unsettled(doubtful: DataFrame, verified: DataFrame) -> DataFrame:
@@ -425,28 +475,11 @@ def _unsettled(doubtful: DataFrame, verified: DataFrame) -> DataFrame:
 def _prefixes(unsettled: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Each `node` with the `PassageSets.prefixes` of its unsettled passages, in code points."""
 
-    def with_starts(shard: pa.Table) -> Iterator[tuple[_Text, np.ndarray, np.ndarray]]:
-        marks = (_as_matrices(shard[name].combine_chunks()) for name in ("shared", "settled"))
-        for text, *own in zip(_Text.all_of(shard["text"].combine_chunks(), search), *marks):
-            is_shared, is_settled = (depth(*spans.T, len(text.shingles)) > 0 for spans in own)
-            at = np.flatnonzero(is_shared & ~is_settled)
-            covered = depth(at, at + search.width, len(text.shingles)) > 0
-            yield text, at, np.unique_counts(text.shingles[covered]).values
-
     def count(shard: pa.Table) -> np.ndarray:
-        return tally(np.concatenate([held for *_, held in with_starts(shard)]), 1)
+        return _shard_shingles(shard, search)
 
     def finish(shard: pa.Table, totals: np.ndarray) -> pa.Table:
-        common, counts, found = totals["key"].copy(), totals["count"], []
-        for text, at, held in with_starts(shard):
-            places = common.searchsorted(held)
-            places = places[common.take(places, mode="clip") == held]
-            holders = np.ones(len(text.passages.known), np.int64)
-            holders[text.passages.known.searchsorted(common[places])] = counts[places]
-            *kind, first, last = text.passages.prefixes(at, holders).T
-            found.append(np.column_stack([*kind, text.starts[first], text.ends[last]]))
-        prefixes = _as_lists(found, "shingle", "size", "largest", "start", "end")
-        return pa.table({"node": shard["node"], "prefixes": prefixes})
+        return _shard_prefixes(shard, totals, search)
 
     unsettled = lookup_table(unsettled)
     schema = f"node {texts.schema['node'].dataType.simpleString()}, prefixes {_PREFIXES}"
@@ -455,6 +488,58 @@ def _prefixes(unsettled: DataFrame, texts: DataFrame, search: PassageSearch) ->
     return stored.select("node", F.inline("prefixes"))
 
 
+def _open_passages(
+    shard: pa.Table, search: PassageSearch
+) -> Iterator[tuple[_Text, np.ndarray, np.ndarray]]:
+    """Each text, the places of its unsettled passages, and their starts among those places.
+
+    One more place follows every stretch, which keeps passages apart that were no neighbours.
+    """
+    marks = (_as_matrices(shard[name].combine_chunks()) for name in ("shared", "settled"))
+    for text, shared, settled in zip(_Text.all_of(shard["text"].combine_chunks(), search), *marks):
+        is_open, covered = np.zeros((2, len(text.shingles)), bool)
+        for start, end in shared.tolist():
+            is_open[start:end] = True
+        for start, end in settled.tolist():
+            is_open[start:end] = False
+        for start, end in (_intervals(is_open) if len(settled) else shared).tolist():
+            covered[start : end + search.width] = True
+        places = covered.nonzero()[0]
+        yield text, places, is_open[places].nonzero()[0]
+
+
+def _shard_shingles(shard: pa.Table, search: PassageSearch) -> np.ndarray:
+    """The tally of the shingles in a shard's unsettled passages, once for each text."""
+    held = []
+    for text, places, at in _open_passages(shard, search):
+        covered = depth(at, at + search.width, len(places)) > 0
+        held.append(_distinct(text.shingles[places[covered]]))
+    keys, counts = np.unique_counts(np.concatenate(held))
+    return tally(keys, counts)
+
+
+def _shard_prefixes(shard: pa.Table, totals: np.ndarray, search: PassageSearch) -> pa.Table:
+    """The prefixes of a shard's texts, given the totals of the shingles that several texts hold."""
+    texts = list(_open_passages(shard, search))
+    shingles = [text.shingles[places] for text, places, _ in texts]
+    shingles = Ragged(np.concatenate(shingles), offsets_of(list(map(len, shingles))))
+    held, at = _look_up(shingles.values, totals["key"])
+    counts = np.ones(len(shingles.values), np.int64)
+    counts[held] = totals["count"][at]
+
+    found = []
+    for (text, places, at), own, own_counts in zip(texts, shingles, shingles.holding(counts)):
+        passages = PassageSets(own, search.width, search.resemblance)
+        holders = np.empty(len(passages.known), np.int64)
+        holders[passages.ids] = own_counts
+        rows = passages.prefixes(at, holders)
+        if len(rows):
+            rows[:, 3:] = text.ranges(*places[rows[:, 3:].T])
+        found.append(rows)
+    prefixes = _as_lists(found, "shingle", "size", "largest", "start", "end")
+    return pa.table({"node": shard["node"], "prefixes": prefixes})
+
+
 def _with_all_holders(
     verified: DataFrame, prefixes: DataFrame, texts: DataFrame, search: PassageSearch
 ) -> DataFrame:
@@ -531,6 +616,12 @@ def _intervals(marked: np.ndarray) -> np.ndarray:
     return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered, fresh = np.sort(values), np.ones(len(values), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=fresh[1:])
+    return ordered[fresh]
+
+
 def _set_sizes(rows: np.ndarray) -> np.ndarray:
     ordered = np.sort(rows, axis=1)
     return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)

@@ -28,7 +28,33 @@ _PARCELS = "shard long, bucket long, tallies binary"
 
 def tally(keys: np.ndarray, counts, texts=0, places=0) -> np.ndarray:
     """One `TALLY` per key, in ascending order. A number may stand for an array of equal ones."""
-    return _tally(keys, counts, texts, places)[0]
+    return indexed_tally(keys, counts, texts, places)[0]
+
+
+def indexed_tally(keys: np.ndarray, counts, texts, places) -> tuple[np.ndarray, np.ndarray]:
+    """As `tally`, with the index in it of each of `keys`."""
+    keys, counts, texts, places = np.broadcast_arrays(keys, counts, texts, places)
+    order = np.argsort(keys)
+    keys = keys[order]
+    fresh = np.ones(len(keys), bool)
+    fresh[1:] = keys[1:] != keys[:-1]
+    indices = np.empty_like(order)
+    indices[order] = np.cumsum(fresh) - 1
+
+    # Most keys occur once, so one entry of each is taken as it is and the others are added to it.
+    heads, others = order.compress(fresh), order.compress(~fresh)
+    count, earliest, place = counts[heads], texts[heads], places[heads]
+    into = indices[others]
+    np.add.at(count, into, counts[others])
+    np.minimum.at(earliest, into, texts[others])
+    place[into[texts[heads[into]] != earliest[into]]] = np.iinfo(np.int32).max
+    is_earliest = texts[others] == earliest[into]
+    np.minimum.at(place, into[is_earliest], places[others[is_earliest]])
+
+    totals = np.empty(len(heads), TALLY)
+    totals["key"], totals["count"] = keys.compress(fresh), count
+    totals["text"], totals["place"] = earliest, place
+    return totals, indices
 
 
 def map_with_totals(
@@ -55,7 +81,7 @@ def map_with_totals(
 
     def added(bucket: pa.Table) -> pa.Table:
         parts, lengths = _unpacked(bucket)
-        totals, own_total = _tally(*(parts[name] for name in TALLY.names))
+        totals, own_total = indexed_tally(*(parts[name] for name in TALLY.names))
         is_shared = (totals["count"] > 1)[own_total]
         senders = np.repeat(bucket["shard"].to_numpy(), lengths)
         targets, parcels = _packed(totals.take(own_total[is_shared]), senders[is_shared])
@@ -75,24 +101,6 @@ def map_with_totals(
     return sharded.cogroup(answers.groupBy("shard")).applyInArrow(finished, schema)
 
 
-def _tally(keys: np.ndarray, *values) -> tuple[np.ndarray, np.ndarray]:
-    """As `tally`, with the index in it of each of `keys`."""
-    order = np.argsort(keys)
-    keys, counts, texts, places = (part[order] for part in np.broadcast_arrays(keys, *values))
-    fresh = np.ones(len(keys), bool)
-    fresh[1:] = keys[1:] != keys[:-1]
-    heads, groups = np.flatnonzero(fresh), np.cumsum(fresh) - 1
-
-    totals = np.empty(len(heads), TALLY)
-    totals["key"], totals["count"] = keys[heads], np.add.reduceat(counts, heads)
-    totals["text"] = earliest = np.minimum.reduceat(texts, heads)
-    places = np.where(texts == earliest[groups], places, np.iinfo(np.int32).max)
-    totals["place"] = np.minimum.reduceat(places, heads)
-    indices = np.empty_like(order)
-    indices[order] = groups
-    return totals, indices
-
-
 def _packed(tallies: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
     """Each target with its tallies. Like bytes of all tallies lie together, and so compress."""
     order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")

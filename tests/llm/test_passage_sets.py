@@ -38,3 +38,37 @@ def test_every_similar_pair_is_found_and_meets_in_a_prefix(threshold, vocabulary
     for here, _, shared in similar:
         places = [at for at in range(here, here + width) if int(texts[0][at]) in shared]
         assert any(first <= places[0] and places[-1] <= last for first, last in met)
+
+
+def test_an_edited_copy_is_matched_without_comparing_every_two_passages(monkeypatch):
+    compared, members = [], PassageSets._members
+
+    def counted(self, starts, *columns):
+        compared.extend(starts)
+        return members(self, starts, *columns)
+
+    monkeypatch.setattr(PassageSets, "_members", counted)
+    original = np.arange(5000)
+    changed = np.where(original % 200 < 5, original + 5000, original)[original % 200 != 100]
+    texts = [mix(tokens.astype(np.uint64)) for tokens in (original, changed)]
+    ours, theirs = (PassageSets(own, 46, Resemblance()) for own in texts)
+    for own, starts in zip(texts, ours.resembling(theirs)):
+        assert starts.tolist() == list(range(len(own) - 45))
+    assert len(compared) == 0
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+@pytest.mark.parametrize("vocabulary", [4, 15, 1000])
+def test_moved_and_repeated_stretches_match_as_when_comparing_all_passages(threshold, vocabulary):
+    rng, width, resemblance = np.random.default_rng(vocabulary), 10, Resemblance(threshold)
+    stretches = [rng.integers(vocabulary, size=size) for size in rng.integers(1, 25, 20)]
+    orders = rng.integers(len(stretches), size=(2, 25))
+    texts = [mix(np.concatenate([stretches[at] for at in own]).astype(np.uint64)) for own in orders]
+    sets = [[set(own[at : at + width].tolist()) for at in range(len(own) - 9)] for own in texts]
+    alike = [resemblance.reached(len(a & b), len(a | b)) for a, b in product(*sets)]
+    alike = np.reshape(alike, (len(sets[0]), -1))
+    ours, theirs = (PassageSets(own, width, resemblance) for own in texts)
+    here, there = ours.resembling(theirs)
+    assert alike.any()
+    assert here.tolist() == np.flatnonzero(alike.any(axis=1)).tolist()
+    assert there.tolist() == np.flatnonzero(alike.any(axis=0)).tolist()

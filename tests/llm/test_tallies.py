@@ -30,3 +30,14 @@ def test_shared_hashes_get_their_count_and_earliest_holder_for_any_shard_size(sp
     shared = {(key, len(held), *min(held)) for key, held in holders.items() if len(held) > 1}
     assert set(map(tuple, found)) == shared
     assert sum(row.key == 5 for row in found) <= 100 // shard_bytes + 1
+
+
+@pytest.mark.parametrize("size", [0, 1, 2000])
+def test_a_tally_has_the_first_place_in_the_earliest_text(size):
+    rng = np.random.default_rng(1)
+    keys, counts, texts, places = rng.integers([300, 3, 4, 99], size=(size, 4)).T
+    expected = [
+        (key, counts[keys == key].sum(), *min(zip(texts[keys == key], places[keys == key])))
+        for key in sorted(set(keys))
+    ]
+    assert tally(keys.astype(np.uint64), counts, texts, places).tolist() == expected
