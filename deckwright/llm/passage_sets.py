@@ -4,7 +4,7 @@ With shingles ordered from rare to common, the first one that two similar sets s
 first few of both (Xiao, Wang, Lin and Yu, 2008). Joining on these prefixes loses no similar pair.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -43,13 +43,16 @@ class PassageSets:
             self.sizes -= depth(np.minimum(firsts, stops), stops, len(shingles))[: len(self.sizes)]
         self.places = Ragged(order, edges)
 
-    def prefixes(self, starts: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    def prefixes(
+        self, starts: np.ndarray, holders: np.ndarray, firsts: Sequence[int] = (0,)
+    ) -> np.ndarray:
         """Each shingle that can be the rarest which a passage at `starts` shares with its like.
 
         `holders` counts the texts that have each known shingle. A row has the shingle, the size of
         its passages, the largest size of a set that can resemble them with no rarer shingle, and
         the first and last place that such a set can share. Neighbouring passages share their rows.
-        `starts` is ascending.
+        `starts` is ascending. Several texts that lie end to end from their `firsts` on get the rows
+        that each would get alone.
         """
         starts = self._reachable(starts, holders > 1)
         if not len(starts):
@@ -57,7 +60,7 @@ class PassageSets:
         by_rarity, ranks = np.argsort(holders, kind="stable"), np.empty(len(holders), np.int64)
         ranks[by_rarity] = np.arange(len(holders))
         ranks, lone = ranks[self.ids], np.count_nonzero(holders <= 1)
-        parts = (self._prefix_rows(part, ranks, lone) for part in _parts(starts, PASSAGES_AT_ONCE))
+        parts = (self._prefix_rows(part, ranks, lone) for part in _parts_by_text(starts, firsts))
         rows = np.concatenate([np.zeros((0, 5), np.int64), *parts])
         rows[:, 0] = self.known[by_rarity[rows[:, 0]]].view(np.int64)
         return rows
@@ -235,3 +238,10 @@ def _from_each_row_on(extreme: np.ufunc, values: np.ndarray, length: int) -> np.
 
 def _parts(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (values[at : at + size] for at in range(0, len(values), size))
+
+
+def _parts_by_text(starts: np.ndarray, firsts: Sequence[int]) -> list[np.ndarray]:
+    """Parts of about `PASSAGES_AT_ONCE` starts, which cut a text only where `_parts` would."""
+    counts = np.diff(starts.searchsorted(firsts), append=len(starts))
+    heads = np.flatnonzero(Ragged.of_ranges(0, counts).values % PASSAGES_AT_ONCE == 0)
+    return np.split(starts, heads[1:][np.diff(heads // PASSAGES_AT_ONCE) > 0])

@@ -57,7 +57,8 @@ _WAVES = 2
 # The hashes of this much text stay in a processor's cache through the many passes over them.
 _SLICE_BYTES = 1 << 18
 
-_NO_RANGES = np.zeros((0, 2), np.int64)
+# Texts are worked on this many shingles at a time. One by one, most time goes on calling NumPy.
+_BATCH_SHINGLES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -120,14 +121,9 @@ def find_repeated_passages(
         F.hash(content).alias("variant"),
         F.octet_length(content).alias("bytes"),
     ).alias("node")
-    ranges = _repeated_ranges(docs.select(node, content.alias("text")), search)
+    matches = _matches(docs.select(node, content.alias("text")), search)
 
-    span = F.struct("start", "end")
-    found = ranges.groupBy("node").agg(
-        merge_spans(F.collect_set(span)).alias("repeated"),
-        merge_spans(F.collect_set(F.when(F.col("source").isNotNull(), span))).alias("redundant"),
-        F.sort_array(F.collect_set("source.doc_id")).alias("source_ids"),
-    )
+    found = _marks(matches, F.sort_array(F.collect_set("source.doc_id")).alias("source_ids"))
     added = found.columns[1:]
     rows = docs.drop(*added).select(F.struct("*").alias("row"), node)
     return skew_join(rows, lookup_table(found), "node", "left").select(
@@ -147,16 +143,26 @@ def remove_repeated_passages(
     return found.withColumn(text, replace_spans(F.col(text), F.col("redundant"), ""))
 
 
-def _repeated_ranges(named: DataFrame, search: PassageSearch) -> DataFrame:
-    """Rows of `node`, `source`, `start` and `end`: from the earliest holders, then from all."""
+def _matches(named: DataFrame, search: PassageSearch) -> DataFrame:
+    """Rows of `node`, `source` and `ranges`: from the earliest holders, then from all."""
     candidates, doubtful = _suspects(named, search)
     texts = texts_of(doubtful.select("node").union(candidates.select("partner")), named)
     waves = (candidates.where(F.pmod("family", F.lit(_WAVES)) == at) for at in range(_WAVES))
     compared = (_verified(wave, texts, search, _compare_windows) for wave in waves)
     verified = stack([materialize(wave) for wave in compared])
     prefixes = _prefixes(_unsettled(doubtful, verified), texts, search)
-    verified = _with_all_holders(verified, prefixes, texts, search)
-    return verified.select("node", "source", F.inline("ranges"))
+    return _with_all_holders(verified.drop("settled"), prefixes, texts, search)
+
+
+def _marks(matches: DataFrame, *more: Column) -> DataFrame:
+    """By `node`: the unions of its `repeated` and `redundant` ranges, and any `more` aggregates."""
+    span = F.struct("start", "end")
+    ranges = matches.select("node", "source", F.inline("ranges"))
+    return ranges.groupBy("node").agg(
+        merge_spans(F.collect_set(span)).alias("repeated"),
+        merge_spans(F.collect_set(F.when(F.col("source").isNotNull(), span))).alias("redundant"),
+        *more,
+    )
 
 
 def _suspects(named: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
@@ -170,14 +176,14 @@ def _suspects(named: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataF
         return _shard_suspects(shard, origins, search)
 
     node = named.schema["node"].dataType.simpleString()
-    schema = f"node {node}, number long, intervals {_INTERVALS}, shared {_RANGES}"
+    schema = f"node {node}, origin long, intervals {_INTERVALS}, number long, shared {_RANGES}"
     numbered = skew_join(named, lookup_table(numbers), "node")
     found = materialize(map_with_totals(numbered, _text_bytes(numbers), count, finish, schema))
-    partners = numbers.withColumnRenamed("node", "partner")
-    candidates = skew_join(found, partners, "number").select(
+    partners = numbers.withColumnsRenamed({"node": "partner", "number": "origin"})
+    candidates = skew_join(found, partners, "origin").select(
         "node", "partner", "intervals", F.xxhash64("partner").alias("family")
     )
-    doubtful = found.where(F.col("number").isNull()).select("node", "shared")
+    doubtful = found.where(F.col("origin").isNull()).select("node", "number", "shared")
     return materialize(candidates), materialize(doubtful)
 
 
@@ -231,8 +237,9 @@ def _windows(texts: pa.Array, search: PassageSearch) -> tuple[Ragged, np.ndarray
 def _shard_suspects(shard: pa.Table, origins: np.ndarray, search: PassageSearch) -> pa.Table:
     """Two kinds of rows for the texts of a shard, given the origins of its shared min-hashes.
 
-    One has the starts of the passages of which enough min-hashes are `shared` with any text. The
-    other has the `number` of an earlier text that is the origin of enough, and their `intervals`.
+    One has the text's `number` and the starts of the passages of which enough min-hashes are
+    `shared` with any text. The other has the number of an earlier text that is the `origin` of
+    enough, and their `intervals`.
     """
     rows, min_hashes, places = _shard_windows(shard, search)
     held, at = _look_up(min_hashes, origins["key"])
@@ -242,7 +249,7 @@ def _shard_suspects(shard: pa.Table, origins: np.ndarray, search: PassageSearch)
     owners, start, end = _overlaps(rows, first, stop, search.min_shared)
     owners, lengths = np.unique(owners, return_counts=True)
     shared = nest(offsets_of(lengths), records(start=start, end=end))
-    doubtful = pa.table({"node": shard["node"].take(owners), "shared": shared})
+    doubtful = shard.select(["node", "number"]).take(owners).append_column("shared", shared)
 
     pairs, pair = np.unique(origins["text"] * len(shard) + rows, return_inverse=True)
     partners, owners = np.divmod(pairs, len(shard))
@@ -254,7 +261,7 @@ def _shard_suspects(shard: pa.Table, origins: np.ndarray, search: PassageSearch)
     intervals = records(first=first[kept], stop=stop[kept], shift=(origins["place"] - centre)[kept])
     candidates = {
         "node": shard["node"].take(owners[is_close]),
-        "number": partners[is_close],
+        "origin": partners[is_close],
         "intervals": nest(offsets_of(np.bincount(pair)[is_close]), intervals),
     }
     return pa.concat_tables([pa.table(candidates), doubtful], promote_options="default")
@@ -288,58 +295,103 @@ def _overlaps(
     return *np.divmod(starts[is_gap[:-1]], 1 << 32), ends[is_gap[1:]] % (1 << 32)
 
 
-@dataclass(frozen=True)
-class _Text:
-    """A text's shingles, the bytes at which they start and end, and those inside a code point."""
-
-    shingles: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    inner_bytes: np.ndarray
-    first_byte: int
-    search: PassageSearch
-
-    @classmethod
-    def all_of(cls, texts: pa.Array, search: PassageSearch) -> Iterator["_Text"]:
-        size = search.resemblance.shingle_words
+class _Texts:
+    """The `shingles` of some texts, a row for each, and the bytes at which their words lie."""
+
+    def __init__(self, texts: pa.Array, search: PassageSearch):
+        self.raw, self.search = Ragged.of_bytes(texts), search
+        parts, skipped = [], 0
         for part in slices(texts, _SLICE_BYTES):
-            raw, words = Ragged.of_bytes(part), Words.of(part, AT_SPACES)
-            inner = np.flatnonzero(raw.values & 0xC0 == 0x80).astype(np.int32)
-            inner = Ragged(inner, inner.searchsorted(raw.offsets))
-            starts = words.hashes.holding(words.starts.astype(np.int32))
-            ends = (own[size - 1 :] for own in words.hashes.holding(words.ends.astype(np.int32)))
-            parts = ngrams(words.hashes, size), starts, ends, inner, raw.offsets.tolist()
-            yield from (cls(*own, search) for own in zip(*parts))
+            words = Words.of(part, AT_SPACES)
+            shingles = ngrams(words.hashes, search.resemblance.shingle_words)
+            edges = (own.astype(np.int32) + skipped for own in (words.starts, words.ends))
+            parts.append((shingles.values, shingles.lengths, words.hashes.lengths, *edges))
+            skipped += len(words.folded)
+        shingles, lengths, words, self.starts, self.ends = map(np.concatenate, zip(*parts))
+        self.shingles, self.first_words = Ragged(shingles, offsets_of(lengths)), offsets_of(words)
 
     @cached_property
-    def passages(self) -> PassageSets:
-        return PassageSets(self.shingles, self.search.width, self.search.resemblance)
+    def inner_bytes(self) -> np.ndarray:
+        """The bytes that lie inside a code point."""
+        return np.flatnonzero(self.raw.values & 0xC0 == 0x80)
+
+    @cached_property
+    def passages(self) -> list[PassageSets]:
+        width, resemblance = self.search.width, self.search.resemblance
+        return [PassageSets(own, width, resemblance) for own in self.shingles]
 
     @cached_property
     def repeats(self) -> np.ndarray:
-        """For each place, how many before it have a shingle that the text has more than once."""
-        order, is_repeated = np.argsort(self.shingles), np.zeros(len(self.shingles), bool)
-        ordered = self.shingles[order]
-        again = np.flatnonzero(ordered[1:] == ordered[:-1])
-        is_repeated[order[again]] = is_repeated[order[again + 1]] = True
-        return offsets_of(is_repeated)
+        """The ascending places of the shingles that their own text has more than once."""
+        is_repeated = np.zeros(len(self.shingles.values), bool)
+        for batch in _batches(self.shingles.lengths):
+            shingles = self.apart(np.arange(batch.start, batch.stop)).values
+            order = np.argsort(shingles)
+            ordered, places = shingles[order], order + self.shingles.offsets[batch.start]
+            again = np.flatnonzero(ordered[1:] == ordered[:-1])
+            is_repeated[places[again]] = is_repeated[places[again + 1]] = True
+        return is_repeated.nonzero()[0]
+
+    def apart(self, rows: np.ndarray) -> Ragged:
+        """The shingles of `rows`, salted by the index in `rows` so that no two rows share any."""
+        firsts, stops = self.shingles.offsets[rows], self.shingles.offsets[rows + 1]
+        places = Ragged.of_ranges(firsts, stops - firsts)
+        salts = odd_multipliers(len(rows)).repeat(places.lengths)
+        return places.holding(self.shingles.values[places.values] + salts)
+
+    def ranges(self, rows: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The code points from the `first` shingle of each of `rows` to its `last`, as a matrix."""
+        words, size = self.first_words[rows], self.search.resemblance.shingle_words
+        starts, ends = self.starts[words + first], self.ends[words + last + size - 1]
+        edges = np.column_stack([self.raw.offsets[rows], starts, ends])
+        edges -= self.inner_bytes.searchsorted(edges)
+        return edges[:, 1:] - edges[:, :1]
+
+
+class _Pairs:
+    """Pairs of a `later` and an `earlier` row of `texts`, with the shingles `ours` and `theirs`.
+
+    Both have a row for each pair, and a shingle of one pair equals none of another.
+    """
+
+    def __init__(self, texts: _Texts, later: np.ndarray, earlier: np.ndarray):
+        self.texts, self.later, self.earlier = texts, later, earlier
+        self.ours, self.theirs = texts.apart(later), texts.apart(earlier)
+
+    def matching_ranges(self, here: np.ndarray, there: np.ndarray) -> tuple[Ragged, Ragged]:
+        """The ranges of both texts that their matching passages at `here` and `there` make."""
+        width = self.texts.search.width
+        in_ours = _stretches(self.ours, here, width)
+        in_theirs = _stretches(self.theirs, there, width)
+        ours, theirs = self.ours.at(_places(in_ours)), self.theirs.at(_places(in_theirs))
+        return (
+            self._trimmed(self.later, self.ours, in_ours, np.sort(theirs.values)),
+            self._trimmed(self.earlier, self.theirs, in_theirs, np.sort(ours.values)),
+        )
+
+    def _trimmed(self, rows: np.ndarray, own: Ragged, matched: Ragged, other: np.ndarray) -> Ragged:
+        """The matched stretches from their first to their last shared shingle, if still a passage.
 
-    def ranges(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """The code points from each `first` shingle to its `last`, as the rows of a matrix."""
-        edges = np.column_stack([self.starts[first], self.ends[last]])
-        return edges - self.inner_bytes.searchsorted(edges) - self.first_byte
+        A stretch begins and ends with a matched passage, so those two have the shingles sought.
+        """
+        width, first, stop = self.texts.search.width, *matched.values.T
+        opening = passage_rows(own.values, first, width)
+        closing = passage_rows(own.values, stop - width, width)[:, ::-1]
+        first = first + is_in_sorted(opening, other).argmax(axis=1)
+        last = stop - 1 - is_in_sorted(closing, other).argmax(axis=1)
+        kept = np.flatnonzero(last - first + 1 >= width)
+        pair = matched.rows[kept]
+        first, last = first[kept] - own.offsets[pair], last[kept] - own.offsets[pair]
+        return matched.at(kept).holding(self.texts.ranges(rows[pair], first, last))
 
 
-# The matching ranges of a later and an earlier text, and the later one's settled starts.
+# The ascending starts of the matching passages in `ours` and `theirs`, and of our settled ones.
 _Match = tuple[np.ndarray, np.ndarray, np.ndarray]
-_Pairs = list[tuple[_Text, _Text]]
+_Comparison = Callable[[_Pairs, pa.Array], _Match]
 
 
 def _verified(
-    candidates: DataFrame,
-    texts: DataFrame,
-    search: PassageSearch,
-    compare: Callable[[_Pairs, pa.Array], Iterator[_Match]],
+    candidates: DataFrame, texts: DataFrame, search: PassageSearch, compare: _Comparison
 ) -> DataFrame:
     """For both texts of each candidate pair: the matching `ranges`, and the earlier as `source`.
 
@@ -347,79 +399,76 @@ def _verified(
     """
 
     def verify(block: pa.Table) -> pa.Table:
-        own = list(_Text.all_of(block["text"].combine_chunks(), search))
-        paired = paired_rows(block)
-        pairs = [(own[later], own[earlier]) for later, earlier in paired]
-        matches = compare(pairs, block["pairs"].combine_chunks().flatten())
-        rows, sources, ranges, settled = [], [], [], []
-        for (later, earlier), (ours, theirs, equal) in zip(paired, matches):
-            rows += [later, earlier]
-            sources += [earlier, None]
-            ranges += [ours, theirs]
-            settled += [equal, equal[:0]]
-        nodes = block["node"].combine_chunks()
-        return pa.table(
-            {
-                "node": nodes.take(rows),
-                "source": nodes.take(sources),
-                "ranges": _as_lists(ranges, "start", "end"),
-                "settled": _as_lists(settled, "start", "end"),
-            }
-        )
+        return pa.concat_tables(_block_matches(block, search, compare))
 
     node = texts.schema["node"].dataType.simpleString()
     schema = f"node {node}, source {node}, ranges {_RANGES}, settled {_RANGES}"
     return map_pair_blocks(candidates, texts, verify, schema).where(F.size("ranges") > 0)
 
 
-def _compare_windows(pairs: _Pairs, details: pa.Array) -> Iterator[_Match]:
-    """Compare the passages that the shared windows of each pair align."""
-    for (ours, theirs), intervals in zip(pairs, _as_matrices(details.field("intervals"))):
-        yield _compare(ours, theirs, intervals, ours.search)
+def _block_matches(
+    block: pa.Table, search: PassageSearch, compare: _Comparison
+) -> Iterator[pa.Table]:
+    texts, nodes = _Texts(block["text"].combine_chunks(), search), block["node"].combine_chunks()
+    paired, details = np.array(paired_rows(block)), block["pairs"].combine_chunks().flatten()
 
+    def table(rows: np.ndarray, sources: pa.Array, *marks: Ragged) -> pa.Table:
+        lists = (_as_lists(own, "start", "end") for own in marks)
+        columns = [nodes.take(rows), nodes.take(sources), *lists]
+        return pa.table(columns, ["node", "source", "ranges", "settled"])
 
-def _compare_in_full(pairs: _Pairs, details: pa.Array) -> Iterator[_Match]:
-    """Compare every passage of one text with every passage of the other."""
-    for ours, theirs in pairs:
-        here, there = ours.passages.resembling(theirs.passages)
-        yield *_matching_ranges(ours, here, theirs, there), _NO_RANGES
+    for batch in _batches(texts.shingles.lengths[paired].sum(axis=1)):
+        pairs = _Pairs(texts, *paired[batch].T)
+        here, there, equal = compare(pairs, details[batch])
+        ours, theirs = pairs.matching_ranges(here, there)
+        settled = _stretches(pairs.ours, equal, 1)
+        settled = settled.holding(settled.values - pairs.ours.offsets[settled.rows, None])
+        yield table(pairs.later, pa.array(pairs.earlier), ours, settled)
+        yield table(pairs.earlier, pa.nulls(len(theirs), pa.int64()), theirs, settled.at(equal[:0]))
 
 
-def _compare(ours: _Text, theirs: _Text, intervals: np.ndarray, search: PassageSearch) -> _Match:
-    width, first, stop, shift = search.width, *intervals.T
-    if np.array_equal(ours.shingles, theirs.shingles):
-        wholes = (text.ranges([0], [-1]) for text in (ours, theirs))
-        return *wholes, np.array([[0, len(ours.shingles) - width + 1]])
+def _compare_windows(pairs: _Pairs, details: pa.Array) -> _Match:
+    """Compare the passages that the shared windows of each pair align; copies match throughout."""
+    ours, theirs, texts, search = pairs.ours, pairs.theirs, pairs.texts, pairs.texts.search
+    is_copy = np.array(list(map(np.array_equal, ours, theirs)))
+    counts = (ours.lengths - search.width + 1) * is_copy
+    copied, originals = (Ragged.of_ranges(own.offsets[:-1], counts) for own in (ours, theirs))
 
-    here = Ragged.of_ranges(first, stop - first).values
-    there = np.maximum(here + shift.repeat(stop - first), 0)
-    aligned = here << 32 | np.minimum(there, len(theirs.shingles) - width)
-    aligned = _distinct(aligned[np.bincount(here)[here] >= search.min_shared])
-    here, there = aligned >> 32, aligned & 0xFFFFFFFF
-
-    alike, equal = _judge(ours.shingles, here, theirs.shingles, there, search)
-    if not alike.any():
-        return _NO_RANGES, _NO_RANGES, _NO_RANGES
+    intervals = _as_matrices(details.field("intervals"))
+    pair, here, there = _aligned(pairs, intervals.at(np.flatnonzero(~is_copy[intervals.rows])))
+    alike, equal = _judge(ours.values, here, theirs.values, there, search)
 
     # A passage stays open if their text repeats any of it, so that both places get marked.
-    equal &= theirs.repeats[there + width] == theirs.repeats[there]
-    settled = _intervals(np.bincount(here[equal]) > 0)
-    return *_matching_ranges(ours, here[alike], theirs, there[alike]), settled
-
-
-def _matching_ranges(
-    ours: _Text, here: np.ndarray, theirs: _Text, there: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ranges of both texts that their matching passages at `here` and `there` make."""
-    if not len(here):
-        return _NO_RANGES, _NO_RANGES
-    width = ours.search.width
-    in_ours = depth(here, here + width, len(ours.shingles)) > 0
-    in_theirs = depth(there, there + width, len(theirs.shingles)) > 0
-    return (
-        _trimmed(ours, in_ours, theirs.shingles[in_theirs], width),
-        _trimmed(theirs, in_theirs, ours.shingles[in_ours], width),
-    )
+    moves = texts.shingles.offsets[pairs.earlier] - theirs.offsets[:-1]
+    places, before = there[equal] + moves[pair[equal]], texts.repeats.searchsorted
+    settled = here[equal][before(places + search.width) == before(places)]
+    found = (here[alike], copied.values), (there[alike], originals.values), (settled, copied.values)
+    return tuple(np.sort(np.concatenate(starts)) for starts in found)
+
+
+def _compare_in_full(pairs: _Pairs, details: pa.Array) -> _Match:
+    """Compare every passage of one text with every passage of the other."""
+    passages, here, there = pairs.texts.passages, [], []
+    for pair, (later, earlier) in enumerate(zip(pairs.later, pairs.earlier)):
+        ours, theirs = passages[later].resembling(passages[earlier])
+        here.append(ours + pairs.ours.offsets[pair])
+        there.append(theirs + pairs.theirs.offsets[pair])
+    return np.concatenate(here), np.concatenate(there), np.zeros(0, np.int64)
+
+
+def _aligned(pairs: _Pairs, intervals: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pair and both starts of the passages that lie in enough of their pair's `intervals`."""
+    ours, theirs, search = pairs.ours, pairs.theirs, pairs.texts.search
+    first, stop, shift = intervals.values.astype(np.int64).T
+    first, stop = (first, stop) + ours.offsets[intervals.rows]
+    is_shared = depth(first, stop, len(ours.values)) >= search.min_shared
+    shift, first, stop = _overlaps(shift, first, stop, 1)
+    here = Ragged.of_ranges(first, stop - first).values
+    kept = is_shared[here]
+    here, shift = here[kept], shift.repeat(stop - first)[kept]
+    pair = ours.rows[here]
+    there = np.clip(here - ours.offsets[pair] + shift, 0, theirs.lengths[pair] - search.width)
+    return pair, here, there + theirs.offsets[pair]
 
 
 def _judge(
@@ -430,35 +479,38 @@ def _judge(
     width, reached = search.width, search.resemblance.reached
     for at in range(0, len(here), PASSAGES_AT_ONCE):
         part = slice(at, at + PASSAGES_AT_ONCE)
-        left = passage_rows(ours, here[part], width)
-        right = passage_rows(theirs, there[part], width)
-        changes = (left != right).sum(axis=1, dtype=np.int32)
-        equal[part] = changes == 0
-        changed = changes.nonzero()[0]
-        sizes, changes = _set_sizes(left[changed]), changes[changed]
+        changes = _changes(ours, here[part], theirs, there[part], width)
+        alike[part] = equal[part] = changes == 0
+
         # A changed place takes at most one shingle from the overlap and adds one to the union.
-        is_open = ~reached(sizes - changes, sizes + changes)
-        rest, alike[part] = changed[is_open], True
-        if len(rest):
-            left, right = left[rest], right[rest]
-            union = _set_sizes(np.concatenate([left, right], axis=1))
-            alike[at + rest] = reached(sizes[is_open] + _set_sizes(right) - union, union)
+        few = np.flatnonzero((changes > 0) & reached(width - changes, width + changes))
+        sizes = _set_sizes(passage_rows(ours, here[at + few], width))
+        alike[at + few] = reached(sizes - changes[few], sizes + changes[few])
+
+        rest = at + np.flatnonzero(~alike[part])
+        sides = passage_rows(ours, here[rest], width), passage_rows(theirs, there[rest], width)
+        union = _set_sizes(np.concatenate(sides, axis=1))
+        near = np.flatnonzero(reached(2 * width - union, union))
+        shared = sum(_set_sizes(side[near]) for side in sides) - union[near]
+        alike[rest[near]] = reached(shared, union[near])
     return verdicts
 
 
-def _trimmed(text: _Text, matched: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
-    """The matched stretches from their first to their last shared shingle, if still a passage.
+def _changes(
+    ours: np.ndarray, here: np.ndarray, theirs: np.ndarray, there: np.ndarray, width: int
+) -> np.ndarray:
+    """At how many places the passages at `here` and `there` differ.
 
-    A stretch begins and ends with a matched passage, so those two have the shingles sought.
+    Passages that follow each other in both texts make a run, whose places are compared only once.
     """
-    stretches, outer = _intervals(matched), matched.copy()
-    for start, stop in stretches.tolist():
-        outer[start + width : stop - width] = False
-    places = outer.nonzero()[0]
-    shared = places[is_in_sorted(text.shingles[places], np.sort(other))]
-    first, stop = shared.searchsorted(stretches).T
-    first, last = shared[first], shared[stop - 1]
-    return text.ranges(first, last)[last - first + 1 >= width]
+    is_gap = np.ones(len(here) + 1, bool)
+    is_gap[1:-1] = (np.diff(here) != 1) | (np.diff(there) != 1)
+    edges = is_gap.nonzero()[0]
+    heads, counts = edges[:-1], np.diff(edges)
+    left, right = (Ragged.of_ranges(own[heads], counts + width - 1) for own in (here, there))
+    before = offsets_of(ours[left.values] != theirs[right.values])
+    starts = Ragged.of_ranges(left.offsets[:-1], counts).values
+    return before[starts + width] - before[starts]
 
 
 def _unsettled(doubtful: DataFrame, verified: DataFrame) -> DataFrame:
@@ -473,7 +525,7 @@ def _unsettled(doubtful: DataFrame, verified: DataFrame) -> DataFrame:
 
 
 def _prefixes(unsettled: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each `node` with the `PassageSets.prefixes` of its unsettled passages, in code points."""
+    """Each `node` and `number` with the `prefixes` of its unsettled passages, in code points."""
 
     def count(shard: pa.Table) -> np.ndarray:
         return _shard_shingles(shard, search)
@@ -482,94 +534,99 @@ def _prefixes(unsettled: DataFrame, texts: DataFrame, search: PassageSearch) ->
         return _shard_prefixes(shard, totals, search)
 
     unsettled = lookup_table(unsettled)
-    schema = f"node {texts.schema['node'].dataType.simpleString()}, prefixes {_PREFIXES}"
+    node = texts.schema["node"].dataType.simpleString()
+    schema = f"node {node}, number long, prefixes {_PREFIXES}"
     marked = texts.join(unsettled, "node")
-    stored = materialize(map_with_totals(marked, _text_bytes(unsettled), count, finish, schema))
-    return stored.select("node", F.inline("prefixes"))
-
+    found = map_with_totals(marked, _text_bytes(unsettled), count, finish, schema)
+    return materialize(found.where(F.size("prefixes") > 0))
 
-def _open_passages(
-    shard: pa.Table, search: PassageSearch
-) -> Iterator[tuple[_Text, np.ndarray, np.ndarray]]:
-    """Each text, the places of its unsettled passages, and their starts among those places.
 
-    One more place follows every stretch, which keeps passages apart that were no neighbours.
-    """
-    marks = (_as_matrices(shard[name].combine_chunks()) for name in ("shared", "settled"))
-    for text, shared, settled in zip(_Text.all_of(shard["text"].combine_chunks(), search), *marks):
-        is_open, covered = np.zeros((2, len(text.shingles)), bool)
-        for start, end in shared.tolist():
-            is_open[start:end] = True
-        for start, end in settled.tolist():
-            is_open[start:end] = False
-        for start, end in (_intervals(is_open) if len(settled) else shared).tolist():
-            covered[start : end + search.width] = True
-        places = covered.nonzero()[0]
-        yield text, places, is_open[places].nonzero()[0]
+def _open_passages(shard: pa.Table, search: PassageSearch) -> tuple[_Texts, np.ndarray]:
+    """A shard's texts, and whether an unsettled passage starts at each of their shingles."""
+    texts = _Texts(shard["text"].combine_chunks(), search)
+    is_open = np.zeros(len(texts.shingles.values), bool)
+    for name in "shared", "settled":
+        marks = _as_matrices(shard[name].combine_chunks())
+        marks = marks.holding(marks.values + texts.shingles.offsets[marks.rows, None])
+        is_open[_places(marks)] = name == "shared"
+    return texts, is_open
 
 
 def _shard_shingles(shard: pa.Table, search: PassageSearch) -> np.ndarray:
     """The tally of the shingles in a shard's unsettled passages, once for each text."""
-    held = []
-    for text, places, at in _open_passages(shard, search):
-        covered = depth(at, at + search.width, len(places)) > 0
-        held.append(_distinct(text.shingles[places[covered]]))
-    keys, counts = np.unique_counts(np.concatenate(held))
-    return tally(keys, counts)
+    texts, is_open = _open_passages(shard, search)
+    places = _places(_stretches(texts.shingles, is_open.nonzero()[0], search.width))
+    return tally(*np.unique_counts(texts.shingles.at(places).distinct().values))
 
 
 def _shard_prefixes(shard: pa.Table, totals: np.ndarray, search: PassageSearch) -> pa.Table:
-    """The prefixes of a shard's texts, given the totals of the shingles that several texts hold."""
-    texts = list(_open_passages(shard, search))
-    shingles = [text.shingles[places] for text, places, _ in texts]
-    shingles = Ragged(np.concatenate(shingles), offsets_of(list(map(len, shingles))))
-    held, at = _look_up(shingles.values, totals["key"])
-    counts = np.ones(len(shingles.values), np.int64)
+    """The prefixes of a shard's texts, given the totals of the shingles that several texts hold.
+
+    Unsettled stretches are laid end to end. The last place of each comes twice, which keeps
+    passages apart that were no neighbours.
+    """
+    texts, is_open = _open_passages(shard, search)
+    stretches = _stretches(texts.shingles, is_open.nonzero()[0], search.width)
+    first, stop = stretches.values.T
+    laid = Ragged.of_ranges(first, stop - first + 1)
+    places, borders = laid.values, laid.offsets[stretches.offsets]
+    places[laid.lasts] -= 1
+    shingles, is_open = texts.shingles.values[places], is_open[places]
+    is_open[laid.lasts] = False
+    held, at = _look_up(shingles, totals["key"])
+    counts = np.ones(len(shingles), np.int64)
     counts[held] = totals["count"][at]
 
     found = []
-    for (text, places, at), own, own_counts in zip(texts, shingles, shingles.holding(counts)):
-        passages = PassageSets(own, search.width, search.resemblance)
+    for batch in _batches(np.diff(borders)):
+        part = slice(borders[batch.start], borders[batch.stop])
+        passages = PassageSets(shingles[part], search.width, search.resemblance)
         holders = np.empty(len(passages.known), np.int64)
-        holders[passages.ids] = own_counts
-        rows = passages.prefixes(at, holders)
-        if len(rows):
-            rows[:, 3:] = text.ranges(*places[rows[:, 3:].T])
-        found.append(rows)
-    prefixes = _as_lists(found, "shingle", "size", "largest", "start", "end")
-    return pa.table({"node": shard["node"], "prefixes": prefixes})
+        holders[passages.ids] = counts[part]
+        rows = passages.prefixes(is_open[part].nonzero()[0], holders, borders[batch] - part.start)
+        rows[:, 3:] = places[part][rows[:, 3:]]
+        found.append(rows[np.argsort(rows[:, 3])])
+    rows = np.concatenate(found)
+    prefixes = Ragged(rows, rows[:, 3].searchsorted(texts.shingles.offsets))
+    first, last = rows[:, 3:].T - texts.shingles.offsets[prefixes.rows]
+    rows[:, 3:] = texts.ranges(prefixes.rows, first, last)
+    lists = _as_lists(prefixes, "shingle", "size", "largest", "start", "end")
+    return shard.select(["node", "number"]).append_column("prefixes", lists)
 
 
 def _with_all_holders(
-    verified: DataFrame, prefixes: DataFrame, texts: DataFrame, search: PassageSearch
+    matches: DataFrame, prefixes: DataFrame, texts: DataFrame, search: PassageSearch
 ) -> DataFrame:
-    """`verified` and the matches of every open prefix with the texts that hold its shingle.
+    """`matches` and those of every open prefix with the texts that hold its shingle.
 
     Holders are of one `kind` if shingle and sizes agree, so unfit sizes never make a pair. They are
     met in growing batches, which spares a probe the rest of a large family once it is matched.
+    Texts are ordered by their numbers, as Spark would sort all rows to find the least of a struct.
     """
-    prefixes = prefixes.withColumn("kind", F.xxhash64("shingle", "size", "largest"))
-    extremes = F.min("partner").alias("earliest"), F.max("partner").alias("latest")
-    holders = prefixes.withColumnRenamed("node", "partner")
-    sizes = F.struct("size", "largest").alias("theirs")
-    kinds = holders.groupBy("shingle", "kind", sizes).agg(*extremes)
-    fits = (F.col("size") <= F.col("theirs.largest")) & (F.col("theirs.size") <= F.col("largest"))
-    node = F.col("node")
-    has_holders = (F.col("earliest") < node) | (F.col("unmarked") & (F.col("latest") > node))
-    columns = "node", "kind", "start", "end", "unmarked"
-    probes = skew_join(_still_open(prefixes.drop("kind"), verified), kinds, "shingle")
-    probes = materialize(probes.where(fits & has_holders).select(*columns))
+    node, number = F.col("node"), F.col("number")
+    holders = prefixes.select(node.alias("partner"), number.alias("holder"), F.inline("prefixes"))
+    extremes = F.min("holder").alias("earliest"), F.max("holder").alias("latest")
+    kind = F.xxhash64("shingle", "size", "largest").alias("kind")
+    kinds = holders.groupBy("shingle", "size", "largest").agg(*extremes)
+    fits = (F.col("own_size") <= F.col("largest")) & (F.col("size") <= F.col("own_largest"))
+    has_holders = (F.col("earliest") < number) | (F.col("unmarked") & (F.col("latest") > number))
+    columns = "node", "number", "kind", "start", "end", "unmarked"
+    known = _matches_of(prefixes, matches)
+    probes = _still_open(prefixes, known)
+    probes = probes.withColumnsRenamed({"size": "own_size", "largest": "own_largest"})
+    probes = skew_join(probes, kinds, "shingle").where(fits & has_holders)
+    probes = materialize(probes.select("*", kind).select(*columns))
 
     wanted = lookup_table(probes.select("kind").distinct())
-    holders = skew_join(holders.select("kind", "partner"), wanted, "kind", "left_semi").distinct()
-    holders = materialize(number_rows(holders, ["kind"], ["partner"]))
+    holders = skew_join(holders.select(kind, "partner", "holder"), wanted, "kind", "left_semi")
+    holders = materialize(number_rows(holders.distinct(), ["kind"], ["holder"]))
     ends = F.greatest("node", "partner").alias("node"), F.least("node", "partner").alias("partner")
     compared = probes.select("node", node.alias("partner")).limit(0)
     reach = _FIRST_HOLDERS
     while not probes.isEmpty():
-        batch = holders.where(F.col("place") <= reach).drop("place")
+        batch = holders.where(F.col("place") <= reach).select("kind", "partner")
         pairs = materialize(
-            salted_join(probes.drop("start", "end"), batch, ["kind"])
+            salted_join(probes.select("node", "kind", "unmarked"), batch, ["kind"])
             .where((F.col("partner") < node) | (F.col("unmarked") & (F.col("partner") > node)))
             .select(*ends)
             .distinct()
@@ -579,47 +636,54 @@ def _with_all_holders(
         compared = compared.union(pairs.drop("family"))
         named = lookup_table(pairs.select("node").union(pairs.select("partner")).distinct())
         needed = skew_join(texts, named, "node", "left_semi")
-        verified = verified.union(materialize(_verified(pairs, needed, search, _compare_in_full)))
+        found = materialize(_verified(pairs, needed, search, _compare_in_full).drop("settled"))
+        matches, known = matches.union(found), _matches_of(probes, known.union(found))
         holders = holders.where(F.col("place") > reach)
         waiting = holders.groupBy("kind").agg(*extremes)
-        probes = skew_join(_still_open(probes, verified), waiting, "kind")
+        probes = probes.withColumn("prefixes", F.array(F.struct("kind", "start", "end")))
+        probes = skew_join(_still_open(probes, known), waiting, "kind")
         probes = materialize(probes.where(has_holders).select(*columns))
         reach *= _GROWTH
-    return verified
+    return matches
 
 
-def _still_open(prefixes: DataFrame, verified: DataFrame) -> DataFrame:
-    """The prefixes whose range is not all redundant yet; `unmarked` if not even all repeated."""
-    span = F.struct("start", "end")
-    ranges = verified.select("node", "source", F.inline("ranges"))
-    marks = ranges.groupBy("node").agg(
-        merge_spans(F.collect_set(span)).alias("repeated"),
-        merge_spans(F.collect_set(F.when(F.col("source").isNotNull(), span))).alias("redundant"),
-    )
+def _matches_of(nodes: DataFrame, matches: DataFrame) -> DataFrame:
+    """The stored `matches` of the texts in `nodes`, so that those of others are not read again."""
+    return materialize(skew_join(matches, nodes.select("node").distinct(), "node", "left_semi"))
+
+
+def _still_open(texts: DataFrame, matches: DataFrame) -> DataFrame:
+    """A row for each of the `prefixes` not all redundant yet; `unmarked` if not even repeated."""
 
-    def outside(name: str) -> Column:
-        start, end = F.col("start"), F.col("end")
+    def outside(name: str, prefix: Column) -> Column:
+        start, end = prefix["start"], prefix["end"]
         within = F.exists(name, lambda at: (at["start"] <= start) & (end <= at["end"]))
         return ~within.eqNullSafe(True)
 
-    return (
-        skew_join(prefixes, lookup_table(marks), "node", "left")
-        .where(outside("redundant"))
-        .withColumn("unmarked", outside("repeated"))
-        .drop("repeated", "redundant")
-    )
+    kept = F.filter("prefixes", lambda prefix: outside("redundant", prefix))
+    kept = F.transform(kept, lambda own: own.withField("unmarked", outside("repeated", own)))
+    marked = skew_join(texts, lookup_table(_marks(matches)), "node", "left")
+    return marked.select("node", "number", F.inline(kept))
+
 
+def _batches(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive items whose `sizes` add up to about `_BATCH_SHINGLES`; no item is cut."""
+    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // _BATCH_SHINGLES)) + 1
+    return itertools.starmap(slice, itertools.pairwise([0, *cuts.tolist(), len(sizes)]))
 
-def _intervals(marked: np.ndarray) -> np.ndarray:
-    """The first place and the stop of each run of marks, as the rows of a matrix."""
-    padded = np.concatenate([[False], marked, [False]])
-    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
+
+def _stretches(rows: Ragged, starts: np.ndarray, width: int) -> Ragged:
+    """By row, the first place and stop of what `width` places from the ascending `starts` cover."""
+    is_gap = np.ones(len(starts) + 1, bool)
+    is_gap[1:-1] = np.diff(starts) > width
+    is_gap[starts.searchsorted(rows.offsets)] = True
+    first, stop = starts[is_gap[:-1]], starts[is_gap[1:]] + width
+    return Ragged(np.column_stack([first, stop]), first.searchsorted(rows.offsets))
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered, fresh = np.sort(values), np.ones(len(values), bool)
-    np.not_equal(ordered[1:], ordered[:-1], out=fresh[1:])
-    return ordered[fresh]
+def _places(stretches: Ragged) -> np.ndarray:
+    first, stop = stretches.values.T
+    return Ragged.of_ranges(first, stop - first).values
 
 
 def _set_sizes(rows: np.ndarray) -> np.ndarray:
@@ -633,6 +697,5 @@ def _as_matrices(lists: pa.Array) -> Ragged:
     return Ragged(np.column_stack(fields), offsets_of(lists.value_lengths().to_numpy()))
 
 
-def _as_lists(matrices: list[np.ndarray], *names: str) -> pa.Array:
-    fields = np.concatenate([np.zeros((0, len(names)), np.int64), *matrices]).T
-    return nest(offsets_of(list(map(len, matrices))), records(**dict(zip(names, fields))))
+def _as_lists(matrices: Ragged, *names: str) -> pa.Array:
+    return nest(matrices.offsets, records(**dict(zip(names, matrices.values.T))))

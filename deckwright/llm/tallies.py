@@ -81,9 +81,10 @@ def map_with_totals(
 
     def added(bucket: pa.Table) -> pa.Table:
         parts, lengths = _unpacked(bucket)
-        totals, own_total = indexed_tally(*(parts[name] for name in TALLY.names))
+        kept = _maybe_shared(parts)
+        totals, own_total = indexed_tally(*(parts[name][kept] for name in TALLY.names))
         is_shared = (totals["count"] > 1)[own_total]
-        senders = np.repeat(bucket["shard"].to_numpy(), lengths)
+        senders = np.repeat(bucket["shard"].to_numpy(), lengths)[kept]
         targets, parcels = _packed(totals.take(own_total[is_shared]), senders[is_shared])
         return _parcels(targets, np.full(len(targets), bucket["bucket"][0].as_py()), parcels)
 
@@ -101,6 +102,19 @@ def map_with_totals(
     return sharded.cogroup(answers.groupBy("shard")).applyInArrow(finished, schema)
 
 
+def _maybe_shared(tallies: np.ndarray) -> np.ndarray:
+    """The places of all tallies of keys that several texts hold, and of the odd other one.
+
+    A key's lower bits are sorted with its place in one number, which is much faster than `argsort`.
+    """
+    bits = len(tallies).bit_length()
+    ordered = np.sort(tallies["key"] << bits | np.arange(len(tallies), dtype=np.uint64))
+    keys, places = ordered >> bits, (ordered & (1 << bits) - 1).view(np.int64)
+    again, is_kept = np.flatnonzero(keys[1:] == keys[:-1]), tallies["count"] > 1
+    is_kept[places[again]] = is_kept[places[again + 1]] = True
+    return is_kept.nonzero()[0]
+
+
 def _packed(tallies: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
     """Each target with its tallies. Like bytes of all tallies lie together, and so compress."""
     order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")

@@ -1,12 +1,22 @@
 import random
+import re
 from collections import defaultdict
 from itertools import permutations, product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from deckwright.errors import ConfigurationError
 from deckwright.llm.near_duplicates import Resemblance
-from deckwright.llm.passages import PassageSearch, find_repeated_passages, remove_repeated_passages
+from deckwright.llm.passage_sets import PassageSets
+from deckwright.llm.passages import (
+    PassageSearch,
+    _shard_prefixes,
+    _shard_shingles,
+    find_repeated_passages,
+    remove_repeated_passages,
+)
 from deckwright.llm.queries import repeated_passages
 from tests.llm.support import (
     CLASHING,
@@ -180,3 +190,45 @@ def test_an_edited_copy_of_an_edited_copy_is_found(spark):
     for row in find_repeated_passages(frame(spark, enumerate(texts))).collect():
         assert points(row.repeated) == repeated[row.doc_id]
         assert points(row.redundant) == redundant[row.doc_id]
+
+
+def test_many_texts_get_in_a_few_passes_the_prefixes_that_each_gets_alone(monkeypatch):
+    # Made-up variants of a short and of a long text.
+    rng, search = random.Random(4), PassageSearch()
+    short, long = prose(rng, 80), prose(rng, 9000)
+    texts = [f"é {edited(rng, short if at % 100 else long, 2)}" for at in range(1, 301)]
+    spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+    shared = pa.array([[(0, len(text.split()) - 49)] for text in texts], spans)
+    settled = pa.array([[(5, 9)] * (at % 2) for at in range(300)], spans)
+    columns = [range(300), range(300), texts, shared, settled]
+    shard = pa.table(columns, ["node", "number", "text", "shared", "settled"])
+    totals = _shard_shingles(shard, search)
+
+    def prefixes(part: pa.Table) -> list[list[tuple]]:
+        found = _shard_prefixes(part, totals, search)["prefixes"].to_pylist()
+        return [sorted(tuple(prefix.values()) for prefix in own) for own in found]
+
+    alone = [prefixes(shard.slice(at, 1))[0] for at in range(300)]
+    passes, prefix_rows = [], PassageSets._prefix_rows
+
+    def counted(self, starts, *ranks):
+        passes.append(len(starts))
+        return prefix_rows(self, starts, *ranks)
+
+    monkeypatch.setattr(PassageSets, "_prefix_rows", counted)
+    assert sum(map(bool, alone)) > 200 and prefixes(shard) == alone
+    assert len(passes) <= 10
+
+
+def test_the_holders_of_prefixes_are_grouped_without_sorting_them(spark, monkeypatch, capsys):
+    docs = frame(spark, enumerate(variant_family(random.Random(9))[:4]))
+    checkpoint = type(docs).checkpoint
+
+    def explained(rows):
+        rows.explain()
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(docs), "checkpoint", explained)
+    find_repeated_passages(docs)
+    groupings = re.findall(r"(\w+Aggregate)\(keys?=\[shingle", capsys.readouterr().out)
+    assert set(groupings) == {"HashAggregate"}
